@@ -55,12 +55,11 @@ def message(*parts: Column | str) -> Column:
 
 
 def plain_decimal(number: Column) -> Column:
-    """Print a double with no exponent and at least one fractional digit: `10000000.0`."""
-    text = number.cast("string")
-    digits = F.regexp_replace(text, r"-|\.0E.*|\.|E.*", "")
-    point = F.substring_index(text, "E", -1).try_cast("int") + 1
-    padded = F.rpad(digits, F.greatest(F.length(digits), point + 1), F.lit("0"))
-    large = F.concat(F.left(padded, point), F.lit("."), F.substr(padded, point + 1))
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
-    unfolded = F.concat_ws("", F.when(number < 0, "-"), F.when(point > 0, large).otherwise(small))
-    return F.when(text.contains("E"), unfolded).otherwise(text)
+    """Print a double in its shortest form with a fractional digit and no exponent: `310.0`."""
+    # Java prints the digits that identify the number, then zeros; no double needs more places.
+    plain = F.regexp_replace(F.format_string("%.340f", number), r"(?<=[0-9])0++\z", "")
+    # Beyond 2**53 it may print more digits than it has to, so shorter forms are tried there.
+    forms = [F.format_string(f"%.{places}e", number) for places in (14, 15, 16)]
+    shortest = F.coalesce(*[F.when(form.try_cast("double") == number, form) for form in forms])
+    huge = F.when(F.abs(number) > 2.0**53, shortest.try_cast("decimal(38,1)").cast("string"))
+    return F.when(number.isNotNull(), F.coalesce(huge, plain))
