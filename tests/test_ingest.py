@@ -35,11 +35,11 @@ def deliver(folder: Path, name: str, *lines: str) -> None:
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, exports):
     lines = [HEADER, *[order_line(n) if n % 10 else "" for n in range(2000)]]
-    (exports / "Shop + Co 100% orders.csv").write_bytes("\r\n".join(lines).encode())
+    (exports / "Shop [1] + Co 100% orders.csv").write_bytes("\r\n".join(lines).encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         read = read_export_folder(spark, str(exports))
         assert rows(read.orderBy("line_no").drop("received_at")) == [
-            ("Shop + Co 100% orders.csv", number, "orders", line)
+            ("Shop [1] + Co 100% orders.csv", number, "orders", line)
             for number, line in enumerate(lines, 1)
         ]
 

@@ -49,7 +49,7 @@ def test_a_key_with_a_third_of_the_rows_does_not_land_in_one_task(spark):
     with settings(spark, no_rescue):
         for result in (
             skew.join_lookup(facts, lookup, ["key"], "inner"),
-            skew.with_key_count(facts, "key", "n").where("n > 0"),
+            skew.with_key_totals(facts, ["key"], {"n": F.count("*")}).where("n > 0"),
         ):
             per_task = [row[1] for row in rows(result.groupBy(F.spark_partition_id()).count())]
             assert sum(per_task) == 240_000
@@ -61,9 +61,10 @@ def test_join_lookup_refuses_keys_that_would_hash_differently(spark):
         skew.join_lookup(spark.range(3), frame(spark, "id int", [(1,)]), ["id"], "inner")
 
 
-def test_key_count_lets_nulls_share_a_key(spark, either_plan):
+def test_key_totals_let_nulls_share_a_key(spark, either_plan):
     keys = skewed_keys(200)
-    counted = skew.with_key_count(frame(spark, "key string", [(key,) for key in keys]), "key", "n")
+    table = frame(spark, "key string", [(key,) for key in keys])
+    counted = skew.with_key_totals(table, ["key"], {"n": F.count("*")})
     assert bag(counted) == Counter((key, keys.count(key)) for key in keys)
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import assert_matches_sql, run_sql, settings, statement
+from truetally.operators.broadcasting import MAX_SIEVE_HASHES_SETTING
 from truetally.operators.skew import HOT_KEY_ROWS_SETTING
 from truetally.queries import catalog
 
@@ -13,6 +14,7 @@ ROW_IDS = {"spend_id", "alert_id", "log_id"}
 # As on a cluster: keys are hot, and no join is saved by the small size of a test table.
 LARGE_SCALE_PLANS = {
     HOT_KEY_ROWS_SETTING: "5",
+    MAX_SIEVE_HASHES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

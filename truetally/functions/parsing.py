@@ -10,6 +10,7 @@ from truetally.schemas import DATE, MONEY, TIME
 _YEAR = "((?!0000)[0-9]{4})"
 _DAY_FIRST = "([0-9]{1,2})/([0-9]{1,2})/" + _YEAR
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+_EXPONENT = "[eE][+-]?[0-9]++"
 
 
 def _rewrite(text: Column | str, pattern: str, template: str) -> Column:
@@ -36,6 +37,10 @@ def iso_date(text: Column | str) -> Column:
     return _rewrite(text, _YEAR + "-([0-9]{2})-([0-9]{2})", "$1-$2-$3").try_cast(DATE)
 
 
+def _is_decimal(text: Column, suffix: str = "") -> Column:
+    return text.rlike(rf"\A{_DECIMAL}{suffix}\z")
+
+
 def money(text: Column) -> Column:
     """Read a decimal number to the cent, rounding half away from zero; null if it does not fit.
 
@@ -45,17 +50,17 @@ def money(text: Column) -> Column:
     # An extreme exponent makes even `try_cast` throw, so the size is judged as a double first.
     size = F.abs(text.try_cast("double"))
     with_exponent = F.when(size < 0.001, F.lit(0).cast(MONEY)).when(size < 1e9, exact)
-    return F.when(text.rlike(rf"\A{_DECIMAL}\z"), exact).when(
-        text.rlike(rf"\A{_DECIMAL}[eE][+-]?[0-9]++\z"), with_exponent
-    )
+    return F.when(_is_decimal(text), exact).when(_is_decimal(text, _EXPONENT), with_exponent)
 
 
-def lenient_number(text: Column | str) -> Column:
+def lenient_number(text: Column) -> Column:
     """Read the finite number left after deleting all but digits, `.` and `-`.
 
     This reads `$1,234.50` well, but also `12,50` as 1250: use it to check data, never to load it.
     """
-    number = F.regexp_replace(text, "[^0-9.-]", "").try_cast("double")
+    # A cast that fails costs a Java exception, so only well-formed numbers get that far.
+    rest = F.regexp_replace(text, "[^0-9.-]", "")
+    number = F.when(_is_decimal(text), text).when(_is_decimal(rest), rest).try_cast("double")
     return F.when(F.abs(number) < float("inf"), number)
 
 

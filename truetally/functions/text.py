@@ -14,7 +14,11 @@ _UNCASED = r"([^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}])"
 
 def strip_white_space(text: Column | str) -> Column:
     """Remove outer white space of any kind, where `trim` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    value = F.col(text) if isinstance(text, str) else text
+    # `btrim` is slow, and most values begin and end with a visible ASCII character.
+    last_byte = F.substring(value.cast("binary"), -1, 1)
+    unpadded = value.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(unpadded, value).otherwise(F.btrim(value, F.lit(WHITE_SPACE)))
 
 
 def title_case(text: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """Auditing the stored tables after a load."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -22,29 +23,32 @@ def audit_warehouse(tables: Tables, output: Warehouse, as_of: datetime) -> DataF
     orders, spend = tables["warehouse_orders"], tables["warehouse_spend"]
     order_checks = {**audits.null_checks(), **audits.order_checks(as_of)}
     spend_checks = audits.spend_checks(as_of)
-    whole_table_checks = {
-        "duplicate_order_keys": audits.duplicate_order_keys(orders),
-        "duplicate_order_rows": audits.duplicate_order_rows(orders),
-        "duplicate_spend_rows": audits.duplicate_spend_rows(spend),
-        "revenue_outliers": audits.revenue_outliers(orders),
-        "unknown_channels": audits.unknown_channels(tables["staging_orders"]),
-        "unknown_metrics": audits.unknown_metrics(tables["warehouse_alerts"]),
+    row_audits = {
+        "order_rows": partial(audits.failed_checks, orders, tables["channels"], order_checks),
+        "spend_rows": partial(audits.failed_checks, spend, tables["channels"], spend_checks),
     }
-    findings = {
-        "order_rows": audits.failed_checks(orders, tables["channels"], order_checks),
-        "spend_rows": audits.failed_checks(spend, tables["channels"], spend_checks),
+    table_audits = {
+        "duplicate_order_keys": partial(audits.duplicate_order_keys, orders),
+        "duplicate_order_rows": partial(audits.duplicate_order_rows, orders),
+        "duplicate_spend_rows": partial(audits.duplicate_spend_rows, spend),
+        "revenue_outliers": partial(audits.revenue_outliers, orders),
+        "unknown_channels": partial(audits.unknown_channels, tables["staging_orders"]),
+        "unknown_metrics": partial(audits.unknown_metrics, tables["warehouse_alerts"]),
     }
-    for name, rows in whole_table_checks.items():
-        findings[name] = rows.select(F.lit(name).alias("check_name"), "*")
 
-    stored = {name: output.table(f"audit_{name}") for name in findings}
-    run_together(output.spark, [partial(stored[name].replace, findings[name]) for name in findings])
+    def store(name: str, find: Callable[[], DataFrame]) -> DataFrame:
+        table = output.table(f"audit_{name}")
+        table.replace(find())
+        check_name = F.lit(name) if name in table_audits else F.col("check_name")
+        return table.read().select(check_name.alias("check_name"), F.lit(True).alias("found"))
 
-    names = [(name,) for name in [*order_checks, *spend_checks, *whole_table_checks]]
-    found = union_all(table.read().select("check_name") for table in stored.values())
+    steps = [partial(store, *audit) for audit in (row_audits | table_audits).items()]
+    findings = run_together(output.spark, steps)
+
+    names = [(name,) for name in [*order_checks, *spend_checks, *table_audits]]
     every_check = literal_rows(output.spark, names, text_columns("check_name"))
     counts = (
-        union_all([every_check, found.withColumn("found", F.lit(True))])
+        union_all([every_check, *findings])
         .groupBy("check_name")
         .agg(F.count("found").alias("findings"))
     )

@@ -14,7 +14,8 @@ from truetally.sources.warehouse import Warehouse
 
 def ingest_folder(folder: str, warehouse: Warehouse) -> None:
     """Land the CSV files of a folder that have not been landed yet."""
-    ingest_lines(read_export_folder(warehouse.spark, folder), warehouse)
+    landed_files = warehouse.table("export_manifest").read()
+    ingest_lines(read_export_folder(warehouse.spark, folder, skip=landed_files), warehouse)
 
 
 def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> None:

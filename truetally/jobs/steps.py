@@ -17,15 +17,14 @@ def load_id_for(as_of: datetime) -> str:
     return f"load_{as_of:%Y%m%d_%H%M%S}"
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
     """Run steps at the same time, so that small ones fill the gaps that large ones leave.
 
-    All steps run to their end; after that the first failure, if any, is raised.
+    All steps run to their end. Then the first failure is raised, or else their results returned.
     """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]
 
 
 def record_counts(counts: DataFrame, history: Table, as_of: datetime) -> DataFrame:

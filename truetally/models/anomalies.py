@@ -32,7 +32,7 @@ def rank_unusual_orders(staged: DataFrame, as_of: datetime) -> DataFrame:
             {"product_key": F.lower("product"), "amount": F.col("revenue_clean").try_cast(MONEY)}
         )
     )
-    prices = materialize(exact_medians(trusted, ["product_key"], "amount"))
+    prices = exact_medians(trusted, ["product_key"], "amount")
     traits = _traits()
     bins = {
         f"_{name}": F.pmod(F.xxhash64(value), _BINS) + number * _BINS

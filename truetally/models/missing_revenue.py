@@ -19,6 +19,9 @@ from truetally.operators.skew import join_lookup
 _RELIABLE_SALES = 3
 _UNRELIABLE_MULTIPLE = 2.5
 
+# An empty name is no product, which leaves that key free for the median of all sales.
+_WHOLE_SHOP = ""
+
 
 def estimate_revenue(orders: DataFrame, learn_before: datetime) -> DataFrame:
     """Add `estimated_revenue` to the orders that the estimate has not seen the value of.
@@ -26,14 +29,15 @@ def estimate_revenue(orders: DataFrame, learn_before: datetime) -> DataFrame:
     Those are all orders with unknown revenue, and the orders from `learn_before` on, whose known
     amounts show how good the estimate is.
     """
-    product = F.nullif(F.lower(strip_white_space("product")), F.lit(""))
-    keyed = orders.withColumns({"product_key": product, "shop": F.lit(0)})
+    product = F.nullif(F.lower(strip_white_space("product")), F.lit(_WHOLE_SHOP))
+    keyed = orders.withColumn("product_key", product)
     is_lesson = F.isnotnull("revenue") & (F.col("order_timestamp") < time_literal(learn_before))
-    lessons = keyed.where(is_lesson)
+    groups = F.explode(F.array("product_key", F.lit(_WHOLE_SHOP)))
+    lessons = keyed.where(is_lesson).withColumn("product_key", groups)
 
-    shop_median = exact_medians(lessons, ["shop"], "revenue").select("median").scalar()
-    by_product = exact_medians(lessons, ["product_key"], "revenue")
-    unseen = join_lookup(keyed.where(~is_lesson), by_product, ["product_key"], "left")
+    medians = exact_medians(lessons, ["product_key"], "revenue")
+    shop_median = medians.where(F.col("product_key") == _WHOLE_SHOP).select("median").scalar()
+    unseen = join_lookup(keyed.where(~is_lesson), medians, ["product_key"], "left")
     usual = F.coalesce("shop_median", F.lit(0))
     estimate = (
         F.when(F.col("n") >= _RELIABLE_SALES, F.col("median"))

@@ -4,10 +4,14 @@ Text is compared after lower-casing, nulls equal each other, and white space and
 Of several spellings the smallest by code point stands, so no result depends on row order.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from truetally.operators.skew import with_key_count
+from truetally.operators.broadcasting import sieve
+from truetally.operators.skew import with_key_totals
+from truetally.sources.scratch import materialize
 
 
 def comparable_values(rows: DataFrame) -> list[Column]:
@@ -41,16 +45,28 @@ def repeated(rows: DataFrame) -> DataFrame:
     return collapse_copies(rows, "n").where(F.col("n") > 1)
 
 
+def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least all rows that share their `keys` with another row.
+
+    Finding them shuffles eight bytes a row. As most keys occur once, few whole rows are left to
+    shuffle for a search that is only interested in repeats.
+    """
+    key_hash = F.xxhash64(*comparable_values(rows.select(*keys)))
+    counts = rows.groupBy(key_hash.alias("hash")).count()
+    candidates, _ = sieve(rows, key_hash, materialize(counts.where("count > 1").select("hash")))
+    return candidates
+
+
 def collapse_versions(rows: DataFrame, key: str) -> DataFrame:
     """Collapse copies, and count in `versions` the differing rows that claim each row's key.
 
     A null key claims nothing, so each of its rows is the only version.
     """
     others = comparable_values(rows.drop(key))
-    counted = with_key_count(
+    counted = with_key_totals(
         rows.withColumn("_key", F.lower(key)),
-        "_key",
-        "versions",
+        ["_key"],
+        {"versions": F.count("*")},
         lambda part: part.groupBy("_key", *others).agg(*_survivor_and_count(rows, "copies")),
     )
     versions = F.when(F.col("_key").isNull(), 1).otherwise(F.col("versions"))

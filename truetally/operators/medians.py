@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from truetally.operators.numbering import running_total
+from truetally.sources.scratch import materialize
 
 # A band holds at most 100,000 different amounts, and a money column has at most 200,000 bands.
 _BAND_WIDTH = 1000
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
-    """The number `n` of known amounts and their `median`, per non-null key.
+    """The number `n` of known amounts and their `median` per non-null key, computed once.
 
     Spark's own `median` gathers each group's values in one task's memory. Here equal amounts are
     counted first, and the middle ranks are found with a running total over those counts.
     """
-    histogram = (
+    histogram = materialize(
         rows.dropna(subset=[*keys, amount]).groupBy(*keys, amount).agg(F.count("*").alias("_rows"))
     )
     ranked = running_total(histogram, keys, F.floor(F.col(amount) / _BAND_WIDTH), amount, "_rows")
     last_rank = F.col("running_total")
     holds_a_middle = F.col("key_total").between(2 * (last_rank - F.col("_rows")), 2 * last_rank)
-    return (
+    return materialize(
         ranked.where(holds_a_middle)
         .groupBy(*keys, F.col("key_total").alias("n"))
         .agg(F.avg(amount).cast("decimal(11,3)").alias("median"))

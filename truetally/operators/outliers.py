@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from truetally.sources.scratch import materialize
 
-_WHOLE = "decimal(38,0)"
 _PASSES_PER_CHECKPOINT = 8
 
 
@@ -26,25 +25,27 @@ def _histogram(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
 
 def _limits(histogram: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
     """Per key: the number `n` of amounts and, in cents, their `largest`, `mean` and `limit`."""
-    weighted = F.col("cents").cast(_WHOLE) * F.col("rows")
     sums = histogram.groupBy(*keys).agg(
-        F.sum("rows").alias("n"),
-        F.max("cents").alias("largest"),
-        F.sum(weighted).alias("sum"),
-        F.sum(weighted * F.col("cents")).alias("squares"),
+        F.expr("sum(rows) AS n"),
+        F.expr("max(cents) AS largest"),
+        F.expr("sum(CAST(cents AS DECIMAL(38, 0)) * rows) AS total"),
+        F.expr("sum(CAST(cents AS DECIMAL(38, 0)) * cents * rows) AS squares"),
     )
     # Measured from the mean's whole part, the sums are small and lose nothing to cancellation.
-    n, centre = F.col("n"), F.expr("sum div n").cast(_WHOLE)
-    excess = F.col("sum") - centre * n
-    squares = (F.col("squares") - centre * (F.col("sum") + excess)).cast("double")
-    excess, centre = excess.cast("double"), centre.cast("double")
-    spread = F.sqrt(squares * n - excess * excess)
-    return sums.select(
+    centred = sums.selectExpr(
         *keys,
         "n",
         "largest",
-        (centre + excess / n).alias("mean"),
-        (centre + (excess + deviations * spread) / n).alias("limit"),
+        "total DIV n AS centre",
+        "double(total % n) AS excess",
+        "double(squares - (total DIV n) * (total + total % n)) AS squares",
+    )
+    return centred.selectExpr(
+        *keys,
+        "n",
+        "largest",
+        "centre + excess / n AS mean",
+        f"centre + (excess + {float(deviations)} * sqrt(n * squares - excess * excess)) / n AS limit",
     )
 
 

@@ -5,7 +5,7 @@ never splits a window. These operators find the hot keys first and keep their ro
 shuffle altogether. Which keys count as hot changes the plan, never the result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,10 +19,8 @@ HOT_KEY_ROWS_SETTING = "spark.truetally.hotKeyRows"
 # than one part in this many of the table.
 MAX_HOT_KEYS = 10_000
 
-MAX_BROADCAST_ROWS = 100_000
-
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_COPIES_PER_CHUNK = 10_000
+_MIN_COPIES_PER_CHUNK = 10_000
 
 
 @dataclass(frozen=True)
@@ -36,7 +34,9 @@ class KeySplit:
     @property
     def is_hot(self) -> Column:
         """Whether a row, of any frame with the same key columns, has a hot key."""
-        return F.xxhash64(*self.keys).isin(list(self.hot_hashes))
+        # `isin` would make a call to the JVM for each of up to thousands of values.
+        keys = ", ".join(f"`{key}`" for key in self.keys)
+        return F.expr(f"xxhash64({keys}) IN ({', '.join(map(str, self.hot_hashes))})")
 
     def apply(
         self, cold: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame]
@@ -79,43 +79,39 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return split_hot_keys(rows, keys).join(lookup, how)
 
 
-def with_key_count(
+def with_key_totals(
     rows: DataFrame,
-    key: str,
-    name: str,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
     summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Add the number of rows that share each row's key; nulls share one.
+    """Add aggregates over all rows that share each row's key; nulls equal each other.
 
-    `summarize` first groups the rows by `key` and further columns, and its groups are counted.
-    For ordinary keys both steps share one shuffle.
+    `summarize` may first group the rows by `keys` and further columns, and the aggregates then run
+    over its groups. For ordinary keys both steps share one shuffle.
     """
 
-    def count_in_window(cold: DataFrame) -> DataFrame:
-        together = summarize(cold.repartition(key))
-        return together.withColumn(name, F.count("*").over(Window.partitionBy(key)))
-
-    def count_by_broadcast(hot: DataFrame) -> DataFrame:
-        spread = summarize(hot)
-        counts = spread.groupBy(F.col(key).alias("_hot_key")).agg(F.count("*").alias(name))
-        same_key = F.col(key).eqNullSafe(F.col("_hot_key"))
-        return spread.join(F.broadcast(counts), same_key).drop("_hot_key")
-
-    return split_hot_keys(rows, [key]).apply(count_in_window, count_by_broadcast)
+    def by_window(cold: DataFrame) -> DataFrame:
+        same_key = Window.partitionBy(*keys)
+        together = summarize(cold.repartition(*keys))
+        return together.withColumns({name: total.over(same_key) for name, total in totals.items()})
 
+    def by_broadcast(hot: DataFrame) -> DataFrame:
+        spread = summarize(hot).withColumn("_hot_key", F.struct(*keys))
+        named = [total.alias(name) for name, total in totals.items()]
+        per_key = spread.groupBy("_hot_key").agg(*named)
+        return spread.join(F.broadcast(per_key), "_hot_key").drop("_hot_key")
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow rows for broadcast after counting them; more rows are left to a shuffle join."""
-    counted = len(rows.select(F.lit(True)).take(max_rows + 1))
-    return F.broadcast(rows) if counted <= max_rows else rows
+    return split_hot_keys(rows, keys).apply(by_window, by_broadcast)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its column `times` says, sharing large counts among tasks."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    countdown = F.sequence(F.col(times), F.lit(1), F.lit(-_COPIES_PER_CHUNK))
-    chunks = rows.where(F.col(times) > 0).withColumn(times, F.explode(countdown))
-    copies = F.sequence(F.lit(1), F.least(F.col(times), F.lit(_COPIES_PER_CHUNK)))
+    count = F.col(times)
+    size = F.greatest(F.ceil(F.sqrt(count)), F.lit(_MIN_COPIES_PER_CHUNK))
+    chunks = rows.where(count > 0).withColumn("_left", F.explode(F.sequence(count, F.lit(1), -size)))
     # The chunks are tiny until expanded, so adaptive execution would put them all in one task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = chunks.repartition(tasks, *chunks.columns)
-    return spread.withColumn(times, F.explode(copies)).drop(times)
+    copies = F.explode(F.sequence(F.lit(1), F.least("_left", size)))
+    return spread.withColumn("_copy", copies).drop(times, "_left", "_copy")

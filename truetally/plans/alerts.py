@@ -11,15 +11,17 @@ from truetally.operators.skew import join_lookup
 from truetally.plans.channel_reports import channel_id_days
 from truetally.plans.channels import with_channel_name
 from truetally.schemas import ALERT_CONTEXT
+from truetally.sources.scratch import materialize
 
 _CHANNEL_DAY = ["channel_id", "alert_date"]
 
 
 def order_days(orders: DataFrame) -> DataFrame:
-    """Orders and revenue per channel and day, ready to be looked up by alerts."""
-    return orders.groupBy("channel_id", F.to_date("order_timestamp").alias("alert_date")).agg(
+    """Orders and revenue per channel and day, computed once, to be looked up by alerts."""
+    days = orders.groupBy("channel_id", F.to_date("order_timestamp").alias("alert_date")).agg(
         F.count("*").alias("orders_that_day"), total("revenue").alias("revenue_that_day")
     )
+    return materialize(days)
 
 
 def _beside_days(alerts: DataFrame, days: DataFrame, channels: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def recheck(
 
     An alert is confirmed if it misses that figure by at most the share `tolerance` of it.
     """
-    figures = (
+    figures = materialize(
         channel_id_days(orders, spend)
         .withColumnRenamed("day", "alert_date")
         .select(

@@ -10,7 +10,7 @@ from truetally.domain import ALERT_METRICS, EARLIEST_PLAUSIBLE, OUTLIER_DEVIATIO
 from truetally.functions.calendar import time_literal
 from truetally.functions.channels import channel_name
 from truetally.functions.parsing import one_of
-from truetally.operators.duplicates import collapse_copies, repeated
+from truetally.operators.duplicates import collapse_copies, possible_repeats, repeated
 from truetally.operators.frames import explode_matches, union_all
 from truetally.operators.outliers import is_upper_outlier
 from truetally.plans.channels import with_channel_name
@@ -90,7 +90,7 @@ def duplicate_order_keys(orders: DataFrame) -> DataFrame:
 
 def duplicate_order_rows(orders: DataFrame) -> DataFrame:
     """The orders that are repeated in every column."""
-    return repeated(orders)
+    return repeated(possible_repeats(orders, ["transaction_id"]))
 
 
 def duplicate_spend_rows(spend: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from truetally.functions.metrics import total
 from truetally.operators.daily_series import calendar_runs, carried_forward, day_window
-from truetally.operators.skew import join_lookup
+from truetally.operators.skew import with_key_totals
 from truetally.plans.channels import with_channel_name
 from truetally.sources.scratch import materialize
 
@@ -68,7 +68,6 @@ def summary(spend: DataFrame, channels: DataFrame) -> DataFrame:
         )
         .drop("campaign")
     )
-    budgets = campaigns.groupBy("channel_name").agg(F.sum("total_net_spend").alias("budget"))
+    with_budget = with_key_totals(campaigns, ["channel_name"], {"budget": F.sum("total_net_spend")})
     share = F.try_divide(F.col("total_net_spend").cast("double"), F.col("budget").cast("double"))
-    with_budget = join_lookup(campaigns, budgets, ["channel_name"], "inner")
     return with_budget.withColumn("channel_share", share).drop("budget")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truetally.domain import CHANNEL_IDS, CHANNEL_NAMES
+from truetally.operators.broadcasting import broadcast_if_small
 from truetally.operators.frames import literal_rows
-from truetally.operators.skew import broadcast_if_small
 from truetally.schemas import CHANNELS
 
 

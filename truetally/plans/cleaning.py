@@ -21,7 +21,7 @@ from truetally.functions.parsing import (
 )
 from truetally.functions.text import is_blank, is_missing_or_wider
 from truetally.operators.constraints import check
-from truetally.operators.duplicates import collapse_copies, collapse_versions
+from truetally.operators.duplicates import collapse_copies, collapse_versions, possible_repeats
 from truetally.schemas import STAGING_ALERTS, STAGING_ORDERS, STAGING_SPEND, WIDTHS
 
 
@@ -161,7 +161,7 @@ def conflicting_order_versions(staged: DataFrame) -> DataFrame:
 
     differing = [F.when(disagrees(name), name) for name in STAGING_ORDERS.names[1:]]
     return (
-        order_versions(staged)
+        order_versions(possible_repeats(staged, ["transaction_id"]))
         .where(F.col("versions") > 1)
         .groupBy(F.lower("transaction_id").alias("_key"))
         .agg(

@@ -7,9 +7,11 @@ from truetally.functions.calendar import month_label, month_start
 from truetally.functions.metrics import cost_per, count_or_zero, or_zero, total, total_or_zero
 from truetally.functions.text import normalized_id
 from truetally.operators.components import connected_components
+from truetally.operators.duplicates import possible_repeats
 from truetally.operators.frames import union_all
-from truetally.operators.skew import join_lookup, with_key_count
+from truetally.operators.skew import join_lookup, with_key_totals
 from truetally.plans.channels import sum_by_channel_name, with_channel_name
+from truetally.sources.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8%, in 16 KB per sketch.
 _SKETCH_BITS = 14
@@ -123,11 +125,12 @@ def approx_frequent_customers(orders: DataFrame, min_share: float = 0.005) -> Da
 
 def linked_customer_ids(staged: DataFrame) -> DataFrame:
     """Groups of customer ids that share a transaction, directly or through a chain."""
-    claims = (
+    named = (
         customer_orders(staged)
         .select(normalized_id("transaction_id").alias("transaction_id"), "customer_id")
         .where(F.col("transaction_id") != "")
     )
+    claims = materialize(possible_repeats(named, ["transaction_id"]).distinct())
     # Linking each id to its transaction's smallest connects the same groups as linking all pairs.
     shared = (
         claims.groupBy("transaction_id")
@@ -136,4 +139,5 @@ def linked_customer_ids(staged: DataFrame) -> DataFrame:
     )
     links = join_lookup(claims, shared, ["transaction_id"], "inner")
     groups = connected_components(links.select("customer_id", "smallest"))
-    return with_key_count(groups.toDF("customer_id", "group_id"), "group_id", "group_size")
+    members = groups.toDF("customer_id", "group_id")
+    return with_key_totals(members, ["group_id"], {"group_size": F.count("*")})

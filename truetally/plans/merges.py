@@ -1,11 +1,14 @@
 """Folding a new delivery of clean rows into the stored ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from truetally.operators.broadcasting import sieve
 from truetally.operators.frames import union_all
 from truetally.operators.numbering import next_free_id, number_rows
-from truetally.operators.skew import join_lookup, split_hot_keys
+from truetally.operators.skew import join_lookup, with_key_totals
 from truetally.plans.channels import sum_by_channel_name
 from truetally.schemas import MONEY_TOTAL, ORDERS, SPEND
 
@@ -17,6 +20,43 @@ def _with_order_key(orders: DataFrame) -> DataFrame:
     return orders.withColumn("_id", F.lower("transaction_id"))
 
 
+def _with_campaign_key(spend: DataFrame) -> DataFrame:
+    return spend.withColumn("_campaign", F.lower("campaign_name"))
+
+
+def _divide_history(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that a delivery may touch, and the rest, which need not be shuffled."""
+    key_hash = F.xxhash64(*keys)
+    same_types = incoming.select([F.col(key).cast(stored.schema[key].dataType) for key in keys])
+    return sieve(stored, key_hash, same_types.select(key_hash))
+
+
+def _displace(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], action: Column, **totals: Column
+) -> DataFrame:
+    """Let incoming rows displace all stored rows with their key, and name each row's `action`.
+
+    A stored row that stays is kept, and an incoming row with a new key is inserted. For the other
+    incoming rows `action` decides, from their key's number of `stored_rows` and its `totals`.
+    """
+    touched, untouched = _divide_history(stored, incoming, keys)
+    is_new = F.col("is_new")
+    together = with_key_totals(
+        union_all(
+            [touched.withColumn("is_new", F.lit(False)), incoming.withColumn("is_new", F.lit(True))]
+        ),
+        keys,
+        {"stored_rows": F.count_if(~is_new), "delivered": F.bool_or(is_new), **totals},
+    )
+    named = F.when(~is_new, "kept").when(F.col("stored_rows") == 0, "inserted").otherwise(action)
+    remaining = together.where(is_new | ~F.col("delivered"))
+    return untouched.withColumn("action", F.lit("kept")).unionByName(
+        remaining.select(*stored.columns, named.alias("action"))
+    )
+
+
 def merge_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """All orders after the merge, each with its `action`: kept, inserted, updated or unchanged.
 
@@ -24,18 +64,14 @@ def merge_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     any case. The other stored rows stay as they are, defects included.
     """
     values = F.struct(*ORDERS.names)
-    incoming = _with_order_key(incoming)
-    stored_by_id = split_hot_keys(_with_order_key(stored), _ORDER_KEY)
-
-    kept = stored_by_id.join(incoming.select("_id"), "left_anti")
-    unchanged = (F.count("*") == 1) & F.bool_and(values.eqNullSafe(F.col("_new")))
-    matches = (
-        stored_by_id.join(incoming.select("_id", values.alias("_new")), "inner")
-        .groupBy("_id")
-        .agg(F.when(unchanged, "unchanged").otherwise("updated").alias("action"))
+    unchanged = (F.col("stored_rows") == 1) & (F.col("stored_values") == values)
+    merged = _displace(
+        _with_order_key(stored),
+        _with_order_key(incoming),
+        _ORDER_KEY,
+        action=F.when(unchanged, "unchanged").otherwise("updated"),
+        stored_values=F.min(F.when(~F.col("is_new"), values)),
     )
-    arrived = incoming.join(matches, "_id", "left").fillna({"action": "inserted"})
-    merged = kept.withColumn("action", F.lit("kept")).unionByName(arrived)
     return merged.select(*ORDERS.names, "action")
 
 
@@ -45,16 +81,9 @@ def merge_spend(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     A platform restates a campaign's day as a whole, so any incoming row for a campaign day
     displaces all its stored rows. Incoming rows get ids above the stored ones.
     """
-    first_id = next_free_id(stored, "spend_id")
-    stored, incoming = (
-        rows.withColumn("_campaign", F.lower("campaign_name"))
-        for rows in (stored, number_rows(incoming, "spend_id", first_id))
-    )
-    kept = join_lookup(stored, incoming.select(_CAMPAIGN_DAY).distinct(), _CAMPAIGN_DAY, "left_anti")
-    stored_days = stored.select(*_CAMPAIGN_DAY, F.lit("restated").alias("action")).distinct()
-    arrived = join_lookup(incoming, stored_days, _CAMPAIGN_DAY, "left")
-    merged = union_all(
-        [kept.withColumn("action", F.lit("kept")), arrived.fillna({"action": "inserted"})]
+    numbered = number_rows(incoming, "spend_id", next_free_id(stored, "spend_id"))
+    merged = _displace(
+        _with_campaign_key(stored), _with_campaign_key(numbered), _CAMPAIGN_DAY, F.lit("restated")
     )
     return merged.select(*SPEND.names, "action")
 
@@ -80,8 +109,9 @@ def ledger_changes(
     Only the incoming orders and those they replace are summed up. The structs `old` and `new`
     hold the day's figures before and after.
     """
-    ids = _with_order_key(incoming).select("_id")
-    replaced = join_lookup(_with_order_key(stored), ids, _ORDER_KEY, "left_semi")
+    incoming = _with_order_key(incoming)
+    touched, _ = _divide_history(_with_order_key(stored), incoming, _ORDER_KEY)
+    replaced = join_lookup(touched, incoming.select(_ORDER_KEY), _ORDER_KEY, "left_semi")
     movements = union_all(
         rows.withColumns({"in_old": F.lit(in_old), "in_new": F.lit(in_new)})
         for rows, in_old, in_new in [

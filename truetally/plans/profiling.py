@@ -26,16 +26,34 @@ FORMATTED_COLUMNS = (
 _MAX_SUGGESTED_CHANNELS = 10_000
 
 _COLUMN = ["source_table", "column_name"]
+_NUMBERED_COLUMN = columns(number=LONG, source_table=TEXT, column_name=TEXT)
+
+
+def _numbered_columns(tables: Mapping[str, DataFrame], names: Collection[str]) -> list[tuple]:
+    """(number, table, column) for each column of the tables that has one of the names."""
+    found = [(table, name) for table in tables for name in tables[table].columns if name in names]
+    return [(number, *column) for number, column in enumerate(found)]
 
 
 def _value_counts(tables: Mapping[str, DataFrame], names: Collection[str]) -> DataFrame:
-    """The `row_count` of each `value` in the named columns, from one pass over each table."""
-    values = union_all(
-        rows.unpivot([], [name for name in rows.columns if name in names], "column_name", "value")
-        .withColumn("source_table", F.lit(table))
-        for table, rows in tables.items()
-    )
-    return values.groupBy(*_COLUMN, "value").agg(F.count("*").alias("row_count"))
+    """The `row_count` of each `value` in the named columns, from one pass over each table.
+
+    Values are counted under their column's number, which is cheaper to group by than its name.
+    """
+    numbered = _numbered_columns(tables, names)
+
+    def values_of(table: str) -> DataFrame:
+        cells = [
+            F.struct(F.lit(number).alias("number"), F.col(name).alias("value"))
+            for number, owner, name in numbered
+            if owner == table
+        ]
+        return tables[table].select(F.inline(F.array(*cells)))
+
+    values = union_all(map(values_of, dict.fromkeys(table for _, table, _ in numbered)))
+    counts = values.groupBy("number", "value").agg(F.count("*").alias("row_count"))
+    labels = literal_rows(values.sparkSession, numbered, _NUMBERED_COLUMN)
+    return counts.join(F.broadcast(labels), "number").drop("number")
 
 
 def column_profile(
@@ -45,12 +63,7 @@ def column_profile(
     counts = _value_counts(tables, widths)
     declared = literal_rows(
         counts.sparkSession,
-        [
-            (table, name, widths[name])
-            for table, rows in tables.items()
-            for name in rows.columns
-            if name in widths
-        ],
+        [(table, name, widths[name]) for _, table, name in _numbered_columns(tables, widths)],
         columns(source_table=TEXT, column_name=TEXT, width=LONG),
     )
     value, trimmed = F.col("value"), F.trim("value")

@@ -10,7 +10,7 @@ from truetally.functions.calendar import month_label, month_start
 from truetally.functions.metrics import total_or_zero
 from truetally.functions.parsing import money
 from truetally.functions.text import is_blank
-from truetally.operators.duplicates import comparable_values
+from truetally.operators.duplicates import comparable_values, possible_repeats
 from truetally.operators.frames import union_all
 from truetally.operators.skew import join_lookup, repeat_rows
 from truetally.plans.channels import sum_by_channel_name
@@ -77,8 +77,9 @@ def duplicate_entries(staged: DataFrame, table: LoggedTable) -> DataFrame:
     identifier from the rows that bear it.
     """
     names = table.identified_by
-    survivors = staged.groupBy(comparable_values(staged)).agg(F.min(F.struct(*names)).alias("_id"))
-    balance = staged.select(*names, F.lit(1).alias("surplus")).unionByName(
+    rows = possible_repeats(staged, names)
+    survivors = rows.groupBy(comparable_values(rows)).agg(F.min(F.struct(*names)).alias("_id"))
+    balance = rows.select(*names, F.lit(1).alias("surplus")).unionByName(
         survivors.select("_id.*", F.lit(-1).alias("surplus"))
     )
     surplus = balance.groupBy(*names).agg(F.sum("surplus").alias("surplus"))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from truetally.functions.calendar import time_literal
-from truetally.functions.text import message, printed
+from truetally.functions.text import message, printed, strip_white_space
 from truetally.operators.duplicates import repeated
 from truetally.operators.frames import any_of, explode_matches, literal_rows, union_all
-from truetally.operators.skew import with_key_count
+from truetally.operators.skew import with_key_totals
 from truetally.plans.quality_rules import (
     SCHEMA,
     STANDARDIZATION,
@@ -58,7 +58,8 @@ def raw_key_issues(staged: DataFrame) -> DataFrame:
 
 def clean_key_issues(staged: DataFrame) -> DataFrame:
     """One issue per stripped transaction id that several rows hold, in the same case."""
-    ids = standardize_orders(staged).groupBy(printed("transaction_id").alias("id")).count()
+    stripped = strip_white_space(F.col("transaction_id").cast(TEXT))
+    ids = staged.groupBy(printed(stripped).alias("id")).count()
     text = message("Duplicate transaction_id '", F.col("id"), "' in cleaned data")
     return ids.where(F.col("count") > 1).select(
         _issue(STANDARDIZATION, _LAST_RULE, "duplicate_clean_key", text)
@@ -139,7 +140,7 @@ def with_trust(staged: DataFrame, as_of: datetime) -> DataFrame:
             "_id": printed("transaction_id"),
         }
     )
-    counted = with_key_count(rows.drop("spread"), "_id", "_holders")
+    counted = with_key_totals(rows.drop("spread"), ["_id"], {"_holders": F.count("*")})
     trusted = F.col("trusted") & (F.col("_holders") == 1)
     return counted.withColumn("trusted", trusted).drop("_id", "_holders")
 

@@ -44,6 +44,28 @@ def daily_spend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return days
 
 
+_BOTH_VIEWS = f"""
+SELECT coalesce(order_date, spend_date) AS report_date,
+       coalesce(revenue.channel_name, spend.channel_name) AS channel_name,
+       order_count, total_revenue, total_raw_spend, total_net_spend
+FROM {reports.DAILY_REVENUE_VIEW} AS revenue
+FULL JOIN {reports.DAILY_SPEND_VIEW} AS spend
+    ON order_date = spend_date AND revenue.channel_name = spend.channel_name
+"""
+
+REGISTER_VIEWS_SQL = f"""
+WITH {reports.DAILY_REVENUE_VIEW} AS ({DAILY_REVENUE_BY_CHANNEL_SQL}),
+     {reports.DAILY_SPEND_VIEW} AS ({DAILY_SPEND_BY_CHANNEL_SQL})
+{_BOTH_VIEWS}
+"""
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register both daily views and read them by name, side by side, leaving no day out."""
+    reports.register_daily_views(*Warehouse(spark, data_dir).facts())
+    return spark.sql(_BOTH_VIEWS)
+
+
 DAILY_ROAS_SQL = f"""
 SELECT day AS order_date, channel_name, revenue::DECIMAL(20, 2) AS total_revenue,
        spend::DECIMAL(20, 2) AS total_net_spend, {sql.ratio("revenue", "spend")} AS roas

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from truetally.functions.calendar import time_literal
 from truetally.jobs.quality import publish_breakdown, report_issues
@@ -220,6 +221,19 @@ def qa_issue_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return read_issue_report(spark, run.report_path)
 
 
+WRITE_ISSUE_REPORT_SQL = f"""
+SELECT strftime({sql.NOW}, 'flagged_issues_report_%Y%m%d_%H%M%S') AS report, stage, count(*) AS n
+FROM {_ISSUES} GROUP BY stage
+"""
+
+
+def write_issue_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Write the CSV report and return a receipt: its name and the rows it holds per stage."""
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("report")
+    written = qa_issue_report(spark, data_dir, as_of).select(folder, "stage")
+    return written.groupBy("report", "stage").agg(F.count("*").alias("n"))
+
+
 QA_STAGE_SUMMARY_SQL = f"""
 SELECT coalesce(stage, 'total') AS stage, count(*) AS n
 FROM {_ISSUES} GROUP BY ROLLUP (stage) ORDER BY n DESC

@@ -96,7 +96,7 @@ SELECT *, {sql.lenient_number("revenue")} AS revenue_clean FROM staging_orders
 
 def parse_money_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged orders with their revenue as the quality report reads it, ignoring stray signs."""
-    amount = parsing.lenient_number("revenue")
+    amount = parsing.lenient_number(F.col("revenue"))
     return Warehouse(spark, data_dir)["staging_orders"].withColumn("revenue_clean", amount)
 
 

@@ -1,24 +1,39 @@
 """A folder of CSV exports as numbered lines, at rest or as the files arrive."""
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from truetally.operators.frames import literal_rows
 from truetally.operators.numbering import running_total
 from truetally.schemas import EXPORT_LINES, FEEDS
+from truetally.sources.filesystem import stream_reader
+
+_EXPORT_FILES = "*.[cC][sS][vV]{,.gz}"
 
 # A file belongs to the first feed that its name mentions as a word, as in `orders_2024-12-01.csv`.
 _FEED_IN_FILE_NAME = f"(?<![a-z])({'|'.join(FEEDS)})(?![a-z])"
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the folder's `.csv` files, with its file, line number, feed and arrival."""
-    return number_lines(_scan(spark.read, folder))
+def read_export_folder(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
+    """Every line of the folder's `.csv` files, with its file, line number, feed and arrival.
+
+    Files whose `file_name` is in `skip` are not even opened. The paths of the others are handed
+    to Spark's reader, which lists them in this process in any case.
+    """
+    listing = spark.read.format("binaryFile").load(folder, pathGlobFilter=_EXPORT_FILES)
+    files = listing.select("path", F.substring_index("path", "/", -1).alias("file_name"))
+    if skip is not None:
+        files = files.join(skip, "file_name", "left_anti")
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files.collect()]
+    return number_lines(_scan(spark.read, paths)) if paths else literal_rows(spark, [], EXPORT_LINES)
 
 
 def watch_export_folder(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """The lines of arriving `.csv` files as a stream. Give each batch to `number_lines`."""
-    return _scan(spark.readStream.options(**options), folder)
+    return _scan(stream_reader(spark, options).option("pathGlobFilter", _EXPORT_FILES), folder)
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
@@ -28,11 +43,11 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return numbered.withColumnRenamed("running_total", "line_no").select(EXPORT_LINES.names)
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def _scan(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     # Spark reports file names percent-encoded, but leaves `+` as it is.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return reader.text(folder, pathGlobFilter="*.[cC][sS][vV]{,.gz}").select(
+    return reader.text(paths).select(
         name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.regexp_extract(F.lower(name), _FEED_IN_FILE_NAME, 1).alias("feed"),

@@ -1,6 +1,17 @@
-"""The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""Watching, listing and publishing folders, on any Hadoop file system."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+_BATCH_BYTES = 64 * 2**30
+
+
+def stream_reader(spark: SparkSession, options: Mapping[str, str | int]) -> DataStreamReader:
+    """A reader of arriving files. Unless told otherwise, it takes a backlog in bounded batches."""
+    limit = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": _BATCH_BYTES}
+    return spark.readStream.options(**{**limit, **options})
 
 
 class Folder:

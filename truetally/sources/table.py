@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from truetally.operators.frames import literal_rows
-from truetally.sources.filesystem import Folder
+from truetally.sources.filesystem import Folder, stream_reader
 
 _DELTA = "delta"
 _FULL = "full"
+_COMPACTION = "compaction"
 _LABEL = r"[A-Za-z0-9_.-]+"
 _COMMIT_NAME = re.compile(rf"commit=([0-9]+)-({_DELTA}|{_FULL})-({_LABEL})")
 _REMOVED = "_removed"
@@ -66,11 +67,6 @@ class Table:
         self.folder = Folder(spark, path)
         self.layout = layout
 
-    @property
-    def appended_folders(self) -> str:
-        """A path pattern for the appended rows, past and future, without compacted copies."""
-        return f"{self.folder.path}/commit=[0-9]*-{_DELTA}-*"
-
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
         matches = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
@@ -98,6 +94,14 @@ class Table:
         """The rows that one write brought."""
         return self._current_rows([commit for commit in self.commits() if commit.label == label])
 
+    def stream(self, **options: str | int) -> DataFrame:
+        """The appended rows, past and future, as a stream. Compaction does not repeat them."""
+        full = [commit for commit in self.commits() if commit.kind == _FULL]
+        if self.layout.key or any(commit.label != _COMPACTION for commit in full):
+            raise ValueError(f"{self.folder.path} has rows replaced, so it cannot feed a stream")
+        reader = stream_reader(self.spark, options).schema(self.read().schema)
+        return reader.parquet(f"{self.folder.path}/commit=[0-9]*-{_DELTA}-*")
+
     def showing(self, extra: StructType) -> "Table":
         """The same table, read with further columns that are stored but not declared."""
         schema = StructType([*self.layout.schema, *extra])
@@ -130,7 +134,7 @@ class Table:
             # Taking the number of the last commit read keeps any later write ahead of this one.
             number = live[-1].number
             rows = self._current_rows(live).hint("rebalance", *self.layout.partition_by)
-            self._write(rows, Commit(number, _FULL, f"compaction_{number}"))
+            self._write(rows, Commit(number, _FULL, _COMPACTION))
 
     def _write_next(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(_LABEL, label):

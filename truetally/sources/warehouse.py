@@ -7,7 +7,7 @@ from pyspark.sql.types import BinaryType, StructType
 
 from truetally import schemas
 from truetally.schemas import DATE, LONG, MONEY_TOTAL, TEXT, TIME, columns
-from truetally.sources.filesystem import Folder
+from truetally.sources.filesystem import Folder, stream_reader
 from truetally.sources.scratch import fresh_path
 from truetally.sources.table import Layout, Table
 
@@ -133,9 +133,9 @@ class Warehouse:
     def stream(self, name: str, **options: str | int) -> DataFrame:
         """An append-only table as a stream; options such as `maxBytesPerTrigger` size batches."""
         table = self.table(name)
-        reader = self.spark.readStream.schema(table.layout.schema).options(**options)
         if table.commits():
-            return reader.parquet(table.appended_folders)
+            return table.stream(**options)
+        reader = stream_reader(self.spark, options).schema(table.layout.schema)
         # The braces make a pattern, which unlike a plain path may also name a single file.
         return reader.parquet(f"{self.root}/{{{name}.parquet}}")
 

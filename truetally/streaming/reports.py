@@ -8,7 +8,7 @@ from truetally.functions.metrics import total
 from truetally.plans import alerts as alert_plans
 from truetally.plans import channel_reports
 from truetally.plans.channels import with_channel_name
-from truetally.sources.scratch import cached, materialize
+from truetally.sources.scratch import cached
 from truetally.sources.warehouse import Warehouse
 from truetally.streaming.runner import start
 
@@ -74,7 +74,7 @@ def start_alert_context(
 
     The orders are at rest. They are summed up once, when the stream starts, and not per batch.
     """
-    name, days = "live_alert_context", materialize(alert_plans.order_days(orders))
+    name, days = "live_alert_context", alert_plans.order_days(orders)
 
     def write(batch: DataFrame, label: str) -> None:
         warehouse.table(name).append(alert_plans.enrich(batch, days, channels), label)
