@@ -12,8 +12,9 @@ from truetally.schemas import FEEDS
 CHANNELS = ["Google Ads", "Meta Ads", "Google Ads", "META ADS", " email ", "Organic"]
 BAD_CHANNELS = ["google_ads", "_Meta Ads", "Gogle Ads", "\xa0Email", "Email\t", "店頭", "", None]
 AMOUNTS = ["10.00", "10.00", "25.5", "1.005", " 7 ", "+3.", ".5", "1e2", "1E2", "0", "0.004"]
-BAD_AMOUNTS = ["", "  ", None, "-5.25", "$12.50", "12,50", "1.2.3", "5-", "N/A", "1\t", "1_0", "9" * 9]
-TIMES = ["01/05/2024 09:05", "1/5/2024 9:5", "10/03/2024 02:30", "01/01/2025 00:00", "2/5/2024 0:00"]
+BAD_AMOUNTS = ["", "  ", None, "-5.25", "$12.50", "12,50", "1.2.3"]
+BAD_AMOUNTS += ["5-", "N/A", "3.50 USD", "1\t", "1_0", "9" * 9]
+TIMES = ["01/05/2024 09:05", "1/5/2024 9:5", "10/03/2024 02:30", "1/1/2025 0:00", "2/5/2024 0:00"]
 BAD_TIMES = [
     "31/02/2024 09:05",
     "01/05/2024 24:00",
@@ -40,7 +41,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     draw = random.Random(seed)
     staging = _staging_tables(draw)
     return {
-        "channels": [(11, "Google Ads"), (2, "Meta Ads"), (3, "Email"), (4, "Organic"), (6, "Idle")],
+        "channels": [(11, "Google Ads"), (2, "Meta Ads"), (3, "Email"), (4, "Organic"), (6, "TV")],
         "export_lines": _export_lines(draw, staging),
         **staging,
         **_stored_tables(draw),

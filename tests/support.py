@@ -156,6 +156,6 @@ def order(
     return transaction_id, customer_id, datetime.fromisoformat(str(at)), channel_id, amount, product
 
 
-def spend(spend_id=1, on="2024-05-01", channel_id=1, campaign="Spring", raw=None, net="9.00") -> tuple:
+def spend(spend_id=1, on="2024-05-01", channel_id=1, campaign="Spring", net="9.00") -> tuple:
     day = date.fromisoformat(str(on))
-    return spend_id, day, channel_id, campaign, Decimal(raw or net), Decimal(net)
+    return spend_id, day, channel_id, campaign, Decimal(net), Decimal(net)

@@ -24,6 +24,7 @@ from truetally.queries.snippets import NAMED_ORDERS
 from truetally.schemas import ORDERS, SPEND, STAGING_ORDERS
 
 CUSTOMER = "upper(trim(customer_id, ' '))"
+JULY = date(2024, 7, 1)
 
 
 @pytest.fixture(params=["sf0.001", "sf0.01", "sf0.1"])
@@ -133,7 +134,8 @@ def test_revenue_estimates_beat_the_overall_median(spark, sized_dir):
         "WHERE order_timestamp < '2024-06-01'",
         sized_dir,
     )
-    errors = [F.avg(F.abs(F.col("revenue") - guess)) for guess in (F.col("estimated_revenue"), median)]
+    guesses = F.col("estimated_revenue"), median
+    errors = [F.avg(F.abs(F.col("revenue") - guess)) for guess in guesses]
     error, naive = estimates.estimate_missing_revenue(spark, sized_dir).agg(*errors).first()
     assert error < naive * (0.5 if lessons > 20_000 else 0.8)
 
@@ -158,6 +160,10 @@ def test_segments_are_tight_and_customers_lie_nearest_their_own(spark, sized_dir
         "WHERE id <> '' AND order_timestamp < '2024-07-01' GROUP BY id ORDER BY id",
         sized_dir,
     )
+    assert_well_separated(found)
+
+
+def assert_well_separated(found: list[tuple]) -> None:
     points = numpy.log1p(numpy.array([row[1:4] for row in found], dtype=float).clip(0))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     labels = numpy.array([row[4] for row in found])
@@ -167,10 +173,19 @@ def test_segments_are_tight_and_customers_lie_nearest_their_own(spark, sized_dir
     assert (distances.argmin(axis=1) == labels).mean() >= 0.99
 
 
+def test_a_huge_account_does_not_spoil_the_segments(spark, sample_root):
+    stored = Warehouse(spark, str(sample_root / "sf0.001"))["warehouse_orders"]
+    every_third = F.pmod(F.xxhash64("transaction_id"), F.lit(3)) == 0
+    customer = F.when(every_third, "TRADE").otherwise(F.col("customer_id"))
+    for seed in range(3):
+        found = segment_customers(stored.withColumn("customer_id", customer), JULY, seed=seed)
+        assert_well_separated(rows(found))
+
+
 def test_segments_do_not_depend_on_the_order_of_rows(spark, awkward_dir):
     stored = Warehouse(spark, awkward_dir)["warehouse_orders"]
     first, second = (
-        bag(segment_customers(known, date(2024, 7, 1)))
+        bag(segment_customers(known, JULY))
         for known in (stored, with_other_future(stored, "2024-07-01"))
     )
     assert first == second
@@ -178,7 +193,7 @@ def test_segments_do_not_depend_on_the_order_of_rows(spark, awkward_dir):
 
 def test_equal_customers_share_a_segment(spark):
     alike = frame(spark, ORDERS, [order(customer_id=name) for name in "ABC"])
-    assert {row.segment for row in segment_customers(alike, date(2024, 7, 1)).collect()} == {0}
+    assert {row.segment for row in segment_customers(alike, JULY).collect()} == {0}
 
 
 def test_repeat_scores_rank_and_size_the_returning_customers(spark, sized_dir):
@@ -270,6 +285,7 @@ def test_planted_delay_and_saturation_are_recovered(planted_curves):
     curves = planted_curves.orderBy("channel_name").collect()
     assert [curve.retention for curve in curves] == [0.3, 0.7]
     assert [curve.elasticity for curve in curves] == [0.5, 0.5]
+    assert all(0.99 < curve.holdout_gain <= 1.000001 for curve in curves)
 
 
 def test_the_budget_is_spent_whole_where_it_earns_most(planted_curves):

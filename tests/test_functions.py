@@ -30,7 +30,8 @@ def check(spark, request):
 
 def test_strip_removes_every_kind_of_outer_white_space(check):
     padded = f"{text.WHITE_SPACE}a \t b{text.WHITE_SPACE}"
-    check(text.strip_white_space, {padded: "a \t b", "\xa0": "", "": "", "\xad": "\xad", None: None})
+    check(text.strip_white_space, {padded: "a \t b", "\xa0": "", "\xad": "\xad"})
+    check(text.strip_white_space, {"": "", None: None})
 
 
 def test_title_case_capitalises_each_run_of_letters(check):
@@ -51,7 +52,8 @@ def test_value_shape_keeps_only_the_format(check):
 
 def test_day_first_timestamp(check):
     unreadable = ["31/02/2024 09:05", "1/5/24 9:05", " 1/5/2024 9:05", "1/5/2024 9:05\n", "", None]
-    unreadable += ["1/5/2024 24:00", "1/5/2024 9:60", "1/5/2024", "2024-05-01 09:05", "1/1/0000 0:0"]
+    unreadable += ["1/5/2024 24:00", "1/5/2024 9:60", "1/5/2024", "2024-05-01 09:05"]
+    unreadable += ["1/1/0000 0:0", "1/13/2024 9:05", "1/5/2024  9:05"]
     check(
         parsing.day_first_timestamp,
         {
@@ -67,17 +69,16 @@ def test_day_first_timestamp(check):
 def test_each_date_format_takes_only_its_own_shape(check):
     may_first = date(2024, 5, 1)
     check(parsing.day_first_date, {"1/05/2024": may_first, "2024-05-01": None, "29/2/2023": None})
-    check(
-        parsing.iso_date,
-        {"2024-05-01": may_first, **dict.fromkeys(["2024-5-1", "2024", "2024-05-01T09", "1/5/2024"])},
-    )
+    not_iso = ["2024-5-1", "2024", "2024-05-01T09", "1/5/2024"]
+    check(parsing.iso_date, {"2024-05-01": may_first} | dict.fromkeys(not_iso))
 
 
 def test_money_rounds_half_away_from_zero_and_rejects_the_rest(check):
     amounts = {"1.005": "1.01", "-1.005": "-1.01", "+.5": "0.5", "5.": "5", "1E2": "100"}
     amounts |= {"-0.004": "0", "5e-3": "0.01", "99999999.994": "99999999.99"}
     amounts |= {"1e-999999999": "0", "0e400": "0"}
-    unreadable = ["99999999.995", "1e2147483647", "$1", "1,5", "1\t", "1d", "NaN", "١٢", ".", "", None]
+    unreadable = ["99999999.995", "1e2147483647", "$1", "1,5", "1\t"]
+    unreadable += ["1d", "NaN", "١٢", ".", "", None]
     wanted = {value: Decimal(amount) for value, amount in amounts.items()}
     check(parsing.money, wanted | dict.fromkeys(unreadable))
 

@@ -62,7 +62,7 @@ def test_fields_are_staged_untouched_and_malformed_lines_are_set_aside(exports,
     ingest_folder(str(exports), warehouse)
     assert rows(warehouse["staging_orders"]) == [(" T1", "", "x", "", "007", 'Lamp, 18"')]
     assert warehouse["staging_spend"].isEmpty()
-    quarantined = warehouse["quarantine_lines"].select("file_name", "line_no", "line_text", "status")
+    quarantined = warehouse["quarantine_lines"].drop("feed", "received_at")
     assert sorted(rows(quarantined)) == [
         ("orders.csv", 4, 'a"b', "bad_quoting"),
         ("orders.csv", 5, "a,b", "wrong_field_count"),

@@ -35,7 +35,8 @@ def test_orders_are_loaded_or_rejected_with_every_reason(staged, channels, wareh
         staged_order(None),
     )
     loaded = load.load_orders(delivery, channels, warehouse, "1")
-    assert sorted(rows(loaded)) == [order(" padded", revenue=None), order("copied"), order("padded")]
+    wanted = [order(" padded", revenue=None), order("copied"), order("padded")]
+    assert sorted(rows(loaded)) == wanted
     everything = (
         "bad_transaction_id,bad_customer_id,bad_timestamp,unknown_channel,bad_revenue,bad_product"
     )
@@ -65,7 +66,9 @@ def test_a_strict_load_fails_and_writes_nothing(staged, channels, warehouse):
     assert rows(load.load_orders(mended, channels, warehouse, "1", strict=True)) == [order()]
 
 
-@pytest.mark.parametrize(("job", "feed"), [(load.load_spend, "spend"), (load.load_alerts, "alerts")])
+@pytest.mark.parametrize(
+    ("job", "feed"), [(load.load_spend, "spend"), (load.load_alerts, "alerts")]
+)
 def test_rows_are_numbered_from_one_and_a_rerun_adds_none(spark, awkward_dir, warehouse, job, feed):
     tables = Warehouse(spark, awkward_dir)
     delivery = tables[f"staging_{feed}"].repartition(5)
@@ -152,7 +155,7 @@ def test_a_restatement_replaces_the_whole_campaign_day(spark, channels, warehous
     assert {by_day[0].spend_id, by_day[2].spend_id} == {71, 72}
 
 
-def test_daily_revenue_follows_one_delivery_after_another(spark, staged, warehouse):
+def test_daily_revenue_follows_one_delivery_after_another(spark, staged, channels, warehouse):
     def delivery(*orders: tuple) -> dict:
         return {
             "staging_orders": staged(*orders),
@@ -166,7 +169,7 @@ def test_daily_revenue_follows_one_delivery_after_another(spark, staged, warehou
     blanked = staged_order("T2", order_timestamp="2/5/2024 9:05", revenue="")
     for day, arriving in enumerate([moved, blanked, blanked], 2):
         merge.merge_delivery(delivery(arriving), warehouse, datetime(2025, 1, day))
-        recount = channel_reports.daily_revenue(warehouse["warehouse_orders"], warehouse["channels"])
+        recount = channel_reports.daily_revenue(warehouse["warehouse_orders"], channels)
         assert bag(warehouse["daily_revenue"].drop("known_orders")) == bag(recount)
 
     assert dict(rows(warehouse["daily_revenue"].select("order_date", "total_revenue"))) == {
@@ -177,3 +180,10 @@ def test_daily_revenue_follows_one_delivery_after_another(spark, staged, warehou
     ledger = warehouse.table("daily_revenue")
     assert [ledger.read_commit(label).count() for label in ledger.appended_labels()] == [1, 1, 0]
     assert warehouse["warehouse_spend"].count() == 1
+
+    # A run that got no further than daily revenue is given up, and its delivery comes again.
+    late = delivery(staged_order("T9", order_timestamp="9/5/2024 9:05"))
+    stored = warehouse["warehouse_orders"]
+    merge.refresh_daily_revenue(stored, late["staging_orders"], channels, warehouse, "given_up")
+    merge.merge_delivery(late, warehouse, datetime(2025, 1, 9))
+    assert warehouse["daily_revenue"].where("order_date = '2024-05-09'").first().order_count == 1

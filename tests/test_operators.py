@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, frame, rows, settings
 from truetally.operators import skew
+from truetally.operators.broadcasting import MAX_SIEVE_HASHES_SETTING, sieve
 from truetally.operators.components import connected_components
 from truetally.operators.daily_series import calendar_runs, carried_forward
 from truetally.operators.duplicates import collapse_copies
@@ -45,7 +46,10 @@ def test_join_lookup_equals_a_plain_join(spark, either_plan, how):
 def test_a_key_with_a_third_of_the_rows_does_not_land_in_one_task(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
     facts, lookup = spark.range(0, 240_000, 1, 8).select(key), spark.range(-1, 240_000).toDF("key")
-    no_rescue = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    no_rescue = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
     with settings(spark, no_rescue):
         for result in (
             skew.join_lookup(facts, lookup, ["key"], "inner"),
@@ -68,6 +72,13 @@ def test_key_totals_let_nulls_share_a_key(spark, either_plan):
     assert bag(counted) == Counter((key, keys.count(key)) for key in keys)
 
 
+@pytest.mark.parametrize(("limit", "candidates"), [("3", 30), ("2", 100)])
+def test_the_sieve_broadcasts_only_up_to_its_limit(spark, limit, candidates):
+    with settings(spark, {MAX_SIEVE_HASHES_SETTING: limit}):
+        maybe, surely_not = sieve(spark.range(100), F.col("id") % 10, spark.range(3))
+    assert (maybe.count(), surely_not.count()) == (candidates, 100 - candidates)
+
+
 def test_repeat_rows_spreads_a_large_count_over_tasks(spark):
     counts = {"none": 0, "one": 1, "chunk": 10_000, "many": 200_001}
     repeated = skew.repeat_rows(frame(spark, "key string, n long", list(counts.items())), "n")
@@ -153,7 +164,8 @@ def test_clipping_runs_until_it_settles(spark):
             for _ in range(150)
         ]
     values = [(key, value) for key, group in groups.items() for value in group]
-    clipped = clip_upper_outliers(frame(spark, "key string, v decimal(10,2)", values), "key", "v", 3)
+    table = frame(spark, "key string, v decimal(10,2)", values)
+    clipped = clip_upper_outliers(table, "key", "v", 3)
     got = {row.key: (row.passes, row.kept, row.removed) for row in clipped.collect()}
     assert got == {key: clip_by_hand(group) for key, group in groups.items()}
     assert got["steep"][0] > 8
@@ -181,7 +193,8 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, either_plan)
 @pytest.mark.parametrize("retention", [0.01, 0.5, 0.99])
 def test_carried_forward_equals_the_daily_recurrence(spark, retention):
     draw, first = random.Random(6), date(1968, 1, 1)
-    spent = {n: draw.uniform(-50, 1e6) for n in range(4000) if draw.random() < 0.6 and n // 1000 != 2}
+    active = [n for n in range(4000) if draw.random() < 0.6 and not 2000 <= n < 3000]
+    spent = {n: draw.uniform(-50, 1e6) for n in active}
     wanted, carried = {}, 0.0
     for n in range(4000):
         carried = spent.get(n, 0.0) + retention * carried
@@ -189,7 +202,7 @@ def test_carried_forward_equals_the_daily_recurrence(spark, retention):
             wanted[first + timedelta(n)] = carried
     values = [("k", first + timedelta(n), amount) for n, amount in spent.items()]
     days = frame(spark, "key string, day date, spent double", values)
-    got = days.select("day", carried_forward(["key"], "day", F.col("spent"), retention))
+    got = days.select("day", carried_forward(["key"], "day", F.col("spent"), F.lit(retention)))
     assert dict(rows(got)) == pytest.approx(wanted, rel=1e-12)
 
 

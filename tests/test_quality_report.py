@@ -60,8 +60,9 @@ def test_a_typical_delivery_is_reported_in_rule_order(staged, tmp_path):
 
 
 def test_every_character_of_a_message_survives_the_file(spark, staged, tmp_path):
-    texts = ['a,"b"', " a\t", "a\nb", "a\r\nb", "a\rb", "a\\", '\\"', "店頭", "#", "a\0b", "x" * 99_000]
-    delivery = staged(*[staged_order(f"T{n}", order_timestamp=text) for n, text in enumerate(texts)])
+    texts = ['a,"b"', " a\t", "a\nb", "a\r\nb", "a\rb", "a\\", '\\"', "店頭", "#"]
+    texts += ["a\0b", "x" * 99_000]
+    delivery = staged(*[staged_order(f"T{n}", "C1", text) for n, text in enumerate(texts)])
     run = report_issues(delivery, str(tmp_path), AS_OF)
     wanted = bag(run.issues.select("stage", "issue"))
     assert wanted.total() == 7 + len(texts)

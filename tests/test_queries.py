@@ -1,8 +1,10 @@
 """Every named query against the SQL that states its result."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql, run_sql, settings, statement
+from tests.support import assert_matches_sql, assert_same_rows, rows, run_sql, settings, statement
 from truetally.operators.broadcasting import MAX_SIEVE_HASHES_SETTING
 from truetally.operators.skew import HOT_KEY_ROWS_SETTING
 from truetally.queries import catalog
@@ -20,12 +22,15 @@ LARGE_SCALE_PLANS = {
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_its_sql_on_the_sample_tables(spark, sample_dir, name):
+def test_matches_its_sql_on_the_sample_tables(spark, sample_dir, capsys, name):
     result = QUERIES[name](spark, sample_dir)
     names, wanted = run_sql(statement(name), sample_dir)
     assert wanted, "a check that finds nothing proves nothing"
-    assert names in (result.columns, [name for name in result.columns if name not in ROW_IDS])
-    assert_matches_sql(result, statement(name), sample_dir)
+    assert names in (result.columns, [column for column in result.columns if column not in ROW_IDS])
+    assert_same_rows(rows(result.select(names)), wanted)
+
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -43,3 +48,18 @@ def test_copes_with_empty_tables(spark, empty_dir, name):
         assert {row.forecast_revenue for row in result.collect()} == {0.0}
     else:
         assert result.isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("daily_roas", lambda row: (row.order_date, row.channel_name)),
+        ("staging_to_daily_roas", lambda row: (row.order_date, row.channel_name)),
+        ("monthly_revenue", lambda row: (row.channel_name, row.month)),
+        ("alert_revenue_context", lambda row: row.alert_date),
+        ("qa_stage_summary", lambda row: -row.n),
+    ],
+)
+def test_sorted_reports_come_in_order(spark, sample_dir, name, key):
+    keys = list(map(key, QUERIES[name](spark, sample_dir).collect()))
+    assert keys == sorted(keys)

@@ -134,6 +134,7 @@ def test_a_stopped_stream_is_right_after_every_delivery(
         assert_matches_sql(result(warehouse), statement(query), source.root)
 
     if query == "stream_load_orders":
-        streamed, at_once = warehouse["live_quarantine_orders"], quarantine_orders(spark, source.root)
+        streamed = warehouse["live_quarantine_orders"]
+        at_once = quarantine_orders(spark, source.root)
         in_any_case = comparable_values(streamed)
         assert bag(streamed.select(in_any_case)) == bag(at_once.select(in_any_case))

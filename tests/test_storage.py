@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import duckdb
 import pytest
@@ -9,10 +10,9 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import add_file, frame, rows
-from truetally import Warehouse
 from truetally.schemas import CHANNELS, LONG, TEXT, columns
 from truetally.sources import scratch
-from truetally.sources.database import slice_predicates
+from truetally.sources.database import read_database_table, slice_predicates
 from truetally.sources.table import Layout, Table
 
 PAIRS = columns(key=TEXT, value=LONG)
@@ -73,6 +73,12 @@ def test_upserts_replace_remove_and_restore_keys_across_compaction(keyed, pairs)
     assert sorted(rows(keyed.read()), key=str) == [("A", 2), ("b", 5), (None, 2)]
 
 
+def test_a_table_whose_rows_are_replaced_cannot_feed_a_stream(table, pairs):
+    table.replace(pairs(("a", 1)))
+    with pytest.raises(ValueError, match="stream"):
+        table.stream()
+
+
 def test_misuse_of_a_table_is_refused(table, pairs):
     with pytest.raises(ValueError, match="label"):
         table.append(pairs(), "../elsewhere")
@@ -97,7 +103,7 @@ def test_an_absent_table_is_an_error_rather_than_empty(warehouse):
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     shared = scratch.shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in scratch.materialize(spark.range(5)).inputFiles())
-    assert shared in Warehouse.fresh(spark).root
+    assert shared in scratch.fresh_path(spark, "output")
 
 
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
@@ -114,3 +120,15 @@ def test_database_slices_cover_every_row_once():
         for predicate in slice_predicates("spread", 3)
     ]
     assert [len(part) for part in slices] == [4, 3, 1]
+
+
+def test_a_database_table_is_read_in_slices():
+    session = Mock()
+    # The address is made up for the test; nothing connects to it.
+    read_database_table(session, "jdbc:example", "staging_orders", "CRC32(product)", slices=4)
+    session.read.jdbc.assert_called_once_with(
+        "jdbc:example",
+        "staging_orders",
+        predicates=slice_predicates("CRC32(product)", 4),
+        properties={},
+    )

@@ -1,6 +1,6 @@
 """Date and time expressions whose results do not depend on the session's time zone."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from truetally.schemas import TIME
 SECONDS_PER_DAY = 86_400
 
 
-def time_literal(moment: datetime) -> Column:
-    """A wall-clock time as a literal without zone; `F.lit` would attach the local one."""
-    return F.lit(moment.replace(tzinfo=None).isoformat()).cast(TIME)
+def time_literal(moment: date | datetime) -> Column:
+    """A wall-clock time, or the start of a day, without the zone that `F.lit` would attach."""
+    return F.lit(moment.isoformat()).cast(TIME)
 
 
 def month_start(moment: Column | str) -> Column:

@@ -47,7 +47,7 @@ def money(text: Column) -> Column:
     A sign and an exponent are allowed. Currency signs, separators and white space are not.
     """
     exact = text.try_cast(MONEY)
-    # An extreme exponent makes even `try_cast` throw, so the size is judged as a double first.
+    # An extreme exponent makes even `try_cast` throw, so the size is tested as a double first.
     size = F.abs(text.try_cast("double"))
     with_exponent = F.when(size < 0.001, F.lit(0).cast(MONEY)).when(size < 1e9, exact)
     return F.when(_is_decimal(text), exact).when(_is_decimal(text, _EXPONENT), with_exponent)

@@ -19,7 +19,6 @@ from truetally.sources.scratch import cached
 from truetally.sources.warehouse import Tables, Warehouse
 
 _ACTION = columns(action=TEXT)
-_DELIVERED = "delivered"
 
 
 def merge_delivery(delivery: Tables, warehouse: Warehouse, as_of: datetime) -> None:
@@ -28,10 +27,11 @@ def merge_delivery(delivery: Tables, warehouse: Warehouse, as_of: datetime) -> N
     staged_orders, staged_spend = delivery["staging_orders"], delivery["staging_spend"]
 
     def orders_step() -> None:
-        stored, commits = warehouse["warehouse_orders"], warehouse.table("warehouse_orders").commits()
-        stored_by = commits[-1].label if commits else _DELIVERED
-        refresh_daily_revenue(stored, staged_orders, channels, warehouse, load_id, stored_by)
-        upsert_orders(stored, staged_orders, channels, warehouse, load_id)
+        stored, table = warehouse["warehouse_orders"], warehouse.table("warehouse_orders")
+        if not table.has(load_id):
+            stored_by = table.last_label()
+            refresh_daily_revenue(stored, staged_orders, channels, warehouse, load_id, stored_by)
+            upsert_orders(stored, staged_orders, channels, warehouse, load_id)
 
     def spend_step() -> None:
         merge_spend(warehouse["warehouse_spend"], staged_spend, channels, warehouse, load_id)
@@ -39,7 +39,7 @@ def merge_delivery(delivery: Tables, warehouse: Warehouse, as_of: datetime) -> N
     def log_step() -> None:
         log = warehouse.table("data_quality_log")
         if not log.commits() and "data_quality_log" in warehouse:
-            log.append(warehouse["data_quality_log"], _DELIVERED)
+            log.append(warehouse["data_quality_log"], "history")
         append_quality_log(staged_orders, staged_spend, warehouse, load_id, as_of)
 
     run_together(warehouse.spark, [orders_step, spend_step, log_step])
@@ -73,18 +73,19 @@ def refresh_daily_revenue(
     channels: DataFrame,
     warehouse: Warehouse,
     load_id: str,
-    stored_by: str = _DELIVERED,
+    stored_by: str | None = None,
 ) -> DataFrame:
     """Update the days of `daily_revenue` that a delivery alters, and return the changed figures.
 
     Args:
         stored: the orders before the delivery.
-        stored_by: the load that wrote them. If `daily_revenue` has not seen that load, it is first
-            built from `stored`.
+        stored_by: the load that wrote them. Unless that was also the last load to update
+            `daily_revenue`, the table is first built anew from `stored`.
     """
     ledger, history = warehouse.table("daily_revenue"), warehouse.table("daily_revenue_changes")
     if not history.has(load_id):
-        ledger.replace(merges.revenue_ledger(stored, channels), stored_by)
+        if stored_by is None or ledger.last_label() != stored_by:
+            ledger.replace(merges.revenue_ledger(stored, channels))
         incoming = _receive("orders", staged, channels, warehouse, load_id)
         history.append(merges.ledger_changes(ledger.read(), stored, incoming, channels), load_id)
     changes = history.read_commit(load_id)

@@ -31,15 +31,9 @@ def publish_reports(
 
 def staging_to_reports(staging: Tables, warehouse: Warehouse, as_of: datetime) -> None:
     """Load staged orders and spend, quarantining what is rejected, and `publish_reports`."""
-    load_id, channels = load_id_for(as_of), staging["channels"]
-    run_together(
-        warehouse.spark,
-        [
-            lambda: load.load_orders(staging["staging_orders"], channels, warehouse, load_id),
-            lambda: load.load_spend(staging["staging_spend"], channels, warehouse, load_id),
-        ],
-    )
-    publish_reports(warehouse["warehouse_orders"], warehouse["warehouse_spend"], channels, warehouse)
+    channels = staging["channels"]
+    orders, spend = _load_facts(staging, channels, warehouse, load_id_for(as_of))
+    publish_reports(orders, spend, channels, warehouse)
 
 
 def exports_to_dashboard(folder: str, warehouse: Warehouse, as_of: datetime) -> DataFrame:
@@ -55,21 +49,26 @@ def refresh_dashboard(warehouse: Warehouse, channels: DataFrame, as_of: datetime
     nor its failure keep the dashboard from being published.
     """
     # The load is named after the last landing, so it runs again exactly when files have come.
-    load_id = f"load_after_{warehouse.table('export_manifest').appended_labels()[-1]}"
-    orders, spend = warehouse["staging_orders"], warehouse["staging_spend"]
+    load_id = f"load_after_{warehouse.table('export_manifest').last_label()}"
     dashboard = warehouse.table("channel_dashboard")
 
     def load_and_publish() -> None:
-        run_together(
-            warehouse.spark,
-            [
-                lambda: load.load_orders(orders, channels, warehouse, load_id),
-                lambda: load.load_spend(spend, channels, warehouse, load_id),
-            ],
-        )
-        facts = warehouse["warehouse_orders"], warehouse["warehouse_spend"]
-        dashboard.replace(channel_reports.channel_dashboard(*facts, channels))
-
-    report = partial(report_issues, orders, warehouse.reports_path, as_of)
+        orders, spend = _load_facts(warehouse, channels, warehouse, load_id)
+        dashboard.replace(channel_reports.channel_dashboard(orders, spend, channels))
+
+    report = partial(report_issues, warehouse["staging_orders"], warehouse.reports_path, as_of)
     run_together(warehouse.spark, [load_and_publish, report])
     return dashboard.read()
+
+
+def _load_facts(
+    staging: Tables, channels: DataFrame, warehouse: Warehouse, load_id: str
+) -> list[DataFrame]:
+    """Load orders and spend side by side, and return the two clean tables."""
+    return run_together(
+        warehouse.spark,
+        [
+            lambda: load.load_orders(staging["staging_orders"], channels, warehouse, load_id),
+            lambda: load.load_spend(staging["staging_spend"], channels, warehouse, load_id),
+        ],
+    )

@@ -16,7 +16,7 @@ from truetally.operators.medians import exact_medians
 from truetally.operators.numbering import number_rows
 from truetally.operators.skew import join_lookup
 from truetally.plans.quality_report import with_trust
-from truetally.schemas import MONEY, STAGING_ORDERS
+from truetally.schemas import MONEY, STAGING_ORDERS, WIDTHS
 from truetally.sources.scratch import materialize
 
 # A trait's values are hashed into this many bins, which fixes the size of the broadcast model.
@@ -60,13 +60,15 @@ def _traits() -> dict[str, Column]:
     def id_format(name: str) -> Column:
         return F.concat(value_shape(name), F.length(name), F.upper(name) == F.col(name))
 
+    # An absent or overlong product is one oddity, so it must not also make the amount look odd.
+    half_doublings = F.round(2 * F.log2(F.try_divide("revenue_clean", "median")))
+    is_a_name = F.length("product").between(1, WIDTHS["product"])
     return {
-        "amount_for_product": F.round(F.log2(F.try_divide("revenue_clean", "median")) * 2),
+        "amount_for_product": F.coalesce(half_doublings.cast("int"), F.lit(0)),
         "amount_format": value_shape("revenue"),
         "order_month": month_start("order_timestamp_clean"),
         "order_hour": F.hour("order_timestamp_clean"),
-        "product_popularity": F.floor(F.log2("n") / 2),
-        "product_length": F.floor(F.log2(F.length("product"))),
+        "product": F.when(is_a_name, F.floor(F.log2("n") / 2)),
         "transaction_id_format": id_format("transaction_id"),
         "customer_id_format": id_format("customer_id"),
     }

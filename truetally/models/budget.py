@@ -6,17 +6,17 @@ Each channel gets the response curve, out of a grid of them, that best explains
 
 `retention` says how slowly spend wears off, and an `elasticity` below 1 how fast its return
 diminishes. The curves describe an association in observed data, not an experiment, so the advice
-stays near the present split.
+stays near the present split, and the nearer the less they explain.
 """
 
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truetally.domain import PAID_CHANNEL_NAMES
-from truetally.models.demand import capped, pressure, with_weekday_factor
+from truetally.models.demand import capped, pressure, whole_channel, with_weekday_factor
 from truetally.operators.daily_series import day_window
 from truetally.schemas import MONEY_TOTAL
 from truetally.sources.scratch import materialize
@@ -36,47 +36,59 @@ _BUDGET_STEPS = 1000
 def fit_response_curves(days: DataFrame, before: date, recent_days: int = 28) -> DataFrame:
     """The best curve of each paid channel that has `channel_days` to learn from.
 
-    `daily_spend` is the channel's mean net spend over the last `recent_days` of them.
+    `daily_spend` is the channel's mean net spend over the last `recent_days` of them. The
+    `holdout_gain` says how well the curve, fitted without those days, would have predicted them.
     """
-    paid = days.where(F.col("channel_name").isin(*PAID_CHANNEL_NAMES) & (F.col("day") < before))
-    paid = paid.withColumns(
-        {
-            "spent": capped(F.col("net_spend")),
-            "run_in": F.count("net_spend").over(day_window(["channel_name"], "day", -13, 0)),
-        }
-    )
-    pressures = [
-        F.struct(F.lit(rate).alias("retention"), pressure(F.col("spent"), rate).alias("pressure"))
-        for rate in RETENTIONS
-    ]
-    usable = (
-        paid.withColumn("pressures", F.array(*pressures))
-        .where(F.col("run_in") >= _RUN_IN_DAYS)
-        .dropna(subset=["revenue", "net_spend"])
-        .withColumn("age", F.row_number().over(Window.partitionBy("channel_name").orderBy(F.desc("day"))))
-        .where(F.col("age") <= _HISTORY_DAYS)
-        .withColumn("observed", capped(F.col("revenue")))
-    )
-    trials = (
-        with_weekday_factor(usable, "observed")
-        .select("*", F.inline("pressures"))
-        .withColumn("elasticity", F.explode(F.lit(list(ELASTICITIES))))
-    )
-
-    demand = F.try_divide("observed", "weekday_factor")
-    push = F.round(F.pow("pressure", "elasticity"), 6)
+    trials = _trials(days, before)
+    demand, push, is_recent = F.col("demand"), F.col("push"), F.col("age") <= recent_days
     responds = (F.min(push) < F.max(push)) & (F.regr_slope(demand, push) > 0)
     fits = trials.groupBy("channel_name", "retention", "elasticity").agg(
         F.count("*").alias("days"),
         F.when(responds, F.regr_r2(demand, push)).otherwise(0.0).alias("r_squared"),
         F.when(responds, F.regr_slope(demand, push)).otherwise(0.0).alias("lift"),
         F.when(responds, F.regr_intercept(demand, push)).otherwise(F.avg(demand)).alias("baseline"),
-        F.avg(F.when(F.col("age") <= recent_days, F.col("spent"))).alias("daily_spend"),
+        F.avg(F.when(is_recent, F.col("spent"))).alias("daily_spend"),
+        F.when(responds, _holdout_gain(demand, push, is_recent)).alias("holdout_gain"),
     )
-    best_first = Window.partitionBy("channel_name").orderBy(
-        F.round("r_squared", 9).desc(), "retention", "elasticity"
+    best_first = whole_channel().orderBy(F.round("r_squared", 9).desc(), "retention", "elasticity")
+    ranked = fits.withColumn("place", F.row_number().over(best_first))
+    return ranked.where("place = 1").drop("place")
+
+
+def _trials(days: DataFrame, before: date) -> DataFrame:
+    """Per usable day and candidate curve, the `push` of spend and the `demand` to be explained."""
+    paid = days.where(F.col("channel_name").isin(*PAID_CHANNEL_NAMES) & (F.col("day") < before))
+    run_in = F.count("net_spend").over(day_window(["channel_name"], "day", -13, 0))
+    usable = (run_in >= _RUN_IN_DAYS) & F.isnotnull("revenue") & F.isnotnull("net_spend")
+    age = F.count_if("usable").over(whole_channel().orderBy(F.desc("day")))
+    lesson = F.when(F.col("usable") & (F.col("age") <= _HISTORY_DAYS), F.col("revenue"))
+    history = (
+        paid.withColumn("usable", usable)
+        .withColumn("age", age)
+        .withColumns({"observed": capped(lesson), "spent": capped(F.col("net_spend"))})
+    )
+    return (
+        with_weekday_factor(history, "observed")
+        .withColumn("demand", F.try_divide("observed", "weekday_factor"))
+        .withColumn("retention", F.explode(F.lit(list(RETENTIONS))))
+        .withColumn("pressure", pressure(F.col("spent")))
+        .where(F.isnotnull("demand"))
+        .withColumn("elasticity", F.explode(F.lit(list(ELASTICITIES))))
+        .withColumn("push", F.round(F.pow("pressure", "elasticity"), 6))
     )
-    return fits.withColumn("place", F.row_number().over(best_first)).where("place = 1").drop("place")
+
+
+def _holdout_gain(y: Column, x: Column, held_out: Column) -> Column:
+    """Aggregate: the share of the squared error on held-out rows that a line saves over a mean."""
+    seen, unseen = F.when(~held_out, y), F.when(held_out, y)
+
+    def squared_error(intercept: Column, slope: Column) -> Column:
+        bias = F.regr_avgy(unseen, x) - intercept - slope * F.regr_avgx(unseen, x)
+        explained = slope * (2 * F.regr_sxy(unseen, x) - slope * F.regr_sxx(unseen, x))
+        return F.regr_count(unseen, x) * bias * bias + F.regr_syy(unseen, x) - explained
+
+    of_line = squared_error(F.regr_intercept(seen, x), F.regr_slope(seen, x))
+    return 1 - F.try_divide(of_line, squared_error(F.avg(seen), F.lit(0.0)))
 
 
 def recommend_budget(
@@ -89,14 +101,16 @@ def recommend_budget(
 
     Args:
         budget: the sum to split; by default, what the channels spend at their present pace.
-        max_shift: the fraction by which a channel's share of the budget may grow or shrink.
+        max_shift: the fraction by which a channel's share of the budget may grow or shrink, if
+            the curves were perfect. It is scaled down by the poorest `r_squared` among them.
     """
     curves = materialize(curves.where(F.col("daily_spend") > 0))
-    present_pace = curves.agg(F.sum("daily_spend")).first()[0] or 1.0
+    present_pace, confidence = curves.agg(F.sum("daily_spend"), F.min("r_squared")).first()
+    present_pace, shift = present_pace or 1.0, max_shift * round(confidence or 0.0, 4)
     pace = present_pace if budget is None else float(budget) / horizon_days
-    step = pace * max_shift / _BUDGET_STEPS
+    step = pace * shift / _BUDGET_STEPS
     share = F.col("daily_spend") / present_pace
-    floor = share * pace * (1 - max_shift)
+    floor = share * pace * (1 - shift)
 
     # Every channel starts at its floor. The curves are concave, so giving each further step of
     # money to the channel in which it earns most finds the best split.
@@ -120,6 +134,7 @@ def recommend_budget(
         "retention",
         "elasticity",
         F.round("r_squared", 4).alias("r_squared"),
+        F.round("holdout_gain", 4).alias("holdout_gain"),
         over_horizon(F.col("daily_spend")).alias("current_budget"),
         over_horizon(advised).alias("recommended_budget"),
         over_horizon(_revenue(F.col("daily_spend"))).alias("current_expected_revenue"),

@@ -26,13 +26,14 @@ def capped(amount: Column) -> Column:
     return F.when(amount > 0, F.least(amount, limit)).when(amount <= 0, 0.0)
 
 
-def pressure(spend: Column, retention: float) -> Column:
-    """The mean of recent spend, each day weighing `retention` times as much as the next.
+def pressure(spend: Column) -> Column:
+    """The mean of recent spend, each day weighing the row's `retention` times the next.
 
     A day with null spend is passed over: its export was more likely lost than its cost zero.
     """
-    spent = carried_forward(["channel_name"], "day", F.coalesce(spend, F.lit(0.0)), retention)
-    weight = carried_forward(["channel_name"], "day", spend.isNotNull().cast("int"), retention)
+    keys, retention = ["channel_name", "retention"], F.col("retention")
+    spent = carried_forward(keys, "day", F.coalesce(spend, F.lit(0.0)), retention)
+    weight = carried_forward(keys, "day", spend.isNotNull().cast("int"), retention)
     return F.try_divide(spent, weight)
 
 
@@ -58,7 +59,7 @@ def with_weekday_factor(days: DataFrame, revenue: str) -> DataFrame:
 def spend_response(days: DataFrame) -> DataFrame:
     """Per channel, the least-squares line of a day's revenue on its net spend."""
     revenue, spend = F.col("revenue"), F.col("net_spend")
-    # Whether a column varies is judged on the exact amounts, not on a rounded variance.
+    # Whether a column varies is decided on the exact amounts, not on a rounded variance.
     spend_varies, revenue_varies = F.min(spend) < F.max(spend), F.min(revenue) < F.max(revenue)
     return (
         days.dropna(subset=["revenue", "net_spend"])

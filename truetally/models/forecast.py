@@ -6,7 +6,7 @@ The lift is fitted over the whole history. The level and the share of days with
 recent weeks, so they follow the season.
 """
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,16 +40,18 @@ def forecast_revenue(
     days = _every_day(orders, spend, channels, first, last)
     is_past = F.col("day") < start
 
-    recently_spent = F.count("net_spend").over(day_window(["channel_name"], "day", -_MAX_LOST_DAYS, 0))
+    last_days = day_window(["channel_name"], "day", -_MAX_LOST_DAYS, 0)
+    recently_spent = F.count("net_spend").over(last_days)
     days = days.withColumns(
         {
             "observed": capped(F.when(is_past, F.col("revenue"))),
             "spent": F.when(recently_spent > 0, capped(F.col("net_spend"))).otherwise(0.0),
+            "retention": F.lit(_RETENTION),
         }
     )
     days = with_weekday_factor(days, "observed").withColumns(
         {
-            "push": F.round(F.sqrt(pressure(F.col("spent"), _RETENTION)), 6),
+            "push": F.round(F.sqrt(pressure(F.col("spent"))), 6),
             "demand": F.try_divide("observed", "weekday_factor"),
             "selling_since": F.min(F.when(F.isnotnull("observed"), F.col("day"))).over(
                 whole_channel()
@@ -79,7 +81,7 @@ def _every_day(
     orders: DataFrame, spend: DataFrame, channels: DataFrame, first: date, last: date
 ) -> DataFrame:
     """`channel_days` for each channel and day of a period, reading only that period's facts."""
-    begin, end = (time_literal(datetime.combine(day, time())) for day in (first, last + timedelta(1)))
+    begin, end = time_literal(first), time_literal(last + timedelta(1))
     known = channel_days(
         orders.where((F.col("order_timestamp") >= begin) & (F.col("order_timestamp") < end)),
         spend.where(F.col("spend_date").between(first, last)),

@@ -27,7 +27,7 @@ def score_customers(orders: DataFrame, today: date, horizon_days: int = 60) -> D
     """Give each customer with an order before `today` the `score` of ordering within the horizon.
 
     Only orders before `today` are learned from. Later ones show in `ordered_again`, against which
-    the scores can be judged.
+    the scores can be tested.
     """
     age = F.datediff(F.lit(today), "order_timestamp")
     order_days = customer_orders(orders).groupBy("customer_id", age.alias("age")).count()

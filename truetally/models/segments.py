@@ -1,22 +1,17 @@
 """Customer segments by recency, frequency and revenue, found with k-means."""
 
-import math
-from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truetally.functions.calendar import time_literal
 from truetally.functions.metrics import total_or_zero
+from truetally.operators.kmeans import fit_centres, nearest_centre
 from truetally.plans.customers import customer_orders
-from truetally.sources.scratch import cached, materialize
+from truetally.sources.scratch import materialize
 
 _MEASURES = ("recency_days", "order_count", "total_revenue")
-_CUSTOMERS_PER_TASK = 1_000_000
-_MIN_TASKS = 8
 
 # Rounding hides the last bits, which depend on the order in which partial sums were added.
 _DECIMALS = 8
@@ -30,9 +25,8 @@ def segment_customers(
     Measures are compared on a logarithmic scale, in standard deviations. Segments are numbered
     from 0 by rising revenue.
     """
-    earlier = F.col("order_timestamp") < time_literal(datetime.combine(before, time()))
     customers = materialize(
-        customer_orders(orders.where(earlier))
+        customer_orders(orders.where(F.col("order_timestamp") < time_literal(before)))
         .groupBy("customer_id")
         .agg(
             F.datediff(F.lit(before), F.max("order_timestamp")).alias("recency_days"),
@@ -40,38 +34,19 @@ def segment_customers(
             total_or_zero("revenue").alias("total_revenue"),
         )
     )
-    customer_count, point = _standardized(customers)
-    if not customer_count:
-        return customers.withColumn("segment", F.lit(0))
+    point = _standardized(customers)
+    centres = fit_centres(customers, point, segments, seed=seed)
+    by_revenue = F.lit(sorted(centres, key=lambda centre: centre[::-1]))
+    nearest = nearest_centre(point, by_revenue.cast("array<array<double>>"))
+    return customers.withColumn("segment", nearest["number"])
 
-    # The starting centres are drawn per partition, so the layout must follow from the data alone.
-    tasks = max(_MIN_TASKS, math.ceil(customer_count / _CUSTOMERS_PER_TASK))
-    laid_out = customers.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
-    with cached(laid_out.select(array_to_vector(F.array(*point)).alias("features"))) as points:
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points)
-    centres = [centre.round(_DECIMALS).tolist() for centre in model.clusterCenters()]
-    by_revenue = sorted(centres, key=lambda centre: centre[::-1])
-    return customers.withColumn("segment", _nearest(point, by_revenue))
 
-
-def _standardized(customers: DataFrame) -> tuple[int, list[Column]]:
-    """The number of customers, and the coordinates of a customer's point."""
+def _standardized(customers: DataFrame) -> list[Column]:
+    """The coordinates of a customer's point; a measure that never varies gives 0."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
-    moments = [F.struct(F.avg(value), F.stddev_pop(value)) for value in logs]
-    customer_count, *scales = customers.agg(F.count("*"), *moments).first()
+    scales = customers.agg(*[F.struct(F.avg(value), F.stddev_pop(value)) for value in logs]).first()
     point = []
     for value, scale in zip(logs, scales, strict=True):
         mean, deviation = (round(moment or 0.0, _DECIMALS) for moment in scale)
         point.append((value - mean) / deviation if deviation else F.lit(0.0))
-    return customer_count, point
-
-
-def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
-    distances = [
-        F.struct(
-            sum((value - middle) ** 2 for value, middle in zip(point, centre)).alias("distance"),
-            F.lit(number).alias("number"),
-        )
-        for number, centre in enumerate(centres)
-    ]
-    return F.array_min(F.array(*distances))["number"]
+    return point

@@ -3,7 +3,6 @@
 Facts are aggregated to days before they come here, so the calendar bounds every window.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,22 +19,22 @@ def day_window(keys: Sequence[str], day: str, first: int, last: int) -> WindowSp
     return Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(first, last)
 
 
-def carried_forward(keys: Sequence[str], day: str, amount: Column, retention: float) -> Column:
+def carried_forward(keys: Sequence[str], day: str, amount: Column, retention: Column) -> Column:
     """Each day's amount plus `retention` times the previous calendar day's carried amount.
 
+    `retention` is the same for all rows of a key, and lies strictly between 0 and 1.
+
     The recurrence becomes a running sum once amounts are scaled up by their position in time. To
     keep that scale finite it restarts in blocks of days, each so long that what it passes on to
     the next block but one has decayed by 2**-900.
     """
-    if not 0 < retention < 1:
-        raise ValueError("retention must lie strictly between 0 and 1")
-    block_days = max(1, int(_MAX_BINARY_EXPONENT / -math.log2(retention)))
+    block_days = F.ceil(_MAX_BINARY_EXPONENT / -F.log2(retention))
     block = F.floor(F.unix_date(day) / block_days)
-    decay = F.pow(F.lit(retention), F.pmod(F.unix_date(day), block_days))
+    decay = F.pow(retention, F.pmod(F.unix_date(day), block_days))
     scaled = F.sum(amount.cast("double") / decay)
     this_block = scaled.over(Window.partitionBy(*keys, block).orderBy(day))
     last_block = scaled.over(Window.partitionBy(*keys).orderBy(block).rangeBetween(-1, -1))
-    return (F.coalesce(last_block, F.lit(0.0)) * retention**block_days + this_block) * decay
+    return (F.coalesce(last_block, F.lit(0.0)) * F.pow(retention, block_days) + this_block) * decay
 
 
 def calendar_runs(

@@ -28,7 +28,9 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
     return spark.createDataFrame(table, schema)
 
 
-def explode_matches(rows: DataFrame, name: str, cases: Sequence[tuple[Column, Column]]) -> DataFrame:
+def explode_matches(
+    rows: DataFrame, name: str, cases: Sequence[tuple[Column, Column]]
+) -> DataFrame:
     """One row per input row and (condition, value) case that it meets, with the value in `name`.
 
     All cases share one pass over the rows, and a row that meets none builds no value.

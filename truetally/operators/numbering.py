@@ -11,6 +11,12 @@ from truetally.schemas import LONG, columns
 from truetally.sources.scratch import materialize
 
 
+def sort_evenly(stored: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows that are read from files, letting a flood of equal ones span several tasks."""
+    placed = stored.withColumn("_position", F.monotonically_increasing_id())
+    return placed.orderBy(*order, "_position").drop("_position")
+
+
 def number_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Number rows consecutively in the order in which they lie, as a new first column.
 

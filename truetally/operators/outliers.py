@@ -45,7 +45,7 @@ def _limits(histogram: DataFrame, keys: Sequence[str], deviations: float) -> Dat
         "n",
         "largest",
         "centre + excess / n AS mean",
-        f"centre + (excess + {float(deviations)} * sqrt(n * squares - excess * excess)) / n AS limit",
+        f"centre + (excess + {deviations} * sqrt(n * squares - excess * excess)) / n AS limit",
     )
 
 

@@ -109,7 +109,8 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its column `times` says, sharing large counts among tasks."""
     count = F.col(times)
     size = F.greatest(F.ceil(F.sqrt(count)), F.lit(_MIN_COPIES_PER_CHUNK))
-    chunks = rows.where(count > 0).withColumn("_left", F.explode(F.sequence(count, F.lit(1), -size)))
+    countdown = F.explode(F.sequence(count, F.lit(1), -size))
+    chunks = rows.where(count > 0).withColumn("_left", countdown)
     # The chunks are tiny until expanded, so adaptive execution would put them all in one task.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = chunks.repartition(tasks, *chunks.columns)

@@ -21,7 +21,9 @@ def _campaign_days(spend: DataFrame) -> DataFrame:
 
 def carryover(spend: DataFrame, retention: float = 0.5) -> DataFrame:
     """Each campaign day's net spend, and the pressure left when spend decays from day to day."""
-    carried = carried_forward(_CAMPAIGN, "spend_date", F.col("day_spend"), retention)
+    if not 0 < retention < 1:
+        raise ValueError("retention must lie strictly between 0 and 1")
+    carried = carried_forward(_CAMPAIGN, "spend_date", F.col("day_spend"), F.lit(retention))
     return _campaign_days(spend).drop("paused").withColumn("carried_spend", carried)
 
 

@@ -110,8 +110,10 @@ def _period_totals() -> list[Column]:
 
 
 def _with_ratios(totals: DataFrame) -> DataFrame:
-    return totals.withColumns(
-        {"cpa": cost_per("total_spend", "order_count"), "roas": roas("total_revenue", "total_spend")}
+    return totals.select(
+        "*",
+        cost_per("total_spend", "order_count").alias("cpa"),
+        roas("total_revenue", "total_spend").alias("roas"),
     )
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from truetally.domain import CHANNEL_IDS
 from truetally.functions.channels import channel_id, channel_name, paid_channel_name
-from truetally.functions.metrics import total_or_zero
 from truetally.functions.parsing import (
     day_first_date,
     day_first_timestamp,
@@ -21,7 +20,7 @@ from truetally.functions.parsing import (
 )
 from truetally.functions.text import is_blank, is_missing_or_wider
 from truetally.operators.constraints import check
-from truetally.operators.duplicates import collapse_copies, collapse_versions, possible_repeats
+from truetally.operators.duplicates import collapse_copies, collapse_versions
 from truetally.schemas import STAGING_ALERTS, STAGING_ORDERS, STAGING_SPEND, WIDTHS
 
 
@@ -80,9 +79,17 @@ def check_order_versions(
 
 def check_spend(staged: DataFrame, channel_ids: Mapping[str, int] = CHANNEL_IDS) -> DataFrame:
     """Check staged spend. Only the paid channels can carry any."""
+    survivors = collapse_copies(staged.select(STAGING_SPEND.names)).drop("copies")
+    return check_distinct_spend(survivors, channel_ids)
+
+
+def check_distinct_spend(
+    survivors: DataFrame, channel_ids: Mapping[str, int] = CHANNEL_IDS
+) -> DataFrame:
+    """Check spend whose copies are already collapsed."""
     return check(
-        collapse_copies(staged.select(STAGING_SPEND.names)),
-        raw=STAGING_SPEND.names,
+        survivors,
+        raw=survivors.columns,
         typed={
             "spend_date": day_first_date(F.trim("spend_date")),
             "channel_id": channel_id(paid_channel_name("channel"), channel_ids),
@@ -125,50 +132,3 @@ def check_alerts(staged: DataFrame, channel_ids: Mapping[str, int] = CHANNEL_IDS
 
 
 CHECKS = {"orders": check_orders, "spend": check_spend, "alerts": check_alerts}
-
-
-def revenue_bridge(staged: DataFrame) -> DataFrame:
-    """Account for every staged order and its amount as a dropped copy, rejected or loaded."""
-    verdict = F.when(F.col("reasons") == "", "loaded").otherwise("rejected")
-    survivor = F.struct(verdict.alias("outcome"), F.lit(1).cast("long").alias("rows"))
-    copies = F.struct(
-        F.lit("dropped_copy").alias("outcome"), (F.col("raw.copies") - 1).alias("rows")
-    )
-    # Copies differ at most in case, so they share the survivor's channel and amount.
-    outcomes = check_order_versions(order_versions(staged)).select(
-        F.coalesce(channel_name("raw.channel"), F.lit("Unknown")).alias("channel_name"),
-        F.col("typed.revenue").alias("amount"),
-        F.inline(F.array(survivor, copies)),
-    )
-    rows, amount = F.col("rows"), F.col("amount")
-    return (
-        outcomes.where(rows > 0)
-        .groupBy("channel_name", "outcome")
-        .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(amount.isNull(), rows).otherwise(0)).alias("rows_without_amount"),
-            total_or_zero(amount * rows).alias("revenue"),
-        )
-    )
-
-
-def conflicting_order_versions(staged: DataFrame) -> DataFrame:
-    """The transactions delivered with differing values, and the columns that disagree."""
-
-    def disagrees(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return partly_null | (F.min(F.lower(name)) != F.max(F.lower(name)))
-
-    differing = [F.when(disagrees(name), name) for name in STAGING_ORDERS.names[1:]]
-    return (
-        order_versions(possible_repeats(staged, ["transaction_id"]))
-        .where(F.col("versions") > 1)
-        .groupBy(F.lower("transaction_id").alias("_key"))
-        .agg(
-            F.min("transaction_id").alias("transaction_id"),
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("versions"),
-            F.concat_ws(",", *differing).alias("differing_columns"),
-        )
-        .drop("_key")
-    )

@@ -59,10 +59,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def staging_rows(parsed: DataFrame, feed: str) -> DataFrame:
-    """The well-formed lines of one feed under that feed's declared all-text schema."""
+def staging_rows(parsed: DataFrame, feed: str, *also: str) -> DataFrame:
+    """The well-formed lines of one feed under its declared all-text schema, and columns `also`."""
     values = [F.get("fields", index).alias(name) for index, name in enumerate(FEEDS[feed].names)]
-    return parsed.where(F.col("destination") == staging_table(feed)).select(values)
+    return parsed.where(F.col("destination") == staging_table(feed)).select(*values, *also)
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:

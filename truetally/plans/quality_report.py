@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from truetally.functions.calendar import time_literal
+from truetally.functions.draws import exponential_draw
 from truetally.functions.text import message, printed, strip_white_space
 from truetally.operators.duplicates import repeated
 from truetally.operators.frames import any_of, explode_matches, literal_rows, union_all
+from truetally.operators.numbering import sort_evenly
 from truetally.operators.skew import with_key_totals
 from truetally.plans.quality_rules import (
     SCHEMA,
@@ -102,10 +104,8 @@ def find_issues(
 
 def in_rule_order(stored_issues: DataFrame) -> DataFrame:
     """Sort issues, read from a stored table, by stage and rule."""
-    # The position in the table lets a flood of identical messages span several tasks.
-    placed = stored_issues.withColumn("_position", F.monotonically_increasing_id())
     stage_no = F.array_position(F.lit(list(STAGES)), F.col("stage"))
-    return placed.orderBy(stage_no, "rule_no", "issue", "_position").drop("_position")
+    return sort_evenly(stored_issues, stage_no, "rule_no", "issue")
 
 
 def breakdown(issues: DataFrame) -> DataFrame:
@@ -154,8 +154,7 @@ def review_sample(issues: DataFrame, size: int = 50, seed: int = 42) -> DataFram
     """
     texts = issues.groupBy("issue_type", "issue").agg(F.count("*").alias("n"))
     draws = texts.withColumn("i", F.explode(F.sequence(F.lit(0), F.least("n", F.lit(size)) - 1)))
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "issue_type", "issue", "i"), 12)
-    gap = -F.log((bits + 0.5) / 2**52) / (F.col("n") - F.col("i"))
+    gap = exponential_draw(F.lit(seed), "issue_type", "issue", "i") / (F.col("n") - F.col("i"))
     wait = F.sum(gap).over(Window.partitionBy("issue_type", "issue").orderBy("i"))
     # Spark keeps only `size` rows per task and type ahead of this window's shuffle.
     place = F.row_number().over(Window.partitionBy("issue_type").orderBy("wait", "issue"))

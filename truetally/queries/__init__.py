@@ -1,8 +1,8 @@
 """Every job and report as a named query: a function of a session and a folder of tables.
 
-A query that writes does so into a fresh warehouse in the shared checkpoint folder, never into its
-input, and returns what it wrote. Where SQL can state a query's result, the constant `<NAME>_SQL`
-beside it does so in the plainest way, in DuckDB's dialect, and the tests hold the two equal.
+A query that writes takes an `output_dir`, by default a new folder in the shared checkpoint folder,
+and returns what it wrote. Where SQL can state a query's result, the constant `<NAME>_SQL` beside
+it does so in the plainest way, in DuckDB's dialect, and the tests hold the two equal.
 """
 
 import importlib
@@ -18,6 +18,8 @@ _AREAS = (
     "values",
     "profiling",
     "loads",
+    "reconciliation",
+    "deliveries",
     "merges",
     "quality_log",
     "quality_report",

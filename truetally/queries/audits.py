@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from truetally.jobs import audit, build
 from truetally.plans import audits
 from truetally.queries import snippets as sql
-from truetally.queries.defaults import AS_OF
+from truetally.queries.defaults import AS_OF, open_folders
 from truetally.schemas import FEEDS
 from truetally.sources.warehouse import Warehouse
 
@@ -246,6 +246,8 @@ AUDIT_WAREHOUSE_SQL = " UNION ALL ".join(
 )
 
 
-def audit_warehouse(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def audit_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Run every audit, write the offending rows and count the findings of each check."""
-    return audit.audit_warehouse(Warehouse(spark, data_dir), Warehouse.fresh(spark), as_of)
+    return audit.audit_warehouse(*open_folders(spark, data_dir, output_dir), as_of)

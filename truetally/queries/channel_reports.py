@@ -8,7 +8,7 @@ from truetally.jobs import publish
 from truetally.jobs.ingest import ingest_lines
 from truetally.plans import channel_reports as reports
 from truetally.queries import snippets as sql
-from truetally.queries.defaults import AS_OF
+from truetally.queries.defaults import AS_OF, open_folders
 from truetally.queries.landing import INGEST_STAGING_CSV_SQL
 from truetally.queries.loads import LOAD_ORDERS_SQL, LOAD_SPEND_SQL
 from truetally.schemas import FEEDS
@@ -206,10 +206,12 @@ _FRESHLY_LOADED = f"warehouse_orders AS ({LOAD_ORDERS_SQL}), warehouse_spend AS
 STAGING_TO_DAILY_ROAS_SQL = f"WITH {_FRESHLY_LOADED} {DAILY_ROAS_SQL}"
 
 
-def staging_to_daily_roas(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_to_daily_roas(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Clean the staged orders and spend, publish the channel reports and return daily ROAS."""
-    output = Warehouse.fresh(spark)
-    publish.staging_to_reports(Warehouse(spark, data_dir), output, AS_OF)
+    tables, output = open_folders(spark, data_dir, output_dir)
+    publish.staging_to_reports(tables, output, as_of)
     return output["report_daily_roas"].orderBy("order_date", "channel_name")
 
 
@@ -232,9 +234,9 @@ FROM {_CHANNEL_TOTALS}
 
 
 def exports_to_channel_dashboard(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Land, check and clean the raw exports, and publish the channel dashboard with its totals."""
-    tables, output = Warehouse(spark, data_dir), Warehouse.fresh(spark)
+    tables, output = open_folders(spark, data_dir, output_dir)
     ingest_lines(tables["export_lines"], output)
     return publish.refresh_dashboard(output, tables["channels"], as_of)

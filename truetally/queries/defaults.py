@@ -1,8 +1,19 @@
-"""The clock of the named queries, fixed so that their results can be reproduced."""
+"""What a named query assumes unless told otherwise: a fixed clock and a fresh place to write."""
 
 from datetime import datetime
 
+from pyspark.sql import SparkSession
+
 from truetally.jobs.steps import load_id_for
+from truetally.sources.scratch import fresh_path
+from truetally.sources.warehouse import Warehouse
 
 AS_OF = datetime(2025, 1, 1)
 LOAD_ID = load_id_for(AS_OF)
+
+
+def open_folders(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> tuple[Warehouse, Warehouse]:
+    """A query's input and its output, by default a new folder in the shared checkpoint folder."""
+    return Warehouse(spark, data_dir), Warehouse(spark, output_dir or fresh_path(spark, "output"))

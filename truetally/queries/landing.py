@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from truetally.jobs.ingest import ingest_lines
 from truetally.plans import exports
+from truetally.queries.defaults import open_folders
 from truetally.schemas import FEEDS
 from truetally.sources.warehouse import Warehouse
 
@@ -31,10 +32,12 @@ FROM split
 """
 
 
-def ingest_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_staging_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Land the exports in the staging tables and tell what became of each data line."""
-    output = Warehouse.fresh(spark)
-    ingest_lines(Warehouse(spark, data_dir)["export_lines"], output)
+    tables, output = open_folders(spark, data_dir, output_dir)
+    ingest_lines(tables["export_lines"], output)
     return exports.line_outcomes(output["landed_lines"])
 
 

@@ -9,18 +9,18 @@ from truetally.jobs import build, load
 from truetally.operators.constraints import accepted, violation_counts
 from truetally.operators.duplicates import collapse_copies
 from truetally.operators.frames import union_all
-from truetally.operators.numbering import number_rows
+from truetally.operators.numbering import number_rows, sort_evenly
 from truetally.plans import cleaning
 from truetally.plans.channels import standard_channel_ids
 from truetally.queries import snippets as sql
-from truetally.queries.defaults import AS_OF, LOAD_ID
+from truetally.queries.defaults import AS_OF, LOAD_ID, open_folders
 from truetally.schemas import STAGING_ALERTS, STAGING_ORDERS, STAGING_SPEND
 from truetally.sources.warehouse import Warehouse
 
-_RANKED_ORDERS = sql.ranked_copies("staging_orders", STAGING_ORDERS.names)
-_RANKED_SPEND = sql.ranked_copies("staging_spend", STAGING_SPEND.names)
+RANKED_ORDERS = sql.ranked_copies("staging_orders", STAGING_ORDERS.names)
+RANKED_SPEND = sql.ranked_copies("staging_spend", STAGING_SPEND.names)
 
-DEDUP_ORDERS_SQL = f"SELECT * EXCLUDE (copy_no) FROM {_RANKED_ORDERS} WHERE copy_no = 1"
+DEDUP_ORDERS_SQL = f"SELECT * EXCLUDE (copy_no) FROM {RANKED_ORDERS} WHERE copy_no = 1"
 
 
 def dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_copies(Warehouse(spark, data_dir)["staging_orders"])
 
 
-DEDUP_SPEND_SQL = f"SELECT * EXCLUDE (copy_no) FROM {_RANKED_SPEND} WHERE copy_no = 1"
+DEDUP_SPEND_SQL = f"SELECT * EXCLUDE (copy_no) FROM {RANKED_SPEND} WHERE copy_no = 1"
 
 
 def dedup_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def dedup_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_copies(Warehouse(spark, data_dir)["staging_spend"])
 
 
-_CHECKED_ORDERS = f"""(
+CHECKED_ORDERS = f"""(
     SELECT *, {sql.day_first_time("order_timestamp")} AS ordered_at,
            {sql.channel_name("channel")} AS channel_name, {sql.money("revenue")} AS amount,
            concat_ws(',',
@@ -52,7 +52,7 @@ _CHECKED_ORDERS = f"""(
     FROM ({DEDUP_ORDERS_SQL})
 )"""
 
-_CHECKED_SPEND = f"""(
+CHECKED_SPEND = f"""(
     SELECT *, {sql.day_first_date("spend_date")} AS day,
            {sql.paid_channel_name("channel")} AS channel_name,
            {sql.money("raw_spend")} AS raw, {sql.money("net_spend")} AS net,
@@ -67,7 +67,7 @@ _CHECKED_SPEND = f"""(
     FROM ({DEDUP_SPEND_SQL})
 )"""
 
-_CHECKED_ALERTS = f"""(
+CHECKED_ALERTS = f"""(
     SELECT *, {sql.alert_date("alert_date")} AS day, {sql.channel_name("channel")} AS channel_name,
            {sql.money("current_period_value")} AS claimed,
            {sql.money("comparison_period_value")} AS compared,
@@ -84,78 +84,102 @@ _CHECKED_ALERTS = f"""(
 LOAD_ORDERS_SQL = f"""
 SELECT transaction_id, customer_id, ordered_at AS order_timestamp, channel_id, amount AS revenue,
        trim(product, ' ') AS product
-FROM {_CHECKED_ORDERS} JOIN channels USING (channel_name)
+FROM {CHECKED_ORDERS} JOIN channels USING (channel_name)
 WHERE reasons = ''
 """
 
 
-def load_orders(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def load_orders(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load_id: str = LOAD_ID,
+    strict: bool = False,
+) -> DataFrame:
     """De-duplicate, type and validate the staged orders, and write the clean table."""
-    tables, output = Warehouse(spark, data_dir), Warehouse.fresh(spark)
-    return load.load_orders(tables["staging_orders"], tables["channels"], output, LOAD_ID, strict)
+    tables, output = open_folders(spark, data_dir, output_dir)
+    return load.load_orders(tables["staging_orders"], tables["channels"], output, load_id, strict)
 
 
 # Which row gets which id is open, so the statements of numbered tables leave the ids out.
 LOAD_SPEND_SQL = f"""
 SELECT day AS spend_date, channel_id, trim(campaign_name, ' ') AS campaign_name,
        raw AS raw_spend, net AS net_spend
-FROM {_CHECKED_SPEND} JOIN channels USING (channel_name)
+FROM {CHECKED_SPEND} JOIN channels USING (channel_name)
 WHERE reasons = ''
 """
 
 
-def load_spend(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def load_spend(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load_id: str = LOAD_ID,
+    strict: bool = False,
+) -> DataFrame:
     """De-duplicate, type and validate the staged spend, and write the clean, numbered table."""
-    tables, output = Warehouse(spark, data_dir), Warehouse.fresh(spark)
-    return load.load_spend(tables["staging_spend"], tables["channels"], output, LOAD_ID, strict)
+    tables, output = open_folders(spark, data_dir, output_dir)
+    return load.load_spend(tables["staging_spend"], tables["channels"], output, load_id, strict)
 
 
 LOAD_ALERTS_SQL = f"""
 SELECT day AS alert_date, channel_id, trim(metric, ' ') AS metric,
        {sql.yes_flag("old_alert")} AS old_alert,
        claimed AS current_period_value, compared AS comparison_period_value
-FROM {_CHECKED_ALERTS} JOIN channels USING (channel_name)
+FROM {CHECKED_ALERTS} JOIN channels USING (channel_name)
 WHERE reasons = ''
 """
 
 
-def load_alerts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def load_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load_id: str = LOAD_ID,
+    strict: bool = False,
+) -> DataFrame:
     """Type and validate the staged alerts, and write the clean, numbered table."""
-    tables, output = Warehouse(spark, data_dir), Warehouse.fresh(spark)
-    return load.load_alerts(tables["staging_alerts"], tables["channels"], output, LOAD_ID, strict)
+    tables, output = open_folders(spark, data_dir, output_dir)
+    return load.load_alerts(tables["staging_alerts"], tables["channels"], output, load_id, strict)
 
 
 QUARANTINE_ORDERS_SQL = f"""
-SELECT {", ".join(STAGING_ORDERS.names)}, reasons FROM {_CHECKED_ORDERS} WHERE reasons <> ''
+SELECT {", ".join(STAGING_ORDERS.names)}, reasons FROM {CHECKED_ORDERS} WHERE reasons <> ''
 """
 
 
-def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Set aside the staged orders that cannot be loaded, with every reason."""
-    checked = cleaning.check_orders(Warehouse(spark, data_dir)["staging_orders"])
-    return load.quarantine(checked, "orders", Warehouse.fresh(spark))
+    tables, output = open_folders(spark, data_dir, output_dir)
+    return load.quarantine(cleaning.check_orders(tables["staging_orders"]), "orders", output)
 
 
 QUARANTINE_SPEND_SQL = f"""
-SELECT {", ".join(STAGING_SPEND.names)}, reasons FROM {_CHECKED_SPEND} WHERE reasons <> ''
+SELECT {", ".join(STAGING_SPEND.names)}, reasons FROM {CHECKED_SPEND} WHERE reasons <> ''
 """
 
 
-def quarantine_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_spend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Set aside the staged spend rows that cannot be loaded, with every reason."""
-    checked = cleaning.check_spend(Warehouse(spark, data_dir)["staging_spend"])
-    return load.quarantine(checked, "spend", Warehouse.fresh(spark))
+    tables, output = open_folders(spark, data_dir, output_dir)
+    return load.quarantine(cleaning.check_spend(tables["staging_spend"]), "spend", output)
 
 
 QUARANTINE_ALERTS_SQL = f"""
-SELECT {", ".join(STAGING_ALERTS.names)}, reasons FROM {_CHECKED_ALERTS} WHERE reasons <> ''
+SELECT {", ".join(STAGING_ALERTS.names)}, reasons FROM {CHECKED_ALERTS} WHERE reasons <> ''
 """
 
 
-def quarantine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Set aside the staged alerts that cannot be loaded, with every reason."""
-    checked = cleaning.check_alerts(Warehouse(spark, data_dir)["staging_alerts"])
-    return load.quarantine(checked, "alerts", Warehouse.fresh(spark))
+    tables, output = open_folders(spark, data_dir, output_dir)
+    return load.quarantine(cleaning.check_alerts(tables["staging_alerts"]), "alerts", output)
 
 
 _QUARANTINED = {
@@ -184,54 +208,17 @@ def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-REVENUE_BRIDGE_SQL = f"""
-WITH outcomes AS (
-    SELECT channel, revenue, if(reasons = '', 'loaded', 'rejected') AS outcome
-    FROM {_CHECKED_ORDERS}
-    UNION ALL
-    SELECT channel, revenue, 'dropped_copy' FROM {_RANKED_ORDERS} WHERE copy_no > 1
-)
-SELECT coalesce({sql.channel_name("channel")}, 'Unknown') AS channel_name, outcome,
-       count(*) AS row_count, count(*) - count(amount) AS rows_without_amount,
-       {sql.total("amount")} AS revenue
-FROM (SELECT *, {sql.money("revenue")} AS amount FROM outcomes)
-GROUP BY ALL
-"""
-
-
-def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain, per channel, the gap between the exported and the validated revenue."""
-    return cleaning.revenue_bridge(Warehouse(spark, data_dir)["staging_orders"])
-
-
-_DIFFERING = ", ".join(
-    f"if(count(DISTINCT [lower({name})]) > 1, '{name}', NULL)" for name in STAGING_ORDERS.names[1:]
-)
-
-CONFLICTING_ORDER_VERSIONS_SQL = f"""
-SELECT min(transaction_id) AS transaction_id, sum(copies)::BIGINT AS row_count,
-       count(*) AS versions, concat_ws(',', {_DIFFERING}) AS differing_columns
-FROM ({DEDUP_ORDERS_SQL}) AS survivors
-WHERE survivors.transaction_id IS NOT NULL
-GROUP BY lower(survivors.transaction_id)
-HAVING count(*) > 1
-"""
-
-
-def conflicting_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions that were delivered with differing values, and where they differ."""
-    return cleaning.conflicting_order_versions(Warehouse(spark, data_dir)["staging_orders"])
-
-
 WRITE_CLEAN_TABLE_SQL = f"SELECT * FROM warehouse_orders UNION ALL {LOAD_ORDERS_SQL}"
 
 
-def write_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_clean_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str = LOAD_ID
+) -> DataFrame:
     """Append the valid staged orders to a copy of the stored ones, without matching their ids."""
-    tables, orders = Warehouse(spark, data_dir), Warehouse.fresh(spark).table("warehouse_orders")
-    ids = standard_channel_ids(tables["channels"])
-    orders.replace(tables["warehouse_orders"])
-    orders.append(accepted(cleaning.check_orders(tables["staging_orders"], ids)), LOAD_ID)
+    tables, output = open_folders(spark, data_dir, output_dir)
+    orders, ids = output.table("warehouse_orders"), standard_channel_ids(tables["channels"])
+    orders.append(tables["warehouse_orders"], "history")
+    orders.append(accepted(cleaning.check_orders(tables["staging_orders"], ids)), load_id)
     return orders.read()
 
 
@@ -246,7 +233,7 @@ FROM staging_spend
 def assign_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged spend, which has no natural key, numbered from 1 in the order of its values."""
     staged = Warehouse(spark, data_dir)["staging_spend"]
-    return number_rows(staged.orderBy(staged.columns), "row_id")
+    return number_rows(sort_evenly(staged, *staged.columns), "row_id")
 
 
 _COUNTED = {
@@ -263,6 +250,8 @@ BUILD_WAREHOUSE_SQL = " UNION ALL ".join(
 )
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Log, load and audit all staging tables into a new warehouse, and reconcile the row counts."""
-    return build.build_warehouse(Warehouse(spark, data_dir), Warehouse.fresh(spark), as_of)
+    return build.build_warehouse(*open_folders(spark, data_dir, output_dir), as_of)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from truetally.jobs import merge
-from truetally.queries.defaults import LOAD_ID
+from truetally.queries.defaults import LOAD_ID, open_folders
 from truetally.queries.loads import LOAD_ORDERS_SQL, LOAD_SPEND_SQL
-from truetally.sources.warehouse import Warehouse
 
 UPSERT_ORDERS_SQL = f"""
 WITH incoming AS ({LOAD_ORDERS_SQL})
@@ -23,11 +22,13 @@ WHERE lower(transaction_id) NOT IN (SELECT lower(transaction_id) FROM incoming)
 """
 
 
-def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str = LOAD_ID
+) -> DataFrame:
     """The stored orders after merging in late, resent and corrected ones."""
-    tables = Warehouse(spark, data_dir)
+    tables, output = open_folders(spark, data_dir, output_dir)
     stored, staged = tables["warehouse_orders"], tables["staging_orders"]
-    return merge.upsert_orders(stored, staged, tables["channels"], Warehouse.fresh(spark), LOAD_ID)
+    return merge.upsert_orders(stored, staged, tables["channels"], output, load_id)
 
 
 _SAME_CAMPAIGN_DAY = """
@@ -47,11 +48,13 @@ FROM warehouse_spend AS old_row ANTI JOIN incoming AS new_row ON {_SAME_CAMPAIGN
 """
 
 
-def merge_spend_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_spend_restatements(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str = LOAD_ID
+) -> DataFrame:
     """The stored spend after replacing the campaign days that the staged spend restates."""
-    tables = Warehouse(spark, data_dir)
+    tables, output = open_folders(spark, data_dir, output_dir)
     stored, staged = tables["warehouse_spend"], tables["staging_spend"]
-    return merge.merge_spend(stored, staged, tables["channels"], Warehouse.fresh(spark), LOAD_ID)
+    return merge.merge_spend(stored, staged, tables["channels"], output, load_id)
 
 
 REFRESH_DAILY_REVENUE_SQL = f"""
@@ -70,8 +73,10 @@ HAVING old_order_count <> new_order_count OR old_revenue IS DISTINCT FROM new_re
 """
 
 
-def refresh_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_daily_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str = LOAD_ID
+) -> DataFrame:
     """Update stored daily revenue for the staged orders, and list the figures that changed."""
-    tables, output = Warehouse(spark, data_dir), Warehouse.fresh(spark)
+    tables, output = open_folders(spark, data_dir, output_dir)
     stored, staged = tables["warehouse_orders"], tables["staging_orders"]
-    return merge.refresh_daily_revenue(stored, staged, tables["channels"], output, LOAD_ID)
+    return merge.refresh_daily_revenue(stored, staged, tables["channels"], output, load_id)

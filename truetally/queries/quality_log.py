@@ -9,7 +9,7 @@ from truetally.jobs.steps import load_id_for
 from truetally.plans import quality_log
 from truetally.plans.quality_log import DUPLICATE_DETAIL, LOGGED_ORDERS, LOGGED_SPEND
 from truetally.queries import snippets as sql
-from truetally.queries.defaults import AS_OF
+from truetally.queries.defaults import AS_OF, open_folders
 from truetally.schemas import STAGING_ORDERS, STAGING_SPEND
 from truetally.sources.warehouse import Warehouse
 
@@ -73,9 +73,11 @@ FROM (
 """
 
 
-def append_quality_log(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def append_quality_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Append the findings of one load to a copy of the log, and return the new entries."""
-    tables, output = Warehouse(spark, data_dir), Warehouse.fresh(spark)
+    tables, output = open_folders(spark, data_dir, output_dir)
     output.table("data_quality_log").replace(tables["data_quality_log"])
     staged = tables["staging_orders"], tables["staging_spend"]
     return load.append_quality_log(*staged, output, load_id_for(as_of), as_of)

@@ -10,7 +10,7 @@ from truetally.jobs.quality import publish_breakdown, report_issues
 from truetally.plans import quality_report, quality_rules
 from truetally.plans.quality_rules import SCHEMA, STANDARDIZATION, VALIDATION
 from truetally.queries import snippets as sql
-from truetally.queries.defaults import AS_OF
+from truetally.queries.defaults import AS_OF, open_folders
 from truetally.sources.issue_report import read_issue_report
 from truetally.sources.warehouse import Warehouse
 
@@ -215,9 +215,12 @@ _ISSUES = f"""(
 QA_ISSUE_REPORT_SQL = f"SELECT stage, issue FROM {_ISSUES}"
 
 
-def qa_issue_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def qa_issue_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Run all stages, write the timestamped CSV report and return its rows."""
-    run = report_issues(_staged(spark, data_dir), Warehouse.fresh(spark).reports_path, as_of)
+    tables, output = open_folders(spark, data_dir, output_dir)
+    run = report_issues(tables.as_stored("staging_orders"), output.reports_path, as_of)
     return read_issue_report(spark, run.report_path)
 
 
@@ -227,10 +230,12 @@ FROM {_ISSUES} GROUP BY stage
 """
 
 
-def write_issue_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def write_issue_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Write the CSV report and return a receipt: its name and the rows it holds per stage."""
     folder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("report")
-    written = qa_issue_report(spark, data_dir, as_of).select(folder, "stage")
+    written = qa_issue_report(spark, data_dir, output_dir, as_of).select(folder, "stage")
     return written.groupBy("report", "stage").agg(F.count("*").alias("n"))
 
 
@@ -248,10 +253,13 @@ def qa_stage_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 QUALITY_BREAKDOWN_SQL = f"SELECT stage, issue_type, count(*) AS n FROM {_ISSUES} GROUP BY ALL"
 
 
-def quality_breakdown(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def quality_breakdown(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Write the quality dashboard's dataset: the number of issues per stage and type."""
-    issues = quality_report.find_issues(_staged(spark, data_dir), as_of)
-    return publish_breakdown(issues, Warehouse.fresh(spark), as_of)
+    tables, output = open_folders(spark, data_dir, output_dir)
+    issues = quality_report.find_issues(tables.as_stored("staging_orders"), as_of)
+    return publish_breakdown(issues, output, as_of)
 
 
 ORDER_TRUST_BY_DAY_SQL = f"""

@@ -52,7 +52,7 @@ def money(text: str) -> str:
 
 def _parsed(text: str, shape: str, pattern: str) -> str:
     moment = f"try_strptime({text}, '{pattern}')"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') AND year({moment}) > 0 THEN {moment} END"
+    return f"if(regexp_full_match({text}, '{shape}') AND year({moment}) > 0, {moment}, NULL)"
 
 
 def day_first_time(text: str) -> str:

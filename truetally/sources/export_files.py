@@ -17,7 +17,9 @@ _EXPORT_FILES = "*.[cC][sS][vV]{,.gz}"
 _FEED_IN_FILE_NAME = f"(?<![a-z])({'|'.join(FEEDS)})(?![a-z])"
 
 
-def read_export_folder(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
+def read_export_folder(
+    spark: SparkSession, folder: str, skip: DataFrame | None = None
+) -> DataFrame:
     """Every line of the folder's `.csv` files, with its file, line number, feed and arrival.
 
     Files whose `file_name` is in `skip` are not even opened. The paths of the others are handed
@@ -28,7 +30,9 @@ def read_export_folder(spark: SparkSession, folder: str, skip: DataFrame | None
     if skip is not None:
         files = files.join(skip, "file_name", "left_anti")
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files.collect()]
-    return number_lines(_scan(spark.read, paths)) if paths else literal_rows(spark, [], EXPORT_LINES)
+    if not paths:
+        return literal_rows(spark, [], EXPORT_LINES)
+    return number_lines(_scan(spark.read, paths))
 
 
 def watch_export_folder(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:

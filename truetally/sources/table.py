@@ -82,6 +82,11 @@ class Table:
         """The labels of all appends and upserts, oldest first."""
         return [commit.label for commit in self.commits() if commit.kind == _DELTA]
 
+    def last_label(self) -> str | None:
+        """The label of the latest write, which names the table's present contents."""
+        labels = [commit.label for commit in self.commits() if commit.label != _COMPACTION]
+        return labels[-1] if labels else None
+
     def has(self, label: str) -> bool:
         """Whether the write with this label has finished."""
         return any(commit.label == label for commit in self.commits())

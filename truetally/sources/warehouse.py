@@ -8,7 +8,6 @@ from pyspark.sql.types import BinaryType, StructType
 from truetally import schemas
 from truetally.schemas import DATE, LONG, MONEY_TOTAL, TEXT, TIME, columns
 from truetally.sources.filesystem import Folder, stream_reader
-from truetally.sources.scratch import fresh_path
 from truetally.sources.table import Layout, Table
 
 # Tables of totals are small enough to rewrite as a stream goes. Row-level tables are compacted
@@ -100,11 +99,6 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
 
-    @classmethod
-    def fresh(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared checkpoint folder."""
-        return cls(spark, fresh_path(spark, "warehouse"))
-
     @property
     def reports_path(self) -> str:
         """The folder of the flagged issues reports."""

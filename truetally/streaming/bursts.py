@@ -38,7 +38,8 @@ def start_burst_watch(
         history.append(batch.withColumn("month", month_start("order_timestamp")), label)
         events = history.read_commit(label).withColumn("is_new", F.lit(True))
         if has_history:
-            events = union_all([events, _surroundings(events, earlier, runs.read(), max_gap_seconds)])
+            around = _surroundings(events, earlier, runs.read(), max_gap_seconds)
+            events = union_all([events, around])
         with cached(with_session_start(events, _KEY, "order_timestamp", max_gap_seconds)) as placed:
             runs.upsert(_changed_runs(placed), label, remove=F.isnull("transactions"))
 
@@ -93,6 +94,5 @@ def _changed_runs(placed: DataFrame) -> DataFrame:
     )
     was_opening = F.isnull("transaction_id")
     swallowed = placed.where(was_opening & (F.col("session_start") < F.col("order_timestamp")))
-    return union_all(
-        [grown.drop("is_new"), swallowed.select(*_KEY, F.col("order_timestamp").alias("first_order"))]
-    )
+    swallowed_keys = swallowed.select(*_KEY, F.col("order_timestamp").alias("first_order"))
+    return union_all([grown.drop("is_new"), swallowed_keys])
