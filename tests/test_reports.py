@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, order, rows, spend, staged_order
 from truetally import Warehouse
-from truetally.plans import alerts, channel_reports, deliveries, double_orders, reconciliation
+from truetally.plans import (
+    alerts,
+    channel_reports,
+    deliveries,
+    double_orders,
+    profiling,
+    reconciliation,
+)
 from truetally.schemas import ALERTS, EXPORT_LINES, ORDERS, SPEND, STAGING_ORDERS
 
 
@@ -104,3 +111,16 @@ def test_amounts_delivered_in_cents_show_as_drift(spark, channels):
     delivered = frame(spark, ORDERS, [order(revenue="10"), order(revenue="2500")])
     drift = deliveries.drift(stored, delivered, channels).select("trait", "shifted_share")
     assert dict(rows(drift)) == {"order_value": 0.5, "hour_of_day": 0.0, "weekday": 0.0}
+
+
+def test_spellings_meet_every_channel_however_many_passes_it_takes(spark, channels, monkeypatch):
+    monkeypatch.setattr(profiling, "_NAMES_PER_PASS", 3)
+    spellings = ["google_ads", "Emial", "Orgánic", " ORGANIC", "Fax", None]
+    delivery = frame(spark, STAGING_ORDERS, [staged_order(channel=text) for text in spellings])
+    suggested = profiling.suggest_channel_spelling({"staging_orders": delivery}, channels)
+    assert sorted(rows(suggested.select("channel", "distance", "suggested_channel"))) == [
+        ("Emial", 2, "Email"),
+        ("Fax", 4, None),
+        ("Orgánic", 1, "Organic"),
+        ("google_ads", 0, "Google Ads"),
+    ]

@@ -50,6 +50,7 @@ def _batch_options(batch_bytes: int | None) -> dict[str, int]:
 
 def _ingest(exports: str, target: Warehouse) -> None:
     """Land new CSV exports in the staging tables."""
+    build.seed_channels(target)
     ingest.ingest_folder(exports, target)
     _show(target["export_manifest"])
 
@@ -89,6 +90,7 @@ def _dashboard(exports: str, target: Warehouse, as_of: datetime) -> None:
 
 def _watch(exports: str, target: Warehouse, every: str | None, batch_bytes: int | None) -> None:
     """Land CSV exports as a stream."""
+    build.seed_channels(target)
     start_folder_ingest(exports, target, every, **_batch_options(batch_bytes)).awaitTermination()
 
 

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from truetally.functions.calendar import time_literal
-from truetally.operators.constraints import accepted, rejected, require_valid
+from truetally.operators.constraints import accepted, rejected, require_valid, slimmed
 from truetally.operators.numbering import next_free_id, number_rows
 from truetally.plans import cleaning, quality_log
 from truetally.plans.channels import standard_channel_ids
@@ -77,10 +77,10 @@ def _load(
 ) -> DataFrame:
     table = warehouse.table(f"warehouse_{feed}")
     if not table.has(load_id):
-        with cached(checked):
+        with cached(slimmed(checked)) as verdicts:
             if strict:
-                require_valid(checked)
-            quarantine(checked, feed, warehouse, load_id)
-            rows = accepted(checked)
+                require_valid(verdicts)
+            quarantine(verdicts, feed, warehouse, load_id)
+            rows = accepted(verdicts)
             table.replace(number_rows(rows, id_column) if id_column else rows, load_id)
     return table.read()

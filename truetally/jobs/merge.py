@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from truetally.jobs.load import append_quality_log
 from truetally.jobs.steps import load_id_for, run_together
-from truetally.operators.constraints import accepted, rejected
+from truetally.operators.constraints import accepted, rejected, slimmed
 from truetally.plans import cleaning, merges
 from truetally.plans.channels import standard_channel_ids
 from truetally.schemas import TEXT, columns
@@ -100,8 +100,9 @@ def _receive(
     """Check a delivery once, quarantine what is rejected and return the stored rest."""
     incoming = warehouse.table(f"incoming_{feed}")
     if not incoming.has(load_id):
-        with cached(cleaning.CHECKS[feed](staged, standard_channel_ids(channels))) as checked:
+        checked = cleaning.CHECKS[feed](staged, standard_channel_ids(channels))
+        with cached(slimmed(checked)) as verdicts:
             quarantine = warehouse.table(f"quarantine_{feed}")
-            quarantine.append(rejected(checked).hint("rebalance"), load_id)
-            incoming.replace(accepted(checked), load_id)
+            quarantine.append(rejected(verdicts).hint("rebalance"), load_id)
+            incoming.replace(accepted(verdicts), load_id)
     return incoming.read_commit(load_id)

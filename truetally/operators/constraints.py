@@ -36,6 +36,14 @@ def check(
     )
 
 
+def slimmed(checked: DataFrame) -> DataFrame:
+    """Checked rows at half the size: each keeps only the form in which it will be written."""
+    is_valid = F.col("reasons") == ""
+    return checked.withColumns(
+        {"raw": F.when(~is_valid, F.col("raw")), "typed": F.when(is_valid, F.col("typed"))}
+    )
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The converted rows that break no rule."""
     return checked.where(F.col("reasons") == "").select("typed.*")

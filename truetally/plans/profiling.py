@@ -1,6 +1,7 @@
 """Profiles of the staging tables, to notice a changed export before a load rejects it."""
 
 from collections.abc import Collection, Mapping
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from truetally.functions.metrics import count_or_zero
 from truetally.functions.text import strip_white_space, value_shape
 from truetally.operators.frames import literal_rows, union_all
 from truetally.schemas import LONG, TEXT, WIDTHS, columns
+from truetally.sources.scratch import materialize
 
 # The staging columns that hold dates and amounts.
 FORMATTED_COLUMNS = (
@@ -22,8 +24,8 @@ FORMATTED_COLUMNS = (
     "comparison_period_value",
 )
 
-# Every spelling is compared with every channel name, which presumes a short list of names.
-_MAX_SUGGESTED_CHANNELS = 10_000
+# Channel names travel with the plan, so a dimension larger than this is taken in several passes.
+_NAMES_PER_PASS = 1000
 
 _COLUMN = ["source_table", "column_name"]
 _NUMBERED_COLUMN = columns(number=LONG, source_table=TEXT, column_name=TEXT)
@@ -108,31 +110,33 @@ def suggest_channel_spelling(
     tables: Mapping[str, DataFrame], channels: DataFrame, max_distance: int = 2
 ) -> DataFrame:
     """For each spelling that names no channel, the nearest name by edit distance, if it is near."""
-    names = [row.channel_name for row in channels.take(_MAX_SUGGESTED_CHANNELS + 1)]
-    if len(names) > _MAX_SUGGESTED_CHANNELS:
-        raise ValueError(f"cannot suggest among more than {_MAX_SUGGESTED_CHANNELS} channels")
-    known = F.lit(names).cast("array<string>")
-
-    repaired = strip_white_space(F.translate(F.lower("value"), "_", " "))
-    nearest = F.array_min(
-        F.transform(
-            known,
-            lambda name: F.struct(
-                F.levenshtein(repaired, F.lower(name)).alias("distance"), name.alias("name")
-            ),
-        )
+    spellings = (
+        _value_counts(tables, ["channel"])
+        .where(F.col("value").isNotNull())
+        .withColumn("nearest", F.lit(None).cast("struct<distance: int, name: string>"))
     )
-    is_known = F.exists(known, lambda name: F.lower(name) == F.lower(F.trim("value")))
+    names = (row.channel_name for row in channels.toLocalIterator())
+    for turn, some_names in enumerate(batched(names, _NAMES_PER_PASS)):
+        spellings = _compare(materialize(spellings) if turn else spellings, some_names)
     suggestion = F.when(F.col("nearest.distance") <= max_distance, F.col("nearest.name"))
-    return (
-        _value_counts(tables, ["channel"])
-        .where(F.col("value").isNotNull() & ~is_known)
-        .withColumn("nearest", nearest)
-        .select(
-            "source_table",
-            F.col("value").alias("channel"),
-            "row_count",
-            "nearest.distance",
-            suggestion.alias("suggested_channel"),
-        )
+    return spellings.select(
+        "source_table",
+        F.col("value").alias("channel"),
+        "row_count",
+        "nearest.distance",
+        suggestion.alias("suggested_channel"),
     )
+
+
+def _compare(spellings: DataFrame, names: Collection[str]) -> DataFrame:
+    """Drop the spellings of these names, and let the names compete for the others' `nearest`."""
+    repaired = strip_white_space(F.translate(F.lower("value"), "_", " "))
+
+    def candidate(name: Column) -> Column:
+        distance = F.levenshtein(repaired, F.lower(name))
+        return F.struct(distance.alias("distance"), name.alias("name"))
+
+    known = F.lit(list(names))
+    is_known = F.exists(known, lambda name: F.lower(name) == F.lower(F.trim("value")))
+    nearest = F.least("nearest", F.array_min(F.transform(known, candidate)))
+    return spellings.where(~is_known).withColumn("nearest", nearest)

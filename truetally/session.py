@@ -1,9 +1,13 @@
-"""A Spark session for the command line and for scripts."""
+"""Starting a Spark session, and adjusting one for a single step."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -21,3 +25,17 @@ def build_session(
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings that the session leaves open, for a brief call that copies them."""
+    with _SETTINGS_LOCK:
+        left_open = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in left_open:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in left_open:
+                spark.conf.unset(name)

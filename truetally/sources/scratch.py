@@ -7,10 +7,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from truetally.session import default_settings
 from truetally.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, even a small cached result is written as one file per shuffle partition.
+_COALESCE_WHEN_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -49,7 +53,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for several writes. Lost blocks are computed again."""
-    rows.persist()
+    with default_settings(rows.sparkSession, _COALESCE_WHEN_CACHING):
+        rows.persist()
     try:
         yield rows
     finally:

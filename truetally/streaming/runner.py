@@ -7,12 +7,12 @@ None of the streams has a watermark. Rows come weeks late or dated years ahead,
 would drop the first kind after being pushed forward by the second.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from truetally.session import default_settings
 from truetally.sources.warehouse import Warehouse
 
 BatchWriter = Callable[[DataFrame, str], None]
@@ -60,18 +60,5 @@ def start(
         .trigger(**trigger)
         .foreachBatch(write_once)
     )
-    with _defaults(updates.sparkSession, _LARGE_STATE_SETTINGS if large_state else {}):
+    with default_settings(updates.sparkSession, _LARGE_STATE_SETTINGS if large_state else {}):
         return writer.start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for a stream to copy as it starts."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)
