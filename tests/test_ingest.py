@@ -11,6 +11,7 @@ from tests.support import assert_matches_sql, bag, rows, settings, statement
 from truetally import Warehouse
 from truetally.jobs.ingest import ingest_folder
 from truetally.jobs.publish import exports_to_dashboard
+from truetally.queries import catalog
 from truetally.sources.export_files import read_export_folder
 from truetally.streaming.ingest import start_folder_ingest
 from truetally.streaming.live_tables import start_live_table
@@ -91,6 +92,21 @@ def test_each_file_lands_once(exports, warehouse, streaming):
     ]
 
 
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        ("ingest_staging_csv", "line_no"),
+        ("stream_ingest_exports", "staged_lines"),
+        ("exports_to_channel_dashboard", "order_count"),
+    ],
+)
+def test_the_landing_queries_also_take_real_files(spark, exports, warehouse, query, column):
+    deliver(exports, "orders.csv", HEADER, order_line(1))
+    result = catalog()[query](spark, warehouse.root, warehouse.root, exports_dir=str(exports))
+    assert not result.where(f"{column} > 0").isEmpty()
+    assert warehouse["staging_orders"].count() == 1
+
+
 def test_landed_rows_feed_the_next_stream_once_even_after_compaction(exports, warehouse):
     for number in (1, 2, 3):
         deliver(exports, f"orders_{number}.csv", HEADER, order_line(number).replace("Email", "Fax"))

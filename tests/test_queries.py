@@ -1,5 +1,6 @@
 """Every named query against the SQL that states its result."""
 
+import inspect
 import re
 
 import pytest
@@ -11,6 +12,7 @@ from truetally.queries import catalog
 
 QUERIES = catalog()
 STATED = [name for name in QUERIES if statement(name)]
+WRITING = [name for name in QUERIES if "output_dir" in inspect.signature(QUERIES[name]).parameters]
 ROW_IDS = {"spend_id", "alert_id", "log_id"}
 
 # As on a cluster: keys are hot, and no join is saved by the small size of a test table.
@@ -39,6 +41,14 @@ def test_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
         assert_matches_sql(QUERIES[name](spark, awkward_dir), statement(name), awkward_dir)
 
 
+@pytest.mark.parametrize("name", WRITING)
+def test_a_rerun_into_the_same_folder_gives_the_same_result(spark, awkward_dir, tmp_path, name):
+    first = rows(QUERIES[name](spark, awkward_dir, output_dir=str(tmp_path)))
+    second = QUERIES[name](spark, awkward_dir, output_dir=str(tmp_path))
+    assert_same_rows(rows(second), first)
+    assert_matches_sql(second, statement(name), awkward_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_copes_with_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)

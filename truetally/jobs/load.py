@@ -60,6 +60,9 @@ def append_quality_log(
 ) -> DataFrame:
     """Append a load's findings to `data_quality_log`, once, and return the appended entries."""
     log = warehouse.table("data_quality_log")
+    if not log.commits() and "data_quality_log" in warehouse:
+        # A delivered log is only ever read, so the written one has to start with its entries.
+        log.append(warehouse["data_quality_log"], "history")
     if not log.has(load_id):
         entries = quality_log.load_entries(staged_orders, staged_spend)
         numbered = number_rows(entries, "log_id", next_free_id(log.read(), "log_id"))

@@ -37,9 +37,6 @@ def merge_delivery(delivery: Tables, warehouse: Warehouse, as_of: datetime) -> N
         merge_spend(warehouse["warehouse_spend"], staged_spend, channels, warehouse, load_id)
 
     def log_step() -> None:
-        log = warehouse.table("data_quality_log")
-        if not log.commits() and "data_quality_log" in warehouse:
-            log.append(warehouse["data_quality_log"], "history")
         append_quality_log(staged_orders, staged_spend, warehouse, load_id, as_of)
 
     run_together(warehouse.spark, [orders_step, spend_step, log_step])

@@ -9,7 +9,8 @@ that grid, and since only integers are summed, every run gives the same centres.
 import json
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from truetally.sources.scratch import materialize
 Centres = list[list[float]]
 
 _CELLS_PER_UNIT = 25
-_MAX_PASSES = 100
 
 # A start has settled when a pass lowers its squared distances by less than this share. The best
 # start so far is followed further than the others.
@@ -28,6 +28,16 @@ _TOLERANCE = 1e-2
 _TOLERANCE_OF_BEST = 2e-4
 
 
+class _Trial(NamedTuple):
+    """Where one start stands: the sum of its squared distances, and its centres."""
+
+    cost: float
+    centres: Centres
+
+    def improves_on(self, before: "_Trial", best: "_Trial") -> bool:
+        return self.cost < before.cost * (1 - (_TOLERANCE_OF_BEST if self == best else _TOLERANCE))
+
+
 def nearest_centre(point: Sequence[Column], centres: Column) -> Column:
     """The `number` of the nearest of an array of centres, and the squared `distance` to it."""
 
@@ -46,35 +56,35 @@ def fit_centres(
     cell = [F.round(x * _CELLS_PER_UNIT).cast("long").alias(axis) for x, axis in zip(point, axes)]
     cells = materialize(rows.groupBy(cell).agg(F.count("*").alias("weight")))
 
-    weight = F.col("weight")
-    nearest = nearest_centre([F.col(axis) for axis in axes], F.col("centres"))
-    mean = F.array(*[F.sum(weight * F.col(axis)) / F.sum(weight) for axis in axes])
-    cost = F.sum(F.ceil(weight * F.col("nearest.distance")))
-
-    moving, results = _starting_centres(cells, axes, k, starts, seed), {}
-    for _ in range(_MAX_PASSES):
-        if not moving:
-            break
-        tried = cells.select("*", F.explode(_as_map(moving)).alias("start", "centres"))
-        clusters = tried.withColumn("nearest", nearest).groupBy("start", "nearest.number")
-        centres, costs = defaultdict(list), defaultdict(int)
-        for start, _, centre, distances in sorted(clusters.agg(mean, cost).collect()):
-            centres[start].append(centre)
-            costs[start] += distances
-        moving = {}
-        for start, now in costs.items():
-            before, _ = results.get(start, (math.inf, None))
-            results[start] = now, centres[start]
-            is_best = now <= min(*costs.values(), min(results.values())[0])
-            if now < before * (1 - (_TOLERANCE_OF_BEST if is_best else _TOLERANCE)):
-                moving[start] = centres[start]
-
-    _, best = min(results.values(), default=(0, []))
-    return [[value / _CELLS_PER_UNIT for value in centre] for centre in best]
-
-
-def _as_map(centres_by_start: dict[str, Centres]) -> Column:
-    return F.from_json(F.lit(json.dumps(centres_by_start)), "map<string, array<array<double>>>")
+    drawn = _starting_centres(cells, axes, k, starts, seed)
+    trials = {start: _Trial(math.inf, centres) for start, centres in drawn.items()}
+    moving = list(trials)
+    while moving:
+        before = {start: trials[start] for start in moving}
+        trials |= _move_centres(cells, axes, before)
+        best = min(trials.values())
+        moving = [start for start in moving if trials[start].improves_on(before[start], best)]
+    centres = min(trials.values()).centres if trials else []
+    return [[value / _CELLS_PER_UNIT for value in centre] for centre in centres]
+
+
+def _move_centres(
+    cells: DataFrame, axes: Sequence[str], trials: Mapping[str, _Trial]
+) -> dict[str, _Trial]:
+    """One pass for all starts: each centre moves to the mean of the cells nearest to it."""
+    as_json = F.lit(json.dumps({start: trial.centres for start, trial in trials.items()}))
+    per_start = F.explode(F.from_json(as_json, "map<string, array<array<double>>>"))
+    mean = F.array(*[F.expr(f"sum(weight * {axis}) / sum(weight)") for axis in axes])
+    clusters = (
+        cells.select("*", per_start.alias("start", "centres"))
+        .withColumn("nearest", nearest_centre(list(map(F.col, axes)), F.col("centres")))
+        .groupBy("start", "nearest.number")
+        .agg(mean.alias("centre"), F.expr("sum(ceil(weight * nearest.distance)) AS cost"))
+    )
+    moved = dict.fromkeys(trials, _Trial(0, []))
+    for start, _, centre, cost in sorted(clusters.collect()):
+        moved[start] = _Trial(moved[start].cost + cost, [*moved[start].centres, centre])
+    return moved
 
 
 def _starting_centres(

@@ -47,16 +47,6 @@ class KeySplit:
         is_hot = self.is_hot
         return cold(self.rows.where(~is_hot)).unionByName(hot(self.rows.where(is_hot)))
 
-    def join(self, lookup: DataFrame, how: str) -> DataFrame:
-        """Inner, left, semi or anti join to `lookup`, which has at most one row per key."""
-        keys = list(self.keys)
-        if lookup.select(keys).dtypes != self.rows.select(keys).dtypes:
-            raise TypeError(f"{keys} must have the same types on both sides, to hash alike")
-        return self.apply(
-            cold=lambda rows: rows.join(lookup, keys, how),
-            hot=lambda rows: rows.join(F.broadcast(lookup.where(self.is_hot)), keys, how),
-        )
-
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> KeySplit:
     """Find the hot keys in one light pass over the key columns."""
@@ -75,8 +65,15 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> KeySplit:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join skewed `rows` to a `lookup` of any size that has at most one row per key."""
-    return split_hot_keys(rows, keys).join(lookup, how)
+    """Inner, left, semi or anti join to a `lookup` of any size with at most one row per key."""
+    keys = list(keys)
+    if lookup.select(keys).dtypes != rows.select(keys).dtypes:
+        raise TypeError(f"{keys} must have the same types on both sides, to hash alike")
+    split = split_hot_keys(rows, keys)
+    return split.apply(
+        cold=lambda part: part.join(lookup, keys, how),
+        hot=lambda part: part.join(F.broadcast(lookup.where(split.is_hot)), keys, how),
+    )
 
 
 def with_key_totals(

@@ -234,9 +234,15 @@ FROM {_CHANNEL_TOTALS}
 
 
 def exports_to_channel_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    exports_dir: str | None = None,
 ) -> DataFrame:
     """Land, check and clean the raw exports, and publish the channel dashboard with its totals."""
     tables, output = open_folders(spark, data_dir, output_dir)
+    if exports_dir:
+        return publish.exports_to_dashboard(exports_dir, output, as_of)
     ingest_lines(tables["export_lines"], output)
     return publish.refresh_dashboard(output, tables["channels"], as_of)

@@ -1,8 +1,12 @@
-"""Queries on the raw export files."""
+"""Queries on the raw export files.
+
+They read the files' lines from the table `export_lines`. Those that land exports take the CSV
+files themselves instead when given an `exports_dir`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from truetally.jobs.ingest import ingest_lines
+from truetally.jobs.ingest import ingest_folder, ingest_lines
 from truetally.plans import exports
 from truetally.queries.defaults import open_folders
 from truetally.schemas import FEEDS
@@ -33,11 +37,17 @@ FROM split
 
 
 def ingest_staging_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    exports_dir: str | None = None,
 ) -> DataFrame:
     """Land the exports in the staging tables and tell what became of each data line."""
     tables, output = open_folders(spark, data_dir, output_dir)
-    ingest_lines(tables["export_lines"], output)
+    if exports_dir:
+        ingest_folder(exports_dir, output)
+    else:
+        ingest_lines(tables["export_lines"], output)
     return exports.line_outcomes(output["landed_lines"])
 
 

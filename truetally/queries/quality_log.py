@@ -78,7 +78,7 @@ def append_quality_log(
 ) -> DataFrame:
     """Append the findings of one load to a copy of the log, and return the new entries."""
     tables, output = open_folders(spark, data_dir, output_dir)
-    output.table("data_quality_log").replace(tables["data_quality_log"])
+    output.table("data_quality_log").append(tables["data_quality_log"], "history")
     staged = tables["staging_orders"], tables["staging_spend"]
     return load.append_quality_log(*staged, output, load_id_for(as_of), as_of)
 

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from truetally.functions.calendar import time_literal
 from truetally.jobs.quality import publish_breakdown, report_issues
@@ -11,6 +12,7 @@ from truetally.plans import quality_report, quality_rules
 from truetally.plans.quality_rules import SCHEMA, STANDARDIZATION, VALIDATION
 from truetally.queries import snippets as sql
 from truetally.queries.defaults import AS_OF, open_folders
+from truetally.schemas import EXPECTED_ORDERS
 from truetally.sources.issue_report import read_issue_report
 from truetally.sources.warehouse import Warehouse
 
@@ -179,9 +181,12 @@ FROM unnest(['transaction_id', 'customer_id', 'order_timestamp', 'channel', 'rev
 """
 
 
-def qa_schema_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+def qa_schema_issues(
+    spark: SparkSession, data_dir: str, expected: StructType = EXPECTED_ORDERS
+) -> DataFrame:
     """The schema stage: declared columns that are not as expected, and repeated raw ids."""
-    return _of_stage(_staged(spark, data_dir), SCHEMA)
+    issues = quality_report.find_issues(_staged(spark, data_dir), AS_OF, expected, [SCHEMA])
+    return issues.select("issue_type", "issue")
 
 
 QA_STANDARDIZATION_ISSUES_SQL = f"""
@@ -283,8 +288,10 @@ def order_trust_by_day(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return quality_report.trust_by_day(_staged(spark, data_dir), as_of)
 
 
-def qa_review_sample(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """A repeatable random sample of 50 issues of each type about values, for a person to review."""
+def qa_review_sample(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, size: int = 50, seed: int = 42
+) -> DataFrame:
+    """A repeatable random sample of each type of issue with values, for a person to review."""
     stages = [STANDARDIZATION, VALIDATION]
     issues = quality_report.find_issues(_staged(spark, data_dir), as_of, stages=stages)
-    return quality_report.review_sample(issues)
+    return quality_report.review_sample(issues, size, seed)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -37,12 +37,14 @@ class Layout:
         schema: the declared columns; if None, those of the stored files.
         key: SQL expressions that identify a row. Only a table with a key takes upserts.
         partition_by: columns that become folders within each commit.
+        sort_by: columns by which each file is sorted, so that filters on them can skip pages.
         compact_after: the number of live commits at which an upsert also compacts the table.
     """
 
     schema: StructType | None = None
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
     compact_after: int | None = None
 
 
@@ -73,7 +75,10 @@ class Table:
         return [Commit(int(match[1]), match[2], match[3]) for match in matches]
 
     def live_commits(self) -> list[Commit]:
-        """The commits that make up the table now. The folders of the others may be archived."""
+        """The commits that make up the table now.
+
+        The files of the others may be archived, but their folders record what has been done.
+        """
         commits = self.commits()
         full = [index for index, commit in enumerate(commits) if commit.kind == _FULL]
         return commits[full[-1] :] if full else commits
@@ -150,26 +155,36 @@ class Table:
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:
         pending = self.folder / f"_pending-{uuid4().hex}"
+        if self.layout.sort_by:
+            rows = rows.sortWithinPartitions(*self.layout.partition_by, *self.layout.sort_by)
         rows.write.partitionBy(*self.layout.partition_by).parquet(pending.path)
         pending.publish_as(self.folder / commit.folder_name)
 
     def _current_rows(self, commits: Sequence[Commit]) -> DataFrame:
-        schema, key = self.layout.schema, self.layout.key
-        if not commits:
-            if schema is None:
+        schema = self.layout.schema
+        if schema is None:
+            if not commits:
                 raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+            return self._scan(commits, self.spark.read).drop("commit")
+        if not commits:
             return literal_rows(self.spark, [], schema)
-
+        if self.layout.key:
+            return self._newest_per_key(commits).select(schema.names)
+        return self._scan(commits, self.spark.read.schema(schema)).select(schema.names)
+
+    def _newest_per_key(self, commits: Sequence[Commit]) -> DataFrame:
+        """Lay the later commits over the first, which is not shuffled while they are small."""
+        with_removals = StructType([*self.layout.schema, StructField(_REMOVED, BooleanType())])
+        reader, key = self.spark.read.schema(with_removals), F.struct(*map(F.expr, self.layout.key))
+        rows = self._scan(commits[:1], reader).withColumn("_key", key)
+        if commits[1:]:
+            age = F.row_number().over(Window.partitionBy("_key").orderBy(F.desc("commit")))
+            later = self._scan(commits[1:], reader).withColumn("_key", key)
+            newest = later.withColumn("_age", age).where("_age = 1").drop("_age")
+            rows = rows.join(later, "_key", "left_anti").unionByName(newest)
+        return rows.where(~F.col(_REMOVED).eqNullSafe(True))
+
+    def _scan(self, commits: Sequence[Commit], reader: DataFrameReader) -> DataFrame:
+        """The stored rows of some commits, with their folder's name in the column `commit`."""
         paths = [f"{self.folder.path}/{commit.folder_name}" for commit in commits]
-        reader = self.spark.read.option("basePath", self.folder.path)
-        if schema is None:
-            return reader.parquet(*paths).drop("commit")
-        if not key:
-            return reader.schema(schema).parquet(*paths).select(schema.names)
-
-        with_removals = StructType([*schema, StructField(_REMOVED, BooleanType())])
-        rows = reader.schema(with_removals).parquet(*paths)
-        if len(commits) > 1:
-            newest_first = Window.partitionBy(*map(F.expr, key)).orderBy(F.desc("commit"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where(~F.col(_REMOVED).eqNullSafe(True)).select(schema.names)
+        return reader.option("basePath", self.folder.path).parquet(*paths)

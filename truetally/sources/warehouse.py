@@ -33,9 +33,9 @@ LAYOUTS = {
     "staging_orders": Layout(schemas.STAGING_ORDERS),
     "staging_spend": Layout(schemas.STAGING_SPEND),
     "staging_alerts": Layout(schemas.STAGING_ALERTS),
-    "warehouse_orders": Layout(schemas.ORDERS),
-    "warehouse_spend": Layout(schemas.SPEND),
-    "warehouse_alerts": Layout(schemas.ALERTS),
+    "warehouse_orders": Layout(schemas.ORDERS, sort_by=("order_timestamp",)),
+    "warehouse_spend": Layout(schemas.SPEND, sort_by=("spend_date",)),
+    "warehouse_alerts": Layout(schemas.ALERTS, sort_by=("alert_date",)),
     "data_quality_log": Layout(schemas.QUALITY_LOG),
     "quarantine_orders": Layout(_with_reasons(schemas.STAGING_ORDERS)),
     "quarantine_spend": Layout(_with_reasons(schemas.STAGING_SPEND)),
