@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import add_file, frame, rows
-from truetally.schemas import CHANNELS, LONG, TEXT, columns
+from tests.support import add_file, frame, rows, staged_order
+from truetally.schemas import CHANNELS, LONG, STAGING_ORDERS, TEXT, columns
 from truetally.sources import scratch
 from truetally.sources.database import read_database_table, slice_predicates
 from truetally.sources.table import Layout, Table
@@ -100,6 +100,14 @@ def test_an_absent_table_is_an_error_rather_than_empty(warehouse):
         warehouse["staging_orders"]
 
 
+def test_a_staging_table_that_lost_a_column_can_be_inspected_but_not_loaded(spark, warehouse):
+    drifted = frame(spark, STAGING_ORDERS, [staged_order()]).drop("revenue")
+    drifted.write.parquet(f"{warehouse.root}/staging_orders.parquet")
+    assert warehouse.as_stored("staging_orders").columns == drifted.columns
+    with pytest.raises(ValueError, match="revenue"):
+        warehouse["staging_orders"]
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     shared = scratch.shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in scratch.materialize(spark.range(5)).inputFiles())

@@ -31,7 +31,7 @@ def _ratio(dividend: Column | str, divisor: Column | str) -> Column:
 
 
 def roas(revenue: Column | str, spend: Column | str) -> Column:
-    """Return on ad spend, rounded half away from zero to two decimals; null without spend."""
+    """Revenue per unit of spend, in commercial rounding to hundredths; null without spend."""
     return _ratio(revenue, spend)
 
 

@@ -18,7 +18,7 @@ def audit_warehouse(tables: Tables, output: Warehouse, as_of: datetime) -> DataF
     """Run every audit and return the number of `findings` per `check_name`, zeros included.
 
     The offending rows go to the `audit_*` tables of `output`, and the counts to `audit_counts`.
-    Findings neither stop the run nor change an audited table.
+    An audit only reads: whatever it finds, the remaining audits still run.
     """
     orders, spend = tables["warehouse_orders"], tables["warehouse_spend"]
     order_checks = {**audits.null_checks(), **audits.order_checks(as_of)}

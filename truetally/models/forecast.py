@@ -1,4 +1,4 @@
-"""A forecast of daily revenue per channel from its history and its planned spend.
+"""What each channel should sell on the coming days, given what it plans to spend.
 
     revenue = weekday factor * (level + lift * sqrt(advertising pressure)) * share of selling days
 

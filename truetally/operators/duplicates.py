@@ -1,7 +1,7 @@
 """Finding and collapsing repeated rows and keys.
 
-Text is compared after lower-casing, nulls equal each other, and white space and accents matter.
-Of several spellings the smallest by code point stands, so no result depends on row order.
+Only case is ignored: padding and accents tell values apart, and a null matches only a null. The
+spelling that sorts first is the one kept, so no result depends on row order.
 """
 
 from collections.abc import Sequence

@@ -29,7 +29,7 @@ def _beside_days(alerts: DataFrame, days: DataFrame, channels: DataFrame) -> Dat
 
 
 def revenue_context(alerts: DataFrame, orders: DataFrame, channels: DataFrame) -> DataFrame:
-    """Each alert beside its channel's revenue on that day, by date."""
+    """The alerts in date order, with what their channel really sold on the day."""
     return (
         _beside_days(alerts, order_days(orders), channels)
         # The id lets the alerts of one very busy day be sorted by several tasks.

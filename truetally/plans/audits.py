@@ -89,12 +89,12 @@ def duplicate_order_keys(orders: DataFrame) -> DataFrame:
 
 
 def duplicate_order_rows(orders: DataFrame) -> DataFrame:
-    """The orders that are repeated in every column."""
+    """One row per set of `n` > 1 copies of a whole order."""
     return repeated(possible_repeats(orders, ["transaction_id"]))
 
 
 def duplicate_spend_rows(spend: DataFrame) -> DataFrame:
-    """Spend rows equal but for their id, such as copies whose raw text differed in padding."""
+    """Copies that only show once spend is typed and trimmed, each under its own `spend_id`."""
     return repeated(spend.drop("spend_id"))
 
 

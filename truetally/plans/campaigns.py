@@ -36,7 +36,7 @@ def interruptions(spend: DataFrame) -> DataFrame:
 def spikes(
     spend: DataFrame, factor: int = 3, lookback_days: int = 14, min_baseline_days: int = 7
 ) -> DataFrame:
-    """The days on which a campaign cost more than `factor` times its recent daily mean."""
+    """The campaign days whose net spend exceeds `factor` times the mean of the days before."""
     recent = day_window(_CAMPAIGN, "spend_date", -lookback_days, -1)
     compared = _campaign_days(spend).withColumns(
         {"days": F.count("*").over(recent).cast("int"), "spent": F.sum("day_spend").over(recent)}

@@ -37,7 +37,7 @@ def daily_spend(spend: DataFrame, channels: DataFrame) -> DataFrame:
 
 
 def register_daily_views(orders: DataFrame, spend: DataFrame, channels: DataFrame) -> None:
-    """Make daily revenue and daily spend queryable by name in this session."""
+    """Offer `daily_revenue` and `daily_spend` to this session's SQL as temporary views."""
     daily_revenue(orders, channels).createOrReplaceTempView(DAILY_REVENUE_VIEW)
     daily_spend(spend, channels).createOrReplaceTempView(DAILY_SPEND_VIEW)
 
@@ -161,7 +161,7 @@ def channel_dashboard(orders: DataFrame, spend: DataFrame, channels: DataFrame)
 
 
 def weekly_report(days: DataFrame) -> DataFrame:
-    """`channel_days` summed over weeks from Monday, with the change from the week before."""
+    """`channel_days` summed over weeks from Monday, and how each week moved against the last."""
     week_start = F.trunc("day", "week").alias("week_start")
     weeks = _with_ratios(days.groupBy(week_start, "channel_name").agg(*_period_totals()))
     week_before = day_window(["channel_name"], "week_start", -7, -7)
@@ -194,7 +194,7 @@ def rolling_roas(days: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame
 
 
 def missing_days(days: DataFrame) -> DataFrame:
-    """The stretches of `channel_days` on which a paid channel lacks orders, spend or both."""
+    """The holes in the paid channels' `channel_days`, named after the side that is absent."""
     paid = days.where(F.col("channel_name").isin(*PAID_CHANNEL_NAMES))
     gap = F.when(F.isnull("net_spend"), "no_spend").when(F.col("order_count") == 0, "no_orders")
     runs = calendar_runs(paid, ["channel_name"], "day", gap, absent="no_data")

@@ -55,7 +55,7 @@ def new_customer_cost(orders: DataFrame, spend: DataFrame, channels: DataFrame)
 
 
 def cohort_revenue(orders: DataFrame, channels: DataFrame) -> DataFrame:
-    """Revenue by the month and channel that won the customers, and the months since then."""
+    """Customers grouped by when and where they first ordered, and their orders month by month."""
     # Even the largest account shrinks to one row per month before its rows are put together.
     months = (
         with_channel_name(customer_orders(orders), channels)

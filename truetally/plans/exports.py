@@ -36,8 +36,8 @@ def _is_data() -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Give each line a `status`, its `fields` if it is staged, and the table it is bound for.
 
-    Headers and empty lines have neither status nor `destination`. Fields are bound by position,
-    whatever the header says.
+    Headers and empty lines have neither status nor `destination`. The header plays no part: a
+    field's place in the line decides its column.
     """
     split = lines.withColumn("fields", csv_fields(F.col("line_text")))
     expected = _expected_columns()

@@ -61,7 +61,7 @@ def merge_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """All orders after the merge, each with its `action`: kept, inserted, updated or unchanged.
 
     `incoming` holds one row per transaction id, which replaces all stored rows with that id in
-    any case. The other stored rows stay as they are, defects included.
+    any case. Nothing else in the history is touched, not even its defects.
     """
     values = F.struct(*ORDERS.names)
     unchanged = (F.col("stored_rows") == 1) & (F.col("stored_values") == values)

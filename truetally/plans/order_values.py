@@ -18,7 +18,7 @@ _PERCENTILE_ACCURACY = 10_000
 
 
 def top_products(orders: DataFrame, channels: DataFrame, places: int = 10) -> DataFrame:
-    """The products that bring the most revenue in each channel and month."""
+    """A monthly best-seller list per channel, by revenue; ties go to the earlier name."""
     sales = (
         with_channel_name(orders.where(F.col("product") != ""), channels)
         .groupBy(

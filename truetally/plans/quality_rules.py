@@ -38,7 +38,7 @@ class RowRule:
 
 
 def standardize_orders(staged: DataFrame) -> DataFrame:
-    """Strip, title-case and leniently parse staged orders, keeping every row.
+    """Staged orders read as generously as possible, so that the rules flag only real faults.
 
     An absent column reads as null, and a time or amount that is already typed is taken as it is.
     """
@@ -149,14 +149,12 @@ def declaration_findings(found: StructType, expected: StructType) -> Iterator[tu
 
 
 def _mismatches(wanted: StructField, found: StructField) -> Iterator[tuple[str, str]]:
-    aspects = [
-        ("type_mismatch", "type ", _type_name),
-        ("nullability_mismatch", "nullable=", lambda field: "YES" if field.nullable else "NO"),
-    ]
-    for issue_type, caption, describe in aspects:
-        want, got = describe(wanted), describe(found)
-        if want != got:
-            yield issue_type, f"{wanted.name}: expected {caption}'{want}', found '{got}'"
+    want, got = _type_name(wanted), _type_name(found)
+    if want != got:
+        yield "type_mismatch", f"{wanted.name}: expected type '{want}', found '{got}'"
+    want, got = ("YES" if field.nullable else "NO" for field in (wanted, found))
+    if want != got:
+        yield "nullability_mismatch", f"{wanted.name}: expected nullable='{want}', found '{got}'"
 
 
 def _type_name(field: StructField) -> str:

@@ -30,7 +30,7 @@ ORDER BY alert_date, alert_id
 
 
 def alert_revenue_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each alert beside its channel's revenue on that day."""
+    """The alerts with the day's real sales next to them, for a quick plausibility check."""
     tables = Warehouse(spark, data_dir)
     orders, channels = tables["warehouse_orders"], tables["channels"]
     return alerts.revenue_context(tables["warehouse_alerts"], orders, channels)

@@ -123,7 +123,7 @@ FROM warehouse_orders AS orders GROUP BY lower(orders.transaction_id) HAVING n >
 
 
 def duplicate_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction ids that the stored orders hold more than once."""
+    """Breaches of the orders' primary key, each with the number of rows involved."""
     return audits.duplicate_order_keys(Warehouse(spark, data_dir)["warehouse_orders"])
 
 
@@ -139,7 +139,7 @@ QUALIFY n > 1 AND row_number() OVER (equal ORDER BY transaction_id, customer_id,
 
 
 def duplicate_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored orders that are repeated in every column."""
+    """Whole orders stored several times, which inflate every revenue report."""
     return audits.duplicate_order_rows(Warehouse(spark, data_dir)["warehouse_orders"])
 
 
@@ -153,7 +153,7 @@ HAVING n > 1
 
 
 def duplicate_spend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored spend rows that are equal apart from their id."""
+    """Costs stored under several ids, which make ROAS look worse than it is."""
     return audits.duplicate_spend_rows(Warehouse(spark, data_dir)["warehouse_spend"])
 
 
@@ -175,7 +175,7 @@ GROUP BY lower(staged.channel)
 
 
 def unknown_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channel spellings in the staged orders that the load cannot map."""
+    """The raw channel values for which staged orders will be rejected."""
     return audits.unknown_channels(Warehouse(spark, data_dir)["staging_orders"])
 
 
@@ -187,7 +187,7 @@ GROUP BY lower(alerts.metric)
 
 
 def unknown_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metric names in the stored alerts that are not among the known ones."""
+    """What stored alerts were raised on besides ROAS, CPA, CTR and Conversion Rate."""
     return audits.unknown_metrics(Warehouse(spark, data_dir)["warehouse_alerts"])
 
 
@@ -202,7 +202,7 @@ AUDIT_ORDER_ROWS_SQL = " UNION ALL ".join(
 
 
 def audit_order_rows(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Stored orders with an implausible date, negative revenue or no channel, per failed check."""
+    """A work list of stored orders to correct: a row for each date, sign or channel at fault."""
     tables = Warehouse(spark, data_dir)
     checks = audits.order_checks(as_of)
     return audits.failed_checks(tables["warehouse_orders"], tables["channels"], checks)
@@ -221,7 +221,7 @@ AUDIT_SPEND_ROWS_SQL = " UNION ALL ".join(
 
 
 def audit_spend_rows(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Stored spend rows with an implausible date or amount, or no channel, per failed check."""
+    """A work list of stored spend to correct: a row for each date, amount or channel at fault."""
     tables = Warehouse(spark, data_dir)
     checks = audits.spend_checks(as_of)
     return audits.failed_checks(tables["warehouse_spend"], tables["channels"], checks)

@@ -49,7 +49,7 @@ FROM kinds WHERE kind IS NOT NULL GROUP BY channel_id, campaign, kind, run
 
 
 def campaign_spend_interruptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's runs of missing and of zero-spend days, to tell lost data from pauses."""
+    """When campaigns went quiet, and whether they reported no cost or did not report at all."""
     return campaigns.interruptions(Warehouse(spark, data_dir)["warehouse_spend"])
 
 
@@ -66,7 +66,7 @@ HAVING count(*) >= 7 AND sum(past.day_spend) > 0
 
 
 def campaign_spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a campaign cost more than three times its mean of the two weeks before."""
+    """Runaway budgets or mistyped costs: days at over thrice the campaign's two-week mean."""
     return campaigns.spikes(Warehouse(spark, data_dir)["warehouse_spend"])
 
 
@@ -85,6 +85,6 @@ GROUP BY channel_name, lower(spend.campaign_name)
 
 
 def campaign_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's raw and net spend, and its share of the channel's budget."""
+    """Where each channel's money went, campaign by campaign, before and after credits."""
     tables = Warehouse(spark, data_dir)
     return campaigns.summary(tables["warehouse_spend"], tables["channels"])

@@ -76,7 +76,7 @@ ORDER BY order_date, channel_name
 
 
 def daily_roas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, net spend and return on ad spend per day and channel."""
+    """What each channel earned per unit of net spend, on the days when it both sold and spent."""
     return reports.daily_roas(*Warehouse(spark, data_dir).facts())
 
 
@@ -108,7 +108,7 @@ FROM {_CHANNEL_TOTALS} WHERE channel_name IS NOT NULL
 
 
 def channel_roas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-time revenue, net spend and return on ad spend of every channel."""
+    """Whether each channel has paid for itself over the whole history."""
     return reports.channel_roas(*Warehouse(spark, data_dir).facts())
 
 
@@ -118,7 +118,7 @@ SELECT *, {_CPA} AS cpa, {_ROAS} AS roas FROM {_CHANNEL_TOTALS} WHERE channel_na
 
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The channel dashboard's table: orders, revenue, spend, cost per order and ROAS."""
+    """The channels side by side over the whole history, with volumes, CPA and ROAS."""
     return reports.channel_performance(*Warehouse(spark, data_dir).facts())
 
 
@@ -151,7 +151,7 @@ LEFT JOIN weeks AS earlier
 
 
 def weekly_channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Marketing's spend beside finance's revenue per week, with the change from the week before."""
+    """One set of weekly figures for marketing and finance, with week-on-week movements."""
     return reports.weekly_report(reports.channel_days(*Warehouse(spark, data_dir).facts()))
 
 

@@ -30,7 +30,7 @@ FROM won FULL JOIN spent USING (month, channel_name)
 
 
 def new_customer_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ad spend per newly won customer, by month and channel."""
+    """What a first-time buyer costs, by month and channel; unlike CPA, regulars do not help."""
     return customers.new_customer_cost(*Warehouse(spark, data_dir).facts())
 
 
@@ -51,7 +51,7 @@ WINDOW so_far AS (PARTITION BY won_month, won_channel ORDER BY month_offset)
 
 
 def acquisition_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue of customers over time, by the month and channel that won them."""
+    """What each month's first-time buyers go on to spend, per channel of their first order."""
     tables = Warehouse(spark, data_dir)
     return customers.cohort_revenue(tables["warehouse_orders"], tables["channels"])
 
@@ -87,5 +87,5 @@ def approx_channel_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer ids with an outsized share of the orders, such as trade or shared accounts."""
+    """The few ids so busy that they skew any average per customer, found with a sketch."""
     return customers.approx_frequent_customers(Warehouse(spark, data_dir)["warehouse_orders"])

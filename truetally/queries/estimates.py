@@ -37,7 +37,7 @@ def spend_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_daily_revenue(
     spark: SparkSession, data_dir: str, start: date = date(2024, 6, 3)
 ) -> DataFrame:
-    """Four weeks of daily revenue per channel, as an expectation to check reports against."""
+    """What the next 28 days should bring per channel, so that a surprising report stands out."""
     return forecast_revenue(*Warehouse(spark, data_dir).facts(), start)
 
 
@@ -52,14 +52,14 @@ def recommend_channel_budget(
 def estimate_missing_revenue(
     spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2024, 6, 1)
 ) -> DataFrame:
-    """The likely value of orders with unknown revenue, to size what the totals leave out."""
+    """A price for each order without an amount, which shows by how much reports fall short."""
     return estimate_revenue(Warehouse(spark, data_dir)["warehouse_orders"], learn_before)
 
 
 def customer_segments(
     spark: SparkSession, data_dir: str, before: date = date(2024, 7, 1)
 ) -> DataFrame:
-    """Four groups of customers by how recently, how often and for how much they order."""
+    """Customers in four clusters of recency, frequency and value, as audiences for campaigns."""
     return segment_customers(Warehouse(spark, data_dir)["warehouse_orders"], before)
 
 

@@ -97,7 +97,7 @@ QUALIFY file_name <> original_file_name
 
 
 def resent_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files that repeat an earlier delivery under another name."""
+    """Exports whose data had already come in an older file, and which file that was."""
     return exports.resent_files(Warehouse(spark, data_dir)["export_lines"])
 
 

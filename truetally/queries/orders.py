@@ -23,7 +23,7 @@ QUALIFY product_rank <= 10
 
 
 def top_products_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products with the most revenue in each channel and month."""
+    """Every channel's monthly top ten products by revenue."""
     tables = Warehouse(spark, data_dir)
     return order_values.top_products(tables["warehouse_orders"], tables["channels"])
 

@@ -127,7 +127,7 @@ FROM marked GROUP BY ALL
 
 
 def flagged_revenue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each month's orders and revenue rests on orders that the log has flagged."""
+    """The part of each month's figures that is in doubt because the log names its orders."""
     tables = Warehouse(spark, data_dir)
     orders, log = tables["warehouse_orders"], tables["data_quality_log"]
     return quality_log.flagged_revenue_exposure(orders, log, tables["channels"])

@@ -284,7 +284,7 @@ FROM judged GROUP BY order_date
 
 
 def order_trust_by_day(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The trust indicator: per order day, the share of staged rows that no rule flags."""
+    """How far each day's figures can be believed: the part of its rows that pass every check."""
     return quality_report.trust_by_day(_staged(spark, data_dir), as_of)
 
 

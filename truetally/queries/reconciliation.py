@@ -64,7 +64,7 @@ HAVING count(*) > 1
 
 
 def conflicting_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions that were delivered with differing values, and where they differ."""
+    """The disputed transactions that the load rejects, and what the source must settle."""
     return reconciliation.conflicting_order_versions(Warehouse(spark, data_dir)["staging_orders"])
 
 

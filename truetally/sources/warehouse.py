@@ -114,7 +114,15 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> DataFrame:
         """All rows of a table, read with its declared schema."""
-        return self._read(name, LAYOUTS.get(name, Layout()).schema)
+        table = self.table(name)
+        schema = table.layout.schema
+        if schema is None or table.commits():
+            return self.as_stored(name)
+        if name.startswith("staging_"):
+            # Exports drift, and a lost column would read as nulls: as orders without revenue, say.
+            if lost := sorted(set(schema.names) - set(self.as_stored(name).columns)):
+                raise ValueError(f"{self._delivered_path(name)} lacks the columns {lost}")
+        return self.spark.read.schema(schema).parquet(self._delivered_path(name))
 
     def facts(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The stored orders, spend and channels, in the order in which the reports take them."""
@@ -122,7 +130,10 @@ class Warehouse:
 
     def as_stored(self, name: str) -> DataFrame:
         """All rows of a table with the columns that it really has, to look for schema drift."""
-        return self._read(name, None)
+        table = self.table(name)
+        if table.commits():
+            return table.read()
+        return self.spark.read.parquet(self._delivered_path(name))
 
     def stream(self, name: str, **options: str | int) -> DataFrame:
         """An append-only table as a stream; options such as `maxBytesPerTrigger` size batches."""
@@ -140,13 +151,6 @@ class Warehouse:
     def _delivered_path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
-    def _read(self, name: str, schema: StructType | None) -> DataFrame:
-        table = self.table(name)
-        if table.commits():
-            return table.read()
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self._delivered_path(name))
-
 
 # The input of a job that reads several tables by name.
 Tables = Warehouse | Mapping[str, DataFrame]
