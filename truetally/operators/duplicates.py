@@ -6,11 +6,11 @@ spelling that sorts first is the one kept, so no result depends on row order.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from truetally.operators.broadcasting import sieve
-from truetally.operators.skew import with_key_totals
+from truetally.operators.skew import split_hot_keys
 from truetally.sources.scratch import materialize
 
 
@@ -27,16 +27,14 @@ def copy_digest(rows: DataFrame) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*comparable_values(rows))), 256))
 
 
-def _survivor_and_count(rows: DataFrame, count: str) -> list[Column]:
-    return [F.min(F.struct(*rows.columns)).alias("_survivor"), F.count("*").alias(count)]
-
-
 def collapse_copies(rows: DataFrame, count: str = "copies") -> DataFrame:
     """Keep the smallest row of each set of copies, with the size of the set in `count`.
 
     This is an aggregation rather than a window, so copies collapse before they are shuffled.
     """
-    sets = rows.groupBy(comparable_values(rows)).agg(*_survivor_and_count(rows, count))
+    sets = rows.groupBy(comparable_values(rows)).agg(
+        F.min(F.struct(*rows.columns)).alias("_survivor"), F.count("*").alias(count)
+    )
     return sets.select("_survivor.*", count)
 
 
@@ -58,16 +56,33 @@ def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def collapse_versions(rows: DataFrame, key: str) -> DataFrame:
-    """Collapse copies, and count in `versions` the differing rows that claim each row's key.
+    """`collapse_copies`, and mark as `disputed` the survivors that share a non-null key.
 
-    A null key claims nothing, so each of its rows is the only version.
+    For ordinary keys, one shuffle by key serves both purposes.
     """
-    others = comparable_values(rows.drop(key))
-    counted = with_key_totals(
-        rows.withColumn("_key", F.lower(key)),
-        ["_key"],
-        {"versions": F.count("*")},
-        lambda part: part.groupBy("_key", *others).agg(*_survivor_and_count(rows, "copies")),
-    )
-    versions = F.when(F.col("_key").isNull(), 1).otherwise(F.col("versions"))
-    return counted.select("_survivor.*", "copies", versions.alias("versions"))
+    names, keyed = rows.columns, rows.withColumn("_key", F.lower(key))
+
+    def by_window(cold: DataFrame) -> DataFrame:
+        same_key = Window.partitionBy("_key")
+        # Most keys have a single row, which is spared the cost of being made comparable.
+        version = F.when(F.count("*").over(same_key) > 1, F.struct(*comparable_values(rows)))
+        in_order = same_key.orderBy("_version", *names)
+        whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        is_copy = F.lag("_version").over(in_order) == F.col("_version")
+        differs = F.first("_version").over(whole_key) != F.last("_version").over(whole_key)
+        return (
+            cold.withColumn("_version", version)
+            .withColumns({"_is_copy": is_copy, "_differs": differs})
+            .withColumn("copies", F.count("*").over(Window.partitionBy("_key", "_version")))
+            .where(~F.col("_is_copy").eqNullSafe(True))
+            .drop("_version", "_is_copy")
+        )
+
+    def by_aggregation(hot: DataFrame) -> DataFrame:
+        survivors = collapse_copies(hot.select(names)).withColumn("_key", F.lower(key))
+        per_hot_key = survivors.groupBy("_key").agg((F.count("*") > 1).alias("_differs"))
+        return survivors.join(F.broadcast(per_hot_key), "_key", "left")
+
+    collapsed = split_hot_keys(keyed, ["_key"]).apply(by_window, by_aggregation)
+    disputed = F.isnotnull("_key") & F.col("_differs").eqNullSafe(True)
+    return collapsed.select(*names, "copies", disputed.alias("disputed"))

@@ -77,24 +77,16 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def with_key_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    totals: Mapping[str, Column],
-    summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:
-    """Add aggregates over all rows that share each row's key; nulls equal each other.
-
-    `summarize` may first group the rows by `keys` and further columns, and the aggregates then run
-    over its groups. For ordinary keys both steps share one shuffle.
-    """
+    """Add aggregates over all rows that share each row's key; nulls equal each other."""
 
     def by_window(cold: DataFrame) -> DataFrame:
         same_key = Window.partitionBy(*keys)
-        together = summarize(cold.repartition(*keys))
-        return together.withColumns({name: total.over(same_key) for name, total in totals.items()})
+        return cold.withColumns({name: total.over(same_key) for name, total in totals.items()})
 
     def by_broadcast(hot: DataFrame) -> DataFrame:
-        spread = summarize(hot).withColumn("_hot_key", F.struct(*keys))
+        spread = hot.withColumn("_hot_key", F.struct(*keys))
         named = [total.alias(name) for name, total in totals.items()]
         per_key = spread.groupBy("_hot_key").agg(*named)
         return spread.join(F.broadcast(per_key), "_hot_key").drop("_hot_key")

@@ -38,7 +38,7 @@ def alert_date(text: Column | str) -> Column:
 
 
 def order_versions(staged: DataFrame) -> DataFrame:
-    """The staged orders without copies, with the number of `versions` of each transaction."""
+    """The staged orders without copies, marked `disputed` where their id has rival versions."""
     return collapse_versions(staged.select(STAGING_ORDERS.names), "transaction_id")
 
 
@@ -50,13 +50,13 @@ def check_orders(staged: DataFrame, channel_ids: Mapping[str, int] = CHANNEL_IDS
 def check_order_versions(
     versions: DataFrame, channel_ids: Mapping[str, int] = CHANNEL_IDS
 ) -> DataFrame:
-    """Check orders whose `versions` are already counted.
+    """Check orders that are already marked as `disputed` or not.
 
     Nothing says which of several versions of a transaction is right, so all are rejected.
     """
     return check(
         versions,
-        raw=versions.drop("versions").columns,
+        raw=versions.drop("disputed").columns,
         typed={
             "transaction_id": F.col("transaction_id"),
             "customer_id": F.col("customer_id"),
@@ -66,7 +66,7 @@ def check_order_versions(
             "product": F.trim("product"),
         },
         rules={
-            "duplicate_key": F.col("versions") > 1,
+            "duplicate_key": F.col("disputed"),
             "bad_transaction_id": _does_not_fit("transaction_id"),
             "bad_customer_id": _does_not_fit("customer_id"),
             "bad_timestamp": _unreadable("order_timestamp"),

@@ -13,8 +13,10 @@ from truetally.operators.duplicates import comparable_values
 from truetally.operators.numbering import with_previous
 from truetally.plans.channels import sum_by_channel_name
 from truetally.plans.exports import parse_lines, staging_rows
+from truetally.sources.scratch import materialize
 
 _SERIAL_ID = r"\A([A-Z]*)([0-9]{1,18})\z"
+_BLOCK_BITS = 14
 
 
 def arrival_lag(lines: DataFrame) -> DataFrame:
@@ -55,15 +57,23 @@ def transaction_id_gaps(orders: DataFrame) -> DataFrame:
         F.regexp_extract(spelled, _SERIAL_ID, 1).alias("series"),
         F.regexp_extract(spelled, _SERIAL_ID, 2).try_cast("long").alias("number"),
     )
-    number, previous = F.col("number"), F.col("previous.number")
+    # Gaps are sought inside blocks of numbers, and then between the ends of neighbouring blocks.
+    blocked = serials.withColumn("block", F.shiftright("number", _BLOCK_BITS))
+    in_block = Window.partitionBy("series", "block").orderBy("number")
+    inside = blocked.distinct().withColumn("before", F.lag("number").over(in_block)).drop("block")
+    ends = blocked.groupBy("series", "block").agg(
+        F.min("number").alias("number"), F.max("number").alias("last")
+    )
+    between = with_previous(materialize(ends), ["series"], ["number", "last"])
+    number, before = F.col("number"), F.col("before")
     return (
-        with_previous(serials, ["series"], ["number"])
-        .where(number > previous + 1)
+        inside.union(between.select("series", "number", "previous.last"))
+        .where(number > before + 1)
         .select(
             "series",
-            (previous + 1).alias("first_missing"),
+            (before + 1).alias("first_missing"),
             (number - 1).alias("last_missing"),
-            (number - previous - 1).alias("missing_ids"),
+            (number - before - 1).alias("missing_ids"),
         )
     )
 

@@ -77,7 +77,7 @@ def conflicting_order_versions(staged: DataFrame) -> DataFrame:
     differing = [F.when(disagrees(name), name) for name in STAGING_ORDERS.names[1:]]
     return (
         order_versions(possible_repeats(staged, ["transaction_id"]))
-        .where(F.col("versions") > 1)
+        .where("disputed")
         .groupBy(F.lower("transaction_id").alias("_key"))
         .agg(
             F.min("transaction_id").alias("transaction_id"),
@@ -99,7 +99,7 @@ def repairable_orders(staged: DataFrame, channels: DataFrame) -> DataFrame:
     undisputed = materialize(quarantined.where(~F.col("mended").contains("duplicate_key")))
     repaired = undisputed.withColumns({name: _repaired(name) for name in _REPAIRS})
     ids = standard_channel_ids(channels)
-    checked = check_order_versions(repaired.withColumn("versions", F.lit(1)), ids)
+    checked = check_order_versions(repaired.withColumn("disputed", F.lit(False)), ids)
     return checked.where(F.col("reasons") == "").select("typed.*", "raw.mended")
 
 
