@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from truetally.functions.calendar import month_start
-from truetally.functions.text import value_shape
 from truetally.operators.medians import exact_medians
 from truetally.operators.numbering import number_rows
 from truetally.operators.skew import join_lookup
@@ -57,15 +56,18 @@ def rank_unusual_orders(staged: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def _traits() -> dict[str, Column]:
+    def without_digits(name: str) -> Column:
+        return F.regexp_replace(name, "[0-9]+", "9")
+
     def id_format(name: str) -> Column:
-        return F.concat(value_shape(name), F.length(name), F.upper(name) == F.col(name))
+        return F.struct(without_digits(name), F.length(name))
 
     # An absent or overlong product is one oddity, so it must not also make the amount look odd.
     half_doublings = F.round(2 * F.log2(F.try_divide("revenue_clean", "median")))
     is_a_name = F.length("product").between(1, WIDTHS["product"])
     return {
         "amount_for_product": F.coalesce(half_doublings.cast("int"), F.lit(0)),
-        "amount_format": value_shape("revenue"),
+        "amount_format": without_digits("revenue"),
         "order_month": month_start("order_timestamp_clean"),
         "order_hour": F.hour("order_timestamp_clean"),
         "product": F.when(is_a_name, F.floor(F.log2("n") / 2)),

@@ -16,7 +16,6 @@ from truetally.operators.frames import union_all
 from truetally.operators.sessions import with_session_start
 from truetally.operators.skew import join_lookup
 from truetally.plans.double_orders import checkouts
-from truetally.sources.scratch import cached
 from truetally.sources.warehouse import Warehouse
 from truetally.streaming.runner import start
 
@@ -40,8 +39,8 @@ def start_burst_watch(
         if has_history:
             around = _surroundings(events, earlier, runs.read(), max_gap_seconds)
             events = union_all([events, around])
-        with cached(with_session_start(events, _KEY, "order_timestamp", max_gap_seconds)) as placed:
-            runs.upsert(_changed_runs(placed), label, remove=F.isnull("transactions"))
+        placed = with_session_start(events, _KEY, "order_timestamp", max_gap_seconds)
+        runs.upsert(_changed_runs(placed), label, remove=F.col("transactions") == 0)
 
     arriving = checkouts(orders).select(*_KEY, "order_timestamp", "transaction_id")
     return start(arriving, warehouse, "live_checkout_runs", write, every)
@@ -77,22 +76,24 @@ def _surroundings(
     calendar_months = [row[0] for row in days.select(month_start("day")).distinct().collect()]
     in_months = earlier.where(F.col("month").isin(calendar_months))
     nearby = join_lookup(in_months.withColumn("day", F.to_date(time)), days, _KEY_DAY, "left_semi")
-    openings = near_runs.select(*_KEY, F.col("first_order").alias("order_timestamp"))
-    return union_all([nearby.drop("day"), openings])
+    marks = near_runs.select(*_KEY, F.col("first_order").alias("order_timestamp"))
+    return union_all([nearby.drop("day"), marks])
 
 
 def _changed_runs(placed: DataFrame) -> DataFrame:
-    """The runs with a new checkout, then the stored runs that they swallowed, by key alone."""
-    grown = (
-        placed.groupBy(*_KEY, F.col("session_start").alias("first_order"))
+    """The runs with a new checkout, and with 0 `transactions` the stored runs that they swallowed.
+
+    The mark at a stored run's start stays there, so it is left alone if its run now starts earlier.
+    """
+    is_mark = F.isnull("transaction_id")
+    first_order = F.when(is_mark, F.col("order_timestamp")).otherwise(F.col("session_start"))
+    return (
+        placed.groupBy(*_KEY, first_order.alias("first_order"))
         .agg(
             F.max("order_timestamp").alias("last_order"),
             F.count_distinct("transaction_id").alias("transactions"),
             F.bool_or("is_new").alias("is_new"),
         )
-        .where("is_new AND (transactions > 1 OR last_order > first_order)")
+        .where("transactions = 0 OR is_new AND (transactions > 1 OR last_order > first_order)")
+        .drop("is_new")
     )
-    was_opening = F.isnull("transaction_id")
-    swallowed = placed.where(was_opening & (F.col("session_start") < F.col("order_timestamp")))
-    swallowed_keys = swallowed.select(*_KEY, F.col("order_timestamp").alias("first_order"))
-    return union_all([grown.drop("is_new"), swallowed_keys])
