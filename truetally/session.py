@@ -1,12 +1,15 @@
 """Starting a Spark session, and adjusting one for a single step."""
 
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _SETTINGS_LOCK = threading.Lock()
+# Per session and setting, the number of open `default_settings` blocks that rely on it.
+_SETTING_USERS: Counter[tuple[int, str]] = Counter()
 
 
 def build_session(
@@ -29,13 +32,22 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for a brief call that copies them."""
+    """Apply, for the length of a block, those settings that the session leaves open.
+
+    Blocks may nest or overlap in several threads; a setting lasts until the last of them ends.
+    """
     with _SETTINGS_LOCK:
-        left_open = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in left_open:
+        keys = [(id(spark), name) for name in settings]
+        held = [key for key in keys if _SETTING_USERS[key] or spark.conf.get(key[1], None) is None]
+        _SETTING_USERS.update(held)
+        for _, name in held:
             spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in left_open:
-                spark.conf.unset(name)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            _SETTING_USERS.subtract(held)
+            for key in held:
+                if not _SETTING_USERS[key]:
+                    del _SETTING_USERS[key]
+                    spark.conf.unset(key[1])

@@ -12,6 +12,9 @@ from truetally.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For a job that stores each step: the step's shuffle files are then of no more use.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Without this, even a small cached result is written as one file per shuffle partition.
 _COALESCE_WHEN_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
