@@ -85,6 +85,7 @@ def test_classes_are_those_of_all_pairs_within_each_bucket(spark):
     ]
     seats = [draw.sample(range(8), 2) for _ in sets]
     signatures = frame(spark, "node long, buckets array<long>", list(enumerate(seats)))
+    signatures = signatures.selectExpr("node", "explode(buckets) AS bucket")
     shingles = frame(spark, "node long, shingles array<long>", list(enumerate(map(list, sets))))
     members = materialize(buckets.shared_buckets(signatures).join(shingles, "node"))
     roots = dict(rows(buckets.similar_classes(members, 0.8)))

@@ -51,8 +51,8 @@ def test_the_default_bands_find_nearly_all_pairs_just_above_the_threshold(spark)
     assert all(0.8 <= jaccard(*map(shingles, pair)) for pair in pairs)
     lines = line_dedup._lines(documents(spark, [(n, "\n".join(pair)) for n, pair in enumerate(pairs)]))
     tagged = lines.selectExpr("node", "line", "place.document.doc_id AS repeats")
-    seats = line_dedup._signatures(tagged, LineSimilarity()).selectExpr("repeats", "explode(buckets)")
-    shared = seats.groupBy("repeats", "col").count().where("count > 1")
+    seats = line_dedup._signatures(tagged, LineSimilarity())
+    shared = seats.groupBy("repeats", "bucket").count().where("count > 1")
     different = sum(left != right for left, right in pairs)
     assert shared.select("repeats").distinct().count() >= 0.985 * different
 

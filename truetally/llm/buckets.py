@@ -4,8 +4,9 @@ Comparing all members of a bucket would cost the square of its size. Instead:
 
 1. Each member is compared with the leader of its bucket, its most typical member. That joins a
    group of near copies with about one comparison per member.
-2. Where a bucket still holds several classes, the members outside its largest class are compared
-   with those of other classes, except where counting shared shingles rules a link out.
+2. Where a bucket still holds several classes, the members outside its largest class are joined to
+   those of other classes. Two sets differ exactly where their differences from the leader do, so
+   this join needs only those small differences, and returns nothing but links.
 
 The classes are exactly those that comparing all pairs of each bucket would give.
 """
@@ -16,17 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truetally.llm import union_find
-from truetally.llm.columns import broadcast_if_light, let
+from truetally.llm.columns import broadcast_if_light
 from truetally.sources.scratch import materialize
 
+_SIDES = "left", "right"
 
-def shared_buckets(signatures: DataFrame) -> DataFrame:
+
+def shared_buckets(seats: DataFrame) -> DataFrame:
     """The nodes that share a bucket, as `node`, their shared `buckets` and a unique `rank`.
 
-    `signatures` is a stored table with one row per `node` and its `buckets`, an array of longs.
+    `seats`, read from a stored table, has a row for each `node` and `bucket`, a long, that it is in.
     The more company a node has, the more typical it is of its group, and the lower its rank.
     """
-    seats = signatures.select("node", F.explode("buckets").alias("bucket"))
     sizes = materialize(seats.groupBy("bucket").count().where("count > 1"))
     members = (
         seats.join(broadcast_if_light(sizes, 48), "bucket")
@@ -42,48 +44,61 @@ def similar_classes(
     members: DataFrame,
     threshold: float,
     screen: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+    as_set: Callable[[Column], Column] = lambda shingles: shingles,
 ) -> DataFrame:
     """The union-find forest of members that share a bucket and reach a Jaccard `threshold`.
 
     Args:
-        members: the stored result of `shared_buckets`, with each node's distinct `shingles`.
+        members: the stored result of `shared_buckets`, with each node's `shingles`.
         screen: a cheap filter on pairs of ranks, `left` and `right`, before the exact comparison.
+        as_set: expands `shingles`, if they travel in a shorter form, to an array of distinct longs.
     """
 
-    def links(pairs: DataFrame) -> DataFrame:
-        compared = with_both_sides(screen(materialize(pairs.distinct())), members, "shingles")
-        sizes = F.size("left_shingles") + F.size("right_shingles")
-        common = F.size(F.array_intersect("left_shingles", "right_shingles"))
-        similar = let(common, lambda shared: _reaches(shared, sizes, threshold))
-        return compared.where(similar).select("left", "right")
+    def with_sets(pairs: DataFrame) -> DataFrame:
+        sets = [as_set(F.col(f"{side}_shingles")).alias(f"{side}_set") for side in _SIDES]
+        # As a generator, each set is built once, however often later expressions use it.
+        built = F.inline(F.array(F.struct(*sets)))
+        return with_both_sides(pairs, members, "shingles").select(*pairs.columns, built)
 
     seats = members.select("rank", F.explode("buckets").alias("bucket"))
-    leaders = materialize(seats.groupBy("bucket").agg(F.min("rank").alias("leader")))
-    followers = materialize(seats.join(leaders, "bucket").where("rank != leader"))
-    forest = union_find.union(links(followers.select("rank", "leader").toDF("left", "right")))
+    leaders = seats.groupBy("bucket").agg(F.min("rank").alias("leader"), F.count("*").alias("seats"))
+    followers = materialize(seats.join(materialize(leaders), "bucket").where("rank != leader"))
+
+    compared = with_sets(screen(followers.select("rank", "leader").toDF(*_SIDES).distinct()))
+    both_sizes = F.size("left_set") + F.size("right_set")
+    is_link = _is_close(_distance("left_set", "right_set"), both_sizes, threshold)
+    forest = union_find.union(compared.where(is_link).select(*_SIDES))
 
-    divided = _divided_buckets(followers, forest)
+    divided = _divided_buckets(followers.where("seats > 2"), forest)
     if not divided.isEmpty():
-        forest = union_find.union(links(_open_pairs(divided, members, threshold)), forest)
-    named = with_both_sides(forest.select("node", "root").toDF("left", "right"), members, "node")
+        led = divided.select("rank", "leader").toDF(*_SIDES).distinct()
+        links = _links_across(divided, with_sets(led), threshold)
+        forest = union_find.union(links.toDF(*_SIDES).distinct(), forest)
+    named = with_both_sides(forest.select("node", "root").toDF(*_SIDES), members, "node")
     return materialize(named.select("left_node", "right_node").toDF("node", "root"))
 
 
 def with_both_sides(pairs: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
     """Add `left_<column>` and `right_<column>` to pairs of the ranks `left` and `right`."""
-    for side in ("left", "right"):
+    for side in _SIDES:
         values = [F.col(column).alias(f"{side}_{column}") for column in columns]
         pairs = pairs.join(members.select(F.col("rank").alias(side), *values), side)
     return pairs
 
 
-def _reaches(common: Column, both_sizes: Column, threshold: float) -> Column:
-    return common / (both_sizes - common) >= threshold
+def _distance(left: str, right: str) -> Column:
+    """The number of elements that are in only one of two sets."""
+    return F.size(left) + F.size(right) - 2 * F.size(F.array_intersect(left, right))
+
+
+def _is_close(distance: Column, both_sizes: Column, threshold: float) -> Column:
+    """Whether sets at this distance reach the threshold. The margin only absorbs rounding."""
+    return distance <= both_sizes * ((1 - threshold) / (1 + threshold)) + 1e-6
 
 
 def _divided_buckets(followers: DataFrame, forest: DataFrame) -> DataFrame:
     """The followers in buckets of several classes, with their `root` and the largest, `main`."""
-    own = followers.select("bucket", "rank", F.col("rank").alias("root"))
+    own = followers.select("bucket", "rank", "leader", F.col("rank").alias("root"))
     seats = materialize(union_find.find(own, "root", forest))
     largest = (
         seats.groupBy("bucket", "root")
@@ -95,33 +110,36 @@ def _divided_buckets(followers: DataFrame, forest: DataFrame) -> DataFrame:
     return materialize(seats.join(materialize(largest.drop("classes")), "bucket"))
 
 
-def _open_pairs(divided: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs across the classes of a bucket that could still reach the threshold.
+def _links_across(divided: DataFrame, beside_leaders: DataFrame, threshold: float) -> DataFrame:
+    """The links between followers that share a bucket but not yet a class.
 
-    A member can have in common with another class only shingles that some other class around
-    holds at all. Texts that share a bucket through boilerplate have too few of those.
+    Where only one follower differs from their leader, it differs from all the others. Counting
+    such `private` differences rules out most pairs at once, and keeps out of the join the texts
+    that share a bucket only through boilerplate.
     """
-    around = divided.select("main", "rank", "root").distinct()
-    around = materialize(around.join(members.select("rank", "shingles"), "rank"))
-    sized = around.withColumn("size", F.size("shingles"))
-    held = sized.select("main", "rank", "root", "size", F.explode("shingles").alias("shingle"))
-    contested = (
-        held.groupBy("main", "shingle")
-        .agg((F.min("root") != F.max("root")).alias("contested"))
-        .where("contested")
+    added, lost = F.array_except("left_set", "right_set"), F.array_except("right_set", "left_set")
+    deltas = beside_leaders.select("left", "right", F.size("left_set"), F.concat(added, lost))
+    deltas = materialize(deltas.toDF("rank", "leader", "size", "delta"))
+    private = (
+        deltas.select("leader", "rank", F.explode("delta").alias("shingle"))
+        .groupBy("leader", "shingle")
+        .agg(F.min("rank").alias("rank"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("leader", "rank")
+        .agg(F.count("*").alias("private"))
     )
     hopeful = (
-        held.where("root != main")
-        .join(materialize(contested), ["main", "shingle"])
-        .groupBy("main", "rank", "size")
-        .agg(F.count("*").alias("shareable"))
-        .where(F.col("shareable") / F.col("size") >= threshold)
+        deltas.join(private, ["leader", "rank"], "left")
+        .withColumn("private", F.zeroifnull("private"))
+        .where(_is_close(F.col("private"), 2 * F.col("size") + F.col("private"), threshold))
+    )
+    seats = materialize(divided.join(hopeful, ["leader", "rank"]))
+
+    both_sizes = F.expr("l.size + r.size")
+    is_link = (
+        F.expr("l.bucket = r.bucket AND (r.root = r.main OR r.root < l.root)")
+        & _is_close(F.expr("l.private + r.private"), both_sizes, threshold)
+        & _is_close(_distance("l.delta", "r.delta"), both_sizes, threshold)
     )
-    settled = sized.where("root = main").select("main", "rank", "size", F.col("size"))
-    seats = materialize(divided.join(hopeful.union(settled), ["main", "rank"]))
-
-    left, right = seats.where("root != main").alias("l"), seats.alias("r")
-    at_most = F.least("l.shareable", "r.shareable")
-    possible = _reaches(at_most, F.col("l.size") + F.col("r.size"), threshold)
-    across = F.expr("l.bucket = r.bucket AND (r.root = r.main OR r.root < l.root)")
-    return left.join(right, across & possible).select("l.rank", "r.rank").toDF("left", "right")
+    outsiders = seats.where("root != main")
+    return outsiders.alias("l").join(seats.alias("r"), is_link).select("l.root", "r.root")

@@ -8,6 +8,7 @@ shingle (one-permutation hashing). Lines that agree in a band of it are compared
 merged by union-find, and one occurrence of one line stays of each component.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,15 @@ from pyspark.sql import functions as F
 
 from truetally.llm import buckets, union_find
 from truetally.llm.columns import broadcast_if_light, document_key, keyed_rows, let
-from truetally.sources.scratch import materialize
+from truetally.session import default_settings
+from truetally.sources.scratch import FREE_SHUFFLES, materialize
+
+# Unlike in a string, any character of this encoding is reached in constant time.
+_FIXED_WIDTH, _CHAR_BYTES = "UTF-32", 4
+_SHINGLES_PER_BIN = 4
+
+# Room for all the bands of a task's lines in the first and faster of Spark's two hash tables.
+_LARGE_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 
 class LineSimilarity(NamedTuple):
@@ -68,12 +77,14 @@ def repeated_lines(
     distinct = lines.groupBy("node").agg(
         F.first("line").alias("line"), (F.count("*") > 1).alias("repeats")
     )
-    signatures = materialize(_signatures(distinct, similarity))
+    with default_settings(documents.sparkSession, _LARGE_FAST_MAP):
+        signatures = materialize(_signatures(distinct, similarity).drop("band"))
     candidates = buckets.shared_buckets(signatures)
 
     involved = (
         signatures.where("repeats")
         .select("node")
+        .distinct()
         .join(candidates.select("node", F.lit(True).alias("is_candidate")), "node", "full")
     )
     occurrences = lines.join(broadcast_if_light(materialize(involved), 48), "node")
@@ -82,9 +93,10 @@ def repeated_lines(
     summary = F.min("place").alias("place"), F.first("line").alias("line")
     nodes = materialize(occurrences.groupBy("node").agg(*summary))
 
-    shingles = _shingle_set(F.col("line"), similarity.shingle_chars).alias("shingles")
-    members = materialize(candidates.join(nodes, "node").select(*candidates.columns, shingles))
-    forest = buckets.similar_classes(members, similarity.threshold)
+    # A line is eight times smaller than the hashes of its shingles, so it travels in their place.
+    members = materialize(candidates.join(nodes.selectExpr("node", "line AS shingles"), "node"))
+    as_set = partial(_shingle_set, chars=similarity.shingle_chars)
+    forest = buckets.similar_classes(members, similarity.threshold, as_set=as_set)
 
     first = union_find.smallest_in_set(nodes.drop("line"), "place", forest)
     first = materialize(first.select("node", F.col("smallest").alias("kept_place")))
@@ -94,9 +106,10 @@ def repeated_lines(
 
 def _rewrite(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each whole `row` with its new `text`. Only line numbers are regrouped, never lines."""
-    places = repeated_lines(documents, similarity).select("place.*")
     removed = F.sort_array(F.collect_set("line_no")).alias("removed")
-    removals = materialize(places.groupBy("document").agg(removed))
+    with default_settings(documents.sparkSession, FREE_SHUFFLES):
+        places = repeated_lines(documents, similarity).select("place.*")
+        removals = materialize(places.groupBy("document").agg(removed))
     removals = broadcast_if_light(removals, 96 + 4 * F.size("removed"))
 
     def remaining(lines: Column) -> Column:
@@ -123,78 +136,61 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _signatures(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each `node`, whether it `repeats`, and its `buckets`.
+    """A row for each `node` and band: whether the line `repeats`, and its `bucket`.
 
-    A shingle's hash chooses one bin of one band, and each bin keeps its smallest hash. The lines
-    are already partitioned by node, so no shingle is shuffled.
+    A shingle's hash chooses one bin of one band, and each bin keeps its smallest hash. A line with
+    too few shingles to fill the bins throws them again under other hashes, which count only where
+    all earlier throws missed (Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching", 2017).
+    The lines are already partitioned by node, so no shingle is shuffled.
     """
     _, chars, bands, size = similarity
-    # As a generator, the encoding is done once per line, and not deferred into the shingle loop.
-    encoded = distinct.select("node", "repeats", F.inline(F.array(_encoded(F.col("line"), chars))))
-    starts = F.explode(F.sequence(F.lit(1), "last_start"))
-    hashed = encoded.withColumn("start", starts).select(
+    throws = F.sequence(F.lit(1), _throws(F.col("line"), chars, bands * size))
+    thrown = distinct.select("node", "repeats", "line", F.explode(throws).alias("throw"))
+    encoded = thrown.withColumn("line", F.encode("line", _FIXED_WIDTH))
+    placed = encoded.withColumn("start", F.explode(_starts(F.col("line"), chars)))
+    shingle = _shingle(F.col("line"), F.col("start"), chars)
+    hashed = placed.withColumn("hash", F.xxhash64("throw", shingle))
+
+    def choice(among: int, lowest_bit: int) -> Column:
+        return F.shiftright(F.shiftright("hash", lowest_bit).bitwiseAND(2**10 - 1) * among, 10)
+
+    binned = hashed.select(
         "node",
         "repeats",
-        _shingle_hash(F.col("bytes"), F.col("is_ascii"), F.col("start"), chars).alias("hash"),
-    )
-    low_bits = F.col("hash").bitwiseAND(2**30 - 1).cast("int")
-    binned = hashed.withColumn("bin", low_bits % (bands * size))
-    place = F.col("bin") % size
-    minima = [F.min(F.when(place == number, F.col("hash"))) for number in range(size)]
-    by_band = binned.groupBy("node", "repeats", (F.col("bin") - place).alias("first_bin"))
-    by_band = by_band.agg(F.array(*minima).alias("minima"))
-
-    entry = F.when(F.col("first_bin").isNotNull(), F.struct("first_bin", "minima"))
-    by_line = by_band.groupBy("node", "repeats").agg(F.collect_list(entry).alias("entries"))
-    keys = let(F.map_from_entries("entries"), lambda bins: _band_keys(bins, bands, size))
-    return by_line.select("node", "repeats", keys.alias("buckets"))
-
-
-def _band_keys(bins: Column, bands: int, size: int) -> Column:
-    """A hash of each band. An empty bin takes a MinHash of its own over the filled bins."""
-
-    def band_key(first_bin: int, filled: Column) -> Column:
-        def value(minima: Column, number: int) -> Column:
-            salt = F.lit(first_bin + number)
-            rehashed = F.transform(filled, lambda x: F.when(x.isNotNull(), F.xxhash64(x, salt)))
-            return F.coalesce(minima[number], F.array_min(rehashed))
-
-        return let(
-            F.try_element_at(bins, F.lit(first_bin)),
-            lambda minima: F.xxhash64(*[value(minima, number) for number in range(size)]),
-        )
-
-    return let(
-        F.flatten(F.map_values(bins)),
-        lambda filled: F.array(*[band_key(band * size, filled) for band in range(bands)]),
+        choice(bands, 0).alias("band"),
+        choice(size, 10).alias("bin"),
+        F.shiftleft("throw", 44).bitwiseOR(F.shiftrightunsigned("hash", 20)).alias("value"),
     )
+    minima = [F.min(F.when(F.col("bin") == number, F.col("value"))) for number in range(size)]
+    return binned.groupBy("node", "repeats", "band").agg(F.xxhash64(*minima).alias("bucket"))
+
+
+def _throws(line: Column, chars: int, bins: int) -> Column:
+    """How often a line must throw its shingles for a few different ones to land in every bin.
+
+    A line that repeats itself has fewer than its length suggests, which its middle one reveals.
+    """
+    length = F.length(line)
+    middle = F.substring(line, F.shiftright(F.greatest(length - chars, F.lit(0)), 1) + 1, chars)
+    covered = F.octet_length(line) - F.octet_length(F.replace(line, middle))
+    shingles = F.greatest(length - chars + 1, F.lit(1))
+    period = shingles / covered * F.octet_length(middle)
+    different = F.least(shingles, F.greatest(period, F.lit(bins)))
+    return F.ceil(_SHINGLES_PER_BIN * bins / different)
 
 
 def _shingle_set(line: Column, chars: int) -> Column:
     def hashes(encoded: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(1), encoded["last_start"]),
-            lambda start: _shingle_hash(encoded["bytes"], encoded["is_ascii"], start, chars),
-        )
-
-    return F.array_compact(F.array_distinct(let(_encoded(line, chars), hashes)))
-
-
-def _encoded(line: Column, chars: int) -> Column:
-    """A line as `bytes`, where unlike in a string any position is reached in constant time."""
-    length, size = F.length(line), F.octet_length(line)
-    last_shingle = F.substring(line, F.greatest(length - chars + 1, F.lit(1)), chars)
-    return F.struct(
-        line.cast("binary").alias("bytes"),
-        (length == size).alias("is_ascii"),
-        (size - F.octet_length(last_shingle) + 1).alias("last_start"),
-    )
+        starts = _starts(encoded, chars)
+        return F.transform(starts, lambda start: F.xxhash64(_shingle(encoded, start, chars)))
+
+    return F.array_distinct(let(F.encode(line, _FIXED_WIDTH), hashes))
+
+
+def _starts(encoded: Column, chars: int) -> Column:
+    last = F.greatest(F.length(encoded) - _CHAR_BYTES * chars + 1, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
 
 
-def _shingle_hash(data: Column, is_ascii: Column, start: Column, chars: int) -> Column:
-    """The hash of the shingle that begins at a byte; null in the middle of a character."""
-    first = F.substring(data, start, 1)
-    begins_character = (first < F.lit(b"\x80")) | (first >= F.lit(b"\xc0"))
-    shingle = F.substring(F.substring(data, start, 4 * chars).cast("string"), 1, chars)
-    of_ascii = F.xxhash64(F.substring(data, start, chars))
-    return F.when(is_ascii, of_ascii).when(begins_character, F.xxhash64(shingle))
+def _shingle(encoded: Column, start: Column, chars: int) -> Column:
+    return F.substring(encoded, start, _CHAR_BYTES * chars)

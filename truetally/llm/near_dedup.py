@@ -106,7 +106,8 @@ def _classify(documents: DataFrame, threshold: float, shingle_words: int) -> Dat
     sketched = materialize(sketched)
     nodes = materialize(_banded_sets(sketched, threshold))
 
-    candidates = buckets.shared_buckets(nodes).join(nodes.drop("buckets"), "node")
+    seats = nodes.select("node", F.explode("buckets").alias("bucket"))
+    candidates = buckets.shared_buckets(seats).join(nodes.drop("buckets"), "node")
     members = _with_shingles(materialize(candidates), texts, shingle_words)
     screen = partial(_screen, members=members, threshold=threshold)
     forest = buckets.similar_classes(members, threshold, screen)

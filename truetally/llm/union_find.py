@@ -17,18 +17,12 @@ def union(links: DataFrame, forest: DataFrame | None = None) -> DataFrame:
 
     `links` has two columns of one sortable type. Repeats, loops and null ends are ignored.
     """
-    links = links.toDF("node", "root")
-    edges = _between_sets(links, forest)
-    if forest is None:
-        forest = edges.limit(0)
+    edges = _between_sets(links.toDF("node", "root"), forest)
     while not edges.isEmpty():
         hooks = _compress(materialize(edges.groupBy("node").agg(F.min("root").alias("root"))))
-        if forest.isEmpty():
-            forest = hooks
-        else:
-            forest = materialize(find(forest, "root", hooks).unionByName(hooks))
+        forest = hooks if forest is None else materialize(find(forest, "root", hooks).union(hooks))
         edges = _between_sets(edges, hooks)
-    return forest
+    return edges if forest is None else forest
 
 
 def find(rows: DataFrame, column: str, forest: DataFrame) -> DataFrame:
