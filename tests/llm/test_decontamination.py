@@ -66,8 +66,9 @@ def plain_hits(text: str | None) -> tuple:
 
 @pytest.mark.parametrize(("gram", "plans"), [(6, {}), (2, LARGE_SCALE_PLANS), (12, {})])
 def test_every_shared_window_is_found_whatever_the_gram(spark, gram, plans):
+    tables = documents(spark, TEXTS), benchmark(spark, ITEMS)
     with settings(spark, plans):
-        result = rows(find_contamination(documents(spark, TEXTS), benchmark(spark, ITEMS), gram=gram))
+        result = rows(find_contamination(*tables, gram=gram))
     found = Counter(
         (key, n_words, n_hit, tuple(at for span in spans for at in range(*span)), tuple(items))
         for key, n_words, n_hit, spans, items in result

@@ -42,10 +42,11 @@ def test_links_are_those_of_all_pairs_even_in_many_tiles(spark):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= 0.95
     reach = classes(range(len(vectors)), lambda left, right: linked[left, right])
-    wanted = [(key, linked[key].sum() - 1, min(reach[key]), key == min(reach[key])) for key in reach]
+    first = {key: min(members) for key, members in reach.items()}
+    wanted = [(key, linked[key].sum() - 1, first[key], key == first[key]) for key in first]
+    given = embeddings(spark, list(enumerate(vectors.tolist())))
     with settings(spark, LARGE_SCALE_PLANS):
-        found = embedding_classes(embeddings(spark, list(enumerate(vectors.tolist()))), tile_vectors=40)
-        assert bag(found) == Counter(wanted)
+        assert bag(embedding_classes(given, tile_vectors=40)) == Counter(wanted)
 
 
 def test_odd_vectors_have_defined_classes(spark):

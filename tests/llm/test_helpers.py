@@ -78,9 +78,9 @@ def test_union_find_settles_a_shuffled_chain_a_star_and_later_links(spark):
 
 def test_classes_are_those_of_all_pairs_within_each_bucket(spark):
     draw = random.Random(1)
-    bases = [set(range(start, start + 20)) for start in (0, 6, 100)]
+    bases = [range(start, start + 20) for start in (0, 6, 100)]
     sets = [
-        set(draw.sample(sorted(draw.choice(bases)), draw.randint(14, 20))) | {draw.randint(200, 230)}
+        {*draw.sample(draw.choice(bases), draw.randint(14, 20)), draw.randint(200, 230)}
         for _ in range(90)
     ]
     seats = [draw.sample(range(8), 2) for _ in sets]

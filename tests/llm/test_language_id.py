@@ -76,11 +76,12 @@ def test_a_tie_goes_to_the_first_language(spark, model):
 def test_empty_tables_teach_and_label_nothing(spark, model):
     assert identify_languages(documents(spark, []), model).isEmpty()
     blank = train_language_model(frame(spark, "lang string, text string", []))
-    assert tuple(identify_languages(documents(spark, [(1, "ab")]), blank).first()) == (1, "und", 0, [])
+    assert identify_languages(documents(spark, [(1, "ab")]), blank).first() == (1, "und", 0, [])
 
 
 def test_held_out_sample_documents_get_their_language(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows(sample_dir, "documents")}
     found = queries.language_id(spark, sample_dir).collect()
-    assert all(row.held_out == (fold_of(row.doc_id, 4) == 2) and 0 <= row.score <= 1 for row in found)
+    assert all(row.held_out == (fold_of(row.doc_id, 4) == 2) for row in found)
+    assert all(0 <= row.score <= 1 for row in found)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.97

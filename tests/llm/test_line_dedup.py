@@ -35,21 +35,24 @@ def plain_dedup(given: list[tuple]) -> Counter:
 def test_one_line_of_each_component_stays(spark):
     bases = [prose(0, 60), prose(1, 40, "aé語😀bc"), prose(2, 15)]
     lines = [edited(base, seed, seed % 7) for base in bases for seed in range(35)]
-    lines += [prose(seed, 8) for seed in range(100, 140)] + ["ok", " ok\r", "OK", "é", "é", "", " "] * 2
+    lines += [prose(seed, 8) for seed in range(100, 140)]
+    lines += ["ok", " ok\r", "OK", "é", "é", "", " "] * 2
     random.Random(0).shuffle(lines)
     long = prose(3, 30_000, "abcdé")
     given = [(key, "\n".join(lines[key::30])) for key in range(30)]
-    given += [(40, None), (41, ""), (42, "\n\n"), (None, f"{bases[0]}\nno id"), (43, "same\nsame\n")]
-    given += [*[(44, "a repeated row")] * 2, (46, long), (45, edited(long, 0, 50))]
+    given += [(40, None), (41, ""), (42, "\n\n"), (None, f"{bases[0]}\nno id")]
+    given += [(43, "same\nsame\n"), *[(44, "a repeated row")] * 2]
+    given += [(46, long), (45, edited(long, 0, 50))]
     with settings(spark, LARGE_SCALE_PLANS):
-        found = dedup_lines(documents(spark, given), LineSimilarity(bands=24, band_size=3))
-        assert Counter((key, text, tuple(gone)) for key, text, gone in rows(found)) == plain_dedup(given)
+        found = rows(dedup_lines(documents(spark, given), LineSimilarity(bands=24, band_size=3)))
+    assert Counter((key, text, tuple(gone)) for key, text, gone in found) == plain_dedup(given)
 
 
 def test_the_default_bands_find_nearly_all_pairs_just_above_the_threshold(spark):
-    pairs = [(line, line[: len(line) * 5 // 6 + 2]) for line in (prose(n, 4 + n % 80) for n in range(600))]
+    originals = [prose(seed, 4 + seed % 80) for seed in range(600)]
+    pairs = [(line, line[: len(line) * 5 // 6 + 2]) for line in originals]
     assert all(0.8 <= jaccard(*map(shingles, pair)) for pair in pairs)
-    lines = line_dedup._lines(documents(spark, [(n, "\n".join(pair)) for n, pair in enumerate(pairs)]))
+    lines = line_dedup._lines(documents(spark, list(enumerate(map("\n".join, pairs)))))
     tagged = lines.selectExpr("node", "line", "place.document.doc_id AS repeats")
     seats = line_dedup._signatures(tagged, LineSimilarity())
     shared = seats.groupBy("repeats", "bucket").count().where("count > 1")

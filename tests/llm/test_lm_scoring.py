@@ -68,7 +68,8 @@ def test_the_model_does_not_depend_on_the_order_of_rows(spark, model):
 
 def test_empty_tables(spark, model):
     assert score_texts(documents(spark, []), model).isEmpty()
-    row = score_texts(documents(spark, [(1, "a b")]), train_corpus_model(documents(spark, []))).first()
+    blank = train_corpus_model(documents(spark, []))
+    row = score_texts(documents(spark, [(1, "a b")]), blank).first()
     assert row[:5] == (1, 3, 0, 0, 0.0) and row.bits_per_byte == pytest.approx(8)
 
 

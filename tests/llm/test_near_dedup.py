@@ -86,7 +86,8 @@ def test_pairs_at_the_threshold_are_estimated_well_and_share_a_band(union):
     draws = np.random.default_rng(0).integers(0, 2**64, (300, union), np.uint64)
     left, right = sketches(*draws[:, union // 8 :]), sketches(*draws[:, : -(union // 8)])
     sizes = np.full(300, union * 7 // 8)
-    assert hyperminhash.estimate_jaccard(left, right, sizes, sizes)[0].mean() == pytest.approx(0.75, abs=0.01)
+    estimates, _ = hyperminhash.estimate_jaccard(left, right, sizes, sizes)
+    assert estimates.mean() == pytest.approx(0.75, abs=0.01)
     assert (hyperminhash.band_keys(left, 5) == hyperminhash.band_keys(right, 5)).any(axis=1).all()
     unrelated = hyperminhash.estimate_jaccard(left, np.roll(right, 1, axis=0), sizes, sizes)[0]
     assert abs(unrelated.mean()) < 2e-4

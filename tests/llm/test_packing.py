@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import LARGE_SCALE_PLANS, documents, prose, sample_rows
-from tests.support import bag, frame, settings
+from tests.support import bag, frame, rows, settings
 from truetally.llm import packing, packing_plan, queries, tokens
 
 TEXTS = [
@@ -43,7 +43,8 @@ def count_gapless_sequences(pieces: list, capacity: int) -> int:
 
 
 @pytest.mark.parametrize(
-    ("name", "known"), [(queries.TOKENIZER_FILE, 0), (queries.TOKENIZER_FILE, 99), ("byte_bpe_50k.json", 99)]
+    ("name", "known"),
+    [(queries.TOKENIZER_FILE, 0), (queries.TOKENIZER_FILE, 99), ("byte_bpe_50k.json", 99)],
 )
 def test_ids_are_those_of_the_tokenizer(spark, name, known):
     found = tokens.tokenize(documents(spark, TEXTS), tokenizer_path(name), 1, known)
@@ -71,10 +72,11 @@ def test_assembled_sequences_hold_each_piece_at_its_offset(spark):
     with settings(spark, LARGE_SCALE_PLANS):
         packed = packing.pack_pieces(pieces.withColumn("offset", pieces.piece), 16)
         placed = packed.collect()
-    sequences = {row.sequence_id: row.token_ids for row in packing.assemble_sequences(packed).collect()}
+    sequences = dict(rows(packing.assemble_sequences(packed).select("sequence_id", "token_ids")))
     assert count_gapless_sequences(placed, 16) == len(sequences)
     assert sum(piece.length for piece in placed) == sum(lengths)
-    assert all(sequences[row.sequence_id].startswith(row.token_ids, 4 * row.offset) for row in placed)
+    for piece in placed:
+        assert sequences[piece.sequence_id].startswith(piece.token_ids, 4 * piece.offset)
     assert bag(packing.pack_pieces(pieces.repartition(5), 16)) == Counter(map(tuple, placed))
 
 

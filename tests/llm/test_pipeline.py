@@ -12,7 +12,8 @@ PASSAGE, FOOTER = prose(500, 20), "all rights reserved by nobody"
 CLEAN = [(key, f"{prose(key, 60)}\n{prose(key + 100, 60)}") for key in range(40)]
 # Deliberately corrupted text.
 JUNK = [(key, prose(key, 60).upper().replace(" ", "!! ")) for key in range(40, 70)]
-ODD = [(70, None), (71, ""), (None, prose(72, 50)), (73, prose(73, 20_000)), *[(74, prose(74, 50))] * 2]
+ODD = [(70, None), (71, ""), (None, prose(72, 50)), (73, prose(73, 20_000))]
+ODD += [(74, prose(74, 50))] * 2
 PLANTED = [
     (80, CLEAN[0][1]),
     (81, f"{prose(81, 60)}\n{FOOTER}"),

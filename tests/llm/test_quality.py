@@ -36,7 +36,8 @@ def model(spark):
 
 def test_scores_are_the_weighted_vote_of_the_nearest_examples(spark, model):
     texts = [f"{prose(seed, seed % 60)} {junk(seed, 60 - seed % 60)}" for seed in range(200, 260)]
-    found = dict(rows(score_quality(documents(spark, list(enumerate(texts))), model, 30).drop("predicted")))
+    scored = score_quality(documents(spark, list(enumerate(texts))), model, neighbours=30)
+    found = dict(rows(scored.drop("predicted")))
     assert any(0.1 < score < 0.9 for score in found.values())
     for key, cosines in enumerate(latent_vectors(pa.array(texts), model) @ model.examples.T):
         nearest = np.argsort(-cosines)[:30]

@@ -93,10 +93,11 @@ def test_members_are_located_as_the_standard_library_wrote_them(monkeypatch, zip
 def test_a_foreign_package_with_plain_records_is_read(spark, tmp_path):
     record = b"WARC/1.0\r\nwarc-type: resource\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"
     entry = {"url": "u", "filename": "a.warc", "offset": "3", "length": str(len(record))}
-    with zipfile.ZipFile(tmp_path / "other.wacz", "w") as package:
-        package.writestr("indexes/index.cdx.gz", gzip.compress(f"u 2020 {json.dumps(entry)}".encode()))
+    path, line = str(tmp_path / "other.wacz"), f"u 2020 {json.dumps(entry)}"
+    with zipfile.ZipFile(path, "w") as package:
+        package.writestr("indexes/index.cdx.gz", gzip.compress(line.encode()))
         package.writestr("archive/a.warc", b"..." + record)
-    index = web_archive.read_index(frame(spark, "package string", [(str(tmp_path / "other.wacz"),)]))
+    index = web_archive.read_index(frame(spark, "package string", [(path,)]))
     records = web_archive.read_records(index).select("record_type", "page_id", "payload")
     assert rows(records) == [("resource", None, b"hi")]
 

@@ -26,7 +26,7 @@ _SIDES = "left", "right"
 def shared_buckets(seats: DataFrame) -> DataFrame:
     """The nodes that share a bucket, as `node`, their shared `buckets` and a unique `rank`.
 
-    `seats`, read from a stored table, has a row for each `node` and `bucket`, a long, that it is in.
+    `seats`, read from a stored table, has a row for each `node` and its `bucket`, a long.
     The more company a node has, the more typical it is of its group, and the lower its rank.
     """
     sizes = materialize(seats.groupBy("bucket").count().where("count > 1"))
@@ -61,8 +61,9 @@ def similar_classes(
         return with_both_sides(pairs, members, "shingles").select(*pairs.columns, built)
 
     seats = members.select("rank", F.explode("buckets").alias("bucket"))
-    leaders = seats.groupBy("bucket").agg(F.min("rank").alias("leader"), F.count("*").alias("seats"))
-    followers = materialize(seats.join(materialize(leaders), "bucket").where("rank != leader"))
+    summary = F.min("rank").alias("leader"), F.count("*").alias("seats")
+    leaders = materialize(seats.groupBy("bucket").agg(*summary))
+    followers = materialize(seats.join(leaders, "bucket").where("rank != leader"))
 
     compared = with_sets(screen(followers.select("rank", "leader").toDF(*_SIDES).distinct()))
     both_sizes = F.size("left_set") + F.size("right_set")

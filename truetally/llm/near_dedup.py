@@ -69,7 +69,7 @@ def drop_near_duplicates(
 
 
 def band_size(threshold: float) -> int:
-    """The most registers per band with which a pair at the threshold is still hardly ever missed."""
+    """The most registers per band with which a pair at the threshold is hardly ever missed."""
     sizes = range(1, hyperminhash.REGISTERS + 1)
     misses = {size: (1 - threshold**size) ** (hyperminhash.REGISTERS // size) for size in sizes}
     return max((size for size, miss in misses.items() if miss <= _MISS_RATE), default=1)

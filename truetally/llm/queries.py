@@ -154,12 +154,16 @@ _LOWER_CASED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowe
 
 MINHASH_DEDUP_SQL = rf"""
 WITH RECURSIVE
-words AS (SELECT doc_id, regexp_extract_all({_LOWER_CASED}, '[^\x20\x09-\x0D]+') AS w FROM documents),
+words AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_CASED}, '[^\x20\x09-\x0D]+') AS w FROM documents
+),
 shingles AS (
     SELECT DISTINCT doc_id, array_to_string(w[i:i + 4], ' ') AS shingle
     FROM (SELECT *, unnest(range(1, greatest(len(w) - 4, 1) + 1)) AS i FROM words WHERE len(w) > 0)
 ),
-sizes AS (SELECT doc_id, count(shingle) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY 1
+),
 common AS (
     SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY 1, 2
@@ -194,7 +198,7 @@ runs AS (
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
         array_to_string(list_sort(list(DISTINCT item_id::VARCHAR)), ',') AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(i, i + n)) AS word FROM runs JOIN windows USING (n, run))
+    FROM (SELECT *, unnest(range(i, i + n)) AS word FROM runs JOIN windows USING (n, run))
     GROUP BY 1
 )
 SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,

@@ -126,7 +126,7 @@ def _encode_by_word(
 
 
 def _recurring_words(documents: DataFrame, definition: Broadcast, max_words: int) -> tuple:
-    """The sorted hashes of the most frequent short words, then their ids and the bounds of those."""
+    """The sorted hashes of the most frequent short words, their ids, and the bounds of those."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (batch["text"][rows] for batch in batches for rows in tasks.slices(batch["text"]))
