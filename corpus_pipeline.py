@@ -22,7 +22,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar lines, drop the documents that this empties, and recount."""
+    """Keep one of each group of similar lines, drop documents that this empties, and recount."""
     rewritten = drop_repeated_lines(docs, keep_emptied=False)
     if "n_chars" not in docs.columns:
         return rewritten
