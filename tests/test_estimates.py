@@ -295,3 +295,44 @@ def test_the_budget_is_spent_whole_where_it_earns_most(planted_curves):
     # With square-root returns, the best budgets are as the squares of the lifts: 36 to 25.
     assert float(google.recommended_budget) == pytest.approx(36_000, rel=0.01)
     assert google.marginal_roas == pytest.approx(meta.marginal_roas, rel=0.01)
+
+
+def two_years(spark, extra_orders=(), extra_spend=()):
+    """Orders and spend of one channel up to July 2024, in which revenue follows spend."""
+    days = {JULY - timedelta(n): 100 + 10 * (n % 11) for n in range(1, 731)}
+    sold = [order(at=day, revenue=3 * amount) for day, amount in days.items()]
+    spent = [spend(n, day, net=amount) for n, (day, amount) in enumerate(days.items())]
+    return frame(spark, ORDERS, [*sold, *extra_orders]), frame(spark, SPEND, [*spent, *extra_spend])
+
+
+def test_an_order_older_than_a_year_moves_the_forecast_and_the_curve(spark, channels):
+    forecasts, lifts = set(), set()
+    for extra in ([], [order(at="2023-02-01", revenue="300.00")]):
+        facts = *two_years(spark, extra), channels
+        forecasts.add(forecast_revenue(*facts, JULY).agg(F.sum("forecast_revenue")).first()[0])
+        lifts.add(round(fit_response_curves(channel_days(*facts), JULY).first().lift, 4))
+    assert len(lifts) == 2 and max(forecasts) - min(forecasts) > 0.1
+
+
+def test_a_larger_plan_always_forecasts_more(spark, channels):
+    def first_day(plan: int) -> float:
+        facts = two_years(spark, extra_spend=[spend(999, JULY, net=plan)])
+        days = forecast_revenue(*facts, channels, JULY, horizon_days=1)
+        return days.where("channel_name = 'Google Ads'").first().forecast_revenue
+
+    assert first_day(50 * 150) > 1.5 * first_day(10 * 150)
+
+
+def test_the_current_budget_is_real_spend_and_every_paid_channel_has_one(spark, channels):
+    orders, spent = two_years(spark, extra_spend=[spend(999, "2024-06-20", net="90000.00")])
+    curves = fit_response_curves(channel_days(orders, spent, channels), JULY, channels=channels)
+    google, meta = recommend_budget(curves).orderBy("channel_name").collect()
+    real = spent.where("spend_date >= '2024-06-03'").agg(F.sum("net_spend")).first()[0]
+    assert (google.current_budget, google.days) == (real, 730) and google.r_squared > 0.9
+    assert (meta.channel_name, meta.days, meta.recommended_budget) == ("Meta Ads", 0, 0)
+
+
+def test_a_channel_that_spends_once_a_week_is_learned_from(spark, channels):
+    orders, spent = two_years(spark)
+    weekly = channel_days(orders, spent.where("weekday(spend_date) = 0"), channels)
+    assert fit_response_curves(weekly, JULY).first().days == 104

@@ -7,10 +7,11 @@ trait's most common value. So every score comes with its reason.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truetally.functions.calendar import month_start
+from truetally.operators.broadcasting import MAX_DIMENSION_ROWS
 from truetally.operators.medians import exact_medians
 from truetally.operators.numbering import number_rows
 from truetally.operators.skew import join_lookup
@@ -18,9 +19,6 @@ from truetally.plans.quality_report import with_trust
 from truetally.schemas import MONEY, STAGING_ORDERS, WIDTHS
 from truetally.sources.scratch import materialize
 
-# A trait's values are hashed into this many bins, which fixes the size of the broadcast model.
-_BINS = 2**15
-
 
 def rank_unusual_orders(staged: DataFrame, as_of: datetime) -> DataFrame:
     """The standardized orders that the quality report trusts, ranked from the most unusual."""
@@ -33,21 +31,15 @@ def rank_unusual_orders(staged: DataFrame, as_of: datetime) -> DataFrame:
     )
     prices = exact_medians(trusted, ["product_key"], "amount")
     traits = _traits()
-    bins = {
-        f"_{name}": F.pmod(F.xxhash64(value), _BINS) + number * _BINS
-        for number, (name, value) in enumerate(traits.items())
-    }
+    values = {f"_{name}": F.to_json(F.array(value)) for name, value in traits.items()}
     priced = join_lookup(trusted, prices, ["product_key"], "left")
-    binned = materialize(priced.withColumns(bins).select(*STAGING_ORDERS.names, *bins))
+    described = materialize(priced.withColumns(values).select(*STAGING_ORDERS.names, *values))
 
-    rarity = F.broadcast(materialize(_rarity(binned, list(bins))))
-    for name in bins:
-        binned = binned.join(rarity.toDF(name, f"{name}_bits"), name)
     bits = {name: F.col(f"_{name}_bits") for name in traits}
     rarest = F.greatest(
         *[F.struct(value.alias("bits"), F.lit(name).alias("trait")) for name, value in bits.items()]
     )
-    scored = binned.select(
+    scored = _with_rarity(described, list(values)).select(
         *STAGING_ORDERS.names,
         F.round(sum(bits.values()), 6).alias("anomaly_score"),
         rarest["trait"].alias("rarest_trait"),
@@ -76,9 +68,20 @@ def _traits() -> dict[str, Column]:
     }
 
 
-def _rarity(binned: DataFrame, bin_columns: list[str]) -> DataFrame:
-    """Per `bin` that occurs, the bits by which it is rarer than its trait's fullest bin."""
-    counts = binned.select(F.posexplode(F.array(*bin_columns)).alias("trait", "bin"))
-    counts = counts.groupBy("trait", "bin").count()
-    fullest = F.max("count").over(Window.partitionBy("trait"))
-    return counts.select("bin", F.log2(fullest / F.col("count")).alias("bits"))
+def _with_rarity(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Add `<name>_bits`: how much rarer each value is than the most common one of its column."""
+    values = rows.select(F.posexplode(F.array(*names)).alias("trait", "value"))
+    counts = materialize(values.groupBy("trait", "value").count())
+    # A long value weighs as much in a broadcast as several rows of a dimension.
+    weight = F.sum(1 + F.octet_length("value") / 100)
+    per_trait = counts.groupBy("trait").agg(F.max("count"), weight)
+    summary = {row.trait: row[1:] for row in per_trait.collect()}
+    for trait, name in enumerate(names):
+        most, size = summary.get(trait, (1, 0))
+        bits = F.log2(most / F.col("count")).alias(f"{name}_bits")
+        rarity = counts.where(F.col("trait") == trait).select(F.col("value").alias(name), bits)
+        if size <= MAX_DIMENSION_ROWS:
+            rows = rows.join(F.broadcast(rarity), name)
+        else:
+            rows = join_lookup(rows, rarity, [name], "inner")
+    return rows

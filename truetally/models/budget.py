@@ -16,79 +16,115 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truetally.domain import PAID_CHANNEL_NAMES
-from truetally.models.demand import capped, pressure, whole_channel, with_weekday_factor
+from truetally.functions.metrics import total_or_zero
+from truetally.models import demand
 from truetally.operators.daily_series import day_window
+from truetally.operators.frames import union_all
 from truetally.schemas import MONEY_TOTAL
 from truetally.sources.scratch import materialize
 
 RETENTIONS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)
 ELASTICITIES = (0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 
-_HISTORY_DAYS = 365
+_HALF_LIFE_DAYS = 365
 
-# A day is learned from only if this many of the 14 days up to it have spend. That lets pressure
-# build up first, and leaves out stray dates.
-_RUN_IN_DAYS = 7
+# Nothing is known of the pressure before a channel's first spend, so its first days count less.
+_RUN_IN_DAYS = 10
 
 _BUDGET_STEPS = 1000
 
 
-def fit_response_curves(days: DataFrame, before: date, recent_days: int = 28) -> DataFrame:
-    """The best curve of each paid channel that has `channel_days` to learn from.
+def fit_response_curves(
+    days: DataFrame, before: date, recent_days: int = 28, channels: DataFrame | None = None
+) -> DataFrame:
+    """The best curve of each paid channel, from all its `channel_days` with revenue and spend.
 
-    `daily_spend` is the channel's mean net spend over the last `recent_days` of them. The
-    `holdout_gain` says how well the curve, fitted without those days, would have predicted them.
+    `daily_spend` is the channel's real net spend per day over the `recent_days` up to the last day
+    on which any paid channel both spent and sold. The `holdout_gain` says how well the curve,
+    fitted without those days, would have predicted them. A paid channel with nothing to learn from,
+    or one that is only in `channels`, gets a flat curve.
     """
-    trials = _trials(days, before)
-    demand, push, is_recent = F.col("demand"), F.col("push"), F.col("age") <= recent_days
-    responds = (F.min(push) < F.max(push)) & (F.regr_slope(demand, push) > 0)
-    fits = trials.groupBy("channel_name", "retention", "elasticity").agg(
-        F.count("*").alias("days"),
-        F.when(responds, F.regr_r2(demand, push)).otherwise(0.0).alias("r_squared"),
-        F.when(responds, F.regr_slope(demand, push)).otherwise(0.0).alias("lift"),
-        F.when(responds, F.regr_intercept(demand, push)).otherwise(F.avg(demand)).alias("baseline"),
-        F.avg(F.when(is_recent, F.col("spent"))).alias("daily_spend"),
-        F.when(responds, _holdout_gain(demand, push, is_recent)).alias("holdout_gain"),
-    )
-    best_first = whole_channel().orderBy(F.round("r_squared", 9).desc(), "retention", "elasticity")
-    ranked = fits.withColumn("place", F.row_number().over(best_first))
-    return ranked.where("place = 1").drop("place")
-
-
-def _trials(days: DataFrame, before: date) -> DataFrame:
-    """Per usable day and candidate curve, the `push` of spend and the `demand` to be explained."""
-    paid = days.where(F.col("channel_name").isin(*PAID_CHANNEL_NAMES) & (F.col("day") < before))
-    run_in = F.count("net_spend").over(day_window(["channel_name"], "day", -13, 0))
-    usable = (run_in >= _RUN_IN_DAYS) & F.isnotnull("revenue") & F.isnotnull("net_spend")
-    age = F.count_if("usable").over(whole_channel().orderBy(F.desc("day")))
-    lesson = F.when(F.col("usable") & (F.col("age") <= _HISTORY_DAYS), F.col("revenue"))
-    history = (
-        paid.withColumn("usable", usable)
-        .withColumn("age", age)
-        .withColumns({"observed": capped(lesson), "spent": capped(F.col("net_spend"))})
+    is_paid = F.col("channel_name").isin(*PAID_CHANNEL_NAMES)
+    paid = materialize(days.where(is_paid & (F.col("day") < before)))
+    spending = F.when(F.isnotnull("net_spend"), F.col("day"))
+    latest = F.coalesce(F.max(F.when(F.isnotnull("revenue"), spending)), F.max(spending))
+    paid = paid.withColumn("age", F.datediff(F.lit(paid.agg(latest).first()[0] or before), "day"))
+    is_recent = F.col("age") < recent_days
+
+    named = [] if channels is None else [channels.where(is_paid).select("channel_name")]
+    recent_spend = total_or_zero(F.when(is_recent, F.col("net_spend"))).cast("double")
+    paces = union_all([paid, *named]).groupBy("channel_name")
+    paces = paces.agg((recent_spend / recent_days).alias("daily_spend"))
+    curves = paces.join(_best_fits(_trials(paid), is_recent), "channel_name", "left")
+    return curves.fillna({"days": 0, "r_squared": 0, "lift": 0, "baseline": 0, "elasticity": 1})
+
+
+def _trials(paid: DataFrame) -> DataFrame:
+    """Per usable day and candidate curve: the `push` of spend, the `demand`, and their `weight`."""
+    channel, revenue, spend = demand.whole_channel(), F.col("revenue"), F.col("net_spend")
+    first_spend = F.min(F.when(spend.isNotNull(), F.col("day"))).over(channel)
+    run_in = 1 - F.exp(-(((F.datediff("day", first_spend) + 1) / _RUN_IN_DAYS) ** 4))
+    recency = F.pow(F.lit(0.5), F.col("age") / _HALF_LIFE_DAYS)
+    # An outsized cost also puts in doubt the pressure of the days that follow it.
+    worst_spend = F.min("spend_trust").over(day_window(["channel_name"], "day", -_RUN_IN_DAYS, 0))
+    weight = run_in * recency * worst_spend * demand.plausibility(revenue, channel)
+    usable = revenue.isNotNull() & spend.isNotNull()
+    history = paid.withColumn("spend_trust", demand.plausibility(spend, channel)).withColumns(
+        {"observed": F.when(usable, revenue), "weight": F.when(usable, weight)}
     )
     return (
-        with_weekday_factor(history, "observed")
+        demand.with_weekday_factor(history)
         .withColumn("demand", F.try_divide("observed", "weekday_factor"))
         .withColumn("retention", F.explode(F.lit(list(RETENTIONS))))
-        .withColumn("pressure", pressure(F.col("spent")))
+        .withColumn("pressure", demand.pressure(spend))
         .where(F.isnotnull("demand"))
         .withColumn("elasticity", F.explode(F.lit(list(ELASTICITIES))))
-        .withColumn("push", F.round(F.pow("pressure", "elasticity"), 6))
+        .withColumn("push", F.pow("pressure", "elasticity"))
+    )
+
+
+def _best_fits(trials: DataFrame, held_out: Column) -> DataFrame:
+    y, x, weight = F.col("demand"), F.col("push"), F.col("weight")
+
+    def moments(weights: Column) -> Column:
+        return F.struct(
+            demand.weighted_mean(x, weights).alias("x"),
+            demand.weighted_mean(y, weights).alias("y"),
+            demand.covariance(x, x, weights).alias("xx"),
+            demand.covariance(x, y, weights).alias("xy"),
+            demand.covariance(y, y, weights).alias("yy"),
+            demand.rising_slope(y, x, weights).alias("slope"),
+        )
+
+    curve = ["channel_name", "retention", "elasticity"]
+    fits = trials.groupBy(curve).agg(
+        F.count("*").alias("days"),
+        moments(weight).alias("whole"),
+        moments(F.when(~held_out, weight)).alias("seen"),
+        moments(F.when(held_out, weight)).alias("unseen"),
     )
+    whole = F.col("whole")
+    fits = fits.select(
+        *curve,
+        "days",
+        F.zeroifnull(_gain(whole, whole)).alias("r_squared"),
+        whole.slope.alias("lift"),
+        (whole.y - whole.slope * whole.x).alias("baseline"),
+        _gain(F.col("seen"), F.col("unseen")).alias("holdout_gain"),
+    )
+    best_first = demand.whole_channel().orderBy(F.round("r_squared", 9).desc(), *curve)
+    ranked = fits.withColumn("place", F.row_number().over(best_first))
+    return ranked.where("place = 1").drop("place")
 
 
-def _holdout_gain(y: Column, x: Column, held_out: Column) -> Column:
-    """Aggregate: the share of the squared error on held-out rows that a line saves over a mean."""
-    seen, unseen = F.when(~held_out, y), F.when(held_out, y)
+def _gain(fitted: Column, tested: Column) -> Column:
+    """The share of the squared error on some days that a line from others saves over their mean."""
 
-    def squared_error(intercept: Column, slope: Column) -> Column:
-        bias = F.regr_avgy(unseen, x) - intercept - slope * F.regr_avgx(unseen, x)
-        explained = slope * (2 * F.regr_sxy(unseen, x) - slope * F.regr_sxx(unseen, x))
-        return F.regr_count(unseen, x) * bias * bias + F.regr_syy(unseen, x) - explained
+    def squared_error(slope: Column) -> Column:
+        bias = tested.y - fitted.y - slope * (tested.x - fitted.x)
+        return bias * bias + tested.yy - slope * (2 * tested.xy - slope * tested.xx)
 
-    of_line = squared_error(F.regr_intercept(seen, x), F.regr_slope(seen, x))
-    return 1 - F.try_divide(of_line, squared_error(F.avg(seen), F.lit(0.0)))
+    return 1 - F.try_divide(squared_error(fitted.slope), squared_error(F.lit(0.0)))
 
 
 def recommend_budget(
@@ -99,23 +135,28 @@ def recommend_budget(
 ) -> DataFrame:
     """Split a budget for the coming days so that the curves promise the most revenue.
 
+    Every channel gets a row. One that spends nothing at present is advised nothing either, unless
+    none spends; a given budget is then split evenly.
+
     Args:
         budget: the sum to split; by default, what the channels spend at their present pace.
         max_shift: the fraction by which a channel's share of the budget may grow or shrink, if
             the curves were perfect. It is scaled down by the poorest `r_squared` among them.
     """
-    curves = materialize(curves.where(F.col("daily_spend") > 0))
-    present_pace, confidence = curves.agg(F.sum("daily_spend"), F.min("r_squared")).first()
-    present_pace, shift = present_pace or 1.0, max_shift * round(confidence or 0.0, 4)
+    curves, spends = materialize(curves), F.col("daily_spend") > 0
+    overall = curves.where(spends).agg(F.sum("daily_spend"), F.min("r_squared"))
+    present_pace, confidence = overall.first()
+    present_pace, shift = present_pace or 0.0, max_shift * round(confidence or 0.0, 4)
     pace = present_pace if budget is None else float(budget) / horizon_days
     step = pace * shift / _BUDGET_STEPS
-    share = F.col("daily_spend") / present_pace
+    present = F.greatest("daily_spend", F.lit(0.0))
+    share = present / present_pace if present_pace else F.lit(1 / max(curves.count(), 1))
     floor = share * pace * (1 - shift)
 
     # Every channel starts at its floor. The curves are concave, so giving each further step of
     # money to the channel in which it earns most finds the best split.
     most_steps = F.ceil(share * 2 * _BUDGET_STEPS)
-    offers = curves.withColumn("step_no", F.explode(F.sequence(F.lit(1), most_steps)))
+    offers = curves.where(spends).withColumn("step_no", F.explode(F.sequence(F.lit(1), most_steps)))
     earns = _marginal_roas(floor + (F.col("step_no") - 0.5) * step)
     granted = (
         offers.orderBy(earns.desc(), F.col("step_no") / most_steps, "channel_name")
@@ -137,7 +178,7 @@ def recommend_budget(
         F.round("holdout_gain", 4).alias("holdout_gain"),
         over_horizon(F.col("daily_spend")).alias("current_budget"),
         over_horizon(advised).alias("recommended_budget"),
-        over_horizon(_revenue(F.col("daily_spend"))).alias("current_expected_revenue"),
+        over_horizon(_revenue(present)).alias("current_expected_revenue"),
         over_horizon(_revenue(advised)).alias("recommended_expected_revenue"),
         F.round(_marginal_roas(advised), 4).alias("marginal_roas"),
     )

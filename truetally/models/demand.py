@@ -3,13 +3,15 @@
 All of it works on `channel_days`, where the facts are already reduced to a row per channel and day.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from truetally.operators.daily_series import carried_forward
 
-# A day beyond this multiple of its channel's upper quartile is taken for a fault in the data.
-_PLAUSIBLE_MULTIPLE = 3
+# A day at this multiple of its channel's upper quartile is as likely a fault in the data as not.
+_SUSPECT_MULTIPLE = 3
 
 
 def whole_channel() -> WindowSpec:
@@ -17,43 +19,65 @@ def whole_channel() -> WindowSpec:
     return Window.partitionBy("channel_name")
 
 
-def capped(amount: Column) -> Column:
-    """A daily amount held between 0 and a plausible limit, so one bad day cannot steer a fit."""
+def plausibility(amount: Column, among: WindowSpec) -> Column:
+    """A day's weight in a fit: about 1 for an ordinary amount, and ever less for an outsized one.
+
+    One faulty day then cannot steer a fit, although no amount is changed or left out.
+    """
     amount = amount.cast("double")
-    limit = _PLAUSIBLE_MULTIPLE * F.percentile(F.when(amount > 0, amount), 0.75).over(
-        whole_channel()
-    )
-    return F.when(amount > 0, F.least(amount, limit)).when(amount <= 0, 0.0)
+    suspect = _SUSPECT_MULTIPLE * F.percentile(F.when(amount > 0, amount), 0.75).over(among)
+    return F.coalesce(1 / (1 + F.pow(F.try_divide(amount, suspect), 4)), F.lit(1.0))
+
+
+def weighted_mean(value: Column, weight: Column, among: WindowSpec | None = None) -> Column:
+    """The weighted mean of the known values: an aggregate, or else over a window."""
+    sums = F.sum(weight * value), F.sum(F.when(value.isNotNull(), weight))
+    return F.try_divide(*[total.over(among) if among else total for total in sums])
+
+
+def covariance(x: Column, y: Column, weight: Column, among: WindowSpec | None = None) -> Column:
+    """The weighted covariance over the rows that have a weight, which must have both values."""
+    mean = partial(weighted_mean, weight=weight, among=among)
+    return mean(x * y) - mean(x) * mean(y)
+
+
+def rising_slope(y: Column, x: Column, weight: Column, among: WindowSpec | None = None) -> Column:
+    """The slope of the weighted least-squares line, or 0 if that falls or `x` does not vary."""
+    spread = covariance(x, x, weight, among)
+    varies = spread > 1e-10 * weighted_mean(x * x, weight, among)
+    slope = F.try_divide(covariance(x, y, weight, among), spread)
+    return F.greatest(F.when(varies, slope), F.lit(0.0))
 
 
 def pressure(spend: Column) -> Column:
     """The mean of recent spend, each day weighing the row's `retention` times the next.
 
     A day with null spend is passed over: its export was more likely lost than its cost zero.
+    Where credits outweigh costs, there is no pressure.
     """
     keys, retention = ["channel_name", "retention"], F.col("retention")
     spent = carried_forward(keys, "day", F.coalesce(spend, F.lit(0.0)), retention)
     weight = carried_forward(keys, "day", spend.isNotNull().cast("int"), retention)
-    return F.try_divide(spent, weight)
+    return F.greatest(F.try_divide(spent, weight), F.lit(0.0))
 
 
-def with_weekday_factor(days: DataFrame, revenue: str) -> DataFrame:
-    """Add how a channel's weekday sells relative to its mean, learned where `revenue` is known.
+def with_weekday_factor(days: DataFrame) -> DataFrame:
+    """Add how a channel's weekday sells relative to its mean, from `observed` and its `weight`.
 
     The factor is drawn towards 1 by as much of the weekdays' differences as noise would explain.
     """
-    channel, observed = whole_channel(), F.col(revenue)
+    channel, observed, weight = whole_channel(), F.col("observed"), F.col("weight")
+    mean = partial(weighted_mean, weight=weight, among=channel)
     same_weekday = Window.partitionBy("channel_name", F.weekday("day"))
-    usual = F.col("weekday_factor")
-    noise = F.variance(observed - usual).over(channel) * F.try_divide(
-        F.lit(7), F.count(observed).over(channel)
-    )
-    differences = F.variance(F.when(observed.isNotNull(), usual)).over(channel)
-    credibility = F.greatest(1 - F.try_divide(noise, differences), F.lit(0.0))
-    factor = 1 + credibility * (F.try_divide(usual, F.avg(observed).over(channel)) - 1)
-    return days.withColumn("weekday_factor", F.avg(observed).over(same_weekday)).withColumn(
-        "weekday_factor", F.coalesce(factor, F.lit(1.0))
+    days = days.withColumns(
+        {"_usual": weighted_mean(observed, weight, same_weekday), "_mean": mean(observed)}
     )
+    usual, overall = F.col("_usual"), F.col("_mean")
+    days_per_weekday = F.try_divide(F.sum(weight).over(channel), 7 * mean(weight))
+    noise = F.try_divide(mean((observed - usual) ** 2), days_per_weekday)
+    credibility = F.greatest(1 - F.try_divide(noise, mean((usual - overall) ** 2)), F.lit(0.0))
+    factor = 1 + credibility * (F.try_divide(usual, overall) - 1)
+    return days.withColumn("weekday_factor", F.coalesce(factor, F.lit(1.0))).drop("_usual", "_mean")
 
 
 def spend_response(days: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
     revenue = weekday factor * (level + lift * sqrt(advertising pressure)) * share of selling days
 
-The lift is fitted over the whole history. The level and the share of days with any revenue lean on
-recent weeks, so they follow the season.
+Every earlier day is learned from, weighted by its age. The lift and the weekday factors forget
+slowly. The level and the share of days with any revenue forget fast, so they follow the season.
 """
 
 from datetime import date, timedelta
@@ -11,13 +11,13 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from truetally.functions.calendar import time_literal
 from truetally.functions.metrics import or_zero
-from truetally.models.demand import capped, pressure, whole_channel, with_weekday_factor
+from truetally.models import demand
 from truetally.operators.daily_series import day_window
 from truetally.plans.channel_reports import channel_days
 
 _RETENTION = 0.5
+_LIFT_HALF_LIFE_DAYS = 182
 _LEVEL_HALF_LIFE_DAYS = 28
 
 # After this many days without spend rows, a channel has stopped rather than lost an export.
@@ -25,49 +25,42 @@ _MAX_LOST_DAYS = 3
 
 
 def forecast_revenue(
-    orders: DataFrame,
-    spend: DataFrame,
-    channels: DataFrame,
-    start: date,
-    horizon_days: int = 28,
-    history_days: int = 182,
+    orders: DataFrame, spend: DataFrame, channels: DataFrame, start: date, horizon_days: int = 28
 ) -> DataFrame:
     """Forecast each channel's days from `start` on, beside the revenue stored for them, if any.
 
-    Only orders before `start` are learned from. Spend from `start` on serves as the plan.
+    Only orders before `start` are learned from. Spend from `start` on serves as the plan, and is
+    taken as it is.
     """
-    first, last = start - timedelta(history_days), start + timedelta(horizon_days - 1)
-    days = _every_day(orders, spend, channels, first, last)
-    is_past = F.col("day") < start
+    # Only the forecast needs a row for every day. Earlier days without any fact are passed over.
+    horizon = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(horizon_days - 1))))
+    calendar = channels.select("channel_name", horizon.alias("day")).distinct()
+    days = calendar.join(channel_days(orders, spend, channels), ["channel_name", "day"], "full")
 
+    channel, age = demand.whole_channel(), F.datediff(F.lit(start), "day")
     last_days = day_window(["channel_name"], "day", -_MAX_LOST_DAYS, 0)
-    recently_spent = F.count("net_spend").over(last_days)
-    days = days.withColumns(
-        {
-            "observed": capped(F.when(is_past, F.col("revenue"))),
-            "spent": F.when(recently_spent > 0, capped(F.col("net_spend"))).otherwise(0.0),
-            "retention": F.lit(_RETENTION),
-        }
+    spent = F.when(F.count("net_spend").over(last_days) > 0, F.col("net_spend")).otherwise(0)
+    days = days.withColumns({"spent": spent, "retention": F.lit(_RETENTION)}).withColumns(
+        {"pressure": demand.pressure(F.col("spent")), "observed": F.when(age > 0, F.col("revenue"))}
     )
-    days = with_weekday_factor(days, "observed").withColumns(
-        {
-            "push": F.round(F.sqrt(pressure(F.col("spent"))), 6),
-            "demand": F.try_divide("observed", "weekday_factor"),
-            "selling_since": F.min(F.when(F.isnotnull("observed"), F.col("day"))).over(
-                whole_channel()
-            ),
-        }
+
+    observed, push, sold = F.col("observed"), F.col("push"), F.col("demand")
+    trust = demand.plausibility(observed, channel) * demand.plausibility(F.col("pressure"), channel)
+    days = days.withColumn("trust", F.when(observed.isNotNull(), trust))
+    days = days.withColumn("weight", F.col("trust") * _fading(age, _LIFT_HALF_LIFE_DAYS))
+    days = demand.with_weekday_factor(days).withColumns(
+        {"push": F.sqrt("pressure"), "demand": F.try_divide(observed, "weekday_factor")}
     )
-    lift = F.greatest(F.regr_slope("demand", "push").over(whole_channel()), F.lit(0.0))
-    days = days.withColumn("lifted", lift * F.col("push"))
+    lift = demand.rising_slope(sold, push, F.col("weight"), channel)
+    days = days.withColumn("lifted", lift * push)
 
-    level = _recent_mean(F.col("demand") - F.col("lifted"), start)
-    in_business = is_past & (F.col("day") >= F.col("selling_since"))
-    selling_share = _recent_mean(F.when(in_business, F.isnotnull("observed").cast("int")), start)
+    recency = F.col("trust") * _fading(age, _LEVEL_HALF_LIFE_DAYS)
+    level = demand.weighted_mean(sold - F.col("lifted"), recency, channel)
+    selling_share = _selling_share(F.when(observed.isNotNull(), age))
     expected = F.col("weekday_factor") * (level + F.col("lifted")) * selling_share
     return (
         days.withColumn("forecast_revenue", F.round(F.greatest(expected, F.lit(0.0)), 2))
-        .where(~is_past)
+        .where(age.between(1 - horizon_days, 0))
         .select(
             "channel_name",
             F.col("day").alias("forecast_date"),
@@ -77,21 +70,13 @@ def forecast_revenue(
     )
 
 
-def _every_day(
-    orders: DataFrame, spend: DataFrame, channels: DataFrame, first: date, last: date
-) -> DataFrame:
-    """`channel_days` for each channel and day of a period, reading only that period's facts."""
-    begin, end = time_literal(first), time_literal(last + timedelta(1))
-    known = channel_days(
-        orders.where((F.col("order_timestamp") >= begin) & (F.col("order_timestamp") < end)),
-        spend.where(F.col("spend_date").between(first, last)),
-        channels,
-    )
-    period = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")
-    return channels.select("channel_name", period).join(known, ["channel_name", "day"], "left")
+def _fading(age: Column, half_life_days: int) -> Column:
+    return F.pow(F.lit(0.5), age / half_life_days)
 
 
-def _recent_mean(value: Column, start: date) -> Column:
-    weight = F.pow(F.lit(0.5), F.datediff(F.lit(start), "day") / _LEVEL_HALF_LIFE_DAYS)
-    weights = F.sum(F.when(value.isNotNull(), weight)).over(whole_channel())
-    return F.try_divide(F.sum(weight * value).over(whole_channel()), weights)
+def _selling_share(selling_age: Column) -> Column:
+    """The weight of a channel's days with revenue, over that of all days since its first."""
+    channel, ratio = demand.whole_channel(), 0.5 ** (1 / _LEVEL_HALF_LIFE_DAYS)
+    oldest = _fading(F.max(selling_age).over(channel), _LEVEL_HALF_LIFE_DAYS)
+    all_days = ratio * (1 - oldest) / (1 - ratio)
+    return F.sum(_fading(selling_age, _LEVEL_HALF_LIFE_DAYS)).over(channel) / all_days

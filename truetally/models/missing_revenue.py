@@ -14,10 +14,9 @@ from truetally.functions.text import strip_white_space
 from truetally.operators.medians import exact_medians
 from truetally.operators.skew import join_lookup
 
-# The median of fewer sales than this may itself be a bulk order or an error. It is believed only
-# up to a multiple of the whole shop's median.
-_RELIABLE_SALES = 3
-_UNRELIABLE_MULTIPLE = 2.5
+# The median of a few sales may itself be a bulk order or an error. It is drawn towards the whole
+# shop's, the more so the fewer the sales and the further it lies from that.
+_DOUBT = 0.05
 
 # An empty name is no product, which leaves that key free for the median of all sales.
 _WHOLE_SHOP = ""
@@ -39,11 +38,9 @@ def estimate_revenue(orders: DataFrame, learn_before: datetime) -> DataFrame:
     shop_median = medians.where(F.col("product_key") == _WHOLE_SHOP).select("median").scalar()
     unseen = join_lookup(keyed.where(~is_lesson), medians, ["product_key"], "left")
     usual = F.coalesce("shop_median", F.lit(0))
-    estimate = (
-        F.when(F.col("n") >= _RELIABLE_SALES, F.col("median"))
-        .when(F.col("median") > 0, F.least("median", usual * _UNRELIABLE_MULTIPLE))
-        .otherwise(usual)
-    )
+    gap = (F.col("median") - usual).cast("double")
+    belief = 1 / (1 + _DOUBT * F.zeroifnull(F.try_divide(gap, usual)) ** 2 / F.pow("n", 3))
+    estimate = usual + F.zeroifnull(belief * gap)
     return unseen.withColumn("shop_median", shop_median).select(
         *orders.columns, estimate.cast("double").alias("estimated_revenue")
     )

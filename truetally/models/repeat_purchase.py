@@ -15,8 +15,8 @@ from truetally.operators.frames import literal_rows
 from truetally.plans.customers import customer_orders
 from truetally.sources.scratch import materialize
 
-# Ages are cut off at this many horizons, so that the shorter history of the training snapshot,
-# and orders with implausibly old dates, do not shift the features.
+# Ages level off smoothly over about this many horizons, so that the shorter history of the training
+# snapshot, and orders with implausibly old dates, hardly shift the features.
 _MEMORY_HORIZONS = 2
 
 # Rounding hides the last bits, which depend on the order in which partial sums were added.
@@ -66,14 +66,13 @@ def _snapshot(age: Column, horizon_days: int) -> Column:
 
 def _features(horizon_days: int) -> list[Column]:
     """The regressors of a `_snapshot`. Days count rather than rows, so copies change nothing."""
-    memory = F.lit(_MEMORY_HORIZONS * horizon_days)
-    since_last, since_first = F.least("since_last", memory), F.least("since_first", memory)
+    memory = _MEMORY_HORIZONS * horizon_days
     return [
         F.log1p("days"),
         F.log1p("recent_days"),
         (F.col("days") > 1).cast("double"),
-        since_last / horizon_days,
-        since_first / horizon_days,
+        F.tanh(F.col("since_last") / memory),
+        F.tanh(F.col("since_first") / memory),
     ]
 
 

@@ -2,8 +2,8 @@
 
 One run often settles in a poor optimum, above all when a huge account draws a centre to itself.
 MLlib would pass over the data again for every start, and its result depends on the partitioning.
-Here the points are read once, into counts on a fine grid. All starts then share each pass over
-that grid, and since only integers are summed, every run gives the same centres.
+Here all starts share each pass over the points' counts on a grid, and the best of them is then
+finished on the points themselves. Only integers are summed, so every run gives the same centres.
 """
 
 import json
@@ -21,6 +21,8 @@ from truetally.sources.scratch import materialize
 Centres = list[list[float]]
 
 _CELLS_PER_UNIT = 25
+# The points themselves are held as whole millionths.
+_STEPS_PER_CELL = 40_000
 
 # A start has settled when a pass lowers its squared distances by less than this share. The best
 # start so far is followed further than the others.
@@ -53,19 +55,28 @@ def fit_centres(
 ) -> Centres:
     """The best centres found; fewer than `k` if there are too few different points."""
     axes = [f"x{axis}" for axis in range(len(point))]
-    cell = [F.round(x * _CELLS_PER_UNIT).cast("long").alias(axis) for x, axis in zip(point, axes)]
-    cells = materialize(rows.groupBy(cell).agg(F.count("*").alias("weight")))
+    exact = [F.round(x * _CELLS_PER_UNIT * _STEPS_PER_CELL).cast("long") for x in point]
+    counted = rows.select(exact).toDF(*axes).groupBy(axes).agg(F.count("*").alias("weight"))
+    points = materialize(counted)
+    cell = [F.round(F.col(axis) / _STEPS_PER_CELL).cast("long").alias(axis) for axis in axes]
+    cells = materialize(points.groupBy(cell).agg(F.sum("weight").alias("weight")))
 
-    drawn = _starting_centres(cells, axes, k, starts, seed)
-    trials = {start: _Trial(math.inf, centres) for start, centres in drawn.items()}
+    rough = _settle(cells, axes, _starting_centres(cells, axes, k, starts, seed))
+    start = [[value * _STEPS_PER_CELL for value in centre] for centre in rough]
+    centres = _settle(points, axes, {"best": start} if start else {})
+    return [[value / _CELLS_PER_UNIT / _STEPS_PER_CELL for value in centre] for centre in centres]
+
+
+def _settle(cells: DataFrame, axes: Sequence[str], starts: Mapping[str, Centres]) -> Centres:
+    """Move the centres of each start until they hardly improve, and return the best."""
+    trials = {start: _Trial(math.inf, centres) for start, centres in starts.items()}
     moving = list(trials)
     while moving:
         before = {start: trials[start] for start in moving}
         trials |= _move_centres(cells, axes, before)
         best = min(trials.values())
         moving = [start for start in moving if trials[start].improves_on(before[start], best)]
-    centres = min(trials.values()).centres if trials else []
-    return [[value / _CELLS_PER_UNIT for value in centre] for centre in centres]
+    return min(trials.values()).centres if trials else []
 
 
 def _move_centres(
@@ -74,12 +85,17 @@ def _move_centres(
     """One pass for all starts: each centre moves to the mean of the cells nearest to it."""
     as_json = F.lit(json.dumps({start: trial.centres for start, trial in trials.items()}))
     per_start = F.explode(F.from_json(as_json, "map<string, array<array<double>>>"))
-    mean = F.array(*[F.expr(f"sum(weight * {axis}) / sum(weight)") for axis in axes])
+
+    def exact_sum(value: str) -> Column:
+        whole = F.col(value).cast("long").cast("decimal(20,0)")
+        return F.sum(F.col("weight") * whole).cast("double")
+
+    mean = F.array(*[exact_sum(axis) / F.sum("weight") for axis in axes])
     clusters = (
         cells.select("*", per_start.alias("start", "centres"))
         .withColumn("nearest", nearest_centre(list(map(F.col, axes)), F.col("centres")))
         .groupBy("start", "nearest.number")
-        .agg(mean.alias("centre"), F.expr("sum(ceil(weight * nearest.distance)) AS cost"))
+        .agg(mean.alias("centre"), exact_sum("nearest.distance").alias("cost"))
     )
     moved = dict.fromkeys(trials, _Trial(0, []))
     for start, _, centre, cost in sorted(clusters.collect()):

@@ -45,8 +45,9 @@ def recommend_channel_budget(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, budget: Decimal | None = None
 ) -> DataFrame:
     """How to split four weeks of ad budget, given each channel's delayed and diminishing return."""
-    days = channel_days(*Warehouse(spark, data_dir).facts())
-    return recommend_budget(fit_response_curves(days, as_of.date()), budget)
+    orders, spend, channels = Warehouse(spark, data_dir).facts()
+    days = channel_days(orders, spend, channels)
+    return recommend_budget(fit_response_curves(days, as_of.date(), channels=channels), budget)
 
 
 def estimate_missing_revenue(
