@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from truetally.operators.broadcasting import MAX_DIMENSION_ROWS
 from truetally.sources.scratch import materialize
 
-_PASSES_PER_CHECKPOINT = 8
-
 
 def _cents(amount: str) -> Column:
     return (F.col(amount) * 100).cast("long")
@@ -58,7 +57,8 @@ def is_upper_outlier(rows: DataFrame, amount: str, deviations: float) -> Column:
 def clip_upper_outliers(rows: DataFrame, key: str, amount: str, deviations: float) -> DataFrame:
     """Remove upper outliers per key, again and again, until none is left.
 
-    The rows are read once, into counts per amount; all passes work on those counts.
+    The rows are read once, into counts per amount; each pass works on those counts, and only for
+    the keys that have not settled.
 
     Returns:
         Per key: the `passes` that removed something, the amounts `kept` and `removed`, and the
@@ -67,18 +67,15 @@ def clip_upper_outliers(rows: DataFrame, key: str, amount: str, deviations: floa
     histogram = materialize(_histogram(rows, [key], amount))
     unsettled = F.col("largest") > F.col("limit")
 
-    def one_pass(state: DataFrame) -> DataFrame:
-        passes = F.col("passes") + unsettled.cast("int")
-        limits = state.select(key, "all_rows", "limit", passes.alias("passes"))
-        kept = histogram.join(limits, key).where(F.col("cents") <= F.col("limit"))
-        return _limits(kept, [key, "all_rows", "passes"], deviations)
-
     state = _limits(histogram, [key], deviations)
-    state = state.withColumns({"all_rows": F.col("n"), "passes": F.lit(0)})
-    while not state.where(unsettled).isEmpty():
-        for _ in range(_PASSES_PER_CHECKPOINT):
-            state = one_pass(state)
-        state = materialize(state)
+    state = materialize(state.withColumns({"all_rows": F.col("n"), "passes": F.lit(0)}))
+    while open_keys := state.where(unsettled).count():
+        limits = state.where(unsettled).selectExpr(key, "all_rows", "limit", "passes + 1 AS passes")
+        if open_keys <= MAX_DIMENSION_ROWS:
+            limits = F.broadcast(limits)
+        kept = histogram.join(limits, key).where(F.col("cents") <= F.col("limit"))
+        moved = _limits(kept, [key, "all_rows", "passes"], deviations)
+        state = materialize(state.where(~unsettled).unionByName(moved))
     return state.select(
         key,
         "passes",
