@@ -11,6 +11,9 @@ from truetally import Warehouse, build_session
 from truetally.operators.skew import HOT_KEY_ROWS_SETTING
 from truetally.plans.channels import standard_channels
 
+# Thousands of tiny queries never repay Java's optimizing compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,6 +21,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
@@ -31,6 +36,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -9,8 +9,8 @@ import pytest
 
 from tests.support import assert_matches_sql, bag, rows, settings, statement
 from truetally import Warehouse
+from truetally.jobs.dashboard import exports_to_dashboard
 from truetally.jobs.ingest import ingest_folder
-from truetally.jobs.publish import exports_to_dashboard
 from truetally.queries import catalog
 from truetally.sources.export_files import read_export_folder
 from truetally.streaming.ingest import start_folder_ingest
@@ -132,3 +132,19 @@ def test_dashboard_from_files_is_unmoved_by_a_resent_file(spark, sample_root, ex
     assert bag(exports_to_dashboard(str(exports), warehouse, datetime(2025, 1, 2))) == bag(first)
     assert warehouse["staging_orders"].count() == 2 * staged_once
     assert len(list(Path(warehouse.reports_path).glob("flagged_issues_report_*"))) == 2
+
+
+@pytest.mark.parametrize("streaming", [False, True])
+def test_files_in_subfolders_land_once_each_under_their_path(exports, warehouse, streaming):
+    names = ["orders.csv", "late 100%/orders/b.csv", "store=1/orders.csv", "store=2/orders.csv"]
+    for number, name in enumerate(names):
+        (exports / name).parent.mkdir(parents=True, exist_ok=True)
+        deliver(exports, name, HEADER, order_line(number))
+    for _ in range(2):
+        if streaming:
+            start_folder_ingest(str(exports), warehouse).awaitTermination()
+        else:
+            ingest_folder(str(exports), warehouse)
+    staged = warehouse["staging_orders"].collect()
+    assert sorted(row.transaction_id for row in staged) == ["T0", "T1", "T2", "T3"]
+    assert sorted(row.file_name for row in warehouse["export_manifest"].collect()) == sorted(names)

@@ -1,13 +1,16 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
+from datetime import date, datetime
 
 import pytest
 
-from tests.support import settings
+from tests.support import frame, order, rows, settings
 from truetally import Warehouse
 from truetally.plans.cleaning import check_orders
+from truetally.plans.quality_report import find_issues
 from truetally.queries import catalog
+from truetally.schemas import ORDERS
 
 QUERIES = catalog()
 
@@ -56,7 +59,6 @@ def test_row_checks_shuffle_nothing(spark, sample_dir, explain, name):
         ("orders_out_of_range", "LessThan(order_timestamp"),
         ("negative_revenue", "LessThan(revenue"),
         ("export_header_drift", "EqualTo(line_no,1)"),
-        ("forecast_daily_revenue", "GreaterThanOrEqual(order_timestamp"),
     ],
 )
 def test_filters_reach_the_files(spark, sample_dir, explain, name, pushed):
@@ -66,3 +68,18 @@ def test_filters_reach_the_files(spark, sample_dir, explain, name, pushed):
 @pytest.mark.parametrize("name", ["top_products_by_channel", "qa_review_sample"])
 def test_rankings_are_cut_before_they_are_shuffled(spark, sample_dir, explain, name):
     assert re.search("WindowGroupLimit.*Partial", explain(QUERIES[name](spark, sample_dir)))
+
+
+def test_all_issues_take_three_scans_and_the_sample_no_more(spark, sample_dir, explain):
+    issues = find_issues(Warehouse(spark, sample_dir)["staging_orders"], datetime(2025, 1, 1))
+    assert explain(issues).count("FileScan") <= 3
+    assert "staging_orders" not in explain(QUERIES["qa_review_sample"](spark, sample_dir))
+
+
+def test_a_range_of_days_prunes_the_months_of_a_fact_table(spark, warehouse, explain):
+    orders = [order(at=day) for day in ("2024-04-30", "2024-05-02", "2024-05-03", "2024-06-01")]
+    table = warehouse.table("warehouse_orders")
+    table.replace(frame(spark, ORDERS, orders))
+    some_days = table.read_between(date(2024, 5, 3), date(2024, 5, 31))
+    assert re.search(r"PartitionFilters: \[[^]]*month#\d+ >= 2024-05-01", explain(some_days))
+    assert rows(some_days) == [orders[2]]

@@ -109,7 +109,11 @@ def test_a_team_can_add_its_own_rule(staged):
 def test_earlier_reports_stay_as_they_are(staged, tmp_path):
     first = report_issues(staged(staged_order(revenue="")), str(tmp_path), AS_OF)
     before = {part: part.read_bytes() for part in Path(first.report_path).iterdir()}
-    assert report_issues(staged(), str(tmp_path), AS_OF).total == first.total
+    changed = report_issues(staged(), str(tmp_path), AS_OF)
+    assert (first.total, changed.total, changed.report_path) == (9, 7, f"{first.report_path}_2")
+    assert read_issue_report(staged().sparkSession, changed.report_path).count() == 7
+    again = report_issues(staged(staged_order(revenue="")), str(tmp_path), AS_OF)
+    assert again.report_path == first.report_path
     assert report_issues(staged(), str(tmp_path), datetime(2025, 1, 2)).total == 7
     assert {part: part.read_bytes() for part in Path(first.report_path).iterdir()} == before
 

@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,8 @@ from truetally.queries import catalog
 QUERIES = catalog()
 STATED = [name for name in QUERIES if statement(name)]
 WRITING = [name for name in QUERIES if "output_dir" in inspect.signature(QUERIES[name]).parameters]
+COLUMNS_FILE = Path(__file__).with_name("query_columns.txt")
+COLUMNS = dict(line.split(": ") for line in COLUMNS_FILE.read_text().splitlines())
 ROW_IDS = {"spend_id", "alert_id", "log_id"}
 
 # As on a cluster: keys are hot, and no join is saved by the small size of a test table.
@@ -23,17 +26,31 @@ LARGE_SCALE_PLANS = {
 }
 
 
+@pytest.fixture
+def sound_plans(spark):
+    """Fail if any plan that a test executes, those of writes included, could not scale."""
+    executions = spark._jsparkSession.sharedState().statusStore()
+
+    def latest_id() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        count = executions.executionsCount()
+        return executions.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    first = latest_id() + 1
+    yield
+    found = map(executions.execution, range(first, latest_id() + 1))
+    plans = [one.get().physicalPlanDescription() for one in found if one.isDefined()]
+    assert plans and not re.search("CartesianProduct|NestedLoopJoin|EvalPython", "".join(plans))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_matches_its_sql_on_the_sample_tables(spark, sample_dir, capsys, name):
+def test_matches_its_sql_on_the_sample_tables(spark, sample_dir, sound_plans, name):
     result = QUERIES[name](spark, sample_dir)
     names, wanted = run_sql(statement(name), sample_dir)
     assert wanted, "a check that finds nothing proves nothing"
     assert names in (result.columns, [column for column in result.columns if column not in ROW_IDS])
     assert_same_rows(rows(result.select(names)), wanted)
 
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
-
 
 @pytest.mark.parametrize("name", STATED)
 def test_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
@@ -52,10 +69,13 @@ def test_a_rerun_into_the_same_folder_gives_the_same_result(spark, awkward_dir,
 @pytest.mark.parametrize("name", QUERIES)
 def test_copes_with_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
     if statement(name):
         assert_matches_sql(result, statement(name), empty_dir)
     elif name == "forecast_daily_revenue":
         assert {row.forecast_revenue for row in result.collect()} == {0.0}
+    elif name == "recommend_channel_budget":
+        assert [row.recommended_budget for row in result.collect()] == [0, 0]
     else:
         assert result.isEmpty()
 

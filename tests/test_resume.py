@@ -11,9 +11,9 @@ from tests.awkward_tables import awkward_tables
 from tests.support import add_file, assert_matches_sql, bag, statement, write_tables
 from truetally import Warehouse
 from truetally.jobs.build import build_warehouse
+from truetally.jobs.dashboard import refresh_dashboard
 from truetally.jobs.ingest import ingest_lines
 from truetally.jobs.merge import merge_delivery
-from truetally.jobs.publish import refresh_dashboard
 from truetally.operators.duplicates import comparable_values
 from truetally.queries.loads import quarantine_orders
 from truetally.sources.filesystem import Folder

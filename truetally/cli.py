@@ -8,10 +8,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from truetally.jobs import audit, build, ingest, merge, publish, quality
+from truetally.jobs import audit, build, dashboard, ingest, merge, publish, quality, update
+from truetally.jobs.load import HistoryAtRisk
 from truetally.operators.constraints import ConstraintViolation
 from truetally.queries import catalog
 from truetally.session import build_session
+from truetally.sources.database import Database
 from truetally.sources.warehouse import Warehouse
 from truetally.streaming.ingest import start_folder_ingest
 from truetally.streaming.live_tables import LIVE_TABLES, start_live_table
@@ -25,12 +27,15 @@ _ARGUMENTS = {
     "target": ("target", {"help": "warehouse folder to write to; may be the source"}),
     "query": ("query", {"choices": catalog(), "metavar": "query", "help": "see `queries`"}),
     "table": ("table", {"help": "name of a table in the target"}),
+    "name": ("name", {"help": "name of an orders table in the catalog or the database"}),
+    "jdbc_url": ("--jdbc-url", {"help": "read the table from this database instead"}),
+    "spread": ("--spread", {"help": "integer SQL expression by which to read it in parallel"}),
     "live_table": ("live_table", {"choices": LIVE_TABLES}),
     "as_of": (
         "--as-of",
         {
             "type": datetime.fromisoformat,
-            "help": "the run's clock, by default now; give the same time again to resume a run",
+            "help": "the run's clock, by default now",
         },
     ),
     "strict": ("--strict", {"action": "store_true", "help": "fail rather than quarantine a row"}),
@@ -62,14 +67,30 @@ def _check(source: Warehouse, target: Warehouse, as_of: datetime) -> None:
     print(f"{run.total} issues {run.per_stage} in {run.report_path}")
 
 
+def _check_table(
+    name: str, target: Warehouse, as_of: datetime, jdbc_url: str | None, spread: str | None
+) -> None:
+    """Check an orders table of the catalog or of a database, and write its report."""
+    database = None
+    if jdbc_url:
+        database = Database(jdbc_url, spread) if spread else Database(jdbc_url, "0", slices=1)
+    run = quality.check_table(target.spark, name, target.reports_path, as_of, database)
+    print(f"{run.total} issues {run.per_stage} in {run.report_path}")
+
+
 def _build(source: Warehouse, target: Warehouse, as_of: datetime, strict: bool) -> None:
     """Log, load and audit the staging tables."""
     _show(build.build_warehouse(source, target, as_of, strict))
 
 
 def _merge(source: Warehouse, target: Warehouse, as_of: datetime) -> None:
-    """Merge staged orders and spend into a warehouse that holds history."""
-    merge.merge_delivery(source, target, as_of)
+    """Merge staged orders, spend and alerts into a warehouse that holds history."""
+    merge.merge_landings(source, target, as_of)
+
+
+def _update(exports: str, target: Warehouse, as_of: datetime) -> None:
+    """Merge a folder of CSV exports as one delivery, audit the result and reconcile it."""
+    _show(update.update_warehouse(target, exports, as_of))
 
 
 def _audit(source: Warehouse, target: Warehouse, as_of: datetime) -> None:
@@ -83,9 +104,15 @@ def _publish(source: Warehouse, target: Warehouse) -> None:
     _show(target["report_channel_roas"])
 
 
+def _datasets(source: Warehouse, target: Warehouse, as_of: datetime) -> None:
+    """Publish the dashboards' datasets as plain Parquet, and the daily views to the catalog."""
+    for name in publish.publish_datasets(source, target, as_of):
+        print(target.published_path(name))
+
+
 def _dashboard(exports: str, target: Warehouse, as_of: datetime) -> None:
     """Go from CSV exports to the channel dashboard in one run."""
-    _show(publish.exports_to_dashboard(exports, target, as_of))
+    _show(dashboard.exports_to_dashboard(exports, target, as_of))
 
 
 def _watch(exports: str, target: Warehouse, every: str | None, batch_bytes: int | None) -> None:
@@ -131,10 +158,13 @@ def _queries() -> None:
 _COMMANDS: Sequence[Callable[..., None]] = (
     _ingest,
     _check,
+    _check_table,
     _build,
     _merge,
+    _update,
     _audit,
     _publish,
+    _datasets,
     _dashboard,
     _watch,
     _stream,
@@ -148,8 +178,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="truetally")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in _COMMANDS:
-        summary = inspect.getdoc(command)
-        options = commands.add_parser(command.__name__[1:], help=summary, description=summary)
+        name, summary = command.__name__[1:].replace("_", "-"), inspect.getdoc(command)
+        options = commands.add_parser(name, help=summary, description=summary)
         options.set_defaults(command=command)
         for parameter in inspect.signature(command).parameters:
             flag, settings = _ARGUMENTS[parameter]
@@ -168,7 +198,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(f"running as of {arguments['as_of'].isoformat()}", file=sys.stderr)
     try:
         command(**arguments)
-    except ConstraintViolation as violation:
-        print(violation, file=sys.stderr)
+    except (ConstraintViolation, HistoryAtRisk) as refusal:
+        print(refusal, file=sys.stderr)
         return 1
     return 0

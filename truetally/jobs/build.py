@@ -6,23 +6,32 @@ from pyspark.sql import DataFrame
 
 from truetally.jobs import load
 from truetally.jobs.audit import audit_warehouse
+from truetally.jobs.changes import record_changes
+from truetally.jobs.ingest import mark_loaded, unloaded_landings
 from truetally.jobs.steps import load_id_for, record_counts, run_together
 from truetally.operators.constraints import require_valid
 from truetally.plans import cleaning
 from truetally.plans.audits import row_counts
 from truetally.plans.channel_reports import register_daily_views
-from truetally.plans.channels import standard_channels
+from truetally.plans.channels import standard_channel_ids, standard_channels
 from truetally.schemas import FEEDS
 from truetally.sources.warehouse import Tables, Warehouse
 
 
-def seed_channels(warehouse: Warehouse) -> DataFrame:
-    """Give a warehouse the four standard channels, unless it has channels, and return them."""
-    if "channels" not in warehouse:
-        warehouse.table("channels").replace(standard_channels(warehouse.spark).hint("rebalance"))
+def seed_channels(warehouse: Warehouse, given: DataFrame | None = None) -> DataFrame:
+    """Store and return the `given` channels; else the warehouse's own, or the standard ones."""
+    if given is not None:
+        warehouse.table("channels").replace(given.hint("rebalance"), load_id_for(given))
+    elif "channels" not in warehouse:
+        return seed_channels(warehouse, standard_channels(warehouse.spark))
     return warehouse["channels"]
 
 
+def delivery_id(staging: Tables, channels: DataFrame) -> str:
+    """The label under which three staging tables are built or merged into a warehouse."""
+    return load_id_for(*[staging[f"staging_{feed}"] for feed in FEEDS], channels)
+
+
 def reconcile(staging: Tables, stored: Tables) -> DataFrame:
     """The row count of each staging table and of the clean table that it feeds."""
     counted = {}
@@ -37,15 +46,20 @@ def build_warehouse(
 ) -> DataFrame:
     """Log, load and audit the staging tables, register the daily views, and `reconcile`.
 
-    Running again with the same `as_of` completes a stopped run and repeats no write. With
-    `strict`, nothing at all is written unless every staged row is valid.
+    The channels are those that come with the staging tables, if any do. Running again on the same
+    input completes a stopped run and repeats no write. With `strict`, nothing at all is written
+    unless every staged row is valid.
     """
+    own_landings = unloaded_landings(warehouse) if warehouse == staging else []
     orders, spend, alerts = (staging[f"staging_{feed}"] for feed in FEEDS)
-    if strict:
-        for feed, check in cleaning.CHECKS.items():
-            require_valid(check(staging[f"staging_{feed}"]))
+    given = [tables["channels"] for tables in (staging, warehouse) if "channels" in tables]
+    channels = given[0] if given else standard_channels(warehouse.spark)
+    load_id = delivery_id(staging, channels)
+    for feed, check in cleaning.CHECKS.items():
+        if load.needs_load(warehouse.table(f"warehouse_{feed}"), load_id) and strict:
+            require_valid(check(staging[f"staging_{feed}"], standard_channel_ids(channels)))
 
-    load_id, channels = load_id_for(as_of), seed_channels(warehouse)
+    channels = seed_channels(warehouse, channels)
     run_together(
         warehouse.spark,
         [
@@ -55,6 +69,9 @@ def build_warehouse(
             lambda: load.append_quality_log(orders, spend, warehouse, load_id, as_of),
         ],
     )
+    record_changes(warehouse)
+    if own_landings:
+        mark_loaded(warehouse, own_landings[-1])
 
     stored = {f"warehouse_{feed}": warehouse[f"warehouse_{feed}"] for feed in FEEDS}
     audit_warehouse({**stored, "channels": channels, "staging_orders": orders}, warehouse, as_of)

@@ -1,21 +1,27 @@
 """Landing export files in the staging tables."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from truetally.jobs.steps import run_together
+from truetally.operators.frames import literal_rows, union_all
 from truetally.operators.skew import join_lookup
 from truetally.plans import exports
-from truetally.schemas import FEEDS
-from truetally.sources.export_files import read_export_folder
+from truetally.schemas import EXPORT_LINES, FEEDS, text_columns
+from truetally.sources.export_files import new_export_files
 from truetally.sources.warehouse import Warehouse
 
 
 def ingest_folder(folder: str, warehouse: Warehouse) -> None:
-    """Land the CSV files of a folder that have not been landed yet."""
-    landed_files = warehouse.table("export_manifest").read()
-    ingest_lines(read_export_folder(warehouse.spark, folder, skip=landed_files), warehouse)
+    """Land the CSV files in and below a folder that have not been landed yet."""
+    _complete_deliveries(warehouse)
+    manifest = warehouse.table("export_manifest")
+    for lines in new_export_files(warehouse.spark, folder, known=manifest.read()):
+        _land(lines, warehouse)
+    if not manifest.commits():
+        _land(literal_rows(warehouse.spark, [], EXPORT_LINES), warehouse)
 
 
 def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> None:
@@ -25,20 +31,41 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     there. So a stopped run is completed by the next, even if its files have gone since.
     """
     _complete_deliveries(warehouse)
-    landed, manifest = warehouse.table("landed_lines"), warehouse.table("export_manifest")
+    manifest = warehouse.table("export_manifest")
     if manifest.commits():
         known_files = manifest.read().select("file_name").distinct()
         lines = join_lookup(lines, known_files, ["file_name"], "left_anti")
         if lines.isEmpty():
             return
-    landed.append(exports.parse_lines(lines), f"delivery_{len(landed.appended_labels()) + 1}")
-    _complete_deliveries(warehouse)
+    _land(lines, warehouse)
+
+
+def landings(warehouse: Warehouse) -> list[str]:
+    """The labels under which exports have reached a warehouse's staging tables, oldest first."""
+    return warehouse.table("export_manifest").appended_labels()
+
+
+def landed_tables(warehouse: Warehouse, labels: Sequence[str]) -> dict[str, DataFrame]:
+    """The staging rows that came with some `landings`, by table name."""
+    tables = {name: warehouse.table(name) for name in map(exports.staging_table, FEEDS)}
+    return {name: union_all(map(table.read_commit, labels)) for name, table in tables.items()}
+
+
+def unloaded_landings(warehouse: Warehouse) -> list[str]:
+    """The `landings` after the last one that `mark_loaded` was told of."""
+    labels, last = landings(warehouse), warehouse.table("loaded_landings").last_label()
+    return labels[labels.index(last) + 1 :] if last else labels
+
+
+def mark_loaded(warehouse: Warehouse, label: str) -> None:
+    """Record that a warehouse's fact tables cover its own landings up to this one."""
+    mark = literal_rows(warehouse.spark, [(label,)], text_columns("landing"))
+    warehouse.table("loaded_landings").append(mark, label)
 
 
 def distribute(parsed: DataFrame, warehouse: Warehouse, label: str) -> None:
     """Append parsed lines to the staging and quarantine tables, then to the manifest."""
-    rows = {exports.staging_table(feed): exports.staging_rows(parsed, feed) for feed in FEEDS}
-    rows[exports.QUARANTINE] = exports.malformed_lines(parsed)
+    rows = exports.by_destination(parsed)
     run_together(
         warehouse.spark,
         [partial(warehouse.table(name).append, part, label) for name, part in rows.items()],
@@ -47,9 +74,15 @@ def distribute(parsed: DataFrame, warehouse: Warehouse, label: str) -> None:
     manifest.upsert(exports.manifest(parsed, manifest.read()), label)
 
 
+def _land(lines: DataFrame, warehouse: Warehouse) -> None:
+    landed = warehouse.table("landed_lines")
+    landed.append(exports.parse_lines(lines), f"delivery_{len(landed.appended_labels()) + 1}")
+    _complete_deliveries(warehouse)
+
+
 def _complete_deliveries(warehouse: Warehouse) -> None:
     landed = warehouse.table("landed_lines")
-    complete = set(warehouse.table("export_manifest").appended_labels())
+    complete = set(landings(warehouse))
     for label in landed.appended_labels():
         if label not in complete:
             distribute(landed.read_commit(label), warehouse, label)

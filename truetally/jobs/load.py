@@ -2,22 +2,46 @@
 
 A load replaces the clean table and its quarantine. Its writes carry the `load_id`, so running it
 again with the same id does only what is still missing. With `strict`, a load that would reject a
-row raises `ConstraintViolation` instead and writes nothing.
+row raises `ConstraintViolation` instead and writes nothing. A table into which deliveries have been
+merged is never replaced: that raises `HistoryAtRisk`.
 """
 
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from truetally.functions.calendar import time_literal
-from truetally.operators.constraints import accepted, rejected, require_valid, slimmed
+from truetally.operators.constraints import accepted, is_valid, rejected, require_valid, slimmed
 from truetally.operators.numbering import next_free_id, number_rows
 from truetally.plans import cleaning, quality_log
 from truetally.plans.channels import standard_channel_ids
 from truetally.sources.scratch import cached
+from truetally.sources.table import Table
 from truetally.sources.warehouse import Warehouse
 
 
+class HistoryAtRisk(RuntimeError):
+    """Raised by a load that would replace rows which earlier merges brought."""
+
+
+def needs_load(table: Table, load_id: str) -> bool:
+    """Whether a load still has to replace a table."""
+    if all(commit.is_full for commit in table.writes()):
+        return table.last_label() != load_id
+    if table.has(load_id):
+        return False
+    raise HistoryAtRisk(f"{table.folder.path} holds merged deliveries; merge this one in too")
+
+
+def adopt_history(warehouse: Warehouse, name: str, history: DataFrame | None = None) -> Table:
+    """A table to write to, started with `history` or else with a copy of the delivered rows."""
+    table = warehouse.table(name)
+    if not table.commits() and (history is not None or name in warehouse):
+        table.append(warehouse[name] if history is None else history, "history")
+    return table
+
+
 def load_orders(
     staged: DataFrame, channels: DataFrame, warehouse: Warehouse, load_id: str, strict: bool = False
 ) -> DataFrame:
@@ -59,10 +83,7 @@ def append_quality_log(
     as_of: datetime,
 ) -> DataFrame:
     """Append a load's findings to `data_quality_log`, once, and return the appended entries."""
-    log = warehouse.table("data_quality_log")
-    if not log.commits() and "data_quality_log" in warehouse:
-        # A delivered log is only ever read, so the written one has to start with its entries.
-        log.append(warehouse["data_quality_log"], "history")
+    log = adopt_history(warehouse, "data_quality_log")
     if not log.has(load_id):
         entries = quality_log.load_entries(staged_orders, staged_spend)
         numbered = number_rows(entries, "log_id", next_free_id(log.read(), "log_id"))
@@ -79,11 +100,14 @@ def _load(
     strict: bool,
 ) -> DataFrame:
     table = warehouse.table(f"warehouse_{feed}")
-    if not table.has(load_id):
-        with cached(slimmed(checked)) as verdicts:
+    if needs_load(table, load_id):
+        # Numbering stores the verdicts anyway, so they are then not cached as well.
+        held = cached(slimmed(checked))
+        if id_column:
+            held = nullcontext(number_rows(slimmed(checked), id_column, only=is_valid()))
+        with held as verdicts:
             if strict:
                 require_valid(verdicts)
             quarantine(verdicts, feed, warehouse, load_id)
-            rows = accepted(verdicts)
-            table.replace(number_rows(rows, id_column) if id_column else rows, load_id)
+            table.replace(accepted(verdicts, *filter(None, [id_column])), load_id)
     return table.read()

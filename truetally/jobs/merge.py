@@ -1,67 +1,151 @@
 """Merging a new delivery into tables that already hold history.
 
-A merged table is published in one step, so a stop leaves the old table or the new one. Rejected
-rows are added to the quarantine and change nothing else.
+The fact tables are partitioned by month. A merge reads only keys and dates to find the months that
+a delivery touches, and rewrites those alone, in one step: a stop leaves the old table or the new
+one. Rejected rows are added to the quarantine and change nothing else.
+
+Each merge takes the `history` with which a table starts if it has never been written.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from truetally.jobs.load import append_quality_log
-from truetally.jobs.steps import load_id_for, run_together
+from truetally.jobs import ingest
+from truetally.jobs.build import delivery_id
+from truetally.jobs.changes import record_changes
+from truetally.jobs.load import adopt_history, append_quality_log
+from truetally.jobs.steps import run_together
 from truetally.operators.constraints import accepted, rejected, slimmed
+from truetally.operators.numbering import next_free_id, number_rows
 from truetally.plans import cleaning, merges
 from truetally.plans.channels import standard_channel_ids
-from truetally.schemas import TEXT, columns
+from truetally.schemas import ACTION, text_columns
 from truetally.sources.scratch import cached
+from truetally.sources.table import Table
 from truetally.sources.warehouse import Tables, Warehouse
 
-_ACTION = columns(action=TEXT)
+
+def merge_landings(source: Warehouse, warehouse: Warehouse, as_of: datetime) -> None:
+    """Merge each landing of a source as a delivery of its own, or else its staging tables as one.
+
+    So a source that keeps receiving exports can be merged again and again.
+    """
+    if not ingest.landings(source):
+        merge_delivery(source, warehouse, as_of)
+    is_own = source == warehouse
+    for label in ingest.unloaded_landings(source) if is_own else ingest.landings(source):
+        merge_delivery(ingest.landed_tables(source, [label]), warehouse, as_of)
+        if is_own:
+            ingest.mark_loaded(warehouse, label)
 
 
-def merge_delivery(delivery: Tables, warehouse: Warehouse, as_of: datetime) -> None:
-    """Merge staged orders and spend into a warehouse, log them, and update its daily revenue."""
-    load_id, channels = load_id_for(as_of), warehouse["channels"]
-    staged_orders, staged_spend = delivery["staging_orders"], delivery["staging_spend"]
+def merge_delivery(delivery: Tables, warehouse: Warehouse, as_of: datetime) -> str:
+    """Merge three staging tables into a warehouse, log them, and update revenue and change feeds.
+
+    A delivery is known by its contents, whose label is returned. One that was applied before
+    changes nothing, and a new one is applied whatever its `as_of`.
+    """
+    channels = warehouse["channels"]
+    load_id, staged_orders = delivery_id(delivery, channels), delivery["staging_orders"]
 
     def orders_step() -> None:
-        stored, table = warehouse["warehouse_orders"], warehouse.table("warehouse_orders")
+        table = adopt_history(warehouse, "warehouse_orders")
         if not table.has(load_id):
-            stored_by = table.last_label()
+            stored, stored_by = table.read(), table.last_label()
             refresh_daily_revenue(stored, staged_orders, channels, warehouse, load_id, stored_by)
-            upsert_orders(stored, staged_orders, channels, warehouse, load_id)
+            upsert_orders(None, staged_orders, channels, warehouse, load_id)
+
+    staged_spend = delivery["staging_spend"]
+    run_together(
+        warehouse.spark,
+        [
+            orders_step,
+            partial(merge_spend, None, staged_spend, channels, warehouse, load_id),
+            partial(append_alerts, None, delivery["staging_alerts"], channels, warehouse, load_id),
+            partial(append_quality_log, staged_orders, staged_spend, warehouse, load_id, as_of),
+        ],
+    )
+    record_changes(warehouse)
+    return load_id
+
 
-    def spend_step() -> None:
-        merge_spend(warehouse["warehouse_spend"], staged_spend, channels, warehouse, load_id)
+def upsert_orders(
+    history: DataFrame | None,
+    staged: DataFrame,
+    channels: DataFrame,
+    warehouse: Warehouse,
+    load_id: str,
+) -> DataFrame:
+    """Merge into `warehouse_orders`, and return it as that left it, with each row's `action`."""
+    return _merge("orders", store_orders, history, staged, channels, warehouse, load_id)
 
-    def log_step() -> None:
-        append_quality_log(staged_orders, staged_spend, warehouse, load_id, as_of)
 
-    run_together(warehouse.spark, [orders_step, spend_step, log_step])
+def merge_spend(
+    history: DataFrame | None,
+    staged: DataFrame,
+    channels: DataFrame,
+    warehouse: Warehouse,
+    load_id: str,
+) -> DataFrame:
+    """Merge into `warehouse_spend`, and return it as that left it, with each row's `action`."""
+    return _merge("spend", store_spend, history, staged, channels, warehouse, load_id)
 
 
-def upsert_orders(
-    stored: DataFrame, staged: DataFrame, channels: DataFrame, warehouse: Warehouse, load_id: str
+def append_alerts(
+    history: DataFrame | None,
+    staged: DataFrame,
+    channels: DataFrame,
+    warehouse: Warehouse,
+    load_id: str,
 ) -> DataFrame:
-    """Write `warehouse_orders` after the merge and return it, with each row's `action`."""
-    table = warehouse.table("warehouse_orders")
-    if not table.has(load_id):
-        incoming = _receive("orders", staged, channels, warehouse, load_id)
-        table.replace(merges.merge_orders(stored, incoming), load_id)
-    return table.showing(_ACTION).read_commit(load_id)
+    """Add to `warehouse_alerts`, and return it as that left it, with each row's `action`.
 
+    Alerts have no natural key, so none is matched, replaced or dropped as a copy.
+    """
+    return _merge("alerts", _store_alerts, history, staged, channels, warehouse, load_id)
 
-def merge_spend(
-    stored: DataFrame, staged: DataFrame, channels: DataFrame, warehouse: Warehouse, load_id: str
+
+def insert_orders(
+    history: DataFrame | None,
+    staged: DataFrame,
+    channels: DataFrame,
+    warehouse: Warehouse,
+    load_id: str,
 ) -> DataFrame:
-    """Write `warehouse_spend` after the merge and return it, with each row's `action`."""
-    table = warehouse.table("warehouse_spend")
+    """Add to `warehouse_orders` and return it. An order whose id is stored is quarantined."""
+    table = adopt_history(warehouse, "warehouse_orders", history)
     if not table.has(load_id):
-        incoming = _receive("spend", staged, channels, warehouse, load_id)
-        table.replace(merges.merge_spend(stored, incoming), load_id)
-    return table.showing(_ACTION).read_commit(load_id)
+        checked = cleaning.check_new_orders(staged, table.read(), standard_channel_ids(channels))
+        with cached(slimmed(checked)) as verdicts:
+            _quarantine("orders", verdicts, warehouse, load_id)
+            table.append(accepted(verdicts), load_id)
+    return table.read()
+
+
+def store_orders(
+    table: Table, incoming: DataFrame, label: str, withdrawn: DataFrame | None = None
+) -> None:
+    """Let clean orders replace the stored ones with their id, and drop the `withdrawn` ids."""
+    key = merges.order_key()
+    if withdrawn is None:
+        _rewrite_months(table, incoming, incoming, key, merges.merge_orders, label)
+        return
+
+    def merge(stored: DataFrame, orders: DataFrame) -> DataFrame:
+        return merges.merge_orders(merges.without(stored, withdrawn, key), orders)
+
+    ids = incoming.select("transaction_id").union(withdrawn.select("transaction_id"))
+    _rewrite_months(table, incoming, ids, key, merge, label)
+
+
+def store_spend(table: Table, incoming: DataFrame, label: str) -> None:
+    """Let clean spend, numbered above all stored rows, replace the campaign days it restates."""
+    merge = partial(merges.merge_spend, first_id=next_free_id(table.read(), "spend_id"))
+    _rewrite_months(table, incoming, incoming, merges.campaign_day(), merge, label)
 
 
 def refresh_daily_revenue(
@@ -91,6 +175,49 @@ def refresh_daily_revenue(
     return merges.changed_figures(changes)
 
 
+def _merge(
+    feed: str,
+    store: Callable[[Table, DataFrame, str], None],
+    history: DataFrame | None,
+    staged: DataFrame,
+    channels: DataFrame,
+    warehouse: Warehouse,
+    load_id: str,
+) -> DataFrame:
+    name = f"warehouse_{feed}"
+    table = warehouse.table(name)
+    if not table.has(load_id):
+        receive = partial(_receive, feed, staged, channels, warehouse, load_id)
+        adopt = partial(adopt_history, warehouse, name, history)
+        store(*run_together(warehouse.spark, [adopt, receive]), load_id)
+
+    commit = table.commit_of(load_id)
+    rows = table.showing(ACTION).showing(text_columns("commit")).read_through(commit.number)
+    just_written = F.concat(F.lit("commit="), "commit") == commit.folder_name
+    action = F.coalesce(F.when(just_written, F.col("action")), F.lit("kept"))
+    return rows.withColumn("action", action).drop("commit")
+
+
+def _store_alerts(table: Table, incoming: DataFrame, label: str) -> None:
+    numbered = number_rows(incoming, "alert_id", next_free_id(table.read(), "alert_id"))
+    table.append(numbered.withColumn("action", F.lit("inserted")), label)
+
+
+def _rewrite_months(
+    table: Table,
+    incoming: DataFrame,
+    displacing: DataFrame,
+    key: Column,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    label: str,
+) -> None:
+    """Merge within the months that gain an `incoming` row or hold the key of a `displacing` one."""
+    month = table.layout.period
+    displaced = merges.matching(table.read(), displacing, key, [month.column])
+    touched = month.starts_in(displaced.union(incoming.select(month.column)))
+    table.replace_periods(merge(table.read_periods(touched), incoming), touched, label)
+
+
 def _receive(
     feed: str, staged: DataFrame, channels: DataFrame, warehouse: Warehouse, load_id: str
 ) -> DataFrame:
@@ -99,7 +226,10 @@ def _receive(
     if not incoming.has(load_id):
         checked = cleaning.CHECKS[feed](staged, standard_channel_ids(channels))
         with cached(slimmed(checked)) as verdicts:
-            quarantine = warehouse.table(f"quarantine_{feed}")
-            quarantine.append(rejected(verdicts).hint("rebalance"), load_id)
+            _quarantine(feed, verdicts, warehouse, load_id)
             incoming.replace(accepted(verdicts), load_id)
     return incoming.read_commit(load_id)
+
+
+def _quarantine(feed: str, verdicts: DataFrame, warehouse: Warehouse, load_id: str) -> None:
+    warehouse.table(f"quarantine_{feed}").append(rejected(verdicts).hint("rebalance"), load_id)

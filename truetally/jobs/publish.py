@@ -1,74 +1,122 @@
-"""From raw input all the way to the tables that dashboards read."""
+"""Publishing reports where dashboards and other tools find only their current rows."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from truetally.jobs import load
-from truetally.jobs.build import seed_channels
-from truetally.jobs.ingest import ingest_folder
-from truetally.jobs.quality import report_issues
+from truetally.jobs.changes import ADDED, record_changes
 from truetally.jobs.steps import load_id_for, run_together
-from truetally.plans import channel_reports
-from truetally.sources.warehouse import Tables, Warehouse
+from truetally.plans import alerts, channel_reports, quality_report
+from truetally.sources.filesystem import Folder
+from truetally.sources.scratch import materialize
+from truetally.sources.warehouse import Tables, Warehouse, change_feed
+
+# The daily views over rows that carry a `sign`: 1 where they were added, -1 where withdrawn.
+_LASTING_VIEWS = {
+    channel_reports.DAILY_REVENUE_VIEW: """
+        SELECT to_date(order_timestamp) AS order_date, channel_name,
+               CAST(if(sum(if(revenue IS NULL, 0, sign)) > 0, sum(sign * revenue), NULL)
+                   AS DECIMAL(20, 2)) AS total_revenue,
+               sum(sign) AS order_count
+        FROM ({warehouse_orders}) JOIN ({channels}) USING (channel_id)
+        GROUP BY to_date(order_timestamp), channel_name HAVING sum(sign) > 0
+    """,
+    channel_reports.DAILY_SPEND_VIEW: """
+        SELECT spend_date, channel_name,
+               CAST(sum(sign * raw_spend) AS DECIMAL(20, 2)) AS total_raw_spend,
+               CAST(sum(sign * net_spend) AS DECIMAL(20, 2)) AS total_net_spend
+        FROM ({warehouse_spend}) JOIN ({channels}) USING (channel_id)
+        GROUP BY spend_date, channel_name HAVING sum(sign) > 0
+    """,
+}
 
 
 def publish_reports(
     orders: DataFrame, spend: DataFrame, channels: DataFrame, output: Warehouse
 ) -> None:
-    """Register the daily views and write the daily, monthly and all-time `report_*` tables."""
+    """Register the daily views and publish the daily, monthly and all-time `report_*` datasets."""
     channel_reports.register_daily_views(orders, spend, channels)
+    days = materialize(channel_reports.channel_days(orders, spend, channels))
     reports = {
-        "report_daily_roas": channel_reports.daily_roas(orders, spend, channels),
-        "report_monthly_revenue": channel_reports.monthly_revenue(orders, channels),
-        "report_channel_roas": channel_reports.channel_roas(orders, spend, channels),
+        "report_daily_roas": channel_reports.sorted_roas(days),
+        "report_monthly_revenue": channel_reports.revenue_by_month(days),
+        "report_channel_roas": channel_reports.roas_by_channel(days, channels),
     }
-    run_together(
-        output.spark, [partial(output.table(name).replace, rows) for name, rows in reports.items()]
-    )
+    _publish_all(reports, output)
 
 
-def staging_to_reports(staging: Tables, warehouse: Warehouse, as_of: datetime) -> None:
+def staging_to_reports(staging: Tables, warehouse: Warehouse) -> None:
     """Load staged orders and spend, quarantining what is rejected, and `publish_reports`."""
-    channels = staging["channels"]
-    orders, spend = _load_facts(staging, channels, warehouse, load_id_for(as_of))
-    publish_reports(orders, spend, channels, warehouse)
+    staged, channels = (staging["staging_orders"], staging["staging_spend"]), staging["channels"]
+    load_id = load_id_for(*staged, channels)
+    loads = zip((load.load_orders, load.load_spend), staged)
+    steps = [partial(job, rows, channels, warehouse, load_id) for job, rows in loads]
+    publish_reports(*run_together(warehouse.spark, steps), channels, warehouse)
 
 
-def exports_to_dashboard(folder: str, warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Land the new CSV exports of a folder, then `refresh_dashboard`."""
-    ingest_folder(folder, warehouse)
-    return refresh_dashboard(warehouse, seed_channels(warehouse), as_of)
+def publish_datasets(
+    warehouse: Warehouse, output: Warehouse, as_of: datetime, staged: DataFrame | None = None
+) -> list[str]:
+    """Publish what the dashboards read, `define_lasting_views`, and return the datasets' names.
+
+    Args:
+        staged: the orders that `quality_breakdown` describes; by default the warehouse's own. With
+            none at all, that dataset is left out.
+    """
+    orders, spend, channels = warehouse.facts()
+    by_id = materialize(channel_reports.channel_id_days(orders, spend))
+    days = channel_reports.named_days(by_id, channels)
+    totals = channel_reports.totals_of_days(by_id, channels)
+    raised, sales = warehouse["warehouse_alerts"], alerts.sales_of_days(by_id)
+    datasets = {
+        "daily_roas": channel_reports.sorted_roas(days),
+        "monthly_revenue": channel_reports.revenue_by_month(days),
+        "channel_performance": channel_reports.performance_of(totals),
+        "kpi_totals": channel_reports.headline_of(totals),
+        "alert_revenue_context": alerts.beside_sales(raised, sales, channels),
+    }
+    if staged is None and "staging_orders" in warehouse:
+        staged = warehouse.as_stored("staging_orders")
+    if staged is not None:
+        issues = quality_report.find_issues(staged, as_of)
+        datasets["quality_breakdown"] = quality_report.breakdown(issues)
+    _publish_all(datasets, output)
+    define_lasting_views(warehouse)
+    return list(datasets)
 
 
-def refresh_dashboard(warehouse: Warehouse, channels: DataFrame, as_of: datetime) -> DataFrame:
-    """Clean all that was landed in a warehouse, and write and return `channel_dashboard`.
+def define_lasting_views(warehouse: Warehouse) -> None:
+    """Enter both daily views in the session's catalog, where they last as long as that does.
 
-    The flagged issues report is written to the folder `reports` alongside. Neither its findings
-    nor its failure keep the dashboard from being published.
+    They sum up the change feeds, so they show each later load without being defined again.
     """
-    # The load is named after the last landing, so it runs again exactly when files have come.
-    load_id = f"load_after_{warehouse.table('export_manifest').last_label()}"
-    dashboard = warehouse.table("channel_dashboard")
-
-    def load_and_publish() -> None:
-        orders, spend = _load_facts(warehouse, channels, warehouse, load_id)
-        dashboard.replace(channel_reports.channel_dashboard(orders, spend, channels))
-
-    report = partial(report_issues, warehouse["staging_orders"], warehouse.reports_path, as_of)
-    run_together(warehouse.spark, [load_and_publish, report])
-    return dashboard.read()
-
-
-def _load_facts(
-    staging: Tables, channels: DataFrame, warehouse: Warehouse, load_id: str
-) -> list[DataFrame]:
-    """Load orders and spend side by side, and return the two clean tables."""
-    return run_together(
-        warehouse.spark,
-        [
-            lambda: load.load_orders(staging["staging_orders"], channels, warehouse, load_id),
-            lambda: load.load_spend(staging["staging_spend"], channels, warehouse, load_id),
-        ],
-    )
+    record_changes(warehouse)
+    # A later session may have another working folder.
+    warehouse = Warehouse(warehouse.spark, Folder(warehouse.spark, warehouse.root).absolute())
+    sources = {name: _signed(warehouse, name) for name in ("warehouse_orders", "warehouse_spend")}
+    sources["channels"] = f"SELECT * FROM {_files(warehouse.delivered_path('channels'))}"
+    if warehouse.table("channels").commits():
+        files = _files(warehouse.table("channels").folder.path)
+        is_newest = f"`commit` = (SELECT max(`commit`) FROM {files})"
+        sources["channels"] = f"SELECT channel_id, channel_name FROM {files} WHERE {is_newest}"
+    for view, statement in _LASTING_VIEWS.items():
+        warehouse.spark.catalog.dropTempView(view)
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {statement.format(**sources)}")
+
+
+def _signed(warehouse: Warehouse, name: str) -> str:
+    changes = warehouse.table(change_feed(name))
+    if changes.commits():
+        return f"SELECT *, if(change = '{ADDED}', 1, -1) AS sign FROM {_files(changes.folder.path)}"
+    return f"SELECT *, 1 AS sign FROM {_files(warehouse.delivered_path(name))}"
+
+
+def _files(path: str) -> str:
+    return f"parquet.`{path.replace('`', '``')}`"
+
+
+def _publish_all(datasets: Mapping[str, DataFrame], output: Warehouse) -> None:
+    run_together(output.spark, [partial(output.publish, *dataset) for dataset in datasets.items()])

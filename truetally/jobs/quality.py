@@ -4,15 +4,18 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from truetally.jobs.steps import record_counts
+from truetally.operators.fingerprints import fingerprint
 from truetally.plans import quality_report
 from truetally.plans.quality_rules import RowRule
 from truetally.schemas import EXPECTED_ORDERS
-from truetally.sources.issue_report import read_issue_report, write_issue_report
+from truetally.sources.database import Database, read_named_table
+from truetally.sources.issue_report import write_issue_report
 from truetally.sources.scratch import materialize
 from truetally.sources.warehouse import Warehouse
 
@@ -43,13 +46,25 @@ def report_issues(
     """Check staged orders and write the flagged issues, in rule order, to a report in `folder`."""
     found = quality_report.find_issues(staged, as_of, expected, extra_rules=extra_rules)
     issues = materialize(found)
-    path = write_issue_report(quality_report.in_rule_order(issues), folder, as_of)
-    written = read_issue_report(staged.sparkSession, path)
-    run = QualityRun(path, issues, dict(written.groupBy("stage").count().collect()))
+    ordered = quality_report.in_rule_order(issues)
+    path = write_issue_report(ordered, folder, as_of, fingerprint(issues))
+    run = QualityRun(path, issues, dict(issues.groupBy("stage").count().collect()))
     logger.info("%s holds %d issues: %s", path, run.total, run.per_stage)
     return run
 
 
+def check_table(
+    spark: SparkSession, name: str, folder: str, as_of: datetime, database: Database | None = None
+) -> QualityRun:
+    """`report_issues` for a raw or typed orders table of the catalog or of an outside database.
+
+    Its columns, types and nullability are those that the source declares. The report goes to a
+    subfolder named after the table.
+    """
+    own_folder = f"{folder}/{quote(name, safe='')}"
+    return report_issues(read_named_table(spark, name, database), own_folder, as_of)
+
+
 def publish_breakdown(issues: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Store this run's counts per stage and type in `quality_breakdown`, and return them."""
     counts = quality_report.breakdown(issues)

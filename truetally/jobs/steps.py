@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from truetally.functions.calendar import time_literal
+from truetally.operators.fingerprints import fingerprint
 from truetally.sources.table import Table
 
 
-def load_id_for(as_of: datetime) -> str:
-    """The label of a load's writes. Running again with the same time resumes that load."""
-    return f"load_{as_of:%Y%m%d_%H%M%S}"
+def load_id_for(*inputs: DataFrame) -> str:
+    """The label of a load's writes: the same input resumes that load, and any other is new."""
+    return f"load_{fingerprint(*inputs)}"
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:

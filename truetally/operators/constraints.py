@@ -36,22 +36,26 @@ def check(
     )
 
 
+def is_valid() -> Column:
+    """Whether a checked row breaks no rule."""
+    return F.col("reasons") == ""
+
+
 def slimmed(checked: DataFrame) -> DataFrame:
     """Checked rows at half the size: each keeps only the form in which it will be written."""
-    is_valid = F.col("reasons") == ""
     return checked.withColumns(
-        {"raw": F.when(~is_valid, F.col("raw")), "typed": F.when(is_valid, F.col("typed"))}
+        {"raw": F.when(~is_valid(), F.col("raw")), "typed": F.when(is_valid(), F.col("typed"))}
     )
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """The converted rows that break no rule."""
-    return checked.where(F.col("reasons") == "").select("typed.*")
+def accepted(checked: DataFrame, *leading: str) -> DataFrame:
+    """The converted rows that break no rule, after any `leading` columns."""
+    return checked.where(is_valid()).select(*leading, "typed.*")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The rows that break a rule, as they came, with their `reasons`."""
-    return checked.where(F.col("reasons") != "").select("raw.*", "reasons")
+    return checked.where(~is_valid()).select("raw.*", "reasons")
 
 
 def violation_counts(checked: DataFrame) -> DataFrame:

@@ -17,22 +17,28 @@ def sort_evenly(stored: DataFrame, *order: Column | str) -> DataFrame:
     return placed.orderBy(*order, "_position").drop("_position")
 
 
-def number_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, name: str, start: int = 1, only: Column | None = None
+) -> DataFrame:
     """Number rows consecutively in the order in which they lie, as a new first column.
 
     No row is shuffled: each task counts its own rows and is then told how many come before them.
-    Positions are written down first, so a retried task cannot give out a number twice.
+    Positions are written down first, so a retried task cannot give out a number twice. With a
+    condition `only`, the rows that meet it are numbered in any order, and the others get null.
     """
-    position = {"_task": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    placed = materialize(rows.withColumns(position))
-    one_row_per_task = placed.groupBy("_task").agg(F.count("*"), F.min("_position")).collect()
+    position = F.monotonically_increasing_id()
+    if only is not None:
+        rows, position = rows.sortWithinPartitions(only.desc()), F.when(only, position)
+    placed = materialize(rows.withColumns({"_task": F.spark_partition_id(), "_position": position}))
+    numbered = placed.dropna(subset="_position")
+    one_row_per_task = numbered.groupBy("_task").agg(F.count("*"), F.min("_position")).collect()
 
     shifts, next_number = [], start
     for task, row_count, first_position in sorted(one_row_per_task):
         shifts.append((task, next_number - first_position))
         next_number += row_count
     shift_by_task = literal_rows(rows.sparkSession, shifts, columns(_task=LONG, _shift=LONG))
-    return placed.join(F.broadcast(shift_by_task), "_task").select(
+    return placed.join(F.broadcast(shift_by_task), "_task", "left").select(
         (F.col("_position") + F.col("_shift")).alias(name), *rows.columns
     )
 

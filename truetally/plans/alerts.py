@@ -24,14 +24,24 @@ def order_days(orders: DataFrame) -> DataFrame:
     return materialize(days)
 
 
+def sales_of_days(id_days: DataFrame) -> DataFrame:
+    """The revenue of `order_days` from `channel_id_days` that are stored already."""
+    return id_days.selectExpr("channel_id", "day AS alert_date", "revenue AS revenue_that_day")
+
+
 def _beside_days(alerts: DataFrame, days: DataFrame, channels: DataFrame) -> DataFrame:
     return with_channel_name(join_lookup(alerts, days, _CHANNEL_DAY, "left"), channels)
 
 
 def revenue_context(alerts: DataFrame, orders: DataFrame, channels: DataFrame) -> DataFrame:
     """The alerts in date order, with what their channel really sold on the day."""
+    return beside_sales(alerts, order_days(orders), channels)
+
+
+def beside_sales(alerts: DataFrame, days: DataFrame, channels: DataFrame) -> DataFrame:
+    """`revenue_context` from `order_days`."""
     return (
-        _beside_days(alerts, order_days(orders), channels)
+        _beside_days(alerts, days, channels)
         # The id lets the alerts of one very busy day be sorted by several tasks.
         .orderBy("alert_date", "alert_id")
         .select(

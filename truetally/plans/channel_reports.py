@@ -44,12 +44,18 @@ def register_daily_views(orders: DataFrame, spend: DataFrame, channels: DataFram
 
 def monthly_revenue(orders: DataFrame, channels: DataFrame) -> DataFrame:
     """Revenue per channel and calendar month, in that order."""
-    months = orders.groupBy(month_start("order_timestamp").alias("month"), "channel_id").agg(
-        total("revenue").alias("monthly_revenue")
+    months = orders.groupBy(month_start("order_timestamp").alias("day"), "channel_id").agg(
+        total("revenue").alias("revenue"), F.count("*").alias("order_count")
     )
+    return revenue_by_month(months.join(channels, "channel_id"))
+
+
+def revenue_by_month(days: DataFrame) -> DataFrame:
+    """`monthly_revenue` from `channel_days`."""
     return (
-        sum_by_channel_name(months, channels, ["month"])
-        .select("channel_name", month_label("month").alias("month"), "monthly_revenue")
+        days.where(F.col("order_count") > 0)
+        .groupBy("channel_name", month_label("day").alias("month"))
+        .agg(total("revenue").alias("monthly_revenue"))
         .orderBy("channel_name", "month")
     )
 
@@ -82,7 +88,12 @@ def channel_id_days(orders: DataFrame, spend: DataFrame) -> DataFrame:
 
 def channel_days(orders: DataFrame, spend: DataFrame, channels: DataFrame) -> DataFrame:
     """The `day_totals` of each `day` and `channel_name`: the base of the time-series reports."""
-    return sum_by_channel_name(channel_id_days(orders, spend), channels, ["day"])
+    return named_days(channel_id_days(orders, spend), channels)
+
+
+def named_days(id_days: DataFrame, channels: DataFrame) -> DataFrame:
+    """`channel_days` from `channel_id_days`."""
+    return sum_by_channel_name(id_days, channels, ["day"])
 
 
 def roas_of_days(days: DataFrame) -> DataFrame:
@@ -98,7 +109,12 @@ def roas_of_days(days: DataFrame) -> DataFrame:
 
 def daily_roas(orders: DataFrame, spend: DataFrame, channels: DataFrame) -> DataFrame:
     """ROAS per day and channel, in that order. A day missing on either side drops out."""
-    return roas_of_days(channel_days(orders, spend, channels)).orderBy("order_date", "channel_name")
+    return sorted_roas(channel_days(orders, spend, channels))
+
+
+def sorted_roas(days: DataFrame) -> DataFrame:
+    """`daily_roas` from `channel_days`."""
+    return roas_of_days(days).orderBy("order_date", "channel_name")
 
 
 def _period_totals() -> list[Column]:
@@ -122,31 +138,49 @@ def _all_time(orders: DataFrame, spend: DataFrame, channels: DataFrame) -> DataF
     return channels.join(totals, "channel_id", "left")
 
 
+def totals_of_days(id_days: DataFrame, channels: DataFrame) -> DataFrame:
+    """The all-time `day_totals` of every row of `channels`, from `channel_id_days`."""
+    sums = [F.sum(name).alias(name) for name in ("order_count", "revenue", "net_spend")]
+    return channels.join(id_days.groupBy("channel_id").agg(*sums), "channel_id", "left")
+
+
 def channel_performance(orders: DataFrame, spend: DataFrame, channels: DataFrame) -> DataFrame:
     """All-time orders, revenue, spend, CPA and ROAS of every channel, even an idle one."""
-    totals = _all_time(orders, spend, channels).select(
+    return performance_of(_all_time(orders, spend, channels))
+
+
+def performance_of(totals: DataFrame) -> DataFrame:
+    """`channel_performance` from `totals_of_days`."""
+    figures = totals.select(
         "channel_name",
         F.coalesce("order_count", F.lit(0)).alias("order_count"),
         or_zero("revenue").alias("total_revenue"),
         or_zero("net_spend").alias("total_spend"),
     )
-    return _with_ratios(totals)
+    return _with_ratios(figures)
 
 
 def channel_roas(orders: DataFrame, spend: DataFrame, channels: DataFrame) -> DataFrame:
-    """All-time revenue, spend and ROAS of every channel."""
-    return channel_performance(orders, spend, channels).select(
-        "channel_name", "total_revenue", "total_spend", F.col("roas").alias("overall_roas")
-    )
+    """All-time revenue, spend and ROAS of every channel name; ids that share one count together."""
+    return roas_by_channel(_all_time(orders, spend, channels), channels)
 
 
-def _grand_total(orders: DataFrame, spend: DataFrame, channels: DataFrame) -> DataFrame:
-    return _with_ratios(_all_time(orders, spend, channels).agg(*_period_totals()))
+def roas_by_channel(days: DataFrame, channels: DataFrame) -> DataFrame:
+    """`channel_roas` from `channel_days`, or from any other parts of the channels' totals."""
+    every_channel = union_all([days, channels.select("channel_name")]).groupBy("channel_name")
+    return _with_ratios(every_channel.agg(*_period_totals())).select(
+        "channel_name", "total_revenue", "total_spend", F.col("roas").alias("overall_roas")
+    )
 
 
 def kpi_totals(orders: DataFrame, spend: DataFrame, channels: DataFrame) -> DataFrame:
     """The headline figures. Overall ROAS is a ratio of totals and includes unpaid revenue."""
-    return _grand_total(orders, spend, channels).select(
+    return headline_of(_all_time(orders, spend, channels))
+
+
+def headline_of(totals: DataFrame) -> DataFrame:
+    """`kpi_totals` from `totals_of_days`."""
+    return _with_ratios(totals.agg(*_period_totals())).select(
         "total_spend",
         "total_revenue",
         F.col("roas").alias("overall_roas"),
@@ -156,8 +190,9 @@ def kpi_totals(orders: DataFrame, spend: DataFrame, channels: DataFrame) -> Data
 
 def channel_dashboard(orders: DataFrame, spend: DataFrame, channels: DataFrame) -> DataFrame:
     """`channel_performance` with one more row for all channels together."""
-    together = _grand_total(orders, spend, channels).withColumn("channel_name", F.lit(ALL_CHANNELS))
-    return channel_performance(orders, spend, channels).unionByName(together)
+    totals = _all_time(orders, spend, channels)
+    together = totals.agg(*_period_totals()).withColumn("channel_name", F.lit(ALL_CHANNELS))
+    return performance_of(totals).unionByName(_with_ratios(together))
 
 
 def weekly_report(days: DataFrame) -> DataFrame:

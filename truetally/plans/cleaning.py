@@ -21,7 +21,9 @@ from truetally.functions.parsing import (
 from truetally.functions.text import is_blank, is_missing_or_wider
 from truetally.operators.constraints import check
 from truetally.operators.duplicates import collapse_copies, collapse_versions
+from truetally.operators.skew import join_lookup
 from truetally.schemas import STAGING_ALERTS, STAGING_ORDERS, STAGING_SPEND, WIDTHS
+from truetally.sources.scratch import materialize
 
 
 def _unreadable(name: str) -> Column:
@@ -47,6 +49,18 @@ def check_orders(staged: DataFrame, channel_ids: Mapping[str, int] = CHANNEL_IDS
     return check_order_versions(order_versions(staged).drop("copies"), channel_ids)
 
 
+def check_new_orders(
+    staged: DataFrame, stored: DataFrame, channel_ids: Mapping[str, int] = CHANNEL_IDS
+) -> DataFrame:
+    """`check_orders` for a plain insert, where a stored order also disputes its id in any case."""
+    key = F.lower("transaction_id")
+    taken = stored.select(key.alias("_key"), F.lit(True).alias("_taken")).distinct()
+    versions = materialize(order_versions(staged).withColumn("_key", key))
+    disputed = F.col("disputed") | F.isnotnull("_taken")
+    marked = join_lookup(versions, taken, ["_key"], "left").withColumn("disputed", disputed)
+    return check_order_versions(marked.select(*STAGING_ORDERS.names, "disputed"), channel_ids)
+
+
 def check_order_versions(
     versions: DataFrame, channel_ids: Mapping[str, int] = CHANNEL_IDS
 ) -> DataFrame:
@@ -110,9 +124,14 @@ def check_distinct_spend(
 
 def check_alerts(staged: DataFrame, channel_ids: Mapping[str, int] = CHANNEL_IDS) -> DataFrame:
     """Check staged alerts. A platform may raise the same alert twice, so copies stay."""
+    return check_each_alert(staged.select(STAGING_ALERTS.names), channel_ids)
+
+
+def check_each_alert(staged: DataFrame, channel_ids: Mapping[str, int] = CHANNEL_IDS) -> DataFrame:
+    """`check_alerts`, keeping any further columns among the raw ones."""
     return check(
         staged,
-        raw=STAGING_ALERTS.names,
+        raw=staged.columns,
         typed={
             "alert_date": alert_date("alert_date"),
             "channel_id": channel_id(channel_name("channel"), channel_ids),
@@ -131,4 +150,15 @@ def check_alerts(staged: DataFrame, channel_ids: Mapping[str, int] = CHANNEL_IDS
     )
 
 
+def rival_key(feed: str) -> Column:
+    """What staged orders, or spend rows, share if one can copy, dispute or restate the other."""
+    if feed == "orders":
+        return F.struct(F.lower("transaction_id").alias("id"))
+    return F.struct(
+        day_first_date(F.trim("spend_date")).alias("day"),
+        paid_channel_name("channel").alias("channel"),
+        F.lower(F.trim("campaign_name")).alias("campaign"),
+    )
+
+
 CHECKS = {"orders": check_orders, "spend": check_spend, "alerts": check_alerts}

@@ -10,11 +10,14 @@ from truetally.functions.metrics import total_or_zero
 from truetally.functions.parsing import day_first_timestamp, money
 from truetally.functions.text import normalized_id
 from truetally.operators.duplicates import comparable_values
+from truetally.operators.frames import union_all
 from truetally.operators.numbering import with_previous
 from truetally.plans.channels import sum_by_channel_name
 from truetally.plans.exports import parse_lines, staging_rows
 from truetally.sources.scratch import materialize
 
+MAX_LOST_IDS = 100_000
+
 _SERIAL_ID = r"\A([A-Z]*)([0-9]{1,18})\z"
 _BLOCK_BITS = 14
 
@@ -23,7 +26,8 @@ def arrival_lag(lines: DataFrame) -> DataFrame:
     """Per channel, how many days after an order its first copy was exported.
 
     `arrived_share` is the part of the orders that had come within `lag_days`, and so says how long
-    to wait before trusting a day's figures. Orders with no plausible time or channel are left out.
+    to wait before trusting a day's figures. Every distinct order counts: under `Unknown` if its
+    channel is, and with a null lag, which never counts as arrived, if its time is not plausible.
     """
     exported = staging_rows(parse_lines(lines.where("feed = 'orders'")), "orders", "received_at")
     first_copies = exported.groupBy(comparable_values(exported.drop("received_at"))).agg(
@@ -33,27 +37,30 @@ def arrival_lag(lines: DataFrame) -> DataFrame:
     plausible = ordered_at.between(time_literal(EARLIEST_PLAUSIBLE), F.col("received_at"))
     lags = (
         first_copies.groupBy(
-            channel_name("channel").alias("channel_name"),
+            F.coalesce(channel_name("channel"), F.lit("Unknown")).alias("channel_name"),
             F.when(plausible, F.datediff("received_at", ordered_at)).alias("lag_days"),
         )
         .agg(
             F.count("*").alias("order_count"),
             total_or_zero(money(F.trim("revenue"))).alias("revenue"),
         )
-        .dropna()
     )
     channel = Window.partitionBy("channel_name")
-    arrived = F.sum("order_count").over(channel.orderBy("lag_days"))
+    so_far = F.sum("order_count").over(channel.orderBy(F.asc_nulls_last("lag_days")))
+    arrived = F.when(F.isnotnull("lag_days"), so_far)
     return lags.withColumn("arrived_share", arrived / F.sum("order_count").over(channel))
 
 
-def transaction_id_gaps(orders: DataFrame) -> DataFrame:
-    """The ranges of numbers that are skipped in each series of ids, a sign of lost orders.
+def transaction_id_gaps(*orders: DataFrame, max_lost: int = MAX_LOST_IDS) -> DataFrame:
+    """The ranges of numbers that none of some order tables has, in each series of ids.
 
-    A series is the ids with the same letters before their digits; other ids are in none.
+    A series is the ids with the same letters before their digits; other ids are in none. The
+    `gap_type` is `lost_orders`, or `block_jump` for more than `max_lost` numbers in a row, where
+    the source has more likely moved on to another block of numbers.
     """
     spelled = normalized_id("transaction_id")
-    serials = orders.where(spelled.rlike(_SERIAL_ID)).select(
+    ids = union_all(table.select("transaction_id") for table in orders)
+    serials = ids.where(spelled.rlike(_SERIAL_ID)).select(
         F.regexp_extract(spelled, _SERIAL_ID, 1).alias("series"),
         F.regexp_extract(spelled, _SERIAL_ID, 2).try_cast("long").alias("number"),
     )
@@ -66,6 +73,7 @@ def transaction_id_gaps(orders: DataFrame) -> DataFrame:
     )
     between = with_previous(materialize(ends), ["series"], ["number", "last"])
     number, before = F.col("number"), F.col("before")
+    is_jump = F.col("missing_ids") > max_lost
     return (
         inside.union(between.select("series", "number", "previous.last"))
         .where(number > before + 1)
@@ -75,6 +83,7 @@ def transaction_id_gaps(orders: DataFrame) -> DataFrame:
             (number - 1).alias("last_missing"),
             (number - before - 1).alias("missing_ids"),
         )
+        .withColumn("gap_type", F.when(is_jump, "block_jump").otherwise("lost_orders"))
     )
 
 

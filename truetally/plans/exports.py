@@ -34,7 +34,7 @@ def _is_data() -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Give each line a `status`, its `fields` if it is staged, and the table it is bound for.
+    """Give each line a `status` and its table. A staged line has `fields` in place of its text.
 
     Headers and empty lines have neither status nor `destination`. The header plays no part: a
     field's place in the line decides its column.
@@ -52,7 +52,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         ~staged, QUARANTINE
     )
     return split.withColumn("status", F.when(_is_data(), status)).select(
-        *EXPORT_LINES.names,
+        *[name for name in EXPORT_LINES.names if name != "line_text"],
+        F.when(~staged.eqNullSafe(True), F.col("line_text")).alias("line_text"),
         "status",
         F.when(staged, F.col("fields")).alias("fields"),
         destination.alias("destination"),
@@ -70,6 +71,12 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("destination") == QUARANTINE).select(*EXPORT_LINES.names, "status")
 
 
+def by_destination(parsed: DataFrame) -> dict[str, DataFrame]:
+    """Parsed lines as the three staging tables and the quarantine, by table name."""
+    staged = {staging_table(feed): staging_rows(parsed, feed) for feed in FEEDS}
+    return {**staged, QUARANTINE: malformed_lines(parsed)}
+
+
 def line_outcomes(parsed: DataFrame) -> DataFrame:
     """What became of every data line, with its values as `field_1`, `field_2` and so on."""
     widest = max(map(len, FEEDS.values()))

@@ -7,47 +7,63 @@ from pyspark.sql import functions as F
 
 from truetally.operators.broadcasting import sieve
 from truetally.operators.frames import union_all
-from truetally.operators.numbering import next_free_id, number_rows
+from truetally.operators.numbering import number_rows
 from truetally.operators.skew import join_lookup, with_key_totals
 from truetally.plans.channels import sum_by_channel_name
 from truetally.schemas import MONEY_TOTAL, ORDERS, SPEND
 
-_ORDER_KEY = ["_id"]
-_CAMPAIGN_DAY = ["spend_date", "channel_id", "_campaign"]
+_KEY = ["_key"]
 
 
-def _with_order_key(orders: DataFrame) -> DataFrame:
-    return orders.withColumn("_id", F.lower("transaction_id"))
+def order_key() -> Column:
+    """What an incoming order matches stored ones on: its transaction id in any case."""
+    return F.lower("transaction_id")
 
 
-def _with_campaign_key(spend: DataFrame) -> DataFrame:
-    return spend.withColumn("_campaign", F.lower("campaign_name"))
+def campaign_day() -> Column:
+    """What incoming spend matches stored rows on: day, channel and campaign in any case."""
+    campaign = F.lower("campaign_name").alias("campaign")
+    return F.struct("spend_date", F.col("channel_id").cast("long").alias("channel_id"), campaign)
 
 
-def _divide_history(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
+def matching(
+    stored: DataFrame, incoming: DataFrame, key: Column, names: Sequence[str] | None = None
+) -> DataFrame:
+    """The stored rows that have the key of an incoming one. Only the columns `names` are moved."""
+    keys = incoming.select(key.alias("_key"))
+    narrow = stored.select(*(names or stored.columns), key.alias("_key"))
+    candidates, _ = _divide_history(narrow, keys)
+    return join_lookup(candidates, keys.distinct(), _KEY, "left_semi").drop("_key")
+
+
+def without(stored: DataFrame, withdrawn: DataFrame, key: Column) -> DataFrame:
+    """The stored rows that do not have the key of a withdrawn one."""
+    keys = withdrawn.select(key.alias("_key")).distinct()
+    return join_lookup(stored.withColumn("_key", key), keys, _KEY, "left_anti").drop("_key")
+
+
+def _divide_history(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored rows that a delivery may touch, and the rest, which need not be shuffled."""
-    key_hash = F.xxhash64(*keys)
-    same_types = incoming.select([F.col(key).cast(stored.schema[key].dataType) for key in keys])
-    return sieve(stored, key_hash, same_types.select(key_hash))
+    key_hash = F.xxhash64("_key")
+    return sieve(stored, key_hash, incoming.select(key_hash))
 
 
 def _displace(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], action: Column, **totals: Column
+    stored: DataFrame, incoming: DataFrame, key: Column, action: Column, **totals: Column
 ) -> DataFrame:
     """Let incoming rows displace all stored rows with their key, and name each row's `action`.
 
     A stored row that stays is kept, and an incoming row with a new key is inserted. For the other
     incoming rows `action` decides, from their key's number of `stored_rows` and its `totals`.
     """
-    touched, untouched = _divide_history(stored, incoming, keys)
+    stored, incoming = stored.withColumn("_key", key), incoming.withColumn("_key", key)
+    touched, untouched = _divide_history(stored, incoming)
     is_new = F.col("is_new")
     together = with_key_totals(
         union_all(
             [touched.withColumn("is_new", F.lit(False)), incoming.withColumn("is_new", F.lit(True))]
         ),
-        keys,
+        _KEY,
         {"stored_rows": F.count_if(~is_new), "delivered": F.bool_or(is_new), **totals},
     )
     named = F.when(~is_new, "kept").when(F.col("stored_rows") == 0, "inserted").otherwise(action)
@@ -66,25 +82,23 @@ def merge_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     values = F.struct(*ORDERS.names)
     unchanged = (F.col("stored_rows") == 1) & (F.col("stored_values") == values)
     merged = _displace(
-        _with_order_key(stored),
-        _with_order_key(incoming),
-        _ORDER_KEY,
+        stored,
+        incoming,
+        order_key(),
         action=F.when(unchanged, "unchanged").otherwise("updated"),
         stored_values=F.min(F.when(~F.col("is_new"), values)),
     )
     return merged.select(*ORDERS.names, "action")
 
 
-def merge_spend(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_spend(stored: DataFrame, incoming: DataFrame, first_id: int) -> DataFrame:
     """All spend after the merge, each row with its `action`: kept, inserted or restated.
 
     A platform restates a campaign's day as a whole, so any incoming row for a campaign day
-    displaces all its stored rows. Incoming rows get ids above the stored ones.
+    displaces all its stored rows. Incoming rows are numbered from `first_id`.
     """
-    numbered = number_rows(incoming, "spend_id", next_free_id(stored, "spend_id"))
-    merged = _displace(
-        _with_campaign_key(stored), _with_campaign_key(numbered), _CAMPAIGN_DAY, F.lit("restated")
-    )
+    numbered = number_rows(incoming, "spend_id", first_id)
+    merged = _displace(stored, numbered, campaign_day(), F.lit("restated"))
     return merged.select(*SPEND.names, "action")
 
 
@@ -109,9 +123,7 @@ def ledger_changes(
     Only the incoming orders and those they replace are summed up. The structs `old` and `new`
     hold the day's figures before and after.
     """
-    incoming = _with_order_key(incoming)
-    touched, _ = _divide_history(_with_order_key(stored), incoming, _ORDER_KEY)
-    replaced = join_lookup(touched, incoming.select(_ORDER_KEY), _ORDER_KEY, "left_semi")
+    replaced = matching(stored, incoming, order_key(), ["order_timestamp", "channel_id", "revenue"])
     movements = union_all(
         rows.withColumns({"in_old": F.lit(in_old), "in_new": F.lit(in_new)})
         for rows, in_old, in_new in [

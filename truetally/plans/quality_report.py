@@ -14,7 +14,6 @@ from pyspark.sql.types import IntegerType, StructType
 from truetally.functions.calendar import time_literal
 from truetally.functions.draws import exponential_draw
 from truetally.functions.text import message, printed, strip_white_space
-from truetally.operators.duplicates import repeated
 from truetally.operators.frames import any_of, explode_matches, literal_rows, union_all
 from truetally.operators.numbering import sort_evenly
 from truetally.operators.skew import with_key_totals
@@ -29,6 +28,7 @@ from truetally.plans.quality_rules import (
     with_revenue_spread,
 )
 from truetally.schemas import EXPECTED_ORDERS, TEXT, columns
+from truetally.sources.scratch import materialize
 
 STAGES = (SCHEMA, STANDARDIZATION, VALIDATION)
 
@@ -51,21 +51,34 @@ def declaration_issues(staged: DataFrame, expected: StructType = EXPECTED_ORDERS
     return literal_rows(staged.sparkSession, rows, ISSUES)
 
 
-def raw_key_issues(staged: DataFrame) -> DataFrame:
-    """One issue per untrimmed transaction id that several rows hold, in whatever case."""
-    ids = repeated(staged.select(F.col("transaction_id").cast(TEXT).alias("id")))
-    text = F.format_string("Duplicate transaction_id '%s' appears %d times", printed("id"), "n")
-    return ids.select(_issue(SCHEMA, _LAST_RULE, "duplicate_raw_key", text))
+def key_issues(staged: DataFrame, stages: Collection[str] = STAGES) -> DataFrame:
+    """One issue per transaction id that several rows hold, for both stages in one pass.
 
+    The schema stage compares untrimmed ids in whatever case, and the standardization stage
+    stripped ids in the same case.
+    """
+    raw = F.col("transaction_id").cast(TEXT)
+    keys = {SCHEMA: F.lower(raw), STANDARDIZATION: printed(strip_white_space(raw))}
+    opening = "Duplicate transaction_id '"
+    texts = {
+        SCHEMA: message(opening, F.col("id"), "' appears ", F.col("n").cast(TEXT), " times"),
+        STANDARDIZATION: message(opening, F.col("key"), "' in cleaned data"),
+    }
+    types = {SCHEMA: "duplicate_raw_key", STANDARDIZATION: "duplicate_clean_key"}
+    checks = [stage for stage in keys if stage in stages]
+    if not checks or "transaction_id" not in staged.columns:
+        return literal_rows(staged.sparkSession, [], ISSUES)
 
-def clean_key_issues(staged: DataFrame) -> DataFrame:
-    """One issue per stripped transaction id that several rows hold, in the same case."""
-    stripped = strip_white_space(F.col("transaction_id").cast(TEXT))
-    ids = staged.groupBy(printed(stripped).alias("id")).count()
-    text = message("Duplicate transaction_id '", F.col("id"), "' in cleaned data")
-    return ids.where(F.col("count") > 1).select(
-        _issue(STANDARDIZATION, _LAST_RULE, "duplicate_clean_key", text)
+    compared = F.posexplode(F.array(*[keys[stage] for stage in checks])).alias("check", "key")
+    repeats = (
+        staged.select(compared, raw.alias("id"))
+        # The smallest spelling needs a sort, which is quicker with a hash as its leading key.
+        .groupBy(F.xxhash64("check", "key"), "check", "key")
+        .agg(F.min("id").alias("id"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
     )
+    issues = [F.struct(*_issue(stage, _LAST_RULE, types[stage], texts[stage])) for stage in checks]
+    return repeats.select(F.array(*issues)[F.col("check")].alias("found")).select("found.*")
 
 
 def row_issues(staged: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
@@ -91,15 +104,10 @@ def find_issues(
 ) -> DataFrame:
     """All issues of the given stages. A missing column is reported and its rules are skipped."""
     rules = [*row_rules(time_literal(as_of)), *extra_rules]
-    has_ids = "transaction_id" in staged.columns
     parts = [row_issues(staged, [rule for rule in rules if rule.stage in stages])]
     if SCHEMA in stages:
         parts.append(declaration_issues(staged, expected))
-    if SCHEMA in stages and has_ids:
-        parts.append(raw_key_issues(staged))
-    if STANDARDIZATION in stages and has_ids:
-        parts.append(clean_key_issues(staged))
-    return union_all(parts)
+    return union_all([*parts, key_issues(staged, stages)])
 
 
 def in_rule_order(stored_issues: DataFrame) -> DataFrame:
@@ -152,7 +160,7 @@ def review_sample(issues: DataFrame, size: int = 50, seed: int = 42) -> DataFram
     issues have nothing of their own to derive a time from, so the shortest times among n of them
     are built up directly: the i-th gap between them is exponential with rate n - i.
     """
-    texts = issues.groupBy("issue_type", "issue").agg(F.count("*").alias("n"))
+    texts = materialize(issues.groupBy("issue_type", "issue").agg(F.count("*").alias("n")))
     draws = texts.withColumn("i", F.explode(F.sequence(F.lit(0), F.least("n", F.lit(size)) - 1)))
     gap = exponential_draw(F.lit(seed), "issue_type", "issue", "i") / (F.col("n") - F.col("i"))
     wait = F.sum(gap).over(Window.partitionBy("issue_type", "issue").orderBy("i"))

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from truetally.jobs import publish
+from truetally.jobs import dashboard, publish
 from truetally.jobs.ingest import ingest_lines
 from truetally.plans import channel_reports as reports
 from truetally.queries import snippets as sql
@@ -207,15 +207,15 @@ STAGING_TO_DAILY_ROAS_SQL = f"WITH {_FRESHLY_LOADED} {DAILY_ROAS_SQL}"
 
 
 def staging_to_daily_roas(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean the staged orders and spend, publish the channel reports and return daily ROAS."""
     tables, output = open_folders(spark, data_dir, output_dir)
-    publish.staging_to_reports(tables, output, as_of)
+    publish.staging_to_reports(tables, output)
     return output["report_daily_roas"].orderBy("order_date", "channel_name")
 
 
-_FRESHLY_STAGED = ", ".join(
+FRESHLY_STAGED = ", ".join(
     f"""
     staging_{feed} AS (
         SELECT {", ".join(f"field_{n} AS {name}" for n, name in enumerate(schema.names, 1))}
@@ -226,7 +226,7 @@ _FRESHLY_STAGED = ", ".join(
 )
 
 EXPORTS_TO_CHANNEL_DASHBOARD_SQL = f"""
-WITH {_FRESHLY_STAGED}, {_FRESHLY_LOADED}
+WITH {FRESHLY_STAGED}, {_FRESHLY_LOADED}
 SELECT * REPLACE (coalesce(channel_name, 'All channels') AS channel_name),
        {_CPA} AS cpa, {_ROAS} AS roas
 FROM {_CHANNEL_TOTALS}
@@ -243,6 +243,6 @@ def exports_to_channel_dashboard(
     """Land, check and clean the raw exports, and publish the channel dashboard with its totals."""
     tables, output = open_folders(spark, data_dir, output_dir)
     if exports_dir:
-        return publish.exports_to_dashboard(exports_dir, output, as_of)
+        return dashboard.exports_to_dashboard(exports_dir, output, as_of)
     ingest_lines(tables["export_lines"], output)
-    return publish.refresh_dashboard(output, tables["channels"], as_of)
+    return dashboard.refresh_dashboard(output, tables["channels"], as_of)

@@ -4,12 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from truetally.jobs.steps import load_id_for
 from truetally.sources.scratch import fresh_path
 from truetally.sources.warehouse import Warehouse
 
 AS_OF = datetime(2025, 1, 1)
-LOAD_ID = load_id_for(AS_OF)
 
 
 def open_folders(

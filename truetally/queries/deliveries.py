@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from truetally.operators.constraints import accepted
-from truetally.plans import deliveries
+from truetally.plans import deliveries, tracing
 from truetally.plans.channels import standard_channel_ids
 from truetally.plans.cleaning import check_orders
 from truetally.queries import snippets as sql
+from truetally.queries.channel_reports import FRESHLY_STAGED
 from truetally.queries.landing import INGEST_STAGING_CSV_SQL
-from truetally.queries.loads import LOAD_ORDERS_SQL
+from truetally.queries.loads import LOAD_ORDERS_SQL, QUARANTINED
+from truetally.schemas import FEEDS
 from truetally.sources.warehouse import Warehouse
 
 ORDER_ARRIVAL_LAG_SQL = f"""
@@ -18,16 +20,18 @@ WITH first_copies AS (
     WHERE feed = 'orders' AND status = 'staged'
     GROUP BY ALL
 ), lags AS (
-    SELECT {sql.channel_name("field_4")} AS channel_name,
-           (received_at::DATE - ordered_at::DATE)::INT AS lag_days,
+    SELECT coalesce({sql.channel_name("field_4")}, 'Unknown') AS channel_name,
+           CASE WHEN ordered_at BETWEEN '2020-01-01' AND received_at
+                THEN (received_at::DATE - ordered_at::DATE)::INT END AS lag_days,
            count(*) AS order_count, {sql.total(sql.money("field_5"))} AS revenue
     FROM (SELECT *, {sql.day_first_time("field_3")} AS ordered_at FROM first_copies)
-    WHERE ordered_at BETWEEN '2020-01-01' AND received_at
     GROUP BY ALL
 )
-SELECT *, sum(order_count) OVER (PARTITION BY channel_name ORDER BY lag_days)
-          / sum(order_count) OVER (PARTITION BY channel_name) AS arrived_share
-FROM lags WHERE channel_name IS NOT NULL
+SELECT *, CASE WHEN lag_days IS NOT NULL THEN
+              sum(order_count) OVER (PARTITION BY channel_name ORDER BY lag_days NULLS LAST)
+              / sum(order_count) OVER (PARTITION BY channel_name)
+          END AS arrived_share
+FROM lags
 """
 
 
@@ -36,23 +40,65 @@ def order_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.arrival_lag(Warehouse(spark, data_dir)["export_lines"])
 
 
+def _traced(feed: str) -> str:
+    names = FEEDS[feed].names
+    fields = [f"field_{number}" for number in range(1, len(names) + 1)]
+    alike = ["file_name", "line_no"] if feed == "alerts" else [f"lower({name})" for name in fields]
+    same_row = " AND ".join(f"{field} = {name}" for field, name in zip(fields, names))
+    return f"""
+    SELECT file_name, line_no, feed,
+           if(is_copy, 'dropped_copy', if(reasons IS NULL, 'loaded', 'rejected')),
+           if(is_copy, NULL, reasons), if(is_copy, first_file, NULL), if(is_copy, first_line, NULL)
+    FROM (
+        SELECT *, row_number() OVER alike > 1 AS is_copy,
+               first(file_name) OVER alike AS first_file, first(line_no) OVER alike AS first_line
+        FROM lines WHERE feed = '{feed}' AND status = 'staged'
+        WINDOW alike AS (
+            PARTITION BY {", ".join(alike)}
+            ORDER BY {", ".join(fields)}, received_at, file_name, line_no
+        )
+    ) LEFT JOIN (SELECT DISTINCT * FROM ({QUARANTINED[f"staging_{feed}"]})) ON {same_row}
+    """
+
+
+TRACE_EXPORT_LINES_SQL = f"""
+WITH {FRESHLY_STAGED},
+     lines AS (FROM ({INGEST_STAGING_CSV_SQL}) JOIN export_lines USING (file_name, line_no, feed))
+SELECT file_name, line_no, feed, 'malformed' AS outcome, status AS reasons,
+       NULL AS kept_file_name, NULL AS kept_line_no
+FROM lines WHERE status <> 'staged'
+UNION ALL {" UNION ALL ".join(map(_traced, FEEDS))}
+"""
+
+
+def trace_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the loads make of each exported line, to report losses by file and line."""
+    tables = Warehouse(spark, data_dir)
+    return tracing.trace_lines(tables["export_lines"], standard_channel_ids(tables["channels"]))
+
+
 TRANSACTION_ID_GAPS_SQL = f"""
 WITH serials AS (
     SELECT regexp_replace(id, '[0-9]+', '') AS series,
            regexp_replace(id, '[A-Z]*', '')::BIGINT AS number
-    FROM (SELECT {sql.normalized_id("transaction_id")} AS id FROM staging_orders)
+    FROM (
+        SELECT {sql.normalized_id("transaction_id")} AS id FROM staging_orders
+        UNION ALL SELECT {sql.normalized_id("transaction_id")} FROM warehouse_orders
+    )
     WHERE regexp_full_match(id, '[A-Z]*[0-9]{{1,18}}')
 )
 SELECT series, lag(number) OVER (PARTITION BY series ORDER BY number) + 1 AS first_missing,
-       number - 1 AS last_missing, number - first_missing AS missing_ids
+       number - 1 AS last_missing, number - first_missing AS missing_ids,
+       if(missing_ids > {deliveries.MAX_LOST_IDS}, 'block_jump', 'lost_orders') AS gap_type
 FROM serials
 QUALIFY missing_ids > 0
 """
 
 
 def transaction_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranges of transaction numbers that no staged order has: orders to look for at the source."""
-    return deliveries.transaction_id_gaps(Warehouse(spark, data_dir)["staging_orders"])
+    """Transaction numbers that are neither staged nor stored: orders to look for at the source."""
+    tables = Warehouse(spark, data_dir)
+    return deliveries.transaction_id_gaps(tables["staging_orders"], tables["warehouse_orders"])
 
 
 DELIVERY_DRIFT_SQL = f"""

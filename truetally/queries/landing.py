@@ -10,6 +10,7 @@ from truetally.jobs.ingest import ingest_folder, ingest_lines
 from truetally.plans import exports
 from truetally.queries.defaults import open_folders
 from truetally.schemas import FEEDS
+from truetally.sources.database import Database, read_named_table
 from truetally.sources.warehouse import Warehouse
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
@@ -104,6 +105,14 @@ def resent_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 SCAN_TABLE_SQL = "SELECT * FROM staging_orders"
 
 
-def scan_table(spark: SparkSession, data_dir: str, table: str = "staging_orders") -> DataFrame:
-    """All rows of one table, by default the staged orders."""
-    return Warehouse(spark, data_dir)[table]
+def scan_table(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "staging_orders",
+    database: Database | None = None,
+) -> DataFrame:
+    """All rows of one table: of an outside database if given, else of the folder or the catalog."""
+    tables = Warehouse(spark, data_dir)
+    if database is None and table in tables:
+        return tables[table]
+    return read_named_table(spark, table, database)

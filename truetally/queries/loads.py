@@ -5,15 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from truetally.jobs import build, load
-from truetally.operators.constraints import accepted, violation_counts
+from truetally.domain import CHANNEL_IDS
+from truetally.jobs import build, load, merge
+from truetally.jobs.steps import load_id_for
+from truetally.operators.constraints import violation_counts
 from truetally.operators.duplicates import collapse_copies
 from truetally.operators.frames import union_all
 from truetally.operators.numbering import number_rows, sort_evenly
 from truetally.plans import cleaning
 from truetally.plans.channels import standard_channel_ids
 from truetally.queries import snippets as sql
-from truetally.queries.defaults import AS_OF, LOAD_ID, open_folders
+from truetally.queries.defaults import AS_OF, open_folders
 from truetally.schemas import STAGING_ALERTS, STAGING_ORDERS, STAGING_SPEND
 from truetally.sources.warehouse import Warehouse
 
@@ -36,6 +38,14 @@ def dedup_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return collapse_copies(Warehouse(spark, data_dir)["staging_spend"])
 
 
+def _checked(tables: Warehouse, feed: str) -> DataFrame:
+    """A staging table checked against the folder's channels, or else the standard ones."""
+    ids = standard_channel_ids(tables["channels"]) if "channels" in tables else CHANNEL_IDS
+    return cleaning.CHECKS[feed](tables[f"staging_{feed}"], ids)
+
+
+_KNOWN_CHANNELS = "(SELECT known.channel_name FROM channels AS known)"
+
 CHECKED_ORDERS = f"""(
     SELECT *, {sql.day_first_time("order_timestamp")} AS ordered_at,
            {sql.channel_name("channel")} AS channel_name, {sql.money("revenue")} AS amount,
@@ -45,7 +55,7 @@ CHECKED_ORDERS = f"""(
                if(length(transaction_id) <= 20, NULL, 'bad_transaction_id'),
                if(length(customer_id) <= 20, NULL, 'bad_customer_id'),
                if(ordered_at IS NULL, 'bad_timestamp', NULL),
-               if(channel_name IS NULL, 'unknown_channel', NULL),
+               if(channel_name IN {_KNOWN_CHANNELS}, NULL, 'unknown_channel'),
                if(amount IS NULL AND trim(revenue, ' ') <> '', 'bad_revenue', NULL),
                if(length(trim(product, ' ')) <= 100, NULL, 'bad_product')
            ) AS reasons
@@ -58,7 +68,7 @@ CHECKED_SPEND = f"""(
            {sql.money("raw_spend")} AS raw, {sql.money("net_spend")} AS net,
            concat_ws(',',
                if(day IS NULL, 'bad_date', NULL),
-               if(channel_name IS NULL, 'not_paid_channel', NULL),
+               if(channel_name IN {_KNOWN_CHANNELS}, NULL, 'not_paid_channel'),
                if(length(trim(campaign_name, ' ')) <= 100, NULL, 'bad_campaign'),
                if(raw IS NULL, 'bad_raw_spend', NULL),
                if(net IS NULL, 'bad_net_spend', NULL),
@@ -73,7 +83,7 @@ CHECKED_ALERTS = f"""(
            {sql.money("comparison_period_value")} AS compared,
            concat_ws(',',
                if(day IS NULL, 'bad_date', NULL),
-               if(channel_name IS NULL, 'unknown_channel', NULL),
+               if(channel_name IN {_KNOWN_CHANNELS}, NULL, 'unknown_channel'),
                if(length(trim(metric, ' ')) <= 30, NULL, 'bad_metric'),
                if(claimed IS NULL, 'bad_current_value', NULL),
                if(compared IS NULL, 'bad_comparison_value', NULL)
@@ -90,15 +100,12 @@ WHERE reasons = ''
 
 
 def load_orders(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    load_id: str = LOAD_ID,
-    strict: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """De-duplicate, type and validate the staged orders, and write the clean table."""
     tables, output = open_folders(spark, data_dir, output_dir)
-    return load.load_orders(tables["staging_orders"], tables["channels"], output, load_id, strict)
+    inputs = tables["staging_orders"], tables["channels"]
+    return load.load_orders(*inputs, output, load_id_for(*inputs), strict)
 
 
 # Which row gets which id is open, so the statements of numbered tables leave the ids out.
@@ -111,15 +118,12 @@ WHERE reasons = ''
 
 
 def load_spend(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    load_id: str = LOAD_ID,
-    strict: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """De-duplicate, type and validate the staged spend, and write the clean, numbered table."""
     tables, output = open_folders(spark, data_dir, output_dir)
-    return load.load_spend(tables["staging_spend"], tables["channels"], output, load_id, strict)
+    inputs = tables["staging_spend"], tables["channels"]
+    return load.load_spend(*inputs, output, load_id_for(*inputs), strict)
 
 
 LOAD_ALERTS_SQL = f"""
@@ -132,15 +136,12 @@ WHERE reasons = ''
 
 
 def load_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    load_id: str = LOAD_ID,
-    strict: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Type and validate the staged alerts, and write the clean, numbered table."""
     tables, output = open_folders(spark, data_dir, output_dir)
-    return load.load_alerts(tables["staging_alerts"], tables["channels"], output, load_id, strict)
+    inputs = tables["staging_alerts"], tables["channels"]
+    return load.load_alerts(*inputs, output, load_id_for(*inputs), strict)
 
 
 QUARANTINE_ORDERS_SQL = f"""
@@ -153,7 +154,7 @@ def quarantine_orders(
 ) -> DataFrame:
     """Set aside the staged orders that cannot be loaded, with every reason."""
     tables, output = open_folders(spark, data_dir, output_dir)
-    return load.quarantine(cleaning.check_orders(tables["staging_orders"]), "orders", output)
+    return load.quarantine(_checked(tables, "orders"), "orders", output)
 
 
 QUARANTINE_SPEND_SQL = f"""
@@ -166,7 +167,7 @@ def quarantine_spend(
 ) -> DataFrame:
     """Set aside the staged spend rows that cannot be loaded, with every reason."""
     tables, output = open_folders(spark, data_dir, output_dir)
-    return load.quarantine(cleaning.check_spend(tables["staging_spend"]), "spend", output)
+    return load.quarantine(_checked(tables, "spend"), "spend", output)
 
 
 QUARANTINE_ALERTS_SQL = f"""
@@ -179,10 +180,10 @@ def quarantine_alerts(
 ) -> DataFrame:
     """Set aside the staged alerts that cannot be loaded, with every reason."""
     tables, output = open_folders(spark, data_dir, output_dir)
-    return load.quarantine(cleaning.check_alerts(tables["staging_alerts"]), "alerts", output)
+    return load.quarantine(_checked(tables, "alerts"), "alerts", output)
 
 
-_QUARANTINED = {
+QUARANTINED = {
     "staging_orders": QUARANTINE_ORDERS_SQL,
     "staging_spend": QUARANTINE_SPEND_SQL,
     "staging_alerts": QUARANTINE_ALERTS_SQL,
@@ -193,7 +194,7 @@ ENFORCE_CONSTRAINTS_SQL = " UNION ALL ".join(
     SELECT '{table}' AS source_table, reason, count(*) AS row_count
     FROM (SELECT unnest(string_split(reasons, ',')) AS reason FROM ({rows})) GROUP BY reason
     """
-    for table, rows in _QUARANTINED.items()
+    for table, rows in QUARANTINED.items()
 )
 
 
@@ -201,25 +202,28 @@ def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the loads: how many rows each constraint would turn away."""
     tables = Warehouse(spark, data_dir)
     return union_all(
-        violation_counts(check(tables[f"staging_{feed}"])).select(
+        violation_counts(_checked(tables, feed)).select(
             F.lit(f"staging_{feed}").alias("source_table"), "*"
         )
-        for feed, check in cleaning.CHECKS.items()
+        for feed in cleaning.CHECKS
     )
 
 
-WRITE_CLEAN_TABLE_SQL = f"SELECT * FROM warehouse_orders UNION ALL {LOAD_ORDERS_SQL}"
+WRITE_CLEAN_TABLE_SQL = f"""
+SELECT * FROM warehouse_orders
+UNION ALL
+SELECT * FROM ({LOAD_ORDERS_SQL})
+WHERE lower(transaction_id) NOT IN (SELECT lower(transaction_id) FROM warehouse_orders)
+"""
 
 
 def write_clean_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str = LOAD_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the valid staged orders to a copy of the stored ones, without matching their ids."""
+    """Append the valid staged orders to a copy of the stored ones, quarantining ids in use."""
     tables, output = open_folders(spark, data_dir, output_dir)
-    orders, ids = output.table("warehouse_orders"), standard_channel_ids(tables["channels"])
-    orders.append(tables["warehouse_orders"], "history")
-    orders.append(accepted(cleaning.check_orders(tables["staging_orders"], ids)), load_id)
-    return orders.read()
+    inputs = tables["staging_orders"], tables["channels"]
+    return merge.insert_orders(tables["warehouse_orders"], *inputs, output, load_id_for(*inputs))
 
 
 ASSIGN_SURROGATE_KEY_SQL = f"""

@@ -1,10 +1,32 @@
-"""Queries that fold the staged delivery into the stored history."""
+"""Queries that fold the staged delivery into the stored history.
+
+The output folder starts as a copy of the given history. If it is used again, a new delivery is
+merged into what it holds by then, and one that it has seen changes nothing.
+"""
+
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from truetally.jobs import merge
-from truetally.queries.defaults import LOAD_ID, open_folders
-from truetally.queries.loads import LOAD_ORDERS_SQL, LOAD_SPEND_SQL
+from truetally.jobs import merge, publish, update
+from truetally.jobs.build import seed_channels
+from truetally.jobs.changes import record_changes
+from truetally.jobs.load import adopt_history
+from truetally.jobs.steps import load_id_for, run_together
+from truetally.operators.frames import union_all
+from truetally.plans.channel_reports import DAILY_REVENUE_VIEW, DAILY_SPEND_VIEW
+from truetally.queries import channel_reports as reports
+from truetally.queries.alerts import ALERT_REVENUE_CONTEXT_SQL
+from truetally.queries.defaults import AS_OF, open_folders
+from truetally.queries.loads import LOAD_ALERTS_SQL, LOAD_ORDERS_SQL, LOAD_SPEND_SQL, QUARANTINED
+from truetally.queries.quality_log import APPEND_QUALITY_LOG_SQL
+from truetally.queries.quality_report import QUALITY_BREAKDOWN_SQL
+from truetally.sources.scratch import materialize
+from truetally.sources.warehouse import Warehouse, change_feed
+
+_HISTORY = "warehouse_orders", "warehouse_spend", "warehouse_alerts"
 
 UPSERT_ORDERS_SQL = f"""
 WITH incoming AS ({LOAD_ORDERS_SQL})
@@ -22,13 +44,11 @@ WHERE lower(transaction_id) NOT IN (SELECT lower(transaction_id) FROM incoming)
 """
 
 
-def upsert_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str = LOAD_ID
-) -> DataFrame:
+def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored orders after merging in late, resent and corrected ones."""
     tables, output = open_folders(spark, data_dir, output_dir)
-    stored, staged = tables["warehouse_orders"], tables["staging_orders"]
-    return merge.upsert_orders(stored, staged, tables["channels"], output, load_id)
+    inputs = tables["staging_orders"], tables["channels"]
+    return merge.upsert_orders(tables["warehouse_orders"], *inputs, output, load_id_for(*inputs))
 
 
 _SAME_CAMPAIGN_DAY = """
@@ -49,12 +69,25 @@ FROM warehouse_spend AS old_row ANTI JOIN incoming AS new_row ON {_SAME_CAMPAIGN
 
 
 def merge_spend_restatements(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str = LOAD_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The stored spend after replacing the campaign days that the staged spend restates."""
     tables, output = open_folders(spark, data_dir, output_dir)
-    stored, staged = tables["warehouse_spend"], tables["staging_spend"]
-    return merge.merge_spend(stored, staged, tables["channels"], output, load_id)
+    inputs = tables["staging_spend"], tables["channels"]
+    return merge.merge_spend(tables["warehouse_spend"], *inputs, output, load_id_for(*inputs))
+
+
+APPEND_ALERTS_SQL = f"""
+SELECT * EXCLUDE (alert_id), 'kept' AS action FROM warehouse_alerts
+UNION ALL SELECT *, 'inserted' FROM ({LOAD_ALERTS_SQL})
+"""
+
+
+def append_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The stored alerts after adding the valid staged ones under new ids."""
+    tables, output = open_folders(spark, data_dir, output_dir)
+    inputs = tables["staging_alerts"], tables["channels"]
+    return merge.append_alerts(tables["warehouse_alerts"], *inputs, output, load_id_for(*inputs))
 
 
 REFRESH_DAILY_REVENUE_SQL = f"""
@@ -74,9 +107,150 @@ HAVING old_order_count <> new_order_count OR old_revenue IS DISTINCT FROM new_re
 
 
 def refresh_daily_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_id: str = LOAD_ID
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Update stored daily revenue for the staged orders, and list the figures that changed."""
     tables, output = open_folders(spark, data_dir, output_dir)
-    stored, staged = tables["warehouse_orders"], tables["staging_orders"]
-    return merge.refresh_daily_revenue(stored, staged, tables["channels"], output, load_id)
+    inputs = tables["warehouse_orders"], tables["staging_orders"], tables["channels"]
+    return merge.refresh_daily_revenue(*inputs, output, load_id_for(*inputs))
+
+
+ORDER_CHANGE_FEED_SQL = f"""
+WITH merged AS ({UPSERT_ORDERS_SQL})
+SELECT 0 AS delivery, 'added' AS change, * FROM warehouse_orders
+UNION ALL
+SELECT 1, 'added', * EXCLUDE (action) FROM merged WHERE action IN ('inserted', 'updated')
+UNION ALL
+SELECT 1, 'withdrawn', * FROM warehouse_orders
+WHERE lower(transaction_id) IN (SELECT lower(transaction_id) FROM merged WHERE action = 'updated')
+"""
+
+
+def order_change_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What the history and then the staged delivery added to the orders and withdrew from them."""
+    _, output = open_folders(spark, data_dir, output_dir)
+    upsert_orders(spark, data_dir, output.root)
+    record_changes(output)
+    return output[change_feed("warehouse_orders")]
+
+
+def _copy_history(tables: Warehouse, output: Warehouse, *names: str) -> None:
+    steps = [partial(adopt_history, output, name, tables[name]) for name in names]
+    run_together(output.spark, [*steps, partial(seed_channels, output, tables["channels"])])
+
+
+def _after_merging(statement: str) -> str:
+    """A statement in which the warehouse tables have the staging tables merged in."""
+    return f"""
+    WITH new_orders AS ({UPSERT_ORDERS_SQL}), new_spend AS ({MERGE_SPEND_RESTATEMENTS_SQL}),
+         new_alerts AS ({APPEND_ALERTS_SQL})
+    SELECT * FROM (
+        WITH warehouse_orders AS (SELECT * EXCLUDE (action) FROM new_orders),
+             warehouse_spend AS (SELECT 0 AS spend_id, * EXCLUDE (action) FROM new_spend),
+             warehouse_alerts AS (SELECT 0 AS alert_id, * EXCLUDE (action) FROM new_alerts)
+        SELECT * FROM ({statement})
+    )
+    """
+
+
+def _delivery_counts(number: int) -> str:
+    """What merging the staging tables does to each table, given `logged` earlier log entries."""
+    merges = [
+        ("orders", UPSERT_ORDERS_SQL, "coalesce(sum(revenue), 0)"),
+        ("spend", MERGE_SPEND_RESTATEMENTS_SQL, "coalesce(sum(net_spend), 0)"),
+        ("alerts", APPEND_ALERTS_SQL, "NULL"),
+    ]
+    facts = [
+        f"""
+        SELECT {number} AS delivery, '{feed}' AS tbl,
+               (SELECT count(*) FROM warehouse_{feed}) AS rows_before, loaded AS rows_loaded,
+               (SELECT count(*) FROM warehouse_{feed}) - kept AS rows_replaced,
+               (SELECT count(*) FROM ({QUARANTINED[f"staging_{feed}"]})) AS rows_rejected,
+               kept + loaded AS rows_after, amount_after
+        FROM (
+            SELECT count(*) FILTER (action = 'kept') AS kept, count(*) - kept AS loaded,
+                   {amount}::DECIMAL(20, 2) AS amount_after
+            FROM ({merged})
+        )
+        """
+        for feed, merged, amount in merges
+    ]
+    log = f"""
+        SELECT {number}, 'data_quality_log', earlier, loaded, 0, 0, earlier + loaded, NULL
+        FROM (SELECT count(*) AS loaded FROM ({APPEND_QUALITY_LOG_SQL})),
+             (SELECT count(*) AS earlier FROM logged WHERE delivery < {number})
+    """
+    return " UNION ALL ".join([*facts, log])
+
+
+UPDATE_WAREHOUSE_SQL = f"""
+WITH logged AS (
+    SELECT 0 AS delivery FROM data_quality_log UNION ALL SELECT 1 FROM ({APPEND_QUALITY_LOG_SQL})
+)
+{_delivery_counts(1)}
+UNION ALL ({_after_merging(f"WITH {reports.FRESHLY_STAGED} {_delivery_counts(2)}")})
+"""
+
+
+def update_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Apply the staging tables and then the raw exports, and reconcile every table after each."""
+    tables, output = open_folders(spark, data_dir, output_dir)
+    _copy_history(tables, output, *_HISTORY, "data_quality_log")
+    return union_all(
+        update.update_warehouse(output, delivery, as_of).select(F.lit(n).alias("delivery"), "*")
+        for n, delivery in enumerate([tables, tables["export_lines"]], start=1)
+    )
+
+
+_TOTALS = "total_revenue", "total_spend", "NULL"
+
+# Each published dataset's statement, and its columns of revenue, spend and issues.
+_PUBLISHED = {
+    "daily_roas": (reports.DAILY_ROAS_SQL, "total_revenue", "total_net_spend", "NULL"),
+    "monthly_revenue": (reports.MONTHLY_REVENUE_SQL, "monthly_revenue", "NULL", "NULL"),
+    "channel_performance": (reports.CHANNEL_PERFORMANCE_SQL, *_TOTALS),
+    "kpi_totals": (reports.KPI_TOTALS_SQL, *_TOTALS),
+    "alert_revenue_context": (ALERT_REVENUE_CONTEXT_SQL, "revenue_that_day", "NULL", "NULL"),
+    "quality_breakdown": (QUALITY_BREAKDOWN_SQL, "NULL", "NULL", "n"),
+    DAILY_REVENUE_VIEW: (reports.DAILY_REVENUE_BY_CHANNEL_SQL, "total_revenue", "NULL", "NULL"),
+    DAILY_SPEND_VIEW: (reports.DAILY_SPEND_BY_CHANNEL_SQL, "NULL", "total_net_spend", "NULL"),
+}
+
+
+def _receipt(dataset: str) -> list[str]:
+    _, revenue, spend, issues = _PUBLISHED[dataset]
+    return [
+        f"'{dataset}' AS dataset",
+        "count(*) AS row_count",
+        f"CAST(sum({revenue}) AS DECIMAL(30, 2)) AS revenue",
+        f"CAST(sum({spend}) AS DECIMAL(30, 2)) AS spend",
+        f"CAST(sum({issues}) AS BIGINT) AS issues",
+    ]
+
+
+PUBLISH_DASHBOARD_DATASETS_SQL = _after_merging(
+    " UNION ALL ".join(
+        f"SELECT {', '.join(_receipt(dataset))} FROM ({statement})"
+        for dataset, (statement, *_) in _PUBLISHED.items()
+    )
+)
+
+
+def publish_dashboard_datasets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Publish, merge the staged delivery, publish again, and tell what a reader then finds."""
+    tables, output = open_folders(spark, data_dir, output_dir)
+    _copy_history(tables, output, *_HISTORY)
+    staged = tables.as_stored("staging_orders")
+    publish.publish_datasets(output, output, as_of, staged)
+    merge.merge_delivery(tables, output, as_of)
+    datasets = publish.publish_datasets(output, output, as_of, staged)
+
+    found = {name: spark.read.parquet(output.published_path(name)) for name in datasets}
+    found |= {view: spark.table(view) for view in (DAILY_REVENUE_VIEW, DAILY_SPEND_VIEW)}
+    return materialize(union_all(rows.selectExpr(_receipt(name)) for name, rows in found.items()))

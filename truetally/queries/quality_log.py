@@ -80,7 +80,7 @@ def append_quality_log(
     tables, output = open_folders(spark, data_dir, output_dir)
     output.table("data_quality_log").append(tables["data_quality_log"], "history")
     staged = tables["staging_orders"], tables["staging_spend"]
-    return load.append_quality_log(*staged, output, load_id_for(as_of), as_of)
+    return load.append_quality_log(*staged, output, load_id_for(*staged), as_of)
 
 
 QUALITY_LOG_SUMMARY_SQL = """

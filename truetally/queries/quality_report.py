@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from truetally.functions.calendar import time_literal
-from truetally.jobs.quality import publish_breakdown, report_issues
+from truetally.jobs.quality import check_table, publish_breakdown, report_issues
+from truetally.operators.frames import union_all
 from truetally.plans import quality_report, quality_rules
 from truetally.plans.quality_rules import SCHEMA, STANDARDIZATION, VALIDATION
 from truetally.queries import snippets as sql
@@ -69,7 +70,8 @@ FROM staging_orders GROUP BY lower(transaction_id) HAVING count(*) > 1
 
 def qa_duplicate_raw_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """An issue for each transaction id that repeats as delivered."""
-    return quality_report.raw_key_issues(_staged(spark, data_dir)).select("issue_type", "issue")
+    issues = quality_report.key_issues(_staged(spark, data_dir), [SCHEMA])
+    return issues.select("issue_type", "issue")
 
 
 QA_DUPLICATE_CLEAN_KEYS_SQL = f"""
@@ -82,7 +84,8 @@ FROM ({STANDARDIZE_ORDERS_SQL}) GROUP BY issue HAVING count(*) > 1
 
 def qa_duplicate_clean_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """An issue for each transaction id that repeats once its padding is stripped."""
-    return quality_report.clean_key_issues(_staged(spark, data_dir)).select("issue_type", "issue")
+    issues = quality_report.key_issues(_staged(spark, data_dir), [STANDARDIZATION])
+    return issues.select("issue_type", "issue")
 
 
 QA_UNPARSEABLE_TIMESTAMP_SQL = _row_rule_sql(
@@ -239,9 +242,10 @@ def write_issue_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Write the CSV report and return a receipt: its name and the rows it holds per stage."""
-    folder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("report")
-    written = qa_issue_report(spark, data_dir, output_dir, as_of).select(folder, "stage")
-    return written.groupBy("report", "stage").agg(F.count("*").alias("n"))
+    tables, output = open_folders(spark, data_dir, output_dir)
+    run = report_issues(tables.as_stored("staging_orders"), output.reports_path, as_of)
+    report = F.lit(run.report_path.rpartition("/")[2]).alias("report")
+    return run.issues.groupBy(report, "stage").agg(F.count("*").alias("n"))
 
 
 QA_STAGE_SUMMARY_SQL = f"""
@@ -267,6 +271,50 @@ def quality_breakdown(
     return publish_breakdown(issues, output, as_of)
 
 
+# The stored orders lack `channel`, add `channel_id`, and declare four required columns nullable.
+CHECK_CATALOG_TABLES_SQL = f"""
+SELECT 'staging_orders' AS source_table, * FROM ({QUALITY_BREAKDOWN_SQL})
+UNION ALL
+SELECT 'warehouse_orders', found[1], found[2], count(*)
+FROM (
+    SELECT unnest([
+        if(order_timestamp IS NULL, ['standardization', 'unparseable_timestamp'], NULL),
+        if(revenue IS NULL, ['standardization', 'unparseable_revenue'], NULL),
+        if(revenue <= 0, ['standardization', 'non_positive_revenue'], NULL),
+        if(order_timestamp > {sql.NOW}, ['validation', 'future_order'], NULL),
+        if(std > 0 AND revenue > mean + 3 * std, ['validation', 'revenue_outlier'], NULL),
+        if({sql.stripped("customer_id")} <> '', NULL, ['validation', 'missing_customer_id']),
+        if(revenue IS NULL, ['validation', 'missing_revenue_clean'], NULL)
+    ]) AS found
+    FROM warehouse_orders,
+         (SELECT avg(revenue) AS mean, stddev_samp(revenue) AS std FROM warehouse_orders)
+    UNION ALL
+    SELECT ['schema', 'duplicate_raw_key']
+    FROM warehouse_orders GROUP BY lower(transaction_id) HAVING count(*) > 1
+    UNION ALL
+    SELECT ['standardization', 'duplicate_clean_key']
+    FROM warehouse_orders GROUP BY {sql.stripped("transaction_id")} HAVING count(*) > 1
+    UNION ALL SELECT ['schema', unnest(['missing_column', 'unexpected_column'])]
+    UNION ALL SELECT ['schema', 'nullability_mismatch'] FROM range(4)
+)
+WHERE found IS NOT NULL GROUP BY found
+"""
+
+
+def check_catalog_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Check the raw and the typed orders by their catalog names, each into a report of its own."""
+    tables, output = open_folders(spark, data_dir, output_dir)
+    counts = []
+    for name in ("staging_orders", "warehouse_orders"):
+        tables.as_stored(name).createOrReplaceTempView(f"checked_{name}")
+        issues = check_table(spark, f"checked_{name}", output.reports_path, as_of).issues
+        source = F.lit(name).alias("source_table")
+        counts.append(quality_report.breakdown(issues).select(source, "*"))
+    return union_all(counts)
+
+
 ORDER_TRUST_BY_DAY_SQL = f"""
 WITH judged AS (
     SELECT order_timestamp_clean::DATE AS order_date,

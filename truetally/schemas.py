@@ -98,6 +98,8 @@ ALERTS = columns(
     current_period_value=MONEY,
     comparison_period_value=MONEY,
 )
+# What the merge that wrote a fact row did with it; stored beside the declared columns.
+ACTION = text_columns("action")
 QUALITY_LOG = columns(
     log_id=LONG,
     source_table=TEXT,

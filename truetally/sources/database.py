@@ -1,10 +1,27 @@
-"""Staging tables that live in a relational database."""
+"""Staging tables that live in a catalog or in a relational database."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+class Database(NamedTuple):
+    """How to reach an outside database; see `read_database_table`."""
+
+    url: str
+    spread: str
+    slices: int = 8
+    properties: Mapping[str, str] | None = None
+
+
+def read_named_table(spark: SparkSession, name: str, database: Database | None = None) -> DataFrame:
+    """A table of the session's catalog or, if one is given, of an outside database."""
+    if database is None:
+        return spark.table(name)
+    return read_database_table(spark, table=name, **database._asdict())
+
+
 def slice_predicates(spread: str, slices: int) -> list[str]:
     """WHERE clauses that together select every row once, also where `spread` is null."""
     if slices < 1:

@@ -1,60 +1,84 @@
 """A folder of CSV exports as numbered lines, at rest or as the files arrive."""
 
 import re
+from collections.abc import Iterator
+from itertools import batched
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from truetally.operators.frames import literal_rows
-from truetally.operators.numbering import running_total
+from truetally.operators.broadcasting import broadcast_if_small
 from truetally.schemas import EXPORT_LINES, FEEDS
-from truetally.sources.filesystem import stream_reader
+from truetally.sources.filesystem import Folder, stream_reader
+from truetally.sources.scratch import materialize
 
-_EXPORT_FILES = "*.[cC][sS][vV]{,.gz}"
+_EXPORT_FILES = {"pathGlobFilter": "*.[cC][sS][vV]{,.gz}", "recursiveFileLookup": "true"}
+_FILES_PER_DELIVERY = 50_000
 
-# A file belongs to the first feed that its name mentions as a word, as in `orders_2024-12-01.csv`.
+# A file belongs to the first feed that its name, or else its path, mentions as a word, as in
+# `orders_2024-12-01.csv` or `orders/2024-12-01.csv`.
 _FEED_IN_FILE_NAME = f"(?<![a-z])({'|'.join(FEEDS)})(?![a-z])"
 
 
-def read_export_folder(
-    spark: SparkSession, folder: str, skip: DataFrame | None = None
-) -> DataFrame:
-    """Every line of the folder's `.csv` files, with its file, line number, feed and arrival.
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the `.csv` files in and below a folder, with its number, feed and arrival.
+
+    A file is known by its path below the folder, which is its `file_name`.
+    """
+    return number_lines(_scan(spark.read.options(**_EXPORT_FILES), folder, Folder(spark, folder)))
+
+
+def new_export_files(spark: SparkSession, folder: str, known: DataFrame) -> Iterator[DataFrame]:
+    """`read_export_folder` for the files whose `file_name` is not `known`; no other is opened.
 
-    Files whose `file_name` is in `skip` are not even opened. The paths of the others are handed
-    to Spark's reader, which lists them in this process in any case.
+    The files come in groups of bounded size, since Spark's reader holds their paths in one process.
     """
-    listing = spark.read.format("binaryFile").load(folder, pathGlobFilter=_EXPORT_FILES)
-    files = listing.select("path", F.substring_index("path", "/", -1).alias("file_name"))
-    if skip is not None:
-        files = files.join(skip, "file_name", "left_anti")
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files.collect()]
-    if not paths:
-        return literal_rows(spark, [], EXPORT_LINES)
-    return number_lines(_scan(spark.read, paths))
+    root = Folder(spark, folder)
+    listing = spark.read.format("binaryFile").load(folder, **_EXPORT_FILES)
+    files = listing.select("path", _below(root, F.col("path")).alias("file_name"))
+    new = files.join(known, "file_name", "left_anti").hint("rebalance")
+    for group in batched(new.toLocalIterator(), _FILES_PER_DELIVERY):
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in group]
+        yield number_lines(_scan(spark.read.options(**_EXPORT_FILES), paths, root))
 
 
 def watch_export_folder(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """The lines of arriving `.csv` files as a stream. Give each batch to `number_lines`."""
-    return _scan(stream_reader(spark, options).option("pathGlobFilter", _EXPORT_FILES), folder)
+    reader = stream_reader(spark, options).options(**_EXPORT_FILES)
+    return _scan(reader, folder, Folder(spark, folder))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Number freshly scanned lines within their file, however many tasks read parts of it."""
-    placed = scanned.withColumn("position", F.monotonically_increasing_id())
-    numbered = running_total(placed, ["file_name"], F.col("block_start"), "position")
-    return numbered.withColumnRenamed("running_total", "line_no").select(EXPORT_LINES.names)
+    """Number freshly scanned lines within their file, however many tasks read parts of it.
 
+    No line is shuffled or sorted: only the number of lines in each part is.
+    """
+    part = ["file_name", "block_start"]
+    placed = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
+    parts = placed.groupBy(part).agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+    through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block_start"))
+    shifts = materialize(parts.select(*part, (through - F.col("last")).alias("shift")))
+    numbered = placed.join(broadcast_if_small(shifts), part)
+    return numbered.withColumn("line_no", F.expr("position + shift")).select(EXPORT_LINES.names)
+
+
+def _below(root: Folder, path: Column) -> Column:
+    return F.regexp_replace(path, f"^[^/]*(//[^/]*)?(/[^/]+){{{root.depth()}}}/", "")
 
-def _scan(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    # Spark reports file names percent-encoded, but leaves `+` as it is.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+def _scan(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], root: Folder
+) -> DataFrame:
+    # Spark reports paths percent-encoded, but leaves `+` as it is.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    own_name_first = F.concat_ws("/", F.substring_index("file_name", "/", -1), "file_name")
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return reader.text(paths).select(
-        name.alias("file_name"),
+    lines = reader.text(paths).select(
+        _below(root, path).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.regexp_extract(F.lower(name), _FEED_IN_FILE_NAME, 1).alias("feed"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("received_at"),
         F.col("value").alias("line_text"),
     )
+    feed = F.regexp_extract(F.lower(own_name_first), _FEED_IN_FILE_NAME, 1)
+    return lines.withColumn("feed", feed)

@@ -30,12 +30,31 @@ class Folder:
         """Whether a file or folder has this path."""
         return self._files.exists(self._hadoop_path)
 
+    def absolute(self) -> str:
+        """The path from the root of its file system, with the scheme."""
+        return self._files.makeQualified(self._hadoop_path).toString()
+
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._files.makeQualified(self._hadoop_path).depth()
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self.exists():
             return []
-        entries = self._files.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Joined in the JVM, any number of entries costs the same few calls.
+        jvm, entries = self.spark._jvm, self._files.listStatus(self._hadoop_path)
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        joined = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def create(self) -> None:
+        """Create this folder, unless it exists."""
+        self._files.mkdirs(self._hadoop_path)
+
+    def touch(self) -> None:
+        """Create an empty file with this path, unless it exists."""
+        self._files.createNewFile(self._hadoop_path)
 
     def publish_as(self, target: "Folder") -> None:
         """Give a finished folder its final name in one step. Nothing is ever overwritten."""
@@ -48,5 +67,5 @@ class Folder:
         """Create this folder, which must be new, and remove it when the application ends."""
         if self.exists():
             raise FileExistsError(self.path)
-        self._files.mkdirs(self._hadoop_path)
+        self.create()
         self._files.deleteOnExit(self._hadoop_path)

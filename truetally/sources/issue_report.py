@@ -1,6 +1,7 @@
 """The flagged issues report as CSV, for people and dashboard tools."""
 
 from datetime import datetime
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +21,26 @@ _DIALECT = {
 }
 
 
-def write_issue_report(ordered_issues: DataFrame, folder: str, as_of: datetime) -> str:
+def write_issue_report(
+    ordered_issues: DataFrame, folder: str, as_of: datetime, contents: str
+) -> str:
     """Write the report for one as-of time, unless it exists, and return its path.
 
     The report is a folder of CSV parts, each with the header. Read in name order, they hold the
-    issues in the order given.
+    issues in the order given. If that time already has reports of other issues, they stay, and
+    this one's name ends in `_2`, `_3` and so on.
+
+    Args:
+        contents: a fingerprint of the issues.
     """
-    reports = Folder(ordered_issues.sparkSession, folder)
-    report = reports / f"flagged_issues_report_{as_of:%Y%m%d_%H%M%S}"
+    reports, marker = Folder(ordered_issues.sparkSession, folder), f"_contents-{contents}"
+    name = f"flagged_issues_report_{as_of:%Y%m%d_%H%M%S}"
+    editions = (reports / (f"{name}_{number}" if number > 1 else name) for number in count(1))
+    report = next(one for one in editions if not one.exists() or (one / marker).exists())
     if not report.exists():
         pending = reports / f"_pending-{uuid4().hex}"
         ordered_issues.select(REPORT_SCHEMA.names).write.csv(pending.path, **_DIALECT)
+        (pending / marker).touch()
         pending.publish_as(report)
     return report.path
 

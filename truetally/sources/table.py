@@ -2,7 +2,8 @@
 
 Every write goes to a hidden folder, which is then renamed to `commit=<number>-<kind>-<label>`.
 Readers never see half a write, and a write whose label is already there is skipped, which is what
-lets jobs and streams resume. No stored file is changed or removed.
+lets jobs and streams resume. A commit adds rows, or replaces the whole table or some of its
+partitions. No stored file is changed or removed.
 
 Like a streaming checkpoint, a table needs one writer at a time and a file system that renames
 folders atomically.
@@ -10,23 +11,46 @@ folders atomically.
 
 import dataclasses
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from truetally.operators.frames import literal_rows
 from truetally.sources.filesystem import Folder, stream_reader
 
 _DELTA = "delta"
 _FULL = "full"
+_PERIODS = "periods"
 _COMPACTION = "compaction"
 _LABEL = r"[A-Za-z0-9_.-]+"
-_COMMIT_NAME = re.compile(rf"commit=([0-9]+)-({_DELTA}|{_FULL})-({_LABEL})")
+_COMMIT_NAME = re.compile(rf"commit=([0-9]+)-({_DELTA}|{_FULL}|{_PERIODS})-({_LABEL})")
 _REMOVED = "_removed"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Period(NamedTuple):
+    """Partitioning by the `month` or the `day` of a date or time column."""
+
+    unit: str
+    column: str
+
+    def start(self, moment: Column | None = None) -> Column:
+        """The first day of the period of each row, or of another moment."""
+        day = F.to_date(self.column if moment is None else moment)
+        return day if self.unit == "day" else F.trunc(day, self.unit)
+
+    def starts_in(self, rows: DataFrame) -> set[date | None]:
+        """The periods that some rows fall in; the calendar bounds their number."""
+        return {row[0] for row in rows.select(self.start()).distinct().collect()}
+
+    def folder_name(self, start: date | None) -> str:
+        """The name that Spark gives the partition of a period."""
+        return f"{self.unit}={start or _NULL_PARTITION}"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -37,27 +61,36 @@ class Layout:
         schema: the declared columns; if None, those of the stored files.
         key: SQL expressions that identify a row. Only a table with a key takes upserts.
         partition_by: columns that become folders within each commit.
+        period: instead, a calendar period that does. Such a table can be replaced in part.
         sort_by: columns by which each file is sorted, so that filters on them can skip pages.
         compact_after: the number of live commits at which an upsert also compacts the table.
+        bookkeeping: further stored columns that only the table's writer reads.
     """
 
     schema: StructType | None = None
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    period: Period | None = None
     sort_by: tuple[str, ...] = ()
     compact_after: int | None = None
+    bookkeeping: StructType | None = None
 
 
 class Commit(NamedTuple):
-    """One finished write. A full commit supersedes all commits that sort before it."""
+    """One finished write. A full commit supersedes all commits before it."""
 
     number: int
     kind: str
     label: str
 
+    @property
+    def is_full(self) -> bool:
+        """Whether it replaced the whole table."""
+        return self.kind == _FULL
+
     @property
     def folder_name(self) -> str:
-        """The name under which the commit is stored; names sort as commits do."""
+        """The name under which the commit is stored."""
         return f"commit={self.number:010d}-{self.kind}-{self.label}"
 
 
@@ -72,16 +105,19 @@ class Table:
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
         matches = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
-        return [Commit(int(match[1]), match[2], match[3]) for match in matches]
+        commits = [Commit(int(match[1]), match[2], match[3]) for match in matches]
+        return sorted(commits, key=lambda commit: (commit.number, commit.label == _COMPACTION))
+
+    def writes(self) -> list[Commit]:
+        """The commits that brought rows, as opposed to compactions."""
+        return [commit for commit in self.commits() if commit.label != _COMPACTION]
 
     def live_commits(self) -> list[Commit]:
         """The commits that make up the table now.
 
         The files of the others may be archived, but their folders record what has been done.
         """
-        commits = self.commits()
-        full = [index for index, commit in enumerate(commits) if commit.kind == _FULL]
-        return commits[full[-1] :] if full else commits
+        return _live(self.commits())
 
     def appended_labels(self) -> list[str]:
         """The labels of all appends and upserts, oldest first."""
@@ -89,8 +125,8 @@ class Table:
 
     def last_label(self) -> str | None:
         """The label of the latest write, which names the table's present contents."""
-        labels = [commit.label for commit in self.commits() if commit.label != _COMPACTION]
-        return labels[-1] if labels else None
+        writes = self.writes()
+        return writes[-1].label if writes else None
 
     def has(self, label: str) -> bool:
         """Whether the write with this label has finished."""
@@ -100,14 +136,35 @@ class Table:
         """The table as it is now; later writes do not change the returned rows."""
         return self._current_rows(self.live_commits())
 
+    def read_through(self, number: int) -> DataFrame:
+        """The table as it was after the commit with this number."""
+        commits = [commit for commit in self.commits() if commit.number <= number]
+        return self._current_rows(_live(commits))
+
     def read_commit(self, label: str) -> DataFrame:
-        """The rows that one write brought."""
-        return self._current_rows([commit for commit in self.commits() if commit.label == label])
+        """The rows that the latest write with this label brought."""
+        return self._current_rows([self.commit_of(label)])
+
+    def commit_of(self, label: str) -> Commit:
+        """The latest write with this label, which must have finished."""
+        return [commit for commit in self.commits() if commit.label == label][-1]
+
+    def read_periods(self, starts: Collection[date | None]) -> DataFrame:
+        """The current rows of some periods. The files of the others are not even listed."""
+        wanted = set(map(self.layout.period.folder_name, starts))
+        return self._scan_periods(self.live_commits(), wanted).select(self.layout.schema.names)
+
+    def read_between(self, first: date, last: date) -> DataFrame:
+        """The current rows from one day to another, read from their periods alone."""
+        period = self.layout.period
+        in_periods = F.col(period.unit).between(period.start(F.lit(first)), last)
+        on_days = F.to_date(period.column).between(first, last)
+        rows = self._scan_periods(self.live_commits()).where(in_periods & on_days)
+        return rows.select(self.layout.schema.names)
 
     def stream(self, **options: str | int) -> DataFrame:
         """The appended rows, past and future, as a stream. Compaction does not repeat them."""
-        full = [commit for commit in self.commits() if commit.kind == _FULL]
-        if self.layout.key or any(commit.label != _COMPACTION for commit in full):
+        if self.layout.key or any(commit.kind != _DELTA for commit in self.writes()):
             raise ValueError(f"{self.folder.path} has rows replaced, so it cannot feed a stream")
         reader = stream_reader(self.spark, options).schema(self.read().schema)
         return reader.parquet(f"{self.folder.path}/commit=[0-9]*-{_DELTA}-*")
@@ -117,10 +174,21 @@ class Table:
         schema = StructType([*self.layout.schema, *extra])
         return Table(self.spark, self.folder.path, dataclasses.replace(self.layout, schema=schema))
 
+    def with_bookkeeping(self) -> "Table":
+        """The same table, read with the bookkeeping columns of its layout."""
+        if not self.layout.bookkeeping:
+            return self
+        plain = dataclasses.replace(self.layout, bookkeeping=None)
+        return Table(self.spark, self.folder.path, plain).showing(self.layout.bookkeeping)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make `rows` the whole table. Without a label, every call writes anew."""
+        """Make `rows` the whole table, unless the latest write has this label."""
         self._write_next(rows, _FULL, label or uuid4().hex)
 
+    def replace_periods(self, rows: DataFrame, starts: Collection[date | None], label: str) -> None:
+        """Make `rows` all that some periods hold, in one step, and leave the others alone."""
+        self._write_next(rows, _PERIODS, label, starts)
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows to the table."""
         self._write_next(rows, _DELTA, label)
@@ -143,21 +211,36 @@ class Table:
         if len(live) > 1:
             # Taking the number of the last commit read keeps any later write ahead of this one.
             number = live[-1].number
-            rows = self._current_rows(live).hint("rebalance", *self.layout.partition_by)
-            self._write(rows, Commit(number, _FULL, _COMPACTION))
-
-    def _write_next(self, rows: DataFrame, kind: str, label: str) -> None:
+            rows = self.with_bookkeeping()._current_rows(live)
+            self._write(self.in_few_files(rows), Commit(number, _FULL, _COMPACTION))
+
+    def in_few_files(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that writing them gives each partition as few files as its size needs."""
+        if period := self.layout.period:
+            dated = rows.withColumn(period.unit, period.start())
+            return dated.hint("rebalance", period.unit).drop(period.unit)
+        return rows.hint("rebalance", *self.layout.partition_by)
+
+    def _write_next(
+        self, rows: DataFrame, kind: str, label: str, starts: Collection[date | None] = ()
+    ) -> None:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
-        commits = self.commits()
-        if all(commit.label != label for commit in commits):
-            self._write(rows, Commit(commits[-1].number + 1 if commits else 1, kind, label))
-
-    def _write(self, rows: DataFrame, commit: Commit) -> None:
-        pending = self.folder / f"_pending-{uuid4().hex}"
+        writes = self.writes()
+        if all(commit.label != label for commit in (writes[-1:] if kind == _FULL else writes)):
+            self._write(rows, Commit(writes[-1].number + 1 if writes else 1, kind, label), starts)
+
+    def _write(self, rows: DataFrame, commit: Commit, starts: Collection[date | None] = ()) -> None:
+        pending, period = self.folder / f"_pending-{uuid4().hex}", self.layout.period
+        folders = self.layout.partition_by
+        if period:
+            rows, folders = rows.withColumn(period.unit, period.start()), (period.unit,)
         if self.layout.sort_by:
-            rows = rows.sortWithinPartitions(*self.layout.partition_by, *self.layout.sort_by)
-        rows.write.partitionBy(*self.layout.partition_by).parquet(pending.path)
+            rows = rows.sortWithinPartitions(*folders, *self.layout.sort_by)
+        rows.write.partitionBy(*folders).parquet(pending.path)
+        # The folder of a period that has become empty still has to hide the earlier ones.
+        for name in {period.folder_name(start) for start in starts}:
+            (pending / name).create()
         pending.publish_as(self.folder / commit.folder_name)
 
     def _current_rows(self, commits: Sequence[Commit]) -> DataFrame:
@@ -168,6 +251,8 @@ class Table:
             return self._scan(commits, self.spark.read).drop("commit")
         if not commits:
             return literal_rows(self.spark, [], schema)
+        if self.layout.period:
+            return self._scan_periods(commits).select(schema.names)
         if self.layout.key:
             return self._newest_per_key(commits).select(schema.names)
         return self._scan(commits, self.spark.read.schema(schema)).select(schema.names)
@@ -184,7 +269,28 @@ class Table:
             rows = rows.join(later, "_key", "left_anti").unionByName(newest)
         return rows.where(~F.col(_REMOVED).eqNullSafe(True))
 
+    def _scan_periods(self, commits: Sequence[Commit], wanted: set[str] | None = None) -> DataFrame:
+        """The partitions that no later commit has replaced, with their period as a column."""
+        paths, replaced = [], set()
+        for commit in reversed(commits):
+            folder = self.folder / commit.folder_name
+            held = {name for name in folder.names() if "=" in name}
+            live = (held if wanted is None else held & wanted) - replaced
+            whole = live and live == held
+            paths += [folder.path] if whole else [f"{folder.path}/{name}" for name in sorted(live)]
+            if commit.kind == _PERIODS:
+                replaced |= held
+        schema = StructType([*self.layout.schema, StructField(self.layout.period.unit, DateType())])
+        if not paths:
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+
     def _scan(self, commits: Sequence[Commit], reader: DataFrameReader) -> DataFrame:
         """The stored rows of some commits, with their folder's name in the column `commit`."""
         paths = [f"{self.folder.path}/{commit.folder_name}" for commit in commits]
         return reader.option("basePath", self.folder.path).parquet(*paths)
+
+
+def _live(commits: list[Commit]) -> list[Commit]:
+    full = [index for index, commit in enumerate(commits) if commit.is_full]
+    return commits[full[-1] :] if full else commits

@@ -1,14 +1,16 @@
 """A folder of named tables: what the jobs read from and write to."""
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from truetally import schemas
 from truetally.schemas import DATE, LONG, MONEY_TOTAL, TEXT, TIME, columns
 from truetally.sources.filesystem import Folder, stream_reader
-from truetally.sources.table import Layout, Table
+from truetally.sources.scratch import materialize
+from truetally.sources.table import Layout, Period, Table
 
 # Tables of totals are small enough to rewrite as a stream goes. Row-level tables are compacted
 # on the operator's schedule instead.
@@ -19,9 +21,26 @@ def _with_reasons(staging: StructType) -> StructType:
     return schemas.text_columns(*staging.names, "reasons")
 
 
-def _totals(key: StructType, values: StructType) -> Layout:
-    schema = StructType([*key, *values])
-    return Layout(schema, key=tuple(key.names), compact_after=_COMPACT_TOTALS_AFTER)
+def _totals(key: StructType, values: StructType, bookkeeping: StructType | None = None) -> Layout:
+    return Layout(
+        StructType([*key, *values]),
+        key=tuple(key.names),
+        compact_after=_COMPACT_TOTALS_AFTER,
+        bookkeeping=bookkeeping,
+    )
+
+
+def _facts(schema: StructType, time: str) -> Layout:
+    return Layout(schema, period=Period("month", time), sort_by=(time,))
+
+
+def _changes(facts: StructType) -> Layout:
+    return Layout(StructType([*columns(delivery=IntegerType(), change=TEXT), *facts]))
+
+
+def change_feed(name: str) -> str:
+    """The name of the append-only table that records what each load did to a fact table."""
+    return f"{name}_changes"
 
 
 _CHANNEL_DAY = columns(order_date=DATE, channel_name=TEXT)
@@ -33,9 +52,12 @@ LAYOUTS = {
     "staging_orders": Layout(schemas.STAGING_ORDERS),
     "staging_spend": Layout(schemas.STAGING_SPEND),
     "staging_alerts": Layout(schemas.STAGING_ALERTS),
-    "warehouse_orders": Layout(schemas.ORDERS, sort_by=("order_timestamp",)),
-    "warehouse_spend": Layout(schemas.SPEND, sort_by=("spend_date",)),
-    "warehouse_alerts": Layout(schemas.ALERTS, sort_by=("alert_date",)),
+    "warehouse_orders": _facts(schemas.ORDERS, "order_timestamp"),
+    "warehouse_spend": _facts(schemas.SPEND, "spend_date"),
+    "warehouse_alerts": _facts(schemas.ALERTS, "alert_date"),
+    change_feed("warehouse_orders"): _changes(schemas.ORDERS),
+    change_feed("warehouse_spend"): _changes(schemas.SPEND),
+    change_feed("warehouse_alerts"): _changes(schemas.ALERTS),
     "data_quality_log": Layout(schemas.QUALITY_LOG),
     "quarantine_orders": Layout(_with_reasons(schemas.STAGING_ORDERS)),
     "quarantine_spend": Layout(_with_reasons(schemas.STAGING_SPEND)),
@@ -49,7 +71,9 @@ LAYOUTS = {
         _CHANNEL_DAY, columns(total_revenue=MONEY_TOTAL, order_count=LONG, known_orders=LONG)
     ),
     "live_daily_revenue": _totals(
-        _CHANNEL_DAY, columns(total_revenue=MONEY_TOTAL, order_count=LONG)
+        _CHANNEL_DAY,
+        columns(total_revenue=MONEY_TOTAL, order_count=LONG),
+        bookkeeping=columns(known_orders=LONG),
     ),
     "live_daily_roas": _totals(
         _CHANNEL_DAY,
@@ -73,17 +97,19 @@ LAYOUTS = {
     ),
     "live_alert_context": Layout(schemas.ALERT_CONTEXT),
     "live_checkouts": Layout(
-        columns(
-            customer_id=TEXT, product=TEXT, order_timestamp=TIME, transaction_id=TEXT, month=DATE
-        ),
-        partition_by=("month",),
+        columns(customer_id=TEXT, product=TEXT, order_timestamp=TIME, transaction_id=TEXT),
+        period=Period("day", "order_timestamp"),
     ),
     "live_checkout_runs": Layout(
         columns(
-            customer_id=TEXT, product=TEXT, first_order=TIME, last_order=TIME, transactions=LONG
+            customer_id=TEXT,
+            product=TEXT,
+            first_order=TIME,
+            last_order=TIME,
+            transactions=LONG,
+            run_day=DATE,
         ),
-        key=("customer_id", "product", "first_order"),
-        compact_after=_COMPACT_TOTALS_AFTER,
+        period=Period("day", "run_day"),
     ),
 }
 
@@ -93,12 +119,19 @@ class Warehouse:
 
     A table is either delivered, as a Parquet file or folder `<name>.parquet` that is only ever
     read, or written by the jobs, as the `Table` in `<name>/`. A written table takes precedence.
+    Datasets for other tools are published as plain Parquet folders, `published/<name>/`.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Warehouse) and self.root == other.root
+
+    def __hash__(self) -> int:
+        return hash(self.root)
+
     @property
     def reports_path(self) -> str:
         """The folder of the flagged issues reports."""
@@ -109,8 +142,9 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{name}", LAYOUTS.get(name, Layout()))
 
     def __contains__(self, name: str) -> bool:
-        delivered = Folder(self.spark, self._delivered_path(name))
-        return bool(self.table(name).commits()) or delivered.exists()
+        paths = self.published_path(name), self.delivered_path(name)
+        is_plain = any(Folder(self.spark, path).exists() for path in paths)
+        return is_plain or bool(self.table(name).commits())
 
     def __getitem__(self, name: str) -> DataFrame:
         """All rows of a table, read with its declared schema."""
@@ -121,8 +155,8 @@ class Warehouse:
         if name.startswith("staging_"):
             # Exports drift, and a lost column would read as nulls: as orders without revenue, say.
             if lost := sorted(set(schema.names) - set(self.as_stored(name).columns)):
-                raise ValueError(f"{self._delivered_path(name)} lacks the columns {lost}")
-        return self.spark.read.schema(schema).parquet(self._delivered_path(name))
+                raise ValueError(f"{self.delivered_path(name)} lacks the columns {lost}")
+        return self.spark.read.schema(schema).parquet(self.delivered_path(name))
 
     def facts(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The stored orders, spend and channels, in the order in which the reports take them."""
@@ -133,11 +167,39 @@ class Warehouse:
         table = self.table(name)
         if table.commits():
             return table.read()
-        return self.spark.read.parquet(self._delivered_path(name))
+        published = Folder(self.spark, self.published_path(name))
+        if published.exists():
+            # A copy stays readable when the next version takes the folder's place.
+            return materialize(self.spark.read.parquet(published.path))
+        return self.spark.read.parquet(self.delivered_path(name))
+
+    def publish(self, name: str, rows: DataFrame) -> None:
+        """Make `rows` all that any Parquet reader finds at the dataset's `published_path`.
+
+        The earlier version steps aside to `published/_earlier/`. A stop leaves the old rows, the
+        new ones or, until the next run, none; never a mix.
+        """
+        current = Folder(self.spark, self.published_path(name))
+        pending = Folder(self.spark, self.published_path(f"_pending-{uuid4().hex}"))
+        rows.write.parquet(pending.path)
+        if current.exists():
+            earlier = Folder(self.spark, self.published_path("_earlier"))
+            earlier.create()
+            current.publish_as(earlier / f"{name}-{uuid4().hex}")
+        pending.publish_as(current)
+
+    def published_path(self, name: str) -> str:
+        """The folder, always the same, that holds a published dataset."""
+        return f"{self.root}/published/{name}"
 
     def stream(self, name: str, **options: str | int) -> DataFrame:
-        """An append-only table as a stream; options such as `maxBytesPerTrigger` size batches."""
-        table = self.table(name)
+        """An append-only table as a stream; options such as `maxBytesPerTrigger` size batches.
+
+        A fact table that the jobs maintain streams its change feed, with `delivery` and `change`.
+        """
+        table, changes = self.table(name), self.table(change_feed(name))
+        if changes.commits():
+            return changes.stream(**options)
         if table.commits():
             return table.stream(**options)
         reader = stream_reader(self.spark, options).schema(table.layout.schema)
@@ -148,7 +210,8 @@ class Warehouse:
         """Where a stream that writes to this warehouse records its progress."""
         return f"{self.root}/_checkpoints/{stream_name}"
 
-    def _delivered_path(self, name: str) -> str:
+    def delivered_path(self, name: str) -> str:
+        """Where another tool puts a table for the jobs to read."""
         return f"{self.root}/{name}.parquet"
 
 

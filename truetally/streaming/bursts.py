@@ -2,8 +2,10 @@
 
 A run is a longest sequence of such orders in quick succession, and a burst is a run with several
 transaction ids. A row of any age may extend a run or join two, which a session window could only
-allow by rewriting all its output in every batch. Instead the checkouts are stored by month, and a
-batch looks again only at the days around its own rows.
+allow by rewriting all its output in every batch. Instead checkouts and runs are stored by day, a
+run under each day that it covers, and a batch reads and rewrites only the days around its own rows.
+
+A checkout that a change feed later withdraws was still submitted, so it stays in its run.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,16 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from truetally.domain import RESUBMISSION_SECONDS
-from truetally.functions.calendar import month_start
 from truetally.operators.frames import union_all
 from truetally.operators.sessions import with_session_start
 from truetally.operators.skew import join_lookup
 from truetally.plans.double_orders import checkouts
+from truetally.sources.scratch import materialize
+from truetally.sources.table import Table
 from truetally.sources.warehouse import Warehouse
+from truetally.streaming.reports import sign_of
 from truetally.streaming.runner import start
 
 _KEY = ["customer_id", "product"]
-_KEY_DAY = [*_KEY, "day"]
+_KEY_DAY = [*_KEY, "run_day"]
 
 
 def start_burst_watch(
@@ -33,51 +37,49 @@ def start_burst_watch(
     history, runs = warehouse.table("live_checkouts"), warehouse.table("live_checkout_runs")
 
     def write(batch: DataFrame, label: str) -> None:
-        has_history, earlier = bool(history.commits()), history.read()
-        history.append(batch.withColumn("month", month_start("order_timestamp")), label)
+        history.append(history.in_few_files(batch), label)
         events = history.read_commit(label).withColumn("is_new", F.lit(True))
-        if has_history:
-            around = _surroundings(events, earlier, runs.read(), max_gap_seconds)
-            events = union_all([events, around])
+        if runs.commits():
+            events = union_all([events, _surroundings(events, history, runs, max_gap_seconds)])
         placed = with_session_start(events, _KEY, "order_timestamp", max_gap_seconds)
-        runs.upsert(_changed_runs(placed), label, remove=F.col("transactions") == 0)
-
-    arriving = checkouts(orders).select(*_KEY, "order_timestamp", "transaction_id")
+        changed = materialize(_with_days(_changed_runs(placed), "first_order", "last_order"))
+        days = runs.layout.period.starts_in(changed)
+        others = runs.read_periods(days).join(changed, [*_KEY, "first_order"], "left_anti")
+        current = others.unionByName(changed.where(F.col("transactions") > 0))
+        runs.replace_periods(runs.in_few_files(current), days, label)
+
+    submitted = checkouts(orders.where(sign_of(orders) > 0))
+    arriving = submitted.select(*_KEY, "order_timestamp", "transaction_id")
     return start(arriving, warehouse, "live_checkout_runs", write, every)
 
 
 def bursts(warehouse: Warehouse) -> DataFrame:
     """The stored runs that span at least two transaction ids."""
-    return warehouse.table("live_checkout_runs").read().where(F.col("transactions") > 1)
+    runs = warehouse.table("live_checkout_runs").read()
+    return runs.where("transactions > 1 AND run_day = to_date(first_order)").drop("run_day")
 
 
 def _with_days(rows: DataFrame, first: Column | str, last: Column | str) -> DataFrame:
-    return rows.withColumn("day", F.explode(F.sequence(F.to_date(first), F.to_date(last))))
+    return rows.withColumn("run_day", F.explode(F.sequence(F.to_date(first), F.to_date(last))))
 
 
-def _surroundings(
-    new: DataFrame, earlier: DataFrame, runs: DataFrame, max_gap_seconds: int
-) -> DataFrame:
-    """The earlier checkouts that could share a run with a new one.
+def _surroundings(new: DataFrame, history: Table, runs: Table, max_gap_seconds: int) -> DataFrame:
+    """The stored checkouts that could share a run with a new one.
 
     The start of each stored run among them is marked by one more row, without a transaction id.
     """
     time, gap = F.col("order_timestamp"), F.make_dt_interval(secs=F.lit(max_gap_seconds))
-    near_days = _with_days(new, time - gap, time + gap).select(_KEY_DAY).distinct()
-    near_runs = (
-        _with_days(runs, "first_order", "last_order")
-        .join(near_days, _KEY_DAY, "left_semi")
-        .drop("day")
-        .distinct()
-    )
+    calendar_days = runs.layout.period.starts_in
+    near_days = materialize(_with_days(new, time - gap, time + gap).select(_KEY_DAY).distinct())
+    near_runs = runs.read_periods(calendar_days(near_days)).join(near_days, _KEY_DAY, "left_semi")
+    near_runs = materialize(near_runs.drop("run_day").distinct())
     run_days = _with_days(near_runs, "first_order", "last_order").select(_KEY_DAY)
     days = near_days.union(run_days).distinct()
 
-    calendar_months = [row[0] for row in days.select(month_start("day")).distinct().collect()]
-    in_months = earlier.where(F.col("month").isin(calendar_months))
-    nearby = join_lookup(in_months.withColumn("day", F.to_date(time)), days, _KEY_DAY, "left_semi")
+    on_days = history.read_periods(calendar_days(days)).withColumn("run_day", F.to_date(time))
+    nearby = join_lookup(on_days, days, _KEY_DAY, "left_semi")
     marks = near_runs.select(*_KEY, F.col("first_order").alias("order_timestamp"))
-    return union_all([nearby.drop("day"), marks])
+    return union_all([nearby.drop("run_day"), marks])
 
 
 def _changed_runs(placed: DataFrame) -> DataFrame:

@@ -1,18 +1,29 @@
-"""Keeping the daily reports current from streams of typed orders, spend and alerts."""
+"""Keeping the daily reports current from streams of typed orders, spend and alerts.
 
-from pyspark.sql import DataFrame
+A stream is either plain rows or a change feed. Revenue and ROAS follow a feed's corrections: a
+withdrawn row is taken out of its day again. Alerts are never taken back.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from truetally.functions.metrics import total
+from truetally.functions.metrics import roas, total
+from truetally.jobs.changes import ADDED
 from truetally.plans import alerts as alert_plans
-from truetally.plans import channel_reports
-from truetally.plans.channels import with_channel_name
+from truetally.plans.channels import sum_by_channel_name, with_channel_name
 from truetally.sources.scratch import cached
 from truetally.sources.warehouse import Warehouse
 from truetally.streaming.runner import start
 
 
+def sign_of(stream: DataFrame) -> Column:
+    """1 for an added row and -1 for a withdrawn one. Plain rows are all added."""
+    if "change" not in stream.columns:
+        return F.lit(1)
+    return F.when(F.col("change") == ADDED, 1).otherwise(-1)
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first comes.
 
@@ -33,16 +44,20 @@ def start_daily_revenue(
 ) -> StreamingQuery:
     """Keep revenue per day and channel in `live_daily_revenue`, counting identical rows once."""
     name, day = "live_daily_revenue", ["order_date", "channel_name"]
-    table = warehouse.table(name)
+    table = warehouse.table(name).with_bookkeeping()
 
     def write(new_orders: DataFrame, label: str) -> None:
-        with cached(channel_reports.daily_revenue(new_orders, channels)) as added:
-            so_far = table.read().join(added, day, "left_semi")
-            days = so_far.unionByName(added).groupBy(day)
-            sums = total("total_revenue"), F.sum("order_count")
-            table.upsert(days.agg(*sums).toDF(*added.columns), label)
+        by_id = new_orders.groupBy("order_date", "channel_id").agg(*_order_sums())
+        with cached(sum_by_channel_name(by_id, channels, ["order_date"])) as moved:
+            so_far = table.read().join(moved, day, "left_semi")
+            days = so_far.unionByName(moved).groupBy(day).agg(*_order_sums())
+            days = days.withColumn("total_revenue", _known_revenue())
+            table.upsert(days, label, remove=F.col("order_count") == 0)
 
-    return start(first_sightings(orders), warehouse, name, write, every, large_state=True)
+    # The state holds a digest in place of each order's texts.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*_exact_values(orders))), 256)).alias("digest")
+    sightings = first_sightings(orders.select(digest, *_order_movements(orders)))
+    return start(sightings, warehouse, name, write, every, large_state=True)
 
 
 def start_daily_roas(
@@ -56,11 +71,29 @@ def start_daily_roas(
 
     The streams are stacked rather than joined, so the state is one small row per channel day.
     """
-    facts = with_channel_name(channel_reports.stack_facts(orders, spend), channels)
-    days = facts.groupBy("day", "channel_name").agg(*channel_reports.day_totals())
-    name = "live_daily_roas"
-    updates = channel_reports.roas_of_days(days)
-    return start(updates, warehouse, name, warehouse.table(name).upsert, every)
+    sign, name = sign_of(spend), "live_daily_roas"
+    costs = spend.select(
+        F.col("spend_date").alias("order_date"),
+        "channel_id",
+        (sign * F.col("net_spend")).alias("net_spend"),
+        sign.alias("spend_rows"),
+    )
+    facts = orders.select(_order_movements(orders)).unionByName(costs, allowMissingColumns=True)
+    cost_sums = total("net_spend").alias("total_net_spend"), F.sum("spend_rows").alias("spend_rows")
+    days = (
+        with_channel_name(facts, channels)
+        .groupBy("order_date", "channel_name")
+        .agg(*_order_sums(), *cost_sums)
+        .dropna(subset=["order_count", "spend_rows"])
+        .withColumn("total_revenue", _known_revenue())
+        .withColumn("roas", roas("total_revenue", "total_net_spend"))
+    )
+
+    def write(updates: DataFrame, label: str) -> None:
+        one_sided = F.least("order_count", "spend_rows") == 0
+        warehouse.table(name).upsert(updates, label, remove=one_sided)
+
+    return start(days, warehouse, name, write, every)
 
 
 def start_alert_context(
@@ -79,4 +112,31 @@ def start_alert_context(
     def write(batch: DataFrame, label: str) -> None:
         warehouse.table(name).append(alert_plans.enrich(batch, days, channels), label)
 
-    return start(alerts, warehouse, name, write, every)
+    return start(alerts.where(sign_of(alerts) > 0), warehouse, name, write, every)
+
+
+def _exact_values(rows: DataFrame) -> list[Column]:
+    """The columns as text, since JSON alone would cut times to milliseconds."""
+    return [F.col(name).cast("string").alias(name) for name in rows.columns]
+
+
+def _order_movements(orders: DataFrame) -> list[Column]:
+    """Where each order counts, and by how much it moves the sums there."""
+    sign = sign_of(orders)
+    return [
+        F.to_date("order_timestamp").alias("order_date"),
+        F.col("channel_id"),
+        (sign * F.col("revenue")).alias("total_revenue"),
+        sign.alias("order_count"),
+        F.when(F.isnull("revenue"), 0).otherwise(sign).alias("known_orders"),
+    ]
+
+
+def _order_sums() -> list[Column]:
+    counts = [F.sum(name).alias(name) for name in ("order_count", "known_orders")]
+    return [total("total_revenue").alias("total_revenue"), *counts]
+
+
+def _known_revenue() -> Column:
+    """A day's revenue, which is unknown again once every order with an amount is withdrawn."""
+    return F.when(F.col("known_orders") > 0, F.col("total_revenue"))
