@@ -167,8 +167,8 @@ def test_daily_revenue_follows_one_delivery_after_another(spark, staged, channel
     build_warehouse(delivery(*first), warehouse, AS_OF)
     moved = staged_order("T1", order_timestamp="4/5/2024 9:05", revenue="7.00")
     blanked = staged_order("T2", order_timestamp="2/5/2024 9:05", revenue="")
-    for day, arriving in enumerate([moved, blanked, blanked], 2):
-        merge.merge_delivery(delivery(arriving), warehouse, datetime(2025, 1, day))
+    for day, arriving in enumerate([[moved], [blanked], [blanked, blanked]], 2):
+        merge.merge_delivery(delivery(*arriving), warehouse, datetime(2025, 1, day))
         recount = channel_reports.daily_revenue(warehouse["warehouse_orders"], channels)
         assert bag(warehouse["daily_revenue"].drop("known_orders")) == bag(recount)
 

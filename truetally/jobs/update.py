@@ -53,17 +53,17 @@ def _reconcile(warehouse: Warehouse, load_id: str) -> DataFrame:
     names = [*FEEDS, _LOG]
     parts = [literal_rows(warehouse.spark, [(name,) for name in names], text_columns("tbl"))]
     for name in names:
-        amount = [F.col(_MERGED[name][1]).alias("amount")] if name in _MERGED else []
         for kind, rows in _rows_by_kind(warehouse, name, load_id).items():
+            is_summed = kind == "rows_after" and name in _MERGED
+            amount = [F.col(_MERGED[name][1]).alias("amount")] if is_summed else []
             parts.append(rows.select(F.lit(name).alias("tbl"), F.lit(kind).alias("kind"), *amount))
 
-    after = total_or_zero(F.when(F.col("kind") == "rows_after", F.col("amount")))
     return (
         union_all(parts)
         .groupBy("tbl")
         .agg(
             *[F.count_if(F.col("kind") == kind).alias(kind) for kind in _COUNTS],
-            F.when(F.col("tbl").isin(*_MERGED), after).alias("amount_after"),
+            F.when(F.col("tbl").isin(*_MERGED), total_or_zero("amount")).alias("amount_after"),
         )
     )
 
