@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from tests.llm.corpus import LARGE_SCALE_PLANS, classes, documents, edited, jaccard, prose
 from tests.support import bag, rows, settings
 from truetally.llm import line_dedup
@@ -48,9 +50,20 @@ def test_one_line_of_each_component_stays(spark):
     assert Counter((key, text, tuple(gone)) for key, text, gone in found) == plain_dedup(given)
 
 
-def test_the_default_bands_find_nearly_all_pairs_just_above_the_threshold(spark):
-    originals = [prose(seed, 4 + seed % 80) for seed in range(600)]
-    pairs = [(line, line[: len(line) * 5 // 6 + 2]) for line in originals]
+def shortened(seed: int) -> tuple[str, str]:
+    line = prose(seed, 4 + seed % 80)
+    return line, line[: len(line) * 5 // 6 + 2]
+
+
+def stuttering(seed: int) -> tuple[str, str]:
+    """Deliberately corrupted lines, which repeat the same few words more and less often."""
+    words = prose(seed, 2 + seed % 5, "aéiou語").split()
+    return tuple("".join(f"{word} " * times for word in words).strip() for times in (9, 200))
+
+
+@pytest.mark.parametrize("make_pair", [shortened, stuttering])
+def test_the_default_bands_find_nearly_all_similar_pairs(spark, make_pair):
+    pairs = list(map(make_pair, range(600)))
     assert all(0.8 <= jaccard(*map(shingles, pair)) for pair in pairs)
     lines = line_dedup._lines(documents(spark, list(enumerate(map("\n".join, pairs)))))
     tagged = lines.selectExpr("node", "line", "place.document.doc_id AS repeats")

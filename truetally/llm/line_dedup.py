@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 
 from truetally.llm import buckets, union_find
 from truetally.llm.columns import broadcast_if_light, document_key, keyed_rows, let
+from truetally.operators.frames import any_of
 from truetally.session import default_settings
 from truetally.sources.scratch import FREE_SHUFFLES, materialize
 
+_PADDING = " \t\r"
+
 # Unlike in a string, any character of this encoding is reached in constant time.
 _FIXED_WIDTH, _CHAR_BYTES = "UTF-32", 4
 _SHINGLES_PER_BIN = 4
+# Of a hash, ten bits choose the band, ten the bin, and the rest compete there.
+_VALUE_BITS = 44
 
 # Room for all the bands of a task's lines in the first and faster of Spark's two hash tables.
 _LARGE_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
@@ -130,7 +135,10 @@ def _lines(documents: DataFrame) -> DataFrame:
     # A generator that reads the key makes Spark compute it once per text, and not once per line.
     split = F.when(F.col("document.text_hash").isNotNull(), F.split("text", "\n"))
     numbered = keyed.select("document", F.posexplode(split).alias("line_no", "raw"))
-    line = F.btrim("raw", F.lit(" \t\r")).alias("line")
+    # `btrim` is slow, and few lines need it.
+    raw = F.col("raw")
+    is_padded = any_of([raw < "!", *map(raw.endswith, _PADDING)])
+    line = F.when(is_padded, F.btrim(raw, F.lit(_PADDING))).otherwise(raw).alias("line")
     lines = numbered.select(F.struct("document", "line_no").alias("place"), line)
     return lines.where(F.col("line") != "").withColumn("node", F.xxhash64("line"))
 
@@ -141,42 +149,47 @@ def _signatures(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     A shingle's hash chooses one bin of one band, and each bin keeps its smallest hash. A line with
     too few shingles to fill the bins throws them again under other hashes, which count only where
     all earlier throws missed (Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching", 2017).
-    The lines are already partitioned by node, so no shingle is shuffled.
+    Hashes too large to win a bin skip the aggregation. The lines are already partitioned by node,
+    so no shingle is shuffled.
     """
     _, chars, bands, size = similarity
-    throws = F.sequence(F.lit(1), _throws(F.col("line"), chars, bands * size))
-    thrown = distinct.select("node", "repeats", "line", F.explode(throws).alias("throw"))
-    encoded = thrown.withColumn("line", F.encode("line", _FIXED_WIDTH))
-    placed = encoded.withColumn("start", F.explode(_starts(F.col("line"), chars)))
-    shingle = _shingle(F.col("line"), F.col("start"), chars)
-    hashed = placed.withColumn("hash", F.xxhash64("throw", shingle))
+    # As generators, these are computed once per line and not deferred into the loops below.
+    lines = distinct.withColumn("encoded", F.explode(F.array(F.encode("line", _FIXED_WIDTH))))
+    shingles = F.greatest(F.length("encoded") / _CHAR_BYTES - chars + 1, F.lit(1))
+    limit = _throws(F.col("line"), shingles, chars, bands * size) * 2**_VALUE_BITS
+    lines = lines.withColumn("limit", F.explode(F.array(limit.cast("long"))))
+    throws = F.sequence(F.lit(0), F.shiftright(F.col("limit") - 1, _VALUE_BITS))
+    placed = lines.withColumn("throw", F.explode(throws))
+    placed = placed.withColumn("start", F.explode(_starts(F.col("encoded"), chars)))
+    shingle = _shingle(F.col("encoded"), F.col("start"), chars)
 
     def choice(among: int, lowest_bit: int) -> Column:
         return F.shiftright(F.shiftright("hash", lowest_bit).bitwiseAND(2**10 - 1) * among, 10)
 
-    binned = hashed.select(
-        "node",
-        "repeats",
-        choice(bands, 0).alias("band"),
-        choice(size, 10).alias("bin"),
-        F.shiftleft("throw", 44).bitwiseOR(F.shiftrightunsigned("hash", 20)).alias("value"),
-    )
-    minima = [F.min(F.when(F.col("bin") == number, F.col("value"))) for number in range(size)]
-    return binned.groupBy("node", "repeats", "band").agg(F.xxhash64(*minima).alias("bucket"))
+    high_bits = F.shiftrightunsigned("hash", 64 - _VALUE_BITS)
+    value = F.shiftleft("throw", _VALUE_BITS).bitwiseOR(high_bits)
+    hashed = placed.withColumn("hash", F.xxhash64("throw", shingle))
+    contenders = hashed.where(value < F.col("limit"))
+    minima = [F.min(F.when(choice(size, 10) == number, value)) for number in range(size)]
+    by_band = contenders.groupBy("node", "repeats", choice(bands, 0).alias("band"))
+    return by_band.agg(F.xxhash64(*minima).alias("bucket"))
 
 
-def _throws(line: Column, chars: int, bins: int) -> Column:
-    """How often a line must throw its shingles for a few different ones to land in every bin.
+def _throws(line: Column, shingles: Column, chars: int, bins: int) -> Column:
+    """How often, or for what part, a line throws its shingles for a few to land in every bin.
 
-    A line that repeats itself has fewer than its length suggests, which its middle one reveals.
+    A line that repeats itself has fewer different ones than its length suggests. How often some of
+    them recur reveals that.
     """
-    length = F.length(line)
-    middle = F.substring(line, F.shiftright(F.greatest(length - chars, F.lit(0)), 1) + 1, chars)
-    covered = F.octet_length(line) - F.octet_length(F.replace(line, middle))
-    shingles = F.greatest(length - chars + 1, F.lit(1))
-    period = shingles / covered * F.octet_length(middle)
-    different = F.least(shingles, F.greatest(period, F.lit(bins)))
-    return F.ceil(_SHINGLES_PER_BIN * bins / different)
+    size, data = F.octet_length(line), line.cast("binary")
+
+    def occurrences(quarter: int) -> Column:
+        # Probing bytes spares counting characters; a probe may begin or end inside one.
+        probe = F.substring(data, F.ceil(size / 4 * quarter), chars).cast("string")
+        return (size - F.octet_length(F.replace(line, probe))) / chars
+
+    different = shingles / F.greatest(F.lit(1), *map(occurrences, (1, 2, 3)))
+    return _SHINGLES_PER_BIN * bins / F.least(shingles, F.greatest(different, F.lit(bins)))
 
 
 def _shingle_set(line: Column, chars: int) -> Column:
