@@ -41,7 +41,7 @@ def test_scores_are_the_weighted_vote_of_the_nearest_examples(spark, model):
     assert any(0.1 < score < 0.9 for score in found.values())
     for key, cosines in enumerate(latent_vectors(pa.array(texts), model) @ model.examples.T):
         nearest = np.argsort(-cosines)[:30]
-        wanted = np.average(model.labels[nearest], weights=cosines[nearest].clip(0))
+        wanted = np.average(model.labels[nearest], weights=cosines[nearest].clip(0) ** 4)
         assert found[key] == pytest.approx(wanted, abs=1e-4)
 
 
@@ -76,7 +76,9 @@ def test_empty_tables_and_wordless_examples(spark, model):
     assert rows(score_quality(one, wordless)) == [(1, 0.0, 0)]
 
 
-def test_held_out_sample_labels_are_predicted(spark, sample_dir):
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_held_out_sample_labels_are_predicted(spark, sample_root, size):
+    sample_dir = str(sample_root / size)
     truth = {row["doc_id"]: row["quality"] for row in sample_rows(sample_dir, "labels")}
     found = queries.quality_classifier(spark, sample_dir).collect()
     assert all(row.held_out == (fold_of(row.doc_id, 5) == 0) for row in found)

@@ -21,6 +21,8 @@ _WORD_TERMS, _SHAPE_TERMS = 512, 256
 _TERMS = _WORD_TERMS + 2 * _SHAPE_TERMS
 _PRODUCTS_PER_BLOCK = 2**21
 _TIE = 1e-6
+# A vote weighs this power of its cosine, so that a few close examples outvote many distant ones.
+_SHARPNESS = 4
 
 
 def _byte_class(byte: int) -> int:
@@ -92,8 +94,8 @@ def score_quality(
 ) -> DataFrame:
     """One row per document: `doc_id`, `score` and `predicted`, 1 from `threshold` up, else 0.
 
-    The score is the mean label of the nearest examples, weighted by cosine; all that tie for the
-    last place vote. A null or wordless text, or one like no example, gets the examples' mean
+    The score is the mean label of the nearest examples, weighted by similarity; all that tie for
+    the last place vote. A null or wordless text, or one like no example, gets the examples' mean
     label, and 0.5 if there are none. Null and repeated ids pass through.
     """
     scored = documents.select("doc_id", _score(documents, model, neighbours).alias("score"))
@@ -130,7 +132,7 @@ def _vote(texts: pa.Array, model: QualityModel, neighbours: int) -> np.ndarray:
         cosines = vectors[start : start + block] @ model.examples.T
         bar = np.maximum(np.partition(cosines, last_place)[:, last_place] - _TIE, _TIE)
         text, example = np.divmod(np.flatnonzero(cosines >= bar[:, None]), len(model.labels))
-        weights = cosines[text, example]
+        weights = cosines[text, example].astype(np.float64) ** _SHARPNESS
         total = np.bincount(text, weights, len(cosines))
         good = np.bincount(text, weights * model.labels[example], len(cosines))
         np.divide(good, total, out=scores[start : start + block], where=total > 0)
