@@ -54,7 +54,7 @@ def test_arrays_of_all_tasks_are_added_up(spark):
     def count(batches):
         for batch in batches:
             counts = np.bincount(batch["id"].to_numpy() % 5000, minlength=9000)
-            yield from tasks.array_parts({"ids": counts}).to_batches()
+            yield from tasks.array_parts({"ids": counts})
 
     parts = spark.range(0, 15_000, numPartitions=4).mapInArrow(count, tasks.ARRAY_PARTS)
     assert tasks.sum_array_parts(parts)["ids"].tolist() == [3] * 5000 + [0] * 4000

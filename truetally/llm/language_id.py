@@ -191,7 +191,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for rows in tasks.slices(texts):
                 totals[language.as_py()] = totals.get(language.as_py(), 0) + _count(texts[rows])
-    yield from tasks.array_parts(totals).to_batches()
+    return tasks.array_parts(totals)
 
 
 def _count(texts: pa.Array) -> np.ndarray:

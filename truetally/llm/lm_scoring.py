@@ -149,7 +149,8 @@ def _sum_over_shards(
 ) -> np.ndarray:
     """Add up what a function makes of each shard's events and their numbers of occurrences."""
 
-    def apply(shard: pa.Table) -> pa.Table:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = pa.Table.from_batches(batches)
         result = function(shard["key"].to_numpy().view(np.uint64), shard["n"].to_numpy())
         return tasks.array_parts({"sum": result})
 

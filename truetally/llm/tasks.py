@@ -1,7 +1,7 @@
 """Running NumPy inside Spark tasks with bounded memory, and adding up what the tasks count."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ ARRAY_PARTS = "name string, start long, size long, part binary"
 
 # What a row weighs besides its bytes, so that a slice of tiny texts has a bounded number of rows.
 _ROW_BYTES = 512
-_PART_VALUES = 2048
+_PART_VALUES, _PARTS_PER_BATCH = 2048, 128
 _MAX_HELD_COUNTS = 1_500_000
 
 
@@ -52,15 +52,14 @@ def per_slice(
     return F.arrow_udf(apply, schema).asNondeterministic()(column)
 
 
-def array_parts(named: Mapping[str, np.ndarray]) -> pa.Table:
+def array_parts(named: Mapping[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """One task's share of some flat arrays, as rows of `ARRAY_PARTS` for `sum_array_parts`."""
-    rows = [
-        {"name": name, "start": start, "size": len(array), "part": part.astype("<f8").tobytes()}
+    return _part_batches(
+        (name, start, len(array), part)
         for name, array in named.items()
         for start in range(0, len(array), _PART_VALUES)
         if (part := array[start : start + _PART_VALUES]).any()
-    ]
-    return _parts_table(rows)
+    )
 
 
 def sum_array_parts(parts: DataFrame) -> dict[str, np.ndarray]:
@@ -72,11 +71,7 @@ def sum_array_parts(parts: DataFrame) -> dict[str, np.ndarray]:
             for row in batch.to_pylist():
                 key = row["name"], row["start"], row["size"]
                 totals[key] = totals.get(key, 0) + np.frombuffer(row["part"], "<f8")
-        rows = [
-            {"name": name, "start": start, "size": size, "part": total.tobytes()}
-            for (name, start, size), total in totals.items()
-        ]
-        yield from _parts_table(rows).to_batches()
+        return _part_batches((*key, total) for key, total in totals.items())
 
     whole = {}
     summed = parts.repartition("name", "start").mapInArrow(add, ARRAY_PARTS)
@@ -92,8 +87,10 @@ def combine_counts(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
 
     def summed(held: list[pa.Table]) -> pa.Table:
         keys = [name for name in held[0].column_names if name != "n"]
-        groups = pa.concat_tables(held).group_by(keys, use_threads=False)
-        return groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).select([*keys, "n"])
+        sums = pa.concat_tables(held).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+        # Arrow would keep the hash table's memory for itself, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
+        return sums.rename_columns({"n_sum": "n"}).select([*keys, "n"])
 
     held = []
     for table in tables:
@@ -117,6 +114,8 @@ def frequent_from(counts: DataFrame, max_rows: int) -> int:
     return 1
 
 
-def _parts_table(rows: list[dict]) -> pa.Table:
-    types = {"name": pa.string(), "start": pa.int64(), "size": pa.int64(), "part": pa.binary()}
-    return pa.Table.from_pylist(rows, pa.schema(types))
+def _part_batches(parts: Iterable[tuple[str, int, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for some in batched(parts, _PARTS_PER_BATCH):
+        names, starts, sizes, values = zip(*some)
+        packed = [part.astype("<f8").tobytes() for part in values]
+        yield pa.record_batch({"name": names, "start": starts, "size": sizes, "part": packed})
