@@ -212,14 +212,9 @@ class Table:
             # Taking the number of the last commit read keeps any later write ahead of this one.
             number = live[-1].number
             rows = self.with_bookkeeping()._current_rows(live)
-            self._write(self.in_few_files(rows), Commit(number, _FULL, _COMPACTION))
-
-    def in_few_files(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that writing them gives each partition as few files as its size needs."""
-        if period := self.layout.period:
-            dated = rows.withColumn(period.unit, period.start())
-            return dated.hint("rebalance", period.unit).drop(period.unit)
-        return rows.hint("rebalance", *self.layout.partition_by)
+            if not self.layout.period:
+                rows = rows.hint("rebalance", *self.layout.partition_by)
+            self._write(rows, Commit(number, _FULL, _COMPACTION))
 
     def _write_next(
         self, rows: DataFrame, kind: str, label: str, starts: Collection[date | None] = ()
@@ -234,7 +229,9 @@ class Table:
         pending, period = self.folder / f"_pending-{uuid4().hex}", self.layout.period
         folders = self.layout.partition_by
         if period:
-            rows, folders = rows.withColumn(period.unit, period.start()), (period.unit,)
+            # Otherwise every task would leave a small file in every period.
+            rows = rows.withColumn(period.unit, period.start()).hint("rebalance", period.unit)
+            folders = (period.unit,)
         if self.layout.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.layout.sort_by)
         rows.write.partitionBy(*folders).parquet(pending.path)

@@ -37,7 +37,7 @@ def start_burst_watch(
     history, runs = warehouse.table("live_checkouts"), warehouse.table("live_checkout_runs")
 
     def write(batch: DataFrame, label: str) -> None:
-        history.append(history.in_few_files(batch), label)
+        history.append(batch, label)
         events = history.read_commit(label).withColumn("is_new", F.lit(True))
         if runs.commits():
             events = union_all([events, _surroundings(events, history, runs, max_gap_seconds)])
@@ -46,7 +46,7 @@ def start_burst_watch(
         days = runs.layout.period.starts_in(changed)
         others = runs.read_periods(days).join(changed, [*_KEY, "first_order"], "left_anti")
         current = others.unionByName(changed.where(F.col("transactions") > 0))
-        runs.replace_periods(runs.in_few_files(current), days, label)
+        runs.replace_periods(current, days, label)
 
     submitted = checkouts(orders.where(sign_of(orders) > 0))
     arriving = submitted.select(*_KEY, "order_timestamp", "transaction_id")
