@@ -19,6 +19,7 @@ THRESHOLD = 0.3
 
 _WORD_TERMS, _SHAPE_TERMS = 512, 256
 _TERMS = _WORD_TERMS + 2 * _SHAPE_TERMS
+_EXAMPLES_PER_BLOCK = 512
 _PRODUCTS_PER_BLOCK = 2**21
 _TIE = 1e-6
 # A vote weighs this power of its cosine, so that a few close examples outvote many distant ones.
@@ -79,14 +80,20 @@ def train_quality_model(
     if not len(examples):
         return QualityModel(np.zeros((_TERMS, 0), np.float32), np.zeros((0, 0)), np.zeros(0))
 
-    terms = arrays.as_matrix(examples["terms"], "<f2").astype(np.float32)
-    rarity = (1 + np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0)))).astype(np.float32)
-    weighted = _unit(terms * rarity)
-    strengths, axes = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
+    projection, vectors = _latent_space(arrays.as_matrix(examples["terms"], "<f2"), dimensions)
+    return QualityModel(projection, vectors, examples["label"].to_numpy().astype(np.float32))
+
+
+def _latent_space(terms: np.ndarray, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The map onto the strongest axes of the examples' TF-IDF vectors, and their vectors there."""
+    blocks = np.array_split(terms, 1 + len(terms) // _EXAMPLES_PER_BLOCK)
+    holders = sum((block > 0).sum(axis=0) for block in blocks)
+    rarity = (1 + np.log((1 + len(terms)) / (1 + holders))).astype(np.float32)
+    weighted = (_unit(block * rarity) for block in blocks)
+    strengths, axes = np.linalg.eigh(sum(block.T @ block for block in weighted).astype(np.float64))
     spanned = axes[:, strengths > 1e-6 * strengths[-1]]
     projection = (rarity[:, None] * spanned[:, -dimensions:]).astype(np.float32)
-    votes = examples["label"].to_numpy().astype(np.float32)
-    return QualityModel(projection, _unit(terms @ projection), votes)
+    return projection, np.vstack([_unit(block.astype(np.float32) @ projection) for block in blocks])
 
 
 def score_quality(
