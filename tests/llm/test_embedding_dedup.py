@@ -10,6 +10,7 @@ from tests.llm.corpus import LARGE_SCALE_PLANS, classes, with_clashing_columns
 from tests.support import bag, frame, settings
 from truetally.llm import binary_codes
 from truetally.llm.embedding_dedup import banding, embedding_classes
+from truetally.llm.tiles import link_groups
 
 
 def embeddings(spark, values):
@@ -49,6 +50,18 @@ def test_links_are_those_of_all_pairs_even_in_many_tiles(spark):
         assert bag(embedding_classes(given, tile_vectors=40)) == Counter(wanted)
 
 
+def test_a_huge_group_of_near_copies_is_linked_without_comparing_it(spark):
+    def never_both_near(left, right):
+        assert not (any(left["near"].to_pylist()) and any(right["near"].to_pylist()))
+        return np.zeros((len(left), len(right)), bool)
+
+    members = spark.range(3000).selectExpr(
+        "binary(string(id)) AS node", "2L AS copies", "7L AS group", "id >= 50 AS near"
+    )
+    found = link_groups(members, never_both_near, lambda rows, _: rows["near"].to_numpy(), 20)
+    assert bag(found.select(found.partner.cast("string"), "links")) == {("100", 2 * 2949): 2950}
+
+
 def test_odd_vectors_have_defined_classes(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     usable = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (None, [1e300, 2e300]), (21, [1e-310, 2e-310])]

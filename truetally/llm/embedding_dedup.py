@@ -6,12 +6,11 @@
    estimated cosine reaches the threshold, and suspects are merged into clusters.
 3. The vectors of each cluster are fetched once, and the cosines of its suspects are recomputed.
 
-A large bucket or cluster is cut into tiles of bounded size, each a task's work. A tile returns a
-row per vector, never a row per pair.
+Both comparisons go through `tiles`, so a huge group of near copies costs about its size.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,9 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from truetally.llm import arrays, binary_codes, union_find
+from truetally.llm import arrays, binary_codes, tiles, union_find
 from truetally.llm.binary_codes import Codes
-from truetally.llm.columns import broadcast_if_light
 from truetally.operators.skew import join_lookup
 from truetally.sources.scratch import materialize
 
@@ -39,7 +37,7 @@ def embedding_classes(
     threshold: float = 0.95,
     miss_rate: float = 1e-4,
     confidence: float = 4.0,
-    tile_vectors: int = 1024,
+    tile_vectors: int = 512,
     seed: int = 0,
 ) -> DataFrame:
     """One row per row of `embeddings` (`vec_id`, `embedding`), with what it is linked to.
@@ -73,12 +71,14 @@ def embedding_classes(
 
     limits = {"threshold": threshold, "confidence": confidence}
     seats = coded.select("node", "copies", *Codes._fields, F.explode("buckets").alias("group"))
-    suspects = _compare_in_tiles(seats, partial(_suspects, **limits), tile_vectors)
+    by_codes = partial(_suspects, **limits), partial(_near_leader, **limits)
+    suspects = tiles.link_groups(seats, *by_codes, tile_vectors)
     clusters = union_find.union(suspects.select("node", "partner"))
 
     groups = clusters.union(clusters.select("root", "root").distinct()).toDF("node", "group")
     members = materialize(coded.drop("buckets", "first_id").join(groups, "node"))
-    links = materialize(_compare_in_tiles(members, partial(_links, **limits), tile_vectors))
+    exactly = partial(_links, **limits), partial(_near_centre, threshold=threshold)
+    links = materialize(tiles.link_groups(members, *exactly, tile_vectors))
     forest = union_find.union(links.select("node", "partner"))
 
     nodes = coded.select("node", "copies", "first_id")
@@ -132,42 +132,6 @@ def _encode(
             yield rows.append_column("buckets", arrays.as_lists(buckets.ravel(), bounds))
 
 
-def _compare_in_tiles(
-    members: DataFrame, link: Callable[[pa.Table, pa.Table], np.ndarray], tile_vectors: int
-) -> DataFrame:
-    """Apply `link` to the members of each `group`, so that any two meet in exactly one tile.
-
-    Each tile gives, per linked `node`, its number of `links` there, copies included, and a
-    `partner`. Nodes and partners together connect whatever the tile's links connect.
-    """
-    blocks = F.ceil(F.col("count") / tile_vectors).alias("blocks")
-    large = members.groupBy("group").count().select("group", blocks).where("blocks > 1")
-    sized = members.join(broadcast_if_light(materialize(large), 64), "group", "left")
-    count = F.coalesce("blocks", F.lit(1))
-    tiled = sized.select(
-        *members.columns,
-        F.pmod(F.xxhash64("node"), count).alias("block"),
-        F.explode(F.sequence(F.lit(0), count - 1)).alias("other"),
-    )
-    tiled = tiled.withColumn("tile", F.sort_array(F.array("block", "other")))
-
-    def compare(tile: pa.Table) -> pa.Table:
-        own, other = tile["block"].to_numpy(), tile["other"].to_numpy()
-        left, right = np.flatnonzero(own <= other), np.flatnonzero(own >= other)
-        linked = np.zeros((len(tile), len(tile)), bool)
-        if len(left) and len(right):
-            linked[np.ix_(left, right)] = link(tile.take(left), tile.take(right))
-        linked |= linked.T
-        np.fill_diagonal(linked, False)
-        active = np.flatnonzero(linked.any(axis=1))
-        linked, nodes = linked[np.ix_(active, active)], tile["node"].take(active)
-        links = linked @ tile["copies"].to_numpy()[active]
-        return pa.table({"node": nodes, "partner": nodes.take(_roots(linked)), "links": links})
-
-    tiles = tiled.groupBy("group", "tile")
-    return tiles.applyInArrow(compare, "node binary, partner binary, links long")
-
-
 def _suspects(left: pa.Table, right: pa.Table, threshold: float, confidence: float) -> np.ndarray:
     """The pairs whose codes do not rule out a cosine of `threshold`."""
     codes = _codes(left), _codes(right)
@@ -185,15 +149,20 @@ def _links(left: pa.Table, right: pa.Table, threshold: float, confidence: float)
     return linked
 
 
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the first row that it can reach."""
-    roots = np.full(len(linked), -1)
-    for root in range(len(linked)):
-        frontier = [root] if roots[root] < 0 else []
-        while len(frontier):
-            roots[frontier] = root
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
-    return roots
+def _near_leader(
+    rows: pa.Table, pilot: pa.Table, threshold: float, confidence: float
+) -> np.ndarray:
+    """The suspects of the pilot's best connected vector, which are all one cluster through it."""
+    leader = _suspects(pilot, pilot, threshold, confidence).sum(axis=1).argmax()
+    return _suspects(rows, pilot.slice(leader, 1), threshold, confidence)[:, 0]
+
+
+def _near_centre(rows: pa.Table, pilot: pa.Table, threshold: float) -> np.ndarray:
+    """The vectors within half the threshold's angle of one point, which are thus all linked."""
+    sample = _units(pilot)
+    linked = sample @ sample.T >= threshold
+    centre = binary_codes.unit_vectors(linked[[linked.sum(axis=1).argmax()]] @ sample)[0]
+    return _units(rows) @ centre >= math.cos(math.acos(threshold) / 2) + 1e-12
 
 
 def _codes(rows: pa.Table) -> Codes:
