@@ -94,7 +94,11 @@ def test_id_gaps_are_found_per_series(spark, either_plan):
     ids = ["T001", "t2", " T2", "T5", "T6", "T8", "U7", "U99999", "T-3", "", None]
     delivery = frame(spark, STAGING_ORDERS, list(map(staged_order, ids)))
     gaps = deliveries.transaction_id_gaps(delivery)
-    assert sorted(rows(gaps)) == [("T", 3, 4, 2), ("T", 7, 7, 1), ("U", 8, 99998, 99991)]
+    assert sorted(rows(gaps)) == [
+        ("T", 3, 4, 2, "lost_orders"),
+        ("T", 7, 7, 1, "lost_orders"),
+        ("U", 8, 99_998, 99_991, "lost_orders"),
+    ]
 
 
 def test_a_resent_order_arrived_with_its_first_copy(spark):
