@@ -22,14 +22,34 @@ from truetally.sources.scratch import FREE_SHUFFLES, materialize
 
 _PADDING = " \t\r"
 
-# Unlike in a string, any character of this encoding is reached in constant time.
-_FIXED_WIDTH, _CHAR_BYTES = "UTF-32", 4
 _SHINGLES_PER_BIN = 4
-# Of a hash, ten bits choose the band, ten the bin, and the rest compete there.
+_PROBED_PLACES = 0.29, 0.71
+# The bits of a shingle's hash. The lowest ten choose its band, and the next ten its bin.
 _VALUE_BITS = 44
 
 # Room for all the bands of a task's lines in the first and faster of Spark's two hash tables.
-_LARGE_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
+_LARGE_FAST_MAP = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+}
+
+
+class _Encoding(NamedTuple):
+    """Text as units of one width, so that, unlike in a string, any is reached in constant time."""
+
+    charset: str
+    width: int
+
+    def starts(self, encoded: Column, chars: int) -> Column:
+        last = F.greatest(F.length(encoded) - self.width * chars + 1, F.lit(1))
+        return F.sequence(F.lit(1), last, F.lit(self.width))
+
+    def shingle(self, encoded: Column, start: Column, chars: int) -> Column:
+        return F.substring(encoded, start, self.width * chars)
+
+
+# Signatures take the shorter encoding, in which a rare character such as an emoji counts as two.
+_EXACT, _COMPACT = _Encoding("UTF-32", 4), _Encoding("UTF-16LE", 2)
 
 
 class LineSimilarity(NamedTuple):
@@ -84,7 +104,7 @@ def repeated_lines(
     )
     with default_settings(documents.sparkSession, _LARGE_FAST_MAP):
         signatures = materialize(_signatures(distinct, similarity).drop("band"))
-    candidates = buckets.shared_buckets(signatures)
+        candidates = buckets.shared_buckets(signatures)
 
     involved = (
         signatures.where("repeats")
@@ -154,23 +174,27 @@ def _signatures(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     _, chars, bands, size = similarity
     # As generators, these are computed once per line and not deferred into the loops below.
-    lines = distinct.withColumn("encoded", F.explode(F.array(F.encode("line", _FIXED_WIDTH))))
-    shingles = F.greatest(F.length("encoded") / _CHAR_BYTES - chars + 1, F.lit(1))
+    encoded = F.encode("line", _COMPACT.charset)
+    lines = distinct.withColumn("encoded", F.explode(F.array(encoded)))
+    shingles = F.greatest(F.length("encoded") / _COMPACT.width - chars + 1, F.lit(1))
     limit = _throws(F.col("line"), shingles, chars, bands * size) * 2**_VALUE_BITS
     lines = lines.withColumn("limit", F.explode(F.array(limit.cast("long"))))
+
     throws = F.sequence(F.lit(0), F.shiftright(F.col("limit") - 1, _VALUE_BITS))
-    placed = lines.withColumn("throw", F.explode(throws))
-    placed = placed.withColumn("start", F.explode(_starts(F.col("encoded"), chars)))
-    shingle = _shingle(F.col("encoded"), F.col("start"), chars)
+    shingle = _COMPACT.shingle(F.col("encoded"), F.col("start"), chars)
+    high_bits = F.shiftrightunsigned(F.xxhash64("throw", shingle), 64 - _VALUE_BITS)
+    contenders = (
+        lines.withColumn("throw", F.explode(throws))
+        .withColumn("start", F.explode(_COMPACT.starts(F.col("encoded"), chars)))
+        .withColumn("hash", F.shiftleft("throw", _VALUE_BITS).bitwiseOR(high_bits))
+        # A filter in place of this generator would compute each hash twice.
+        .withColumn("hash", F.explode(F.when(F.col("hash") < F.col("limit"), F.array("hash"))))
+    )
 
     def choice(among: int, lowest_bit: int) -> Column:
         return F.shiftright(F.shiftright("hash", lowest_bit).bitwiseAND(2**10 - 1) * among, 10)
 
-    high_bits = F.shiftrightunsigned("hash", 64 - _VALUE_BITS)
-    value = F.shiftleft("throw", _VALUE_BITS).bitwiseOR(high_bits)
-    hashed = placed.withColumn("hash", F.xxhash64("throw", shingle))
-    contenders = hashed.where(value < F.col("limit"))
-    minima = [F.min(F.when(choice(size, 10) == number, value)) for number in range(size)]
+    minima = [F.min(F.when(choice(size, 10) == number, F.col("hash"))) for number in range(size)]
     by_band = contenders.groupBy("node", "repeats", choice(bands, 0).alias("band"))
     return by_band.agg(F.xxhash64(*minima).alias("bucket"))
 
@@ -183,27 +207,20 @@ def _throws(line: Column, shingles: Column, chars: int, bins: int) -> Column:
     """
     size, data = F.octet_length(line), line.cast("binary")
 
-    def occurrences(quarter: int) -> Column:
+    def occurrences(place: float) -> Column:
         # Probing bytes spares counting characters; a probe may begin or end inside one.
-        probe = F.substring(data, F.ceil(size / 4 * quarter), chars).cast("string")
+        probe = F.substring(data, F.ceil(size * place), chars).cast("string")
         return (size - F.octet_length(F.replace(line, probe))) / chars
 
-    different = shingles / F.greatest(F.lit(1), *map(occurrences, (1, 2, 3)))
+    different = shingles / F.greatest(F.lit(1), *map(occurrences, _PROBED_PLACES))
     return _SHINGLES_PER_BIN * bins / F.least(shingles, F.greatest(different, F.lit(bins)))
 
 
 def _shingle_set(line: Column, chars: int) -> Column:
     def hashes(encoded: Column) -> Column:
-        starts = _starts(encoded, chars)
-        return F.transform(starts, lambda start: F.xxhash64(_shingle(encoded, start, chars)))
-
-    return F.array_distinct(let(F.encode(line, _FIXED_WIDTH), hashes))
-
-
-def _starts(encoded: Column, chars: int) -> Column:
-    last = F.greatest(F.length(encoded) - _CHAR_BYTES * chars + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
-
+        return F.transform(
+            _EXACT.starts(encoded, chars),
+            lambda start: F.xxhash64(_EXACT.shingle(encoded, start, chars)),
+        )
 
-def _shingle(encoded: Column, start: Column, chars: int) -> Column:
-    return F.substring(encoded, start, _CHAR_BYTES * chars)
+    return F.array_distinct(let(F.encode(line, _EXACT.charset), hashes))
