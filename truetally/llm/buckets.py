@@ -11,7 +11,7 @@ Comparing all members of a bucket would cost the square of its size. Instead:
 The classes are exactly those that comparing all pairs of each bucket would give.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,21 +44,25 @@ def similar_classes(
     members: DataFrame,
     threshold: float,
     screen: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
-    as_set: Callable[[Column], Column] = lambda shingles: shingles,
+    set_steps: Sequence[Callable[[Column], Column]] = (lambda shingles: shingles,),
 ) -> DataFrame:
     """The union-find forest of members that share a bucket and reach a Jaccard `threshold`.
 
     Args:
         members: the stored result of `shared_buckets`, with each node's `shingles`.
         screen: a cheap filter on pairs of ranks, `left` and `right`, before the exact comparison.
-        as_set: expands `shingles`, if they travel in a shorter form, to an array of distinct longs.
+        set_steps: applied in turn, these expand `shingles` that travel in a shorter form to an
+            array of distinct longs.
     """
 
     def with_sets(pairs: DataFrame) -> DataFrame:
-        sets = [as_set(F.col(f"{side}_shingles")).alias(f"{side}_set") for side in _SIDES]
-        # As a generator, each set is built once, however often later expressions use it.
-        built = F.inline(F.array(F.struct(*sets)))
-        return with_both_sides(pairs, members, "shingles").select(*pairs.columns, built)
+        built = with_both_sides(pairs, members.withColumnRenamed("shingles", "set"), "set")
+        # As a generator, each step runs once, however often later expressions use its result, and
+        # one that Spark can only interpret does not keep the next from being compiled.
+        for step in set_steps:
+            sets = [step(F.col(f"{side}_set")).alias(f"{side}_set") for side in _SIDES]
+            built = built.select(*pairs.columns, F.inline(F.array(F.struct(*sets))))
+        return built
 
     seats = members.select("rank", F.explode("buckets").alias("bucket"))
     summary = F.min("rank").alias("leader"), F.count("*").alias("seats")

@@ -24,7 +24,7 @@ _PADDING = " \t\r"
 
 _SHINGLES_PER_BIN = 4
 _PROBED_PLACES = 0.29, 0.71
-# The bits of a shingle's hash. The lowest ten choose its band, and the next ten its bin.
+# The bits of a shingle's hash. The number of its throw stands above them.
 _VALUE_BITS = 44
 
 # Room for all the bands of a task's lines in the first and faster of Spark's two hash tables.
@@ -120,8 +120,8 @@ def repeated_lines(
 
     # A line is eight times smaller than the hashes of its shingles, so it travels in their place.
     members = materialize(candidates.join(nodes.selectExpr("node", "line AS shingles"), "node"))
-    as_set = partial(_shingle_set, chars=similarity.shingle_chars)
-    forest = buckets.similar_classes(members, similarity.threshold, as_set=as_set)
+    set_steps = partial(_shingle_hashes, chars=similarity.shingle_chars), F.array_distinct
+    forest = buckets.similar_classes(members, similarity.threshold, set_steps=set_steps)
 
     first = union_find.smallest_in_set(nodes.drop("line"), "place", forest)
     first = materialize(first.select("node", F.col("smallest").alias("kept_place")))
@@ -183,20 +183,26 @@ def _signatures(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     throws = F.sequence(F.lit(0), F.shiftright(F.col("limit") - 1, _VALUE_BITS))
     shingle = _COMPACT.shingle(F.col("encoded"), F.col("start"), chars)
     high_bits = F.shiftrightunsigned(F.xxhash64("throw", shingle), 64 - _VALUE_BITS)
+    # No hash is negative, so the partition id changes none. It keeps the optimizer from copying
+    # the expression into the filter, which would compute each hash twice.
+    hashed = F.greatest(
+        F.shiftleft("throw", _VALUE_BITS).bitwiseOR(high_bits), -F.spark_partition_id()
+    )
     contenders = (
         lines.withColumn("throw", F.explode(throws))
         .withColumn("start", F.explode(_COMPACT.starts(F.col("encoded"), chars)))
-        .withColumn("hash", F.shiftleft("throw", _VALUE_BITS).bitwiseOR(high_bits))
-        # A filter in place of this generator would compute each hash twice.
-        .withColumn("hash", F.explode(F.when(F.col("hash") < F.col("limit"), F.array("hash"))))
+        .withColumn("hash", hashed)
+        .where(F.col("hash") < F.col("limit"))
+        .withColumns({"band": F.col("hash") % bands, "bin": F.shiftright("hash", 10) % size})
     )
 
-    def choice(among: int, lowest_bit: int) -> Column:
-        return F.shiftright(F.shiftright("hash", lowest_bit).bitwiseAND(2**10 - 1) * among, 10)
+    def smallest_in(number: int) -> Column:
+        # The top bits rank the hashes of other bins last, which is faster than a branch.
+        elsewhere = F.shiftleft(F.col("bin").bitwiseXOR(number), 63 - size.bit_length())
+        return F.min(F.col("hash").bitwiseOR(elsewhere))
 
-    minima = [F.min(F.when(choice(size, 10) == number, F.col("hash"))) for number in range(size)]
-    by_band = contenders.groupBy("node", "repeats", choice(bands, 0).alias("band"))
-    return by_band.agg(F.xxhash64(*minima).alias("bucket"))
+    bucket = F.xxhash64(*map(smallest_in, range(size))).alias("bucket")
+    return contenders.groupBy("node", "repeats", "band").agg(bucket)
 
 
 def _throws(line: Column, shingles: Column, chars: int, bins: int) -> Column:
@@ -216,11 +222,11 @@ def _throws(line: Column, shingles: Column, chars: int, bins: int) -> Column:
     return _SHINGLES_PER_BIN * bins / F.least(shingles, F.greatest(different, F.lit(bins)))
 
 
-def _shingle_set(line: Column, chars: int) -> Column:
+def _shingle_hashes(line: Column, chars: int) -> Column:
     def hashes(encoded: Column) -> Column:
         return F.transform(
             _EXACT.starts(encoded, chars),
             lambda start: F.xxhash64(_EXACT.shingle(encoded, start, chars)),
         )
 
-    return F.array_distinct(let(F.encode(line, _EXACT.charset), hashes))
+    return let(F.encode(line, _EXACT.charset), hashes)
