@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, frame, rows, settings
 from truetally.operators import skew
-from truetally.operators.broadcasting import MAX_SIEVE_HASHES_SETTING, sieve
+from truetally.operators.broadcasting import MAX_SIEVE_HASHES_SETTING, sieve, values_with_hash
 from truetally.operators.components import connected_components
 from truetally.operators.daily_series import calendar_runs, carried_forward
 from truetally.operators.duplicates import collapse_copies
@@ -79,6 +79,16 @@ def test_the_sieve_broadcasts_only_up_to_its_limit(spark, limit, candidates):
     assert (maybe.count(), surely_not.count()) == (candidates, 100 - candidates)
 
 
+@pytest.mark.parametrize("limit", ["3", "2"])
+def test_values_are_found_by_hash_with_and_without_a_broadcast(spark, limit):
+    hashes = frame(spark, "hash long", [(0,), (0,), (75,)])
+    row_hash, tens = F.expr("if(id < 35, 0, id)"), F.expr("id div 10").alias("tens")
+    unaided = {MAX_SIEVE_HASHES_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, unaided):
+        found = values_with_hash(spark.range(100), tens, row_hash, hashes)
+        assert sorted(rows(found)) == [(0,), (1,), (2,), (3,), (7,)]
+
+
 def test_repeat_rows_spreads_a_large_count_over_tasks(spark):
     counts = {"none": 0, "one": 1, "chunk": 10_000, "many": 200_001}
     repeated = skew.repeat_rows(frame(spark, "key string, n long", list(counts.items())), "n")

@@ -19,6 +19,7 @@ from truetally.jobs.build import delivery_id
 from truetally.jobs.changes import record_changes
 from truetally.jobs.load import adopt_history, append_quality_log
 from truetally.jobs.steps import run_together
+from truetally.operators.broadcasting import values_with_hash
 from truetally.operators.constraints import accepted, rejected, slimmed
 from truetally.operators.numbering import next_free_id, number_rows
 from truetally.plans import cleaning, merges
@@ -211,10 +212,14 @@ def _rewrite_months(
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     label: str,
 ) -> None:
-    """Merge within the months that gain an `incoming` row or hold the key of a `displacing` one."""
-    month = table.layout.period
-    displaced = merges.matching(table.read(), displacing, key, [month.column])
-    touched = month.starts_in(displaced.union(incoming.select(month.column)))
+    """Merge within the months that gain an `incoming` row or hold the key of a `displacing` one.
+
+    Hashes of the keys suffice to find them: a collision only has a month rewritten as it was.
+    """
+    month, key_hash = table.layout.period, F.xxhash64(key)
+    start = month.start().alias(month.column)
+    displaced = values_with_hash(table.read(), start, key_hash, displacing.select(key_hash))
+    touched = month.starts_in(displaced.union(incoming.select(start)))
     table.replace_periods(merge(table.read_periods(touched), incoming), touched, label)
 
 

@@ -21,8 +21,28 @@ def sieve(rows: DataFrame, row_hash: Column, hashes: DataFrame) -> tuple[DataFra
     This spares most rows an expensive exact step, which must still decide on the candidates. If
     `hashes`, a stored column of longs, is too large to broadcast, every row is a candidate.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_SIEVE_HASHES_SETTING, str(MAX_SIEVE_HASHES)))
-    if hashes.count() > limit:
+    if not _fits_broadcast(hashes):
         return rows, rows.where(F.lit(False))
     wanted, matches = F.broadcast(hashes.toDF("_wanted")), row_hash == F.col("_wanted")
     return rows.join(wanted, matches, "left_semi"), rows.join(wanted, matches, "left_anti")
+
+
+def values_with_hash(
+    rows: DataFrame, value: Column, row_hash: Column, hashes: DataFrame
+) -> DataFrame:
+    """Each distinct `value` of the rows whose hash is in `hashes`, a stored column of longs.
+
+    If those are too many to broadcast, only distinct pairs of hash and value are shuffled, so the
+    rows of a hot key never meet.
+    """
+    pairs, wanted = rows.select(row_hash.alias("_hash"), value), hashes.toDF("_hash")
+    if _fits_broadcast(hashes):
+        wanted = F.broadcast(wanted)
+    else:
+        pairs, wanted = pairs.distinct(), wanted.distinct()
+    return pairs.join(wanted, "_hash", "left_semi").drop("_hash").distinct()
+
+
+def _fits_broadcast(hashes: DataFrame) -> bool:
+    limit = hashes.sparkSession.conf.get(MAX_SIEVE_HASHES_SETTING, str(MAX_SIEVE_HASHES))
+    return hashes.count() <= int(limit)
