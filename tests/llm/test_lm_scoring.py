@@ -9,7 +9,8 @@ import pytest
 
 from tests.llm.corpus import LARGE_SCALE_PLANS, documents, fold_of, prose, sample_rows, words_of
 from tests.support import assert_same_rows, rows, settings
-from truetally.llm import context_mixing, queries
+from truetally.llm import context_mixing, lm_scoring, queries
+from truetally.llm.context_mixing import Predictor
 from truetally.llm.lm_scoring import score_texts, tokenize, train_corpus_model
 
 TRAINING = [(seed, prose(seed % 7, 300, "abcd")) for seed in range(20)] + [(None, None), (1, "É É")]
@@ -35,35 +36,78 @@ def model(spark):
     return train_corpus_model(documents(spark, TRAINING), shard_events=3000)
 
 
-@pytest.mark.parametrize("max_broadcast_tokens", [0, 30, 2**20])
-def test_the_baseline_is_exact_however_few_counts_are_broadcast(spark, model, max_broadcast_tokens):
+@pytest.fixture(scope="module")
+def predictor(model):
+    """The same model in one piece, counted without Spark."""
+    seen = np.unique(events([text for _, text in TRAINING]), axis=0, return_counts=True)
+    return Predictor(context_mixing.count_bits(*seen), model.parameters)
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 30, 2**20])
+def test_the_scores_are_exact_however_little_is_broadcast(spark, model, predictor, max_broadcast):
     odd = [(30, None), (31, ""), (32, " \t"), (None, "AB\x0bab é É"), *[(33, "ab zz")] * 2]
     scored = [*odd, (34, prose(99, 60_000, "abcd"))]
     with settings(spark, LARGE_SCALE_PLANS):
-        found = rows(score_texts(documents(spark, scored), model, max_broadcast_tokens))
+        found = rows(score_texts(documents(spark, scored), model, max_broadcast, max_broadcast))
     assert_same_rows([row[:5] for row in found], plain_base([text for _, text in TRAINING], scored))
     for doc_id, text in scored:
-        bits = context_mixing.code_lengths(events([text or ""]), model.predictor)
+        bits = context_mixing.code_lengths(events([text or ""]), predictor)
         wanted = pytest.approx((-bits.sum() * math.log10(2), bits.mean()), rel=1e-5)
         assert all(row[5:] == wanted for row in found if row[0] == doc_id)
 
 
-def test_the_probabilities_of_all_next_bytes_sum_to_one(model):
-    for event in events(["abca dd unseen"]):
-        alternatives = event & ~np.uint64(255 << 32) | np.arange(256, dtype=np.uint64) << 32
-        lengths = context_mixing.code_lengths(alternatives, model.predictor)
+def test_a_busy_shard_is_shared_between_tasks(spark, model, monkeypatch):
+    texts = documents(spark, [(seed, prose(seed, 200, "abcde")) for seed in range(4)])
+    wanted = rows(score_texts(texts, model))
+    monkeypatch.setattr(lm_scoring, "_LANE_BYTES", 4096)
+    assert_same_rows(rows(score_texts(texts, model, max_broadcast_events=0)), wanted)
+
+
+def test_the_model_grows_with_the_vocabulary(spark):
+    # Made-up words of 15 random letters. Telling them apart takes 1.04 bits per byte.
+    letters = np.random.default_rng(0).integers(ord("a"), ord("z") + 1, (100, 16_000), np.uint8)
+    letters[:, 15::16] = ord(" ")
+    texts = [(number, row.tobytes().decode()) for number, row in enumerate(letters)]
+    large = train_corpus_model(documents(spark, texts * 3))
+    assert score_texts(documents(spark, texts[:1]), large).first().bits_per_byte < 1.3
+
+
+def test_each_context_has_exactly_its_own_counts():
+    def bits_in_context(texts: list[str]):
+        for text in texts:
+            before = b""
+            for byte in tokenize(pa.array([text])).data:
+                contexts = [(bytes(4) + before)[len(before) + 4 - order :] for order in range(5)]
+                for context in enumerate([*contexts, before.rpartition(b" ")[2]]):
+                    for place, bit in enumerate(digits := f"{byte:08b}"):
+                        yield (context, digits[:place]), bit
+                before += bytes([byte])
+
+    training = [prose(seed, 300, "abé語") for seed in range(3)] + ["", "\0\0a \0", "ab" * 200]
+    scored = [*training[2:], prose(9, 100, "abcé"), "ab" * 199 + "c"]
+    plain = Counter(bits_in_context(training))
+    counts = context_mixing.count_bits(*np.unique(events(training), axis=0, return_counts=True))
+    found = context_mixing._look_up(events(scored), counts).transpose(3, 1, 2, 0).reshape(-1, 2)
+    assert found.tolist() == [[plain[at, "0"], plain[at, "1"]] for at, _ in bits_in_context(scored)]
+
+
+def test_the_probabilities_of_all_next_bytes_sum_to_one(predictor):
+    for recent, word in events(["abca dd unseen"]):
+        alternatives = recent & ~np.uint64(255 << 32) | np.arange(256, dtype=np.uint64) << 32
+        alternatives = np.column_stack([alternatives, np.full(256, word)])
+        lengths = context_mixing.code_lengths(alternatives, predictor)
         assert (2**-lengths).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_an_event_knows_nothing_of_later_bytes_or_other_texts():
     assert events(["x", "", "hello world"])[4:].tolist() == events(["hello world"]).tolist()
     differing = events(["hello world"]) ^ events(["hello woUld"])
-    assert not differing[:8].any() and differing[8] == (ord("r") ^ ord("u")) << 32
+    assert not differing[:8].any() and differing[8].tolist() == [(ord("r") ^ ord("u")) << 32, 0]
 
 
 def test_the_model_does_not_depend_on_the_order_of_rows(spark, model):
     again = train_corpus_model(documents(spark, TRAINING[::-1], 5), shard_events=3000)
-    assert np.allclose(again.predictor.parameters, model.predictor.parameters, atol=1e-6)
+    assert np.allclose(again.parameters, model.parameters, atol=1e-6)
 
 
 def test_empty_tables(spark, model):
@@ -75,12 +119,10 @@ def test_empty_tables(spark, model):
 
 def test_online_learning_shortens_the_code_of_unseen_text(sample_dir):
     texts = [row["text"] for row in sample_rows(sample_dir, "documents")]
-    seen, occurrences = np.unique(events(texts[:200]), return_counts=True)
-    counts = context_mixing.count_bits(seen, occurrences).astype(np.float32).reshape(-1, 2)
+    seen, occurrences = np.unique(events(texts[:200]), axis=0, return_counts=True)
+    counts = context_mixing.count_bits(seen, occurrences)
     before, after = (
-        context_mixing.code_lengths(
-            events(texts[200:230]), context_mixing.make_predictor(counts, parameters)
-        ).mean()
+        context_mixing.code_lengths(events(texts[200:230]), Predictor(counts, parameters)).mean()
         for parameters in (
             context_mixing.initial_parameters(),
             context_mixing.learn(seen, occurrences, counts),

@@ -1,11 +1,15 @@
 """The arithmetic of a logistic context-mixing model, after Mahoney's PAQ compressors.
 
-A byte is predicted bit by bit. Each context has a hashed table of how often a 0 and a 1 followed
+A byte is predicted bit by bit. Each context has its own counts of how often a 0 and a 1 followed
 it. A mixer adds up their log odds with one of several weight sets, gated by how much the longest
 contexts have seen, and an adaptive map corrects the outcome. Both learn online.
 
-An *event* is a byte with all that predicts it, in 64 bits: from the lowest up, the four bytes
-before it, the byte itself, and a hash of the part of its word that came before it.
+An *event* is a byte with all that predicts it, as a row of two numbers. The first holds, from the
+lowest bit up, the four bytes before it and the byte itself. The second stands for the part of its
+word that came before it: the length, if those four bytes cover it, and otherwise a 64-bit hash.
+
+A *pair* is the key of one context and the byte after it. A context of up to two bytes is *short*.
+Any other fixes the last three bytes, so events that agree in those hold all of its counts.
 """
 
 from typing import NamedTuple
@@ -15,35 +19,33 @@ import numpy as np
 from truetally.llm import arrays
 from truetally.llm.words import Words, eight_bytes
 
-# The bits of an event that each context sees, and the size of its table: 0 to 4 bytes, the word.
-_CONTEXTS = (
-    (0x00000000, 1),
-    (0xFF000000, 2**16),
-    (0xFFFF0000, 2**18),
-    (0xFFFFFF00, 2**19),
-    (0xFFFFFFFF, 2**20),
-    (0xFFFFFF << 40, 2**21),
-)
+# The contexts are the last 0 to 4 bytes, and the word.
+_MAX_ORDER, _MAX_SHORT = 4, 2
+_CONTEXTS = _MAX_ORDER + 2
 _NODES = 256
-_TABLE_BOUNDS = arrays.bounds_of(np.array([size + _NODES for _, size in _CONTEXTS]))
-SLOTS = int(_TABLE_BOUNDS[-1])
+_BITS_LEFT = np.arange(8, 0, -1, dtype=np.uint64)
 
 _LEVELS = 8
 _MAX_LOGIT = 12
 _KNOTS = 2 * _MAX_LOGIT + 2
-_WEIGHTS = len(_CONTEXTS) * _LEVELS**2
+_WEIGHTS = _CONTEXTS * _LEVELS**2
 _PSEUDOCOUNT = np.float32(0.2)
 _LEARNING_RATE = 0.05
 _STEP_EVENTS = 512
 _BLOCK_EVENTS = 2048
-_PLACED_BYTE_HASHES = (arrays.mix(np.arange(1, 2**16 + 1, dtype=np.uint64)) >> 32).astype(np.uint32)
+
+
+class BitCounts(NamedTuple):
+    """Sorted pairs, and for each bit of a pair's byte the zeros and ones seen in its place."""
+
+    pairs: np.ndarray
+    seen: np.ndarray
 
 
 class Predictor(NamedTuple):
-    """Each slot's log odds and level of experience, and the mixer's and the map's parameters."""
+    """The counts of the contexts, and the mixer's and the map's parameters."""
 
-    log_odds: np.ndarray
-    levels: np.ndarray
+    counts: BitCounts
     parameters: np.ndarray
 
 
@@ -52,41 +54,55 @@ def initial_parameters() -> np.ndarray:
     return np.concatenate([np.full(_WEIGHTS, 0.2), np.zeros(_NODES * _KNOTS)]).astype(np.float32)
 
 
-def make_predictor(counts: np.ndarray, parameters: np.ndarray) -> Predictor:
-    """Freeze a model, given the zeros and ones of each slot."""
-    zeros, ones = counts.T
-    return Predictor(_log_odds(zeros, ones), _level(zeros + ones), parameters.astype(np.float32))
-
-
 def events_of(tokens: Words) -> np.ndarray:
     """The event of every byte, for tokens that cover their data. No context crosses texts."""
     data, lengths = np.frombuffer(tokens.data, np.uint8), tokens.ends - tokens.starts
-    events = eight_bytes(bytes(4) + tokens.data)[: len(data)] & (2**40 - 1)
+    recent = eight_bytes(bytes(4) + tokens.data)[: len(data)] & (2**40 - 1)
     first, end = tokens.starts[tokens.bounds[:-1]], tokens.ends[tokens.bounds[1:] - 1]
     for known in range(4):
-        events[(first + known)[first + known < end]] &= 2**40 - 256 ** (4 - known)
+        recent[(first + known)[first + known < end]] &= 2**40 - 256 ** (4 - known)
 
-    places = np.arange(len(data), dtype=np.uint16)
-    places -= np.repeat(tokens.starts.astype(np.uint16), lengths)
-    terms = _PLACED_BYTE_HASHES.take(places << 8 | data)
-    before = np.cumsum(terms, dtype=np.uint32) - terms
+    places = arrays.ranges(0, lengths).view(np.uint64)
+    terms = arrays.mix((places << 8 | data) + arrays.GOLDEN)
+    before = np.cumsum(terms) - terms
     before -= np.repeat(before[tokens.starts], lengths)
-    events.view("<u4")[1::2] |= before << 8
-    return events
+    np.copyto(before, places, where=places <= _MAX_ORDER)
+    return np.column_stack([recent, before])
 
 
-def count_bits(events: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
-    """How often a 0 and a 1 came in each slot, as a flat array of pairs."""
-    counts = np.zeros(2 * SLOTS)
-    for start in range(0, len(events), _BLOCK_EVENTS):
-        block = slice(start, start + _BLOCK_EVENTS)
-        slots, _, bits = _slots(events[block])
-        amounts = np.broadcast_to(occurrences[block].astype(float), slots.shape)
-        np.add.at(counts, (2 * slots + bits).ravel(), amounts.ravel())
-    return counts
+def event_hashes(events: np.ndarray) -> np.ndarray:
+    """One signed 64-bit number that tells each event apart."""
+    return (events[:, 0] << 8 ^ events[:, 1]).view(np.int64)
+
+
+def count_pairs(events: np.ndarray, occurrences: np.ndarray, short: bool) -> tuple:
+    """The distinct pairs of the short contexts, or of the others, and how often each came."""
+    found = []
+    for context in range(_CONTEXTS):
+        chosen = np.full(len(events), (_context_bytes(events, context) <= _MAX_SHORT) == short)
+        found.append(_add_up(_pairs(events, context)[chosen], occurrences[chosen]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
-def learn(events: np.ndarray, occurrences: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def count_bits(events: np.ndarray, occurrences: np.ndarray, short: tuple = ()) -> BitCounts:
+    """How often a 0 and a 1 came in each context, after each beginning of a byte.
+
+    Args:
+        short: where the events are a part of a corpus, the counted short pairs of all of it.
+    """
+    found = short or count_pairs(events, occurrences, True), count_pairs(events, occurrences, False)
+    pairs, amounts = _add_up(*map(np.concatenate, zip(*found)))
+    seen = np.empty((len(pairs), 2, 8), np.float32)
+    for place, left in enumerate(_BITS_LEFT):
+        bounds = _runs(pairs >> left)
+        is_one = (pairs >> (left - 1) & 1).astype(bool)
+        for bit, chosen in enumerate([~is_one, is_one]):
+            totals = np.diff(arrays.bounds_of(amounts * chosen)[bounds])
+            seen[:, bit, place] = np.repeat(totals.astype(np.float32), np.diff(bounds))
+    return BitCounts(pairs, seen)
+
+
+def learn(events: np.ndarray, occurrences: np.ndarray, counts: BitCounts) -> np.ndarray:
     """Parameters after one online pass: predict a few events, take an AdaGrad step, and go on.
 
     Each bit is predicted from counts that leave it out, as a bit of new text would be. A frequent
@@ -94,16 +110,16 @@ def learn(events: np.ndarray, occurrences: np.ndarray, counts: np.ndarray) -> np
     """
     visits = np.ceil(occurrences / (2 * occurrences.mean())).astype(np.int64)
     shares = (occurrences / visits / occurrences.mean()).astype(np.float32)
-    by_value = np.argsort(events)
+    by_value = np.argsort(event_hashes(events))
     order = np.random.default_rng(0).permutation(np.repeat(by_value, visits[by_value]))
 
     parameters = initial_parameters()
     squares = np.ones(len(parameters))
     for start in range(0, len(order), _STEP_EVENTS):
         step = order[start : start + _STEP_EVENTS]
-        slots, nodes, bits = _slots(events[step])
-        seen, ones = counts.take(slots, axis=0), bits.astype(np.float32)
-        zeros_before, ones_before = seen[..., 0] - (1 - ones), seen[..., 1] - ones
+        nodes, bits = _paths(events[step])
+        seen, ones = _look_up(events[step], counts), bits.astype(np.float32)
+        zeros_before, ones_before = seen[0] - (1 - ones), seen[1] - ones
         inputs = _log_odds(zeros_before, ones_before)
         gates = _gates(_level(zeros_before[-2:] + ones_before[-2:]))
         mixed = _mix(inputs, gates, parameters)
@@ -111,7 +127,7 @@ def learn(events: np.ndarray, occurrences: np.ndarray, counts: np.ndarray) -> np
 
         mixer_error = (ones - _squash(mixed)) * shares[step]
         map_error = (ones - _squash(refined)) * shares[step]
-        weights = gates + _LEVELS**2 * np.arange(len(_CONTEXTS))[:, None, None]
+        weights = gates + _LEVELS**2 * np.arange(_CONTEXTS)[:, None, None]
         places = np.concatenate([weights, [knots, knots + 1]]).ravel()
         slopes = np.concatenate([inputs * mixer_error, np.array([1 - beyond, beyond]) * map_error])
         gradient = np.bincount(places, slopes.ravel(), len(parameters))
@@ -124,21 +140,62 @@ def code_lengths(events: np.ndarray, predictor: Predictor) -> np.ndarray:
     """The bits that the model spends on the byte of each event."""
     lengths = np.empty(len(events))
     for start in range(0, len(events), _BLOCK_EVENTS):
-        slots, nodes, bits = _slots(events[start : start + _BLOCK_EVENTS])
-        gates = _gates(predictor.levels.take(slots[-2:]))
-        mixed = _mix(predictor.log_odds.take(slots), gates, predictor.parameters)
+        block = events[start : start + _BLOCK_EVENTS]
+        (nodes, bits), (zeros, ones) = _paths(block), _look_up(block, predictor.counts)
+        gates = _gates(_level(zeros[-2:] + ones[-2:]))
+        mixed = _mix(_log_odds(zeros, ones), gates, predictor.parameters)
         against = _refine(mixed, nodes, predictor.parameters)[0] * (1 - 2 * bits.astype(np.float32))
         lengths[start : start + _BLOCK_EVENTS] = np.log2(1 + np.exp(against)).sum(0, np.float64)
     return lengths
 
 
-def _slots(events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots by context, bit and event; the bits so far behind a leading 1; and the bits."""
-    paths = ((events >> 32) & 255 | 256).astype(np.int64) >> np.arange(7, -1, -1)[:, None]
-    nodes = paths >> 1
-    hashes = np.array([arrays.mix(events & mask) & (size - 1) for mask, size in _CONTEXTS])
-    origins = hashes.astype(np.int64) + _TABLE_BOUNDS[:-1, None]
-    return origins[:, None, :] + nodes, nodes, paths & 1
+def _context_bytes(events: np.ndarray, context: int) -> np.ndarray | np.uint64:
+    """The length of a context in each event; any number above four for a longer part of a word."""
+    return events[:, 1] if context > _MAX_ORDER else np.uint64(context)
+
+
+def _pairs(events: np.ndarray, context: int) -> np.ndarray:
+    """From the highest bit down: 3 for the kind of context, 53 for its value, and the byte."""
+    recent, length = events[:, 0], _context_bytes(events, context)
+    spelled = (recent & 2**32 - 1 | 2**32) >> (32 - 8 * np.minimum(length, _MAX_ORDER))
+    value = np.where(length <= _MAX_ORDER, spelled, length >> 11)
+    return value << 8 | recent >> 32 | context << 61
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of equal values."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
+def _add_up(pairs: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(pairs)
+    bounds = _runs(pairs := pairs[order])
+    return pairs[bounds[:-1]], np.diff(arrays.bounds_of(amounts[order])[bounds])
+
+
+def _look_up(events: np.ndarray, counts: BitCounts) -> np.ndarray:
+    """The zeros and the ones, each by context, bit and event.
+
+    They stand with the counted pair that begins most like the wanted one, as far as the two agree.
+    Beyond that, nothing was seen.
+    """
+    if not len(counts.pairs):
+        return np.zeros((2, _CONTEXTS, 8, len(events)), np.float32)
+    wanted = np.array([_pairs(events, context) for context in range(_CONTEXTS)])
+    order, after = np.argsort(wanted, axis=None), np.empty(wanted.shape, np.int64)
+    after.put(order, np.searchsorted(counts.pairs, wanted.take(order)))
+    below, above = (counts.pairs.take(at, mode="clip") ^ wanted for at in (after - 1, after))
+    seen = counts.seen.take(after - (below < above), axis=0, mode="clip").transpose(2, 0, 3, 1)
+    agrees = np.minimum(below, above)[:, None, :] < 1 << _BITS_LEFT[:, None]
+    return np.multiply(seen, agrees, order="C")
+
+
+def _paths(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By bit and event, the bits so far behind a leading 1, and the bits."""
+    paths = (events[:, 0] >> 32 | 256).astype(np.int64) >> np.arange(7, -1, -1)[:, None]
+    return paths >> 1, paths & 1
 
 
 def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -146,7 +203,7 @@ def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 def _level(seen: np.ndarray) -> np.ndarray:
-    """0 for a slot that has seen nothing, and one more each time that its count grows fourfold."""
+    """0 where nothing was seen, and one more each time that the count grows fourfold."""
     return np.minimum((np.frexp(seen)[1] + 1) >> 1, _LEVELS - 1).astype(np.uint8)
 
 
@@ -155,7 +212,7 @@ def _gates(levels: np.ndarray) -> np.ndarray:
 
 
 def _mix(inputs: np.ndarray, gates: np.ndarray, parameters: np.ndarray) -> np.ndarray:
-    weight_sets = parameters[:_WEIGHTS].reshape(len(_CONTEXTS), -1)
+    weight_sets = parameters[:_WEIGHTS].reshape(_CONTEXTS, -1)
     mixed = sum(weights.take(gates) * log_odds for weights, log_odds in zip(weight_sets, inputs))
     return np.clip(mixed, -_MAX_LOGIT, _MAX_LOGIT)
 

@@ -2,41 +2,65 @@
 
 Both models read a text as tokens: its words, with A to Z in lower case, and then an end mark. The
 context-mixing model codes the bytes of each word and one space, and a line feed for the end.
-Tokens are told apart by 64-bit hashes.
+Tokens and events are told apart by 64-bit hashes.
 
-Training reads the corpus once, to count its distinct tokens and events. The events are then dealt
-into shards of bounded size. Their bit counts are added up, an online learner runs over each shard,
-and the learners' parameters are averaged. So all text is learned from, and the model does not
+Training reads the corpus once, to count its distinct tokens and events. The events stay in a table,
+dealt into shards by their last three bytes; the more events, the more shards. A shard thus holds
+all counts of its longer contexts, and only those of the short ones, whose number the alphabet
+bounds, are sent to every task. An online learner runs over each shard, and the learners' parameters
+are averaged. So all text is learned from, no contexts share their counts, and the model does not
 depend on the order or the partitioning of the rows.
+
+Scoring broadcasts the code lengths of frequent events, and sends every other event to its shard.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from truetally.llm import arrays, context_mixing, tasks
 from truetally.llm.context_mixing import Predictor
 from truetally.llm.words import NOT_SPACE, Words, join_texts
-from truetally.sources.scratch import materialize
+from truetally.session import default_settings
+from truetally.sources.scratch import FREE_SHUFFLES, materialize
 
 _SPACE, _END = b" \n"
+_COUNTED = "is_token boolean, key long, word long, n long"
 _SCORED = (
-    "n_tokens long, n_known long, log_counts double, rare array<long>, n_bytes long, bits double"
+    "n_tokens long, n_known long, log_counts double, rare array<long>, n_bytes long, bits double, "
+    "rare_events array<struct<shard long, events binary>>"
 )
+# About how many bytes of events one task codes. A shard that is sent more is copied to more tasks.
+_LANE_BYTES = 2**26
+_LITTLE_DISK = FREE_SHUFFLES | {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 class CorpusModel(NamedTuple):
-    """The stored count `n` of each token's `key`, their sum and number, and the byte model."""
+    """The unigram baseline and the byte model.
+
+    Attributes:
+        vocabulary: the stored count `n` of each token's `key`.
+        train_tokens: the sum of those counts.
+        distinct_tokens: their number.
+        events: the stored count `n` of each event, a `key` and a `word`, with its `shard`.
+        shard_count: the number of shards.
+        short_pairs: the counts of the short contexts.
+        parameters: those of the mixer and the map.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
-    predictor: Predictor
+    events: DataFrame
+    shard_count: int
+    short_pairs: Broadcast
+    parameters: np.ndarray
 
 
 def train_corpus_model(documents: DataFrame, shard_events: int = 1_000_000) -> CorpusModel:
@@ -45,32 +69,40 @@ def train_corpus_model(documents: DataFrame, shard_events: int = 1_000_000) -> C
     Args:
         shard_events: about how many distinct events one learner holds in memory.
     """
-    counted = documents.select("text").mapInArrow(_count, "is_token boolean, key long, n long")
-    counts = materialize(counted.groupBy("is_token", "key").agg(F.sum("n").alias("n")))
-    vocabulary, events = counts.where("is_token").drop("is_token"), counts.where("NOT is_token")
+    spark = documents.sparkSession
+    counted = documents.select("text").mapInArrow(_count, _COUNTED)
+    counts = _store(counted.groupBy("is_token", "key", "word").agg(F.sum("n").alias("n")))
+    vocabulary, events = counts.where("is_token").select("key", "n"), counts.where("NOT is_token")
     train_tokens, distinct_tokens = vocabulary.agg(F.sum("n"), F.count("*")).first()
 
     shard_count = max(1, math.ceil(events.count() / shard_events))
-    shards = events.select("key", "n", F.pmod(F.xxhash64("key"), F.lit(shard_count)).alias("shard"))
-    bit_counts = _sum_over_shards(shards, context_mixing.count_bits, 2 * context_mixing.SLOTS)
-    bit_counts = bit_counts.astype(np.float32).reshape(-1, 2)
-
-    shared = documents.sparkSession.sparkContext.broadcast(bit_counts)
+    events = events.select("key", "word", "n", _shard(F.col("key"), shard_count).alias("shard"))
+    short = events.mapInArrow(_count_short_pairs, "pair long, n long")
+    short = short.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    short_pairs = spark.sparkContext.broadcast(
+        (short["pair"].to_numpy().view(np.uint64), short["n"].to_numpy())
+    )
     initial = context_mixing.initial_parameters()
 
-    def weighted_change(keys: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
-        change = context_mixing.learn(keys, occurrences, shared.value) - initial
-        return np.append(change, 1) * occurrences.sum()
-
-    *change, weight = _sum_over_shards(shards, weighted_change, len(initial) + 1)
-    shared.destroy()
-    parameters = initial + np.array(change) / max(weight, 1)
-    predictor = context_mixing.make_predictor(bit_counts, parameters)
-    return CorpusModel(vocabulary, train_tokens or 0, distinct_tokens, predictor)
+    def weighted_change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, occurrences = _unpack(pa.Table.from_batches(batches))
+        bit_counts = context_mixing.count_bits(seen, occurrences, short_pairs.value)
+        change = context_mixing.learn(seen, occurrences, bit_counts) - initial
+        return tasks.array_parts({"sum": np.append(change, 1) * occurrences.sum()})
+
+    parts = _store(events.groupBy("shard").applyInArrow(weighted_change, tasks.ARRAY_PARTS))
+    *change, weight = tasks.sum_array_parts(parts).get("sum", np.zeros(len(initial) + 1))
+    parameters = (initial + np.array(change) / max(weight, 1)).astype(np.float32)
+    return CorpusModel(
+        vocabulary, train_tokens or 0, distinct_tokens, events, shard_count, short_pairs, parameters
+    )
 
 
 def score_texts(
-    documents: DataFrame, model: CorpusModel, max_broadcast_tokens: int = 2**20
+    documents: DataFrame,
+    model: CorpusModel,
+    max_broadcast_tokens: int = 2**20,
+    max_broadcast_events: int = 2**22,
 ) -> DataFrame:
     """One row per document, with its `doc_id` and:
 
@@ -85,17 +117,21 @@ def score_texts(
     Args:
         max_broadcast_tokens: the most token counts sent to every task. Rarer tokens are joined to
             theirs, so this changes the plan and never the result.
+        max_broadcast_events: the same for the code lengths of events. Rarer and unseen events are
+            coded where their shard is.
     """
     frequent = F.col("n") >= tasks.frequent_from(model.vocabulary, max_broadcast_tokens)
     table = model.vocabulary.where(frequent).toArrow().sort_by("key")
     context = documents.sparkSession.sparkContext
     counts = context.broadcast((table["key"].to_numpy(), table["n"].to_numpy()))
-    predictor = context.broadcast(tuple(model.predictor))
+    lengths = context.broadcast(_frequent_lengths(model, max_broadcast_events))
+    shard_count = model.shard_count
     scores = tasks.per_slice(
-        lambda texts: _score(texts, *counts.value, Predictor(*predictor.value)), _SCORED
+        lambda texts: _score(texts, counts.value, lengths.value, shard_count), _SCORED
     )
     scored = documents.select("doc_id", scores.alias("scores")).select("doc_id", "scores.*")
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    scored = _store(scored.withColumn("row", F.monotonically_increasing_id()))
+    rare_bits = _rare_bits(scored.select("row", F.inline("rare_events")), model)
 
     rare = (
         scored.select("row", F.explode("rare").alias("key"))
@@ -105,14 +141,15 @@ def score_texts(
     )
     log_total = math.log10(model.train_tokens + model.distinct_tokens + 1)
     log_counts = F.col("log_counts") + F.zeroifnull("rare_logs")
-    return scored.join(rare, "row", "left").select(
+    bits = F.col("bits") + F.zeroifnull("rare_bits")
+    return scored.join(rare, "row", "left").join(rare_bits, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (-F.col("bits") * math.log10(2)).alias("score"),
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (-bits * math.log10(2)).alias("score"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
@@ -129,37 +166,105 @@ def tokenize(texts: pa.Array) -> Words:
     return Words(data.tobytes(), np.append(0, ends[:-1]), ends, np.append(0, last_tokens + 1))
 
 
+def _store(rows: DataFrame) -> DataFrame:
+    with default_settings(rows.sparkSession, _LITTLE_DISK):
+        return materialize(rows)
+
+
+def _shard(key: Column | np.ndarray, shard_count: int) -> Column | np.ndarray:
+    """The shard of an event's last three bytes, in arithmetic that Spark and NumPy share."""
+    return (key % 2**32 - key % 2**8) * 1_640_531_527 % (2**31 - 1) % shard_count
+
+
+def _unpack(counted: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Stored events, and their numbers of occurrences."""
+    events = np.column_stack([counted["key"].to_numpy(), counted["word"].to_numpy()])
+    return events.view(np.uint64), counted["n"].to_numpy()
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def tables() -> Iterator[pa.Table]:
         for batch in batches:
             for rows in tasks.slices(batch["text"]):
-                tokens = tokenize(batch["text"][rows])
-                yield tally(tokens.hashes(), is_token=True)
-                yield tally(context_mixing.events_of(tokens), is_token=False)
+                yield from tally(tokenize(batch["text"][rows]))
 
-    def tally(values: np.ndarray, is_token: bool) -> pa.Table:
-        keys, counts = np.unique(values.view(np.int64), return_counts=True)
-        return pa.table({"is_token": np.full(len(keys), is_token), "key": keys, "n": counts})
+    def tally(tokens: Words) -> tuple[pa.Table, pa.Table]:
+        keys, counts = np.unique(tokens.hashes().view(np.int64), return_counts=True)
+        events = context_mixing.events_of(tokens)
+        examples, kinds = arrays.distinct(context_mixing.event_hashes(events))
+        return (
+            table(True, keys, np.zeros_like(keys), counts),
+            table(False, *events.take(examples, axis=0).view(np.int64).T, np.bincount(kinds)),
+        )
+
+    def table(is_token: bool, keys: np.ndarray, words: np.ndarray, counts: np.ndarray) -> pa.Table:
+        kinds = np.full(len(keys), is_token)
+        return pa.table({"is_token": kinds, "key": keys, "word": words, "n": counts})
 
     return tasks.combine_counts(tables())
 
 
-def _sum_over_shards(
-    shards: DataFrame, function: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int
-) -> np.ndarray:
-    """Add up what a function makes of each shard's events and their numbers of occurrences."""
+def _count_short_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = (context_mixing.count_pairs(*_unpack(batch), short=True) for batch in batches)
+    return tasks.combine_counts(
+        pa.table({"pair": pairs.view(np.int64), "n": counts}) for pairs, counts in found
+    )
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = pa.Table.from_batches(batches)
-        result = function(shard["key"].to_numpy().view(np.uint64), shard["n"].to_numpy())
-        return tasks.array_parts({"sum": result})
 
-    parts = shards.groupBy("shard").applyInArrow(apply, tasks.ARRAY_PARTS)
-    return tasks.sum_array_parts(parts).get("sum", np.zeros(size))
+def _frequent_lengths(model: CorpusModel, max_events: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the most frequent events, and the bits that each one costs."""
+    least = tasks.frequent_from(model.events, max_events)
+    short_pairs, parameters = model.short_pairs, model.parameters
+
+    def code(shard: pa.Table) -> pa.Table:
+        seen, occurrences = _unpack(shard)
+        counts = context_mixing.count_bits(seen, occurrences, short_pairs.value)
+        frequent = seen[occurrences >= least]
+        bits = context_mixing.code_lengths(frequent, Predictor(counts, parameters))
+        hashes = context_mixing.event_hashes(frequent)
+        return pa.table({"hash": hashes, "bits": bits.astype(np.float32)})
+
+    coded = _store(model.events.groupBy("shard").applyInArrow(code, "hash long, bits float"))
+    table = coded.toArrow().sort_by("hash")
+    return table["hash"].to_numpy(), table["bits"].to_numpy()
+
+
+def _rare_bits(wanted: DataFrame, model: CorpusModel) -> DataFrame:
+    """The `rare_bits` of each `row`, given its packed `events` for each `shard`."""
+    short_pairs, parameters = model.short_pairs, model.parameters
+
+    def code(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        packed = asked["events"].to_pylist()
+        bounds = arrays.bounds_of(np.array(list(map(len, packed)), np.int64) // 16)
+        events = np.frombuffer(b"".join(packed), np.uint64).reshape(-1, 2)
+        del packed
+        examples, kinds = arrays.distinct(context_mixing.event_hashes(events))
+        events = events.take(examples, axis=0)
+        # Arrow would keep the hash table's memory for itself, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
+        counts = context_mixing.count_bits(*_unpack(shard), short_pairs.value)
+        bits = context_mixing.code_lengths(events, Predictor(counts, parameters))
+        # Rounded as the broadcast lengths are, an event costs the same either way.
+        bits = bits.astype(np.float32).astype(float)
+        return pa.table({"row": asked["row"], "bits": arrays.sums(bits[kinds], bounds)})
+
+    needed = F.ceil(F.sum(F.length("events")) / _LANE_BYTES).alias("lanes")
+    lanes = F.broadcast(_store(wanted.groupBy("shard").agg(needed)))
+    own_lane = F.pmod(F.xxhash64("row"), F.col("lanes")).alias("lane")
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    asked = wanted.join(lanes, "shard").select("shard", own_lane, "row", "events")
+    shards = model.events.join(lanes, "shard").select("shard", every_lane, "key", "word", "n")
+    together = asked.groupBy("shard", "lane").cogroup(shards.groupBy("shard", "lane"))
+    coded = together.applyInArrow(code, "row long, bits double")
+    return _store(coded.groupBy("row").agg(F.sum("bits").alias("rare_bits")))
+
+
+def _score(texts: pa.Array, counts: tuple, lengths: tuple, shard_count: int) -> tuple:
+    tokens = tokenize(texts)
+    return *_score_tokens(tokens, *counts), *_score_bytes(tokens, *lengths, shard_count)
 
 
-def _score(texts: pa.Array, keys: np.ndarray, counts: np.ndarray, predictor: Predictor) -> tuple:
-    tokens = tokenize(texts)
+def _score_tokens(tokens: Words, keys: np.ndarray, counts: np.ndarray) -> tuple:
     hashes = tokens.hashes().view(np.int64)
     examples, kinds = arrays.distinct(hashes)
     places = arrays.find_sorted(keys, hashes[examples])
@@ -167,16 +272,33 @@ def _score(texts: pa.Array, keys: np.ndarray, counts: np.ndarray, predictor: Pre
     log_counts[places >= 0] = np.log10(counts[places[places >= 0]] + 1)
     is_rare = (places < 0)[kinds]
     rare_counts = arrays.sums(is_rare, tokens.bounds)
-
-    # Equal events have equal predictions, so each is coded once.
-    events = pa.array(context_mixing.events_of(tokens)).dictionary_encode()
-    lengths = context_mixing.code_lengths(events.dictionary.to_numpy(), predictor)
-    byte_bounds = np.append(0, tokens.ends)[tokens.bounds]
     return (
         tokens.counts,
         tokens.counts - rare_counts,
         arrays.sums(log_counts[kinds], tokens.bounds),
         arrays.as_lists(hashes[is_rare], arrays.bounds_of(rare_counts)),
-        np.diff(byte_bounds),
-        arrays.sums(lengths.take(events.indices.to_numpy()), byte_bounds),
+    )
+
+
+def _score_bytes(tokens: Words, keys: np.ndarray, lengths: np.ndarray, shard_count: int) -> tuple:
+    """Each text's number of bytes, the bits of its frequent events, and the others by shard."""
+    events = context_mixing.events_of(tokens)
+    hashes = context_mixing.event_hashes(events)
+    examples, kinds = arrays.distinct(hashes)
+    places = arrays.find_sorted(keys, hashes[examples])
+    bits = np.zeros(len(examples))
+    bits[places >= 0] = lengths[places[places >= 0]]
+    bounds = np.append(0, tokens.ends)[tokens.bounds]
+
+    rare = np.flatnonzero((places < 0)[kinds])
+    texts = np.searchsorted(bounds, rare, side="right") - 1
+    parcels = texts * shard_count + _shard(events[rare, 0].view(np.int64), shard_count)
+    in_order = events.take(rare[np.argsort(parcels, kind="stable")], axis=0)
+    parcels, sizes = np.unique(parcels, return_counts=True)
+    packed = arrays.as_binary(in_order.ravel(), 2 * arrays.bounds_of(sizes))
+    by_shard = pa.StructArray.from_arrays([parcels % shard_count, packed], ["shard", "events"])
+    return (
+        np.diff(bounds),
+        arrays.sums(bits[kinds], bounds),
+        arrays.as_lists(by_shard, np.searchsorted(parcels, np.arange(len(bounds)) * shard_count)),
     )
