@@ -73,6 +73,21 @@ def test_the_default_bands_find_nearly_all_similar_pairs(spark, make_pair):
     assert shared.select("repeats").distinct().count() >= 0.985 * different
 
 
+def test_lines_that_hide_how_much_they_repeat_themselves(spark):
+    def padded(seed: int, length: int) -> str:
+        # Made up for the test: one long run, with its only two words just where it is probed.
+        line = ["-"] * length
+        for number, place in enumerate(line_dedup._PROBED_PLACES):
+            at = round(length * place)
+            line[at : at + 4] = random.Random(2 * seed + number).choices("abcdefghijklmnop", k=4)
+        return "".join(line)
+
+    lines = [padded(seed, length) for seed in range(12) for length in (20_000, 20_000, 900)]
+    found = dedup_lines(documents(spark, list(enumerate(lines))))
+    wanted = [(key, [0] if key % 3 else []) for key in range(len(lines))]
+    assert sorted(map(tuple, found.select("doc_id", "removed").collect())) == wanted
+
+
 def test_emptied_documents_go_and_other_columns_stay(spark):
     given = [(1, "first\nsecond"), (2, "second\n\nfirst"), (3, "first\nthird"), (4, None), (5, "")]
     wanted = [(1, "first\nsecond"), (3, "third"), (4, None), (5, "")]

@@ -24,6 +24,10 @@ _PADDING = " \t\r"
 
 _SHINGLES_PER_BIN = 4
 _PROBED_PLACES = 0.29, 0.71
+# Chance leaves about 1 bin in 50 empty. From this share on, a line is signed again, with so many
+# shingles per bin that an empty one has a chance of 2 in a billion.
+_SPARSE_SHARE = 0.1
+_REFILL_PER_BIN = 20
 # The bits of a shingle's hash. The number of its throw stands above them.
 _VALUE_BITS = 44
 
@@ -103,13 +107,15 @@ def repeated_lines(
         F.first("line").alias("line"), (F.count("*") > 1).alias("repeats")
     )
     with default_settings(documents.sparkSession, _LARGE_FAST_MAP):
-        signatures = materialize(_signatures(distinct, similarity).drop("band"))
-        candidates = buckets.shared_buckets(signatures)
+        signed = materialize(_sign_lines(distinct, similarity))
+        sparse = signed.where(F.col("line").isNotNull())
+        refilled = materialize(_full_signatures(sparse, similarity).select("node", "bucket"))
+        seats = signed.select("node", F.explode("buckets").alias("bucket")).union(refilled)
+        candidates = buckets.shared_buckets(seats)
 
     involved = (
-        signatures.where("repeats")
+        signed.where("repeats")
         .select("node")
-        .distinct()
         .join(candidates.select("node", F.lit(True).alias("is_candidate")), "node", "full")
     )
     occurrences = lines.join(broadcast_if_light(materialize(involved), 48), "node")
@@ -163,8 +169,25 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.where(F.col("line") != "").withColumn("node", F.xxhash64("line"))
 
 
+def _sign_lines(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Every `node`, whether it `repeats`, and its `buckets` or, if many bins are empty, its `line`.
+
+    Both sides of the join read the same shuffle of the lines.
+    """
+    summary = F.collect_list("bucket").alias("buckets"), F.sum("filled").alias("filled")
+    signatures = _signatures(distinct, similarity).groupBy("node", "repeats").agg(*summary)
+    bins = similarity.bands * similarity.band_size
+    is_sparse = bins - F.zeroifnull("filled") >= _SPARSE_SHARE * bins
+    return distinct.join(signatures.drop("repeats"), "node", "left").select(
+        "node",
+        "repeats",
+        F.when(~is_sparse, F.col("buckets")).alias("buckets"),
+        F.when(is_sparse, F.col("line")).alias("line"),
+    )
+
+
 def _signatures(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """A row for each `node` and band: whether the line `repeats`, and its `bucket`.
+    """A row for each `node` and band: whether the line `repeats`, its `bucket` and bins `filled`.
 
     A shingle's hash chooses one bin of one band, and each bin keeps its smallest hash. A line with
     too few shingles to fill the bins throws them again under other hashes, which count only where
@@ -173,15 +196,43 @@ def _signatures(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     so no shingle is shuffled.
     """
     _, chars, bands, size = similarity
-    # As generators, these are computed once per line and not deferred into the loops below.
-    encoded = F.encode("line", _COMPACT.charset)
-    lines = distinct.withColumn("encoded", F.explode(F.array(encoded)))
+    lines = _with_once(distinct, "encoded", F.encode("line", _COMPACT.charset))
     shingles = F.greatest(F.length("encoded") / _COMPACT.width - chars + 1, F.lit(1))
-    limit = _throws(F.col("line"), shingles, chars, bands * size) * 2**_VALUE_BITS
-    lines = lines.withColumn("limit", F.explode(F.array(limit.cast("long"))))
+    lines = _with_throws(lines, _throws(F.col("line"), shingles, chars, bands * size))
+    thrown = lines.withColumn("start", F.explode(_COMPACT.starts(F.col("encoded"), chars)))
+    return _fill_bins(thrown, _COMPACT.shingle(F.col("encoded"), F.col("start"), chars), similarity)
+
+
+def _full_signatures(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """As `_signatures`, but the different shingles are counted, and thrown to fill all bins.
+
+    A higher limit only adds larger hashes, so bins that were filled before keep their values.
+    """
+    _, chars, bands, size = similarity
+    different = F.size(F.array_distinct(_shingle_hashes(F.col("line"), chars)))
+    lines = _with_once(distinct.repartition("node"), "different", different)
+    lines = _with_once(lines, "encoded", F.encode("line", _COMPACT.charset))
+    starts = lines.withColumn("start", F.explode(_COMPACT.starts(F.col("encoded"), chars)))
+    shingle = _COMPACT.shingle(F.col("encoded"), F.col("start"), chars).alias("shingle")
+    shingles = starts.select("node", "repeats", "different", shingle).distinct()
+    thrown = _with_throws(shingles, _REFILL_PER_BIN * bands * size / F.col("different"))
+    return _fill_bins(thrown, F.col("shingle"), similarity)
+
+
+def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """As a generator, the value is computed once per row and not deferred into later loops."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _with_throws(rows: DataFrame, throws: Column) -> DataFrame:
+    """A row for each `throw`, with the `limit` on hashes that cuts the last one short."""
+    limited = _with_once(rows, "limit", (throws * 2**_VALUE_BITS).cast("long"))
+    numbers = F.sequence(F.lit(0), F.shiftright(F.col("limit") - 1, _VALUE_BITS))
+    return limited.withColumn("throw", F.explode(numbers))
+
 
-    throws = F.sequence(F.lit(0), F.shiftright(F.col("limit") - 1, _VALUE_BITS))
-    shingle = _COMPACT.shingle(F.col("encoded"), F.col("start"), chars)
+def _fill_bins(thrown: DataFrame, shingle: Column, similarity: LineSimilarity) -> DataFrame:
+    _, _, bands, size = similarity
     high_bits = F.shiftrightunsigned(F.xxhash64("throw", shingle), 64 - _VALUE_BITS)
     # No hash is negative, so the partition id changes none. It keeps the optimizer from copying
     # the expression into the filter, which would compute each hash twice.
@@ -189,20 +240,21 @@ def _signatures(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
         F.shiftleft("throw", _VALUE_BITS).bitwiseOR(high_bits), -F.spark_partition_id()
     )
     contenders = (
-        lines.withColumn("throw", F.explode(throws))
-        .withColumn("start", F.explode(_COMPACT.starts(F.col("encoded"), chars)))
-        .withColumn("hash", hashed)
+        thrown.withColumn("hash", hashed)
         .where(F.col("hash") < F.col("limit"))
         .withColumns({"band": F.col("hash") % bands, "bin": F.shiftright("hash", 10) % size})
     )
+    low_bits = 63 - size.bit_length()
 
     def smallest_in(number: int) -> Column:
         # The top bits rank the hashes of other bins last, which is faster than a branch.
-        elsewhere = F.shiftleft(F.col("bin").bitwiseXOR(number), 63 - size.bit_length())
+        elsewhere = F.shiftleft(F.col("bin").bitwiseXOR(number), low_bits)
         return F.min(F.col("hash").bitwiseOR(elsewhere))
 
-    bucket = F.xxhash64(*map(smallest_in, range(size))).alias("bucket")
-    return contenders.groupBy("node", "repeats", "band").agg(bucket)
+    smallest = list(map(smallest_in, range(size)))
+    bucket = F.xxhash64(*smallest).alias("bucket")
+    filled = sum((value < 2**low_bits).cast("int") for value in smallest).alias("filled")
+    return contenders.groupBy("node", "repeats", "band").agg(bucket, filled)
 
 
 def _throws(line: Column, shingles: Column, chars: int, bins: int) -> Column:
