@@ -122,6 +122,37 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def task_totals(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the `shuffled_bytes` and `shuffled_rows` of the jobs that it ran."""
+    context, tag, totals = spark._jsc.sc(), uuid4().hex, Counter()
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    for number in {stage for job in jobs for stage in job.stageIds()}:
+        if tracker.getStageInfo(number).isDefined():
+            stage = context.statusStore().lastStageAttempt(number)
+            totals["shuffled_bytes"] += stage.shuffleWriteBytes()
+            totals["shuffled_rows"] += stage.shuffleWriteRecords()
+
+
+def many_orders(spark: SparkSession, first: int, end: int) -> DataFrame:
+    """Orders of one month in two tasks, each with 64 bytes of product that do not compress."""
+    return spark.range(first, end, 1, 2).selectExpr(
+        "concat('T', id) AS transaction_id",
+        "'C1' AS customer_id",
+        "TIMESTAMP_NTZ '2024-05-01 09:05:00' AS order_timestamp",
+        "1L AS channel_id",
+        "CAST(10 AS DECIMAL(10, 2)) AS revenue",
+        "sha2(string(id), 256) AS product",
+    )
+
+
 def staged_order(
     transaction_id="T1",
     customer_id="C1",

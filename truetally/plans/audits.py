@@ -105,7 +105,7 @@ def revenue_outliers(orders: DataFrame, deviations: float = OUTLIER_DEVIATIONS)
 
 def _unknown_values(rows: DataFrame, name: str, known_as: Column) -> DataFrame:
     unknown = rows.where(F.col(name).isNotNull() & known_as.isNull())
-    return collapse_copies(unknown.select(name)).select(name)
+    return collapse_copies(unknown.select(name), sift=False).select(name)
 
 
 def unknown_channels(staged_orders: DataFrame) -> DataFrame:
