@@ -136,8 +136,8 @@ def store_orders(
         _rewrite_months(table, incoming, incoming, key, merges.merge_orders, label)
         return
 
-    def merge(stored: DataFrame, orders: DataFrame) -> DataFrame:
-        return merges.merge_orders(merges.without(stored, withdrawn, key), orders)
+    def merge(stored: DataFrame, orders: DataFrame, shared: DataFrame) -> DataFrame:
+        return merges.merge_orders(merges.without(stored, withdrawn, key), orders, shared)
 
     ids = incoming.select("transaction_id").union(withdrawn.select("transaction_id"))
     _rewrite_months(table, incoming, ids, key, merge, label)
@@ -209,7 +209,7 @@ def _rewrite_months(
     incoming: DataFrame,
     displacing: DataFrame,
     key: Column,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    merge: Callable[..., DataFrame],
     label: str,
 ) -> None:
     """Merge within the months that gain an `incoming` row or hold the key of a `displacing` one.
@@ -218,9 +218,12 @@ def _rewrite_months(
     """
     month, key_hash = table.layout.period, F.xxhash64(key)
     start = month.start().alias(month.column)
-    displaced = values_with_hash(table.read(), start, key_hash, displacing.select(key_hash))
+    stored = table.read()
+    shared = merges.overlap(stored, displacing, key)
+    displaced = values_with_hash(stored, start, key_hash, shared)
     touched = month.starts_in(displaced.union(incoming.select(start)))
-    table.replace_periods(merge(table.read_periods(touched), incoming), touched, label)
+    merged = merge(table.read_periods(touched), incoming, shared=shared)
+    table.replace_periods(merged, touched, label)
 
 
 def _receive(

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from truetally.operators.broadcasting import sieve
+from truetally.operators.broadcasting import shared_hashes, sieve
 from truetally.operators.frames import union_all
 from truetally.operators.numbering import number_rows
 from truetally.operators.skew import join_lookup, with_key_totals
 from truetally.plans.channels import sum_by_channel_name
 from truetally.schemas import MONEY_TOTAL, ORDERS, SPEND
+from truetally.sources.scratch import materialize
 
 _KEY = ["_key"]
 
@@ -26,13 +27,25 @@ def campaign_day() -> Column:
     return F.struct("spend_date", F.col("channel_id").cast("long").alias("channel_id"), campaign)
 
 
+def overlap(stored: DataFrame, incoming: DataFrame, key: Column) -> DataFrame:
+    """The stored hashes of the keys that both sides hold. No other row has to be shuffled.
+
+    Steps that work on the same two sides can be given this as `shared`, so that it is found once.
+    """
+    return shared_hashes(stored.select(F.xxhash64(key)), incoming.select(F.xxhash64(key)))
+
+
 def matching(
-    stored: DataFrame, incoming: DataFrame, key: Column, names: Sequence[str] | None = None
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Column,
+    names: Sequence[str] | None = None,
+    shared: DataFrame | None = None,
 ) -> DataFrame:
     """The stored rows that have the key of an incoming one. Only the columns `names` are moved."""
-    keys = incoming.select(key.alias("_key"))
-    narrow = stored.select(*(names or stored.columns), key.alias("_key"))
-    candidates, _ = _divide_history(narrow, keys)
+    shared = overlap(stored, incoming, key) if shared is None else shared
+    keys, _ = _divide(incoming.select(key.alias("_key")), shared)
+    candidates, _ = _divide(stored.select(*(names or stored.columns), key.alias("_key")), shared)
     return join_lookup(candidates, keys.distinct(), _KEY, "left_semi").drop("_key")
 
 
@@ -42,38 +55,49 @@ def without(stored: DataFrame, withdrawn: DataFrame, key: Column) -> DataFrame:
     return join_lookup(stored.withColumn("_key", key), keys, _KEY, "left_anti").drop("_key")
 
 
-def _divide_history(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that a delivery may touch, and the rest, which need not be shuffled."""
-    key_hash = F.xxhash64("_key")
-    return sieve(stored, key_hash, incoming.select(key_hash))
+def _divide(keyed: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may meet one of the other side, and the rest, which need not be shuffled."""
+    return sieve(keyed, F.xxhash64("_key"), shared, fold=True)
 
 
 def _displace(
-    stored: DataFrame, incoming: DataFrame, key: Column, action: Column, **totals: Column
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Column,
+    shared: DataFrame | None,
+    action: Column,
+    **totals: Column,
 ) -> DataFrame:
     """Let incoming rows displace all stored rows with their key, and name each row's `action`.
 
     A stored row that stays is kept, and an incoming row with a new key is inserted. For the other
     incoming rows `action` decides, from their key's number of `stored_rows` and its `totals`.
     """
+    shared = overlap(stored, incoming, key) if shared is None else shared
     stored, incoming = stored.withColumn("_key", key), incoming.withColumn("_key", key)
-    touched, untouched = _divide_history(stored, incoming)
+    (touched, untouched), (rivals, fresh) = _divide(stored, shared), _divide(incoming, shared)
     is_new = F.col("is_new")
     together = with_key_totals(
         union_all(
-            [touched.withColumn("is_new", F.lit(False)), incoming.withColumn("is_new", F.lit(True))]
+            [touched.withColumn("is_new", F.lit(False)), rivals.withColumn("is_new", F.lit(True))]
         ),
         _KEY,
         {"stored_rows": F.count_if(~is_new), "delivered": F.bool_or(is_new), **totals},
     )
     named = F.when(~is_new, "kept").when(F.col("stored_rows") == 0, "inserted").otherwise(action)
     remaining = together.where(is_new | ~F.col("delivered"))
-    return untouched.withColumn("action", F.lit("kept")).unionByName(
-        remaining.select(*stored.columns, named.alias("action"))
+    return union_all(
+        [
+            untouched.withColumn("action", F.lit("kept")),
+            fresh.select(*stored.columns, F.lit("inserted").alias("action")),
+            materialize(remaining.select(*stored.columns, named.alias("action")).drop("_key")),
+        ]
     )
 
 
-def merge_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_orders(
+    stored: DataFrame, incoming: DataFrame, shared: DataFrame | None = None
+) -> DataFrame:
     """All orders after the merge, each with its `action`: kept, inserted, updated or unchanged.
 
     `incoming` holds one row per transaction id, which replaces all stored rows with that id in
@@ -85,20 +109,23 @@ def merge_orders(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         stored,
         incoming,
         order_key(),
+        shared,
         action=F.when(unchanged, "unchanged").otherwise("updated"),
         stored_values=F.min(F.when(~F.col("is_new"), values)),
     )
     return merged.select(*ORDERS.names, "action")
 
 
-def merge_spend(stored: DataFrame, incoming: DataFrame, first_id: int) -> DataFrame:
+def merge_spend(
+    stored: DataFrame, incoming: DataFrame, first_id: int, shared: DataFrame | None = None
+) -> DataFrame:
     """All spend after the merge, each row with its `action`: kept, inserted or restated.
 
     A platform restates a campaign's day as a whole, so any incoming row for a campaign day
     displaces all its stored rows. Incoming rows are numbered from `first_id`.
     """
     numbered = number_rows(incoming, "spend_id", first_id)
-    merged = _displace(stored, numbered, campaign_day(), F.lit("restated"))
+    merged = _displace(stored, numbered, campaign_day(), shared, F.lit("restated"))
     return merged.select(*SPEND.names, "action")
 
 
@@ -116,14 +143,19 @@ def revenue_ledger(orders: DataFrame, channels: DataFrame) -> DataFrame:
 
 
 def ledger_changes(
-    ledger: DataFrame, stored: DataFrame, incoming: DataFrame, channels: DataFrame
+    ledger: DataFrame,
+    stored: DataFrame,
+    incoming: DataFrame,
+    channels: DataFrame,
+    shared: DataFrame | None = None,
 ) -> DataFrame:
     """The days of the stored orders' `revenue_ledger` that merging `incoming` alters.
 
     Only the incoming orders and those they replace are summed up. The structs `old` and `new`
     hold the day's figures before and after.
     """
-    replaced = matching(stored, incoming, order_key(), ["order_timestamp", "channel_id", "revenue"])
+    names = ["order_timestamp", "channel_id", "revenue"]
+    replaced = matching(stored, incoming, order_key(), names, shared)
     movements = union_all(
         rows.withColumns({"in_old": F.lit(in_old), "in_new": F.lit(in_new)})
         for rows, in_old, in_new in [
