@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from truetally.operators.frames import literal_rows
+from truetally.operators.placement import gather_scattered
+from truetally.session import SMALL_SPLITS, default_settings
 from truetally.sources.filesystem import Folder, stream_reader
 
 _DELTA = "delta"
@@ -65,6 +67,7 @@ class Layout:
         sort_by: columns by which each file is sorted, so that filters on them can skip pages.
         compact_after: the number of live commits at which an upsert also compacts the table.
         bookkeeping: further stored columns that only the table's writer reads.
+        bulk_rows: the rows per task from which a period is written without being shuffled.
     """
 
     schema: StructType | None = None
@@ -74,6 +77,7 @@ class Layout:
     sort_by: tuple[str, ...] = ()
     compact_after: int | None = None
     bookkeeping: StructType | None = None
+    bulk_rows: int | None = None
 
 
 class Commit(NamedTuple):
@@ -228,13 +232,14 @@ class Table:
     def _write(self, rows: DataFrame, commit: Commit, starts: Collection[date | None] = ()) -> None:
         pending, period = self.folder / f"_pending-{uuid4().hex}", self.layout.period
         folders = self.layout.partition_by
-        if period:
-            # Otherwise every task would leave a small file in every period.
-            rows = rows.withColumn(period.unit, period.start()).hint("rebalance", period.unit)
-            folders = (period.unit,)
-        if self.layout.sort_by:
-            rows = rows.sortWithinPartitions(*folders, *self.layout.sort_by)
-        rows.write.partitionBy(*folders).parquet(pending.path)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        with default_settings(rows.sparkSession, SMALL_SPLITS if self.layout.bulk_rows else {}):
+            if period:
+                rows, folders = rows.withColumn(period.unit, period.start()), (period.unit,)
+                rows = gather_scattered(rows, period.unit, self.layout.bulk_rows)
+            if self.layout.sort_by:
+                rows = rows.sortWithinPartitions(*folders, *self.layout.sort_by)
+            rows.write.partitionBy(*folders).parquet(pending.path, compression=codec)
         # The folder of a period that has become empty still has to hide the earlier ones.
         for name in {period.folder_name(start) for start in starts}:
             (pending / name).create()

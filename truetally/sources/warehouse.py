@@ -16,6 +16,9 @@ from truetally.sources.table import Layout, Period, Table
 # on the operator's schedule instead.
 _COMPACT_TOTALS_AFTER = 50
 
+# This many facts make a file that is worth opening.
+_BULK_FACTS = 50_000
+
 
 def _with_reasons(staging: StructType) -> StructType:
     return schemas.text_columns(*staging.names, "reasons")
@@ -31,7 +34,7 @@ def _totals(key: StructType, values: StructType, bookkeeping: StructType | None
 
 
 def _facts(schema: StructType, time: str) -> Layout:
-    return Layout(schema, period=Period("month", time), sort_by=(time,))
+    return Layout(schema, period=Period("month", time), sort_by=(time,), bulk_rows=_BULK_FACTS)
 
 
 def _changes(facts: StructType) -> Layout:
