@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from truetally.sources.warehouse import Warehouse
 from truetally.streaming import bursts, orders, quality, reports
+from truetally.streaming.runner import room_for
 
 
 class LiveTable(NamedTuple):
@@ -32,6 +33,7 @@ LIVE_TABLES = {
     ),
     "live_checkout_runs": LiveTable(bursts.start_burst_watch, ("warehouse_orders",)),
 }
+_STATE_PER_ROW = {"live_orders", "live_quality_log", "live_daily_revenue"}
 
 
 def start_live_table(
@@ -40,4 +42,5 @@ def start_live_table(
     """Start keeping one of the `LIVE_TABLES` of `target` current from the tables of `source`."""
     live = LIVE_TABLES[name]
     streams = [source.stream(table, **options) for table in live.streams]
-    return live.start(*streams, *[source[table] for table in live.at_rest], target, every=every)
+    with room_for(source, *(live.streams if name in _STATE_PER_ROW else ())):
+        return live.start(*streams, *[source[table] for table in live.at_rest], target, every=every)
