@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegerType, StructType
 from truetally.functions.calendar import time_literal
 from truetally.functions.draws import exponential_draw
 from truetally.functions.text import message, printed, strip_white_space
+from truetally.operators.duplicates import is_worth_sifting, possible_repeats
 from truetally.operators.frames import any_of, explode_matches, literal_rows, union_all
 from truetally.operators.numbering import sort_evenly
 from truetally.operators.skew import with_key_totals
@@ -69,6 +70,10 @@ def key_issues(staged: DataFrame, stages: Collection[str] = STAGES) -> DataFrame
     if not checks or "transaction_id" not in staged.columns:
         return literal_rows(staged.sparkSession, [], ISSUES)
 
+    if is_worth_sifting(staged):
+        # Ids that are equal for either stage are also equal when stripped and in lower case.
+        ids = staged.select("transaction_id", keys[STANDARDIZATION].alias("stripped"))
+        staged = materialize(possible_repeats(ids, ["stripped"]).drop("stripped"))
     compared = F.posexplode(F.array(*[keys[stage] for stage in checks])).alias("check", "key")
     repeats = (
         staged.select(compared, raw.alias("id"))
