@@ -53,6 +53,36 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return examples, kinds
 
 
+def runs(*columns: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of rows that are equal in every column."""
+    is_bound = np.zeros(len(columns[0]) + 1, bool)
+    is_bound[[0, -1]] = True
+    for values in columns:
+        is_bound[1:-1] |= values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
+def group_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of 64-bit values, as one sequence per distinct value, and their bounds.
+
+    Each position rides in the low bits of its scrambled value. Sorting plain numbers is several
+    times faster than `argsort`, or than a hash table that outgrows the processor's cache.
+    """
+    scrambled = values.view(np.uint64) * GOLDEN
+    low_bits = np.uint64(2 ** len(values).bit_length() - 1)
+    packed = scrambled & ~low_bits
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= low_bits
+    order = packed.view(np.int64)
+    scrambled = scrambled.take(order)
+    if (scrambled[1:] < scrambled[:-1]).any():
+        # Some values differ only in the bits that the positions took.
+        exact = np.argsort(scrambled, kind="stable")
+        order, scrambled = order[exact], scrambled[exact]
+    return order, runs(scrambled)
+
+
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value among sorted keys, or -1."""
     found = np.full(len(wanted), -1)

@@ -94,7 +94,7 @@ def count_bits(events: np.ndarray, occurrences: np.ndarray, short: tuple = ()) -
     pairs, amounts = _add_up(*map(np.concatenate, zip(*found)))
     seen = np.empty((len(pairs), 2, 8), np.float32)
     for place, left in enumerate(_BITS_LEFT):
-        bounds = _runs(pairs >> left)
+        bounds = arrays.runs(pairs >> left)
         is_one = (pairs >> (left - 1) & 1).astype(bool)
         for bit, chosen in enumerate([~is_one, is_one]):
             totals = np.diff(arrays.bounds_of(amounts * chosen)[bounds])
@@ -162,16 +162,9 @@ def _pairs(events: np.ndarray, context: int) -> np.ndarray:
     return value << 8 | recent >> 32 | context << 61
 
 
-def _runs(values: np.ndarray) -> np.ndarray:
-    """The bounds of the runs of equal values."""
-    is_bound = np.ones(len(values) + 1, bool)
-    is_bound[1:-1] = values[1:] != values[:-1]
-    return np.flatnonzero(is_bound)
-
-
 def _add_up(pairs: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(pairs)
-    bounds = _runs(pairs := pairs[order])
+    bounds = arrays.runs(pairs := pairs[order])
     return pairs[bounds[:-1]], np.diff(arrays.bounds_of(amounts[order])[bounds])
 
 

@@ -191,17 +191,28 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def tally(tokens: Words) -> tuple[pa.Table, pa.Table]:
         keys, counts = np.unique(tokens.hashes().view(np.int64), return_counts=True)
         events = context_mixing.events_of(tokens)
-        examples, kinds = arrays.distinct(context_mixing.event_hashes(events))
+        order, bounds = arrays.group_equal(context_mixing.event_hashes(events))
+        examples = events.take(order[bounds[:-1]], axis=0)
         return (
             table(True, keys, np.zeros_like(keys), counts),
-            table(False, *events.take(examples, axis=0).view(np.int64).T, np.bincount(kinds)),
+            table(False, *examples.view(np.int64).T, np.diff(bounds)),
         )
 
-    def table(is_token: bool, keys: np.ndarray, words: np.ndarray, counts: np.ndarray) -> pa.Table:
+    def summed(held: list[pa.Table]) -> pa.Table:
+        kinds, keys, words, counts = (part.to_numpy() for part in pa.concat_tables(held).columns)
+        order, _ = arrays.group_equal(keys * arrays.GOLDEN.view(np.int64) + words + kinds)
+        columns = [values.take(order) for values in (kinds, keys, words)]
+        bounds = arrays.runs(*columns)
+        totals = np.diff(arrays.bounds_of(counts.take(order))[bounds])
+        return table(*[values[bounds[:-1]] for values in columns], totals)
+
+    def table(
+        is_token: bool | np.ndarray, keys: np.ndarray, words: np.ndarray, counts: np.ndarray
+    ) -> pa.Table:
         kinds = np.full(len(keys), is_token)
         return pa.table({"is_token": kinds, "key": keys, "word": words, "n": counts})
 
-    return tasks.combine_counts(tables())
+    return tasks.combine_counts(tables(), summed)
 
 
 def _count_short_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,13 +295,17 @@ def _score_bytes(tokens: Words, keys: np.ndarray, lengths: np.ndarray, shard_cou
     """Each text's number of bytes, the bits of its frequent events, and the others by shard."""
     events = context_mixing.events_of(tokens)
     hashes = context_mixing.event_hashes(events)
-    examples, kinds = arrays.distinct(hashes)
-    places = arrays.find_sorted(keys, hashes[examples])
-    bits = np.zeros(len(examples))
-    bits[places >= 0] = lengths[places[places >= 0]]
+    order, groups = arrays.group_equal(hashes)
+    places = arrays.find_sorted(keys, hashes[order[groups[:-1]]])
+    # No code length is negative, so -1 can stand for a rare event.
+    costs = np.full(len(places), -1, lengths.dtype)
+    costs[places >= 0] = lengths[places[places >= 0]]
+    bits = np.empty(len(events), lengths.dtype)
+    bits[order] = np.repeat(costs, np.diff(groups))
     bounds = np.append(0, tokens.ends)[tokens.bounds]
 
-    rare = np.flatnonzero((places < 0)[kinds])
+    rare = np.flatnonzero(bits < 0)
+    bits[rare] = 0
     texts = np.searchsorted(bounds, rare, side="right") - 1
     parcels = texts * shard_count + _shard(events[rare, 0].view(np.int64), shard_count)
     in_order = events.take(rare[np.argsort(parcels, kind="stable")], axis=0)
@@ -299,6 +314,6 @@ def _score_bytes(tokens: Words, keys: np.ndarray, lengths: np.ndarray, shard_cou
     by_shard = pa.StructArray.from_arrays([parcels % shard_count, packed], ["shard", "events"])
     return (
         np.diff(bounds),
-        arrays.sums(bits[kinds], bounds),
+        arrays.sums(bits.astype(float), bounds),
         arrays.as_lists(by_shard, np.searchsorted(parcels, np.arange(len(bounds)) * shard_count)),
     )

@@ -82,16 +82,18 @@ def sum_array_parts(parts: DataFrame) -> dict[str, np.ndarray]:
     return whole
 
 
-def combine_counts(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Sum `n` over equal rows within a task, passing the sums on whenever they grow too many."""
+def _sum_equal_rows(held: list[pa.Table]) -> pa.Table:
+    keys = [name for name in held[0].column_names if name != "n"]
+    sums = pa.concat_tables(held).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+    # Arrow would keep the hash table's memory for itself, where NumPy cannot use it.
+    pa.default_memory_pool().release_unused()
+    return sums.rename_columns({"n_sum": "n"}).select([*keys, "n"])
 
-    def summed(held: list[pa.Table]) -> pa.Table:
-        keys = [name for name in held[0].column_names if name != "n"]
-        sums = pa.concat_tables(held).group_by(keys, use_threads=False).aggregate([("n", "sum")])
-        # Arrow would keep the hash table's memory for itself, where NumPy cannot use it.
-        pa.default_memory_pool().release_unused()
-        return sums.rename_columns({"n_sum": "n"}).select([*keys, "n"])
 
+def combine_counts(
+    tables: Iterable[pa.Table], summed: Callable[[list[pa.Table]], pa.Table] = _sum_equal_rows
+) -> Iterator[pa.RecordBatch]:
+    """Sum `n` over equal rows within a task, passing the sums on whenever they grow too many."""
     held = []
     for table in tables:
         held.append(table)
