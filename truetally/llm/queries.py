@@ -23,6 +23,8 @@ from truetally.llm.lm_scoring import score_texts, train_corpus_model
 from truetally.llm.near_dedup import near_duplicate_classes
 from truetally.llm.quality import QualityModel, score_quality, train_quality_model
 from truetally.llm.secret_scan import BASE_RULES, find_secrets
+from truetally.llm.tasks import SMALL_BATCHES
+from truetally.session import default_settings
 from truetally.sources.filesystem import Folder
 from truetally.sources.scratch import fresh_path
 
@@ -110,9 +112,10 @@ def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     `tokenizer_dir` defaults to the environment variable `TOKENIZER_DIR`.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.cut_pieces(tokens.tokenize(documents, path, END_ID))
-    checked = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return packing.pack_pieces(checked)
+    with default_settings(documents.sparkSession, SMALL_BATCHES):
+        pieces = packing.cut_pieces(tokens.tokenize(documents, path, END_ID))
+        checked = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+        return packing.pack_pieces(checked)
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def tokenize(
 
     schema = documents.select("doc_id").withColumn("token_ids", F.lit(None).cast("binary")).schema
     end = F.lit(end_id.to_bytes(ID_BYTES, "little"))
-    encoded = documents.select("doc_id", "text").mapInArrow(encode, schema)
+    encoded = documents.select("doc_id", "text").mapInArrow(tasks.releasing(encode), schema)
     return encoded.withColumn("token_ids", F.concat("token_ids", end))
 
 
@@ -143,11 +143,12 @@ def _recurring_words(documents: DataFrame, definition: Broadcast, max_words: int
             ids, bounds = _encode(tokenizer, batch["word"].to_pylist())
             yield pa.record_batch({"hash": hashes, "ids": arrays.as_lists(ids.view("<i4"), bounds)})
 
-    counted = documents.select("text").mapInArrow(count, "word string, n long")
+    counted = documents.select("text").mapInArrow(tasks.releasing(count), "word string, n long")
     short = counted.where(F.octet_length("word").between(1, 32))
     counts = materialize(short.groupBy("word").agg(F.sum("n").alias("n")))
     frequent = counts.where(F.col("n") >= tasks.frequent_from(counts, max_words)).select("word")
-    table = frequent.mapInArrow(encode, "hash long, ids array<int>").toArrow().sort_by("hash")
+    encoded = frequent.mapInArrow(tasks.releasing(encode), "hash long, ids array<int>")
+    table = encoded.toArrow().sort_by("hash")
     ids = table["ids"].combine_chunks()
     bounds = arrays.bounds_of(pc.list_value_length(ids).to_numpy())
     return table["hash"].to_numpy(), ids.flatten().to_numpy().view(_ID_TYPE), bounds
