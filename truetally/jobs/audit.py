@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from truetally.jobs.steps import record_counts, run_together
+from truetally.operators.duplicates import possible_repeats
 from truetally.operators.frames import literal_rows, union_all
 from truetally.plans import audits
 from truetally.schemas import text_columns
+from truetally.sources.scratch import materialize
 from truetally.sources.warehouse import Tables, Warehouse
 
 
@@ -27,9 +29,10 @@ def audit_warehouse(tables: Tables, output: Warehouse, as_of: datetime) -> DataF
         "order_rows": partial(audits.failed_checks, orders, tables["channels"], order_checks),
         "spend_rows": partial(audits.failed_checks, spend, tables["channels"], spend_checks),
     }
+    repeats = materialize(possible_repeats(orders, ["transaction_id"]))
     table_audits = {
-        "duplicate_order_keys": partial(audits.duplicate_order_keys, orders),
-        "duplicate_order_rows": partial(audits.duplicate_order_rows, orders),
+        "duplicate_order_keys": partial(audits.duplicate_order_keys, repeats),
+        "duplicate_order_rows": partial(audits.duplicate_order_rows, repeats),
         "duplicate_spend_rows": partial(audits.duplicate_spend_rows, spend),
         "revenue_outliers": partial(audits.revenue_outliers, orders),
         "unknown_channels": partial(audits.unknown_channels, tables["staging_orders"]),

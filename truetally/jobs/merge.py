@@ -57,8 +57,10 @@ def merge_delivery(delivery: Tables, warehouse: Warehouse, as_of: datetime) -> s
         table = adopt_history(warehouse, "warehouse_orders")
         if not table.has(load_id):
             stored, stored_by = table.read(), table.last_label()
-            refresh_daily_revenue(stored, staged_orders, channels, warehouse, load_id, stored_by)
-            upsert_orders(None, staged_orders, channels, warehouse, load_id)
+            inputs = staged_orders, channels, warehouse, load_id
+            shared = merges.overlap(stored, _receive("orders", *inputs), merges.order_key())
+            refresh_daily_revenue(stored, *inputs, stored_by, shared)
+            upsert_orders(None, *inputs, shared)
 
     staged_spend = delivery["staging_spend"]
     run_together(
@@ -80,9 +82,14 @@ def upsert_orders(
     channels: DataFrame,
     warehouse: Warehouse,
     load_id: str,
+    shared: DataFrame | None = None,
 ) -> DataFrame:
-    """Merge into `warehouse_orders`, and return it as that left it, with each row's `action`."""
-    return _merge("orders", store_orders, history, staged, channels, warehouse, load_id)
+    """Merge into `warehouse_orders`, and return it as that left it, with each row's `action`.
+
+    `shared` is the `merges.overlap` of the table and the clean delivery, if already known.
+    """
+    store = partial(store_orders, shared=shared)
+    return _merge("orders", store, history, staged, channels, warehouse, load_id)
 
 
 def merge_spend(
@@ -128,12 +135,16 @@ def insert_orders(
 
 
 def store_orders(
-    table: Table, incoming: DataFrame, label: str, withdrawn: DataFrame | None = None
+    table: Table,
+    incoming: DataFrame,
+    label: str,
+    withdrawn: DataFrame | None = None,
+    shared: DataFrame | None = None,
 ) -> None:
     """Let clean orders replace the stored ones with their id, and drop the `withdrawn` ids."""
     key = merges.order_key()
     if withdrawn is None:
-        _rewrite_months(table, incoming, incoming, key, merges.merge_orders, label)
+        _rewrite_months(table, incoming, incoming, key, merges.merge_orders, label, shared)
         return
 
     def merge(stored: DataFrame, orders: DataFrame, shared: DataFrame) -> DataFrame:
@@ -156,6 +167,7 @@ def refresh_daily_revenue(
     warehouse: Warehouse,
     load_id: str,
     stored_by: str | None = None,
+    shared: DataFrame | None = None,
 ) -> DataFrame:
     """Update the days of `daily_revenue` that a delivery alters, and return the changed figures.
 
@@ -163,13 +175,15 @@ def refresh_daily_revenue(
         stored: the orders before the delivery.
         stored_by: the load that wrote them. Unless that was also the last load to update
             `daily_revenue`, the table is first built anew from `stored`.
+        shared: the `merges.overlap` of `stored` and the clean delivery, if already known.
     """
     ledger, history = warehouse.table("daily_revenue"), warehouse.table("daily_revenue_changes")
     if not history.has(load_id):
         if stored_by is None or ledger.last_label() != stored_by:
             ledger.replace(merges.revenue_ledger(stored, channels))
         incoming = _receive("orders", staged, channels, warehouse, load_id)
-        history.append(merges.ledger_changes(ledger.read(), stored, incoming, channels), load_id)
+        altered = merges.ledger_changes(ledger.read(), stored, incoming, channels, shared)
+        history.append(altered, load_id)
     changes = history.read_commit(load_id)
     new_days = changes.select("order_date", "channel_name", "new.*")
     ledger.upsert(new_days, load_id, remove=F.col("order_count") == 0)
@@ -211,6 +225,7 @@ def _rewrite_months(
     key: Column,
     merge: Callable[..., DataFrame],
     label: str,
+    shared: DataFrame | None = None,
 ) -> None:
     """Merge within the months that gain an `incoming` row or hold the key of a `displacing` one.
 
@@ -219,7 +234,7 @@ def _rewrite_months(
     month, key_hash = table.layout.period, F.xxhash64(key)
     start = month.start().alias(month.column)
     stored = table.read()
-    shared = merges.overlap(stored, displacing, key)
+    shared = merges.overlap(stored, displacing, key) if shared is None else shared
     displaced = values_with_hash(stored, start, key_hash, shared)
     touched = month.starts_in(displaced.union(incoming.select(start)))
     merged = merge(table.read_periods(touched), incoming, shared=shared)

@@ -11,7 +11,7 @@ from truetally.jobs.merge import merge_delivery
 from truetally.jobs.steps import load_id_for
 from truetally.operators.frames import literal_rows, union_all
 from truetally.plans import exports, merges
-from truetally.schemas import FEEDS, text_columns
+from truetally.schemas import ACTION, FEEDS, text_columns
 from truetally.sources.export_files import read_export_folder
 from truetally.sources.scratch import materialize
 from truetally.sources.warehouse import Tables, Warehouse
@@ -80,5 +80,7 @@ def _rows_by_kind(warehouse: Warehouse, name: str, load_id: str) -> dict[str, Da
     elif name in _MERGED:
         key, amount = _MERGED[name]
         loaded = warehouse.table(f"incoming_{name}").read_commit(load_id)
-        rows["rows_replaced"] = merges.matching(before, loaded, key(), [amount])
+        written = table.showing(ACTION).read_commit(load_id)
+        displacing = written.where(~F.col("action").isin("kept", "inserted"))
+        rows["rows_replaced"] = merges.matching(before, displacing, key(), [amount])
     return {**rows, "rows_loaded": loaded}
