@@ -88,6 +88,19 @@ def test_lines_that_hide_how_much_they_repeat_themselves(spark):
     assert sorted(map(tuple, found.select("doc_id", "removed").collect())) == wanted
 
 
+def test_the_bands_of_a_task_are_gathered_without_sorting_them(spark):
+    def fallbacks(plan) -> list[int]:
+        metric, children = plan.metrics().get("numTasksFallBacked"), plan.children()
+        below = [n for at in range(children.size()) for n in fallbacks(children.apply(at))]
+        return [metric.get().value(), *below] if metric.isDefined() else below
+
+    lines = spark.range(0, 1000, 1, 1).selectExpr("id node", "md5(string(id)) line", "true repeats")
+    with settings(spark, line_dedup._LARGE_FAST_MAP | {"spark.sql.adaptive.enabled": "false"}):
+        signed = line_dedup._sign_lines(lines, LineSimilarity())
+        assert len(signed.collect()) == 1000
+    assert set(fallbacks(signed._jdf.queryExecution().executedPlan())) == {0}
+
+
 def test_emptied_documents_go_and_other_columns_stay(spark):
     given = [(1, "first\nsecond"), (2, "second\n\nfirst"), (3, "first\nthird"), (4, None), (5, "")]
     wanted = [(1, "first\nsecond"), (3, "third"), (4, None), (5, "")]

@@ -71,7 +71,9 @@ def similar_classes(
 
     compared = with_sets(screen(followers.select("rank", "leader").toDF(*_SIDES).distinct()))
     both_sizes = F.size("left_set") + F.size("right_set")
-    is_link = _is_close(_distance("left_set", "right_set"), both_sizes, threshold)
+    # Between similar sets, the difference is far less to gather than the intersection.
+    extra = F.size(F.array_except("left_set", "right_set"))
+    is_link = _is_close(2 * extra + F.size("right_set") - F.size("left_set"), both_sizes, threshold)
     forest = union_find.union(compared.where(is_link).select(*_SIDES))
 
     divided = _divided_buckets(followers.where("seats > 2"), forest)
@@ -141,9 +143,11 @@ def _links_across(divided: DataFrame, beside_leaders: DataFrame, threshold: floa
     seats = materialize(divided.join(hopeful, ["leader", "rank"]))
 
     both_sizes = F.expr("l.size + r.size")
+    # Of the differences that are not private, at most the smaller number can be common to both.
+    unmatched = F.abs(F.expr("size(l.delta) - l.private - size(r.delta) + r.private"))
     is_link = (
         F.expr("l.bucket = r.bucket AND (r.root = r.main OR r.root < l.root)")
-        & _is_close(F.expr("l.private + r.private"), both_sizes, threshold)
+        & _is_close(F.expr("l.private + r.private") + unmatched, both_sizes, threshold)
         & _is_close(_distance("l.delta", "r.delta"), both_sizes, threshold)
     )
     outsiders = seats.where("root != main")

@@ -35,6 +35,8 @@ _VALUE_BITS = 44
 _LARGE_FAST_MAP = {
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
     "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+    # By default, gathering the bands of more than 128 lines sorts all of them first.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2**16),
 }
 
 
